@@ -1,0 +1,24 @@
+"""Control over how often Spark evaluates a costly expression."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add columns, given as expressions or SQL text, that are evaluated exactly once per row.
+
+    After ``withColumn`` the optimizer may copy an expression into each filter and lambda that uses
+    it, which would parse a document or build an index many times over. It never copies a
+    generator, so the values pass through one that yields a single row.
+    """
+    values = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*values))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

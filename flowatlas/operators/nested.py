@@ -1,0 +1,26 @@
+"""The key of a mapping, and the step from a nested array to rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# ``export_id`` and ``mapping_no`` identify a mapping within one dialect. Its name may repeat or be null.
+KEY = ("export_id", "mapping_no", "mapping_name")
+DIALECT_KEY = ("dialect", *KEY)
+
+# The columns of a link between two transformations, in both dialects.
+STEP_LINK = ("from_transformation", "from_type", "from_group", "to_transformation", "to_type", "to_group")
+
+
+def unnest(rows: DataFrame, array: str, outer: bool = False, **renamed: str) -> DataFrame:
+    """One row per struct of the column ``array``, whose fields take its place.
+
+    ``renamed`` maps new column names to field names. With ``outer``, an empty array gives one row
+    of nulls instead of none.
+    """
+    generator = "explode_outer" if outer else "explode"
+    elements = rows.selectExpr(f"* EXCEPT (`{array}`)", f"{generator}(`{array}`) AS element")
+    others = f"element.* EXCEPT ({', '.join(renamed.values())})" if renamed else "element.*"
+    return elements.selectExpr(
+        "* EXCEPT (element)", *(f"element.`{field}` AS {name}" for name, field in renamed.items()), others
+    )

@@ -1 +1,5 @@
-"""Column functions on text, arrays and small graphs, all made of Spark built-ins."""
+"""Expressions on text, arrays and small graphs, all made of Spark built-ins.
+
+The functions take and return Spark SQL text, for ``selectExpr`` or ``F.expr``. That lets them nest inside
+SQL lambdas, and a whole expression reaches the JVM in one call rather than one per operator.
+"""

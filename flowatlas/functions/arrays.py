@@ -6,75 +6,61 @@ map in that row gives what a join on the mapping's key would, without shuffling
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# XML cannot hold this character in any form, so no name contains it.
+_KEY_SEPARATOR = "chr(0)"
 
-from flowatlas.functions.rows import let
 
-# XML cannot hold this character in any form, so no name contains it.
-_KEY_SEPARATOR = "\x00"
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def compound_key(first: Column | str, *others: Column | str) -> Column:
+def compound_key(*names: str) -> str:
     """One text that stands for several names; null, and so matching nothing, if any of them is."""
-    return F.concat(first, *(piece for name in others for piece in (F.lit(_KEY_SEPARATOR), name)))
+    return f"({f' || {_KEY_SEPARATOR} || '.join(names)})"
 
 
-def key_part(key: Column | str, number: int) -> Column:
+def key_part(key: str, number: int) -> str:
     """The name at place ``number``, from 1, of a :func:`compound_key`."""
-    return F.split_part(key, F.lit(_KEY_SEPARATOR), F.lit(number))
+    return f"split_part({key}, {_KEY_SEPARATOR}, {number})"
 
 
-def flat_map(items: Column | str, expand: Callable[..., Column]) -> Column:
-    """The arrays that ``expand`` gives for the items, end to end; a null array adds nothing."""
-    return F.flatten(F.array_compact(F.transform(items, expand)))
+def flat_map(items: str, expand: str) -> str:
+    """The arrays that the lambda ``expand`` gives for the items, end to end; a null array adds nothing."""
+    return f"flatten(array_compact(transform({items}, {expand})))"
 
 
-def index_by(items: Column | str, *key_fields: str, value: str) -> Column:
+def index_by(items: str, *key_fields: str, value: str) -> str:
     """Group an array of structs into a map from their key to the distinct, sorted ``value`` fields.
 
-    Structs with a null in any key field are left out. Read the map with :func:`lookup`.
+    Structs with a null in any key field are left out: null keys sort first and equal the nothing
+    before them, so they start no group.
     """
-
-    def entry(item: Column) -> Column:
-        key = compound_key(*(item[field] for field in key_fields))
-        return F.struct(key.alias("key"), item[value].alias("value"))
-
-    def groups(entries: Column) -> Column:
-        def start_of_group(current: Column, place: Column) -> Column:
-            # Null keys sort first and equal the nothing before them, so they start no group.
-            return F.when(~F.equal_null(current["key"], F.get(entries, place - 1)["key"]), place)
-
-        def group(start: Column, next_start: Column) -> Column:
-            places = F.sequence(start, F.coalesce(next_start, F.size(entries)) - 1)
-            values = F.transform(places, lambda place: F.get(entries, place)["value"])
-            return F.struct(F.get(entries, start)["key"], F.array_distinct(values))
-
-        return let(
-            F.array_compact(F.transform(entries, start_of_group)),
-            lambda starts: F.transform(starts, lambda start, number: group(start, F.get(starts, number + 1))),
-        )
-
-    return F.map_from_entries(let(F.sort_array(F.transform(items, entry)), groups))
+    key = compound_key(*(f"item.{field}" for field in key_fields))
+    entries = f"sort_array(transform({items}, item -> struct({key} AS key, item.{value} AS value)))"
+    starts = "array_compact(transform(entries, (e, at) -> if(e.key <=> get(entries, at - 1).key, NULL, at)))"
+    groups = """transform(starts, (start, n) -> struct(
+        entries[start].key,
+        array_distinct(transform(sequence(start, coalesce(get(starts, n + 1), size(entries)) - 1),
+                                 at -> entries[at].value))))"""
+    return f"map_from_entries({let('entries', entries, let('starts', starts, groups))})"
 
 
-def lookup(index: Column | str, *key: Column | str) -> Column:
+def lookup(index: str, *key: str) -> str:
     """The values of a key in a map of :func:`index_by`; null if there are none."""
-    return F.try_element_at(index, compound_key(*key))
+    return f"{index}[{compound_key(*key)}]"
 
 
-def lookup_all(index: Column | str, keys: Column | str) -> Column:
+def lookup_all(index: str, keys: str) -> str:
     """The values of all ``keys`` in a map of :func:`index_by`, end to end."""
-    return flat_map(keys, lambda key: F.try_element_at(index, key))
+    return flat_map(keys, f"wanted -> {lookup(index, 'wanted')}")
 
 
-def distinct_names(names: Column | str) -> Column:
+def distinct_names(names: str) -> str:
     """The distinct non-null texts of an array, in order of first occurrence."""
-    return F.array_distinct(F.array_compact(names))
+    return f"array_distinct(array_compact({names}))"
 
 
-def sorted_list(texts: Column | str, separator: str = ",") -> Column:
+def sorted_list(texts: str, separator: str = ",") -> str:
     """The non-null texts of an array, sorted by code point and joined; '' if there are none."""
-    return F.array_join(F.sort_array(texts), separator)
+    return f"array_join(sort_array({texts}), '{separator}')"

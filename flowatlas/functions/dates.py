@@ -1,27 +1,23 @@
-"""Calendar functions that do not depend on the session's time zone."""
+"""Calendar expressions that do not depend on the session's time zone."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 24 * 60 * 60
 MICROS_PER_SECOND = 1_000_000
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
-def within_utc_days(instant: str, first: dt.date, last: dt.date) -> Column:
+def within_utc_days(instant: str, first: dt.date, last: dt.date) -> str:
     """Whether a timestamp falls on these UTC days or between them, in a form that scans can skip by."""
-    start, end = (dt.datetime.combine(day, dt.time(), dt.UTC) for day in (first, last + dt.timedelta(days=1)))
-    return (F.col(instant) >= F.lit(start)) & (F.col(instant) < F.lit(end))
+    return f"{instant} >= TIMESTAMP '{first} 00:00:00Z' AND {instant} <= TIMESTAMP '{last} 23:59:59.999999Z'"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Elapsed microseconds, whatever the clocks did in between; negative if ``end`` came first."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return f"(unix_micros({end}) - unix_micros({start}))"

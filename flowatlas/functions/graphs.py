@@ -7,75 +7,60 @@ that span many rows belong to :mod:`flowatlas.operators.large_graphs`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from flowatlas.functions.arrays import flat_map, index_by, let, lookup_all
 
-from flowatlas.functions.arrays import flat_map, index_by, lookup_all
 
-
-def edge(src: Column, dst: Column) -> Column:
+def edge(src: str, dst: str) -> str:
     """An edge from node ``src`` to node ``dst``."""
-    return F.struct(src.alias("src"), dst.alias("dst"))
+    return f"struct({src} AS src, {dst} AS dst)"
 
 
-def edges_among(edges: Column | str, nodes: Column | str) -> Column:
+def edges_among(edges: str, nodes: str) -> str:
     """The distinct edges whose two ends are both in ``nodes``."""
-
-    def inside(link: Column) -> Column:
-        return F.array_contains(nodes, link["src"]) & F.array_contains(nodes, link["dst"])
-
-    return F.filter(F.array_distinct(edges), inside)
+    inside = "link -> array_contains(allowed, link.src) AND array_contains(allowed, link.dst)"
+    return let("allowed", nodes, f"filter(array_distinct({edges}), {inside})")
 
 
-def successors(edges: Column | str) -> Column:
+def successors(edges: str) -> str:
     """A map from each node that an edge leaves to the nodes one edge further."""
     return index_by(edges, "src", value="dst")
 
 
-def predecessors(edges: Column | str) -> Column:
+def predecessors(edges: str) -> str:
     """A map from each node that an edge enters to the nodes one edge back."""
     return index_by(edges, "dst", value="src")
 
 
-def distances(neighbours: Column | str, origins: Column | str, max_hops: int | None = None) -> Column:
+def distances(neighbours: str, origins: str, max_hops: int | None = None) -> str:
     """Breadth-first search: a map from each reached node to its hops from the nearest origin.
 
-    ``neighbours`` is a map of :func:`successors`, or of :func:`predecessors` to search backwards.
+    ``neighbours`` names a map of :func:`successors`, or of :func:`predecessors` to search backwards.
     """
-
-    def expand(layers: Column, _: Column) -> Column:
-        frontier = F.element_at(layers, -1)
-        unseen = F.array_except(lookup_all(neighbours, frontier), F.flatten(layers))
-        return F.when(F.size(frontier) == 0, layers).otherwise(F.concat(layers, F.array(unseen)))
-
     # A shortest path leaves no node twice, so the map's size bounds its length.
-    hops = F.size(neighbours) if max_hops is None else F.least(F.size(neighbours), F.lit(max_hops))
-    layers = F.aggregate(F.array_repeat(F.lit(0), hops), F.array(F.array_distinct(origins)), expand)
-    return _layer_numbers(layers)
+    hops = f"size({neighbours})" if max_hops is None else f"least(size({neighbours}), {max_hops:d})"
+    frontier = "element_at(layers, -1)"
+    unseen = f"array_except({lookup_all(neighbours, frontier)}, flatten(layers))"
+    return _layer_numbers(f"""
+        aggregate(array_repeat(0, {hops}), array(array_distinct({origins})),
+                  (layers, _) -> if(size({frontier}) = 0, layers, concat(layers, array({unseen}))))""")
 
 
-def longest_distances(neighbours: Column | str, nodes: Column | str) -> Column:
-    """A map from each node to the edges on the longest path that ends there.
+def longest_distances(neighbours: str, nodes: str) -> str:
+    """A map from each of the distinct ``nodes`` to the edges on the longest path that ends there.
 
     Nodes on or behind a cycle have no longest path and are left out. The ends of paths with
     ``n + 1`` edges are the successors of the ends of paths with ``n``; a node's distance is the last
     ``n`` for which it is such an end.
     """
-
-    def state(ends: Column, layers: Column) -> Column:
-        return F.struct(ends.alias("ends"), layers.alias("layers"))
-
-    def lengthen(paths: Column, _: Column) -> Column:
-        ends = F.array_distinct(lookup_all(neighbours, paths["ends"]))
-        longer = state(ends, F.concat(paths["layers"], F.array(F.array_except(paths["ends"], ends))))
-        settled = F.array_size(F.try_element_at(paths["layers"], F.lit(-1))) == 0
-        return F.when(settled, paths).otherwise(longer)
-
-    start = state(F.array_distinct(nodes), F.array().cast("array<array<string>>"))
-    return _layer_numbers(F.aggregate(nodes, start, lengthen)["layers"])
+    longer = let(
+        "ends",
+        f"array_distinct({lookup_all(neighbours, 'paths.ends')})",
+        "struct(ends AS ends, concat(paths.layers, array(array_except(paths.ends, ends))) AS layers)",
+    )
+    return _layer_numbers(f"""
+        aggregate({nodes}, struct({nodes} AS ends, CAST(array() AS array<array<string>>) AS layers),
+                  (paths, _) -> if(array_size(try_element_at(paths.layers, -1)) = 0, paths, {longer})).layers""")
 
 
-def _layer_numbers(layers: Column) -> Column:
-    return F.map_from_entries(
-        flat_map(layers, lambda layer, number: F.transform(layer, lambda node: F.struct(node, number)))
-    )
+def _layer_numbers(layers: str) -> str:
+    return f"map_from_entries({flat_map(layers, '(layer, n) -> transform(layer, node -> struct(node, n))')})"

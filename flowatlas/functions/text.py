@@ -1,62 +1,63 @@
-"""Functions on type names, conditions and the tool's expression language."""
+"""Expressions on type names, conditions and the tool's formula language."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 _QUOTED_TEXT = r"'[^']*+'?"
 _CALL = rf"(?<!{_WORD_CHARACTER})({_WORD_CHARACTER}++)[ \t\r\n]*+\("
 _BROKEN_ESCAPE = r"%(?!\p{XDigit}{2})"
-_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+# The character that a decoder puts in place of bad bytes, plain and encoded.
+_REPLACEMENT = r"\x{FFFD}"
+_INTENDED_REPLACEMENT = rf"(?i){_REPLACEMENT}|%EF%BF%BD"
+
+
+def literal(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def text_before(text: Column | str, separator: str) -> Column:
+def text_before(text: str, separator: str) -> str:
     """The text before the first ``separator``; '' without one."""
-    return F.left(text, F.instr(text, separator) - 1)
+    return f"left({text}, instr({text}, {literal(separator)}) - 1)"
 
 
-def text_after(text: Column | str, separator: str) -> Column:
+def text_after(text: str, separator: str) -> str:
     """The text after the first ``separator``; all of it without one."""
-    place = F.instr(text, separator)
-    return F.substr(text, F.when(place > 0, place + len(separator)).otherwise(1))
+    place = f"instr({text}, {literal(separator)})"
+    return f"substr({text}, if({place} > 0, {place} + {len(separator)}, 1))"
 
 
-def first_word(text: Column | str) -> Column:
+def first_word(text: str) -> str:
     """The text before the first space, unless that is shorter than two characters: then all of it."""
-    word = text_before(text, " ")
-    return F.coalesce(F.when(F.length(word) >= 2, word), text)
+    return f"if(instr({text}, ' ') > 2, {text_before(text, ' ')}, {text})"
 
 
-def arrow(origin: Column | str, destination: Column | str) -> Column:
+def arrow(origin: str, destination: str) -> str:
     """``origin->destination``; null if either is."""
-    return F.concat(origin, F.lit("->"), destination)
+    return f"concat({origin}, '->', {destination})"
 
 
-def shorten(text: Column | str, width: int) -> Column:
+def shorten(text: str, width: int) -> str:
     """Cut a text of more than ``width`` characters to that width, ending in three dots."""
-    cut = F.concat(F.substring(text, 1, width - 3), F.lit("..."))
-    return F.coalesce(F.when(F.length(text) > width, cut), text)
+    return f"if(length({text}) > {width:d}, left({text}, {width - 3:d}) || '...', {text})"
 
 
-def form_decoded(text: Column | str) -> Column:
+def form_decoded(text: str) -> str:
     """Undo form encoding. Text with a broken escape, or with bytes that are not UTF-8, stays as it is."""
-    decoded = F.try_url_decode(text)
-    meant = F.regexp_count(text, F.lit(f"(?i){_REPLACEMENT_CHARACTER}|%EF%BF%BD"))
-    lossless = F.regexp_count(decoded, F.lit(_REPLACEMENT_CHARACTER)) == meant
-    return F.coalesce(F.when(~F.regexp(text, F.lit(_BROKEN_ESCAPE)) & lossless, decoded), text)
+    decoded = f"try_url_decode({text})"
+    lossless = f"regexp_count({decoded}, {literal(_REPLACEMENT)}) = regexp_count({text}, {literal(_INTENDED_REPLACEMENT)})"
+    return f"if({text} NOT RLIKE {literal(_BROKEN_ESCAPE)} AND {lossless}, {decoded}, {text})"
 
 
-def words(expression: Column | str) -> Column:
-    """The distinct runs of letters, digits and underscores outside an expression's quoted text."""
-    return F.array_distinct(F.regexp_extract_all(_without_quoted(expression), F.lit(f"{_WORD_CHARACTER}++"), 0))
+def words(formula: str) -> str:
+    """The distinct runs of letters, digits and underscores outside a formula's quoted text."""
+    return f"array_distinct(regexp_extract_all({_without_quoted(formula)}, {literal(_WORD_CHARACTER + '++')}, 0))"
 
 
-def called_functions(expression: Column | str) -> Column:
-    """The name in each function call outside an expression's quoted text, nested calls included."""
-    return F.regexp_extract_all(_without_quoted(expression), F.lit(_CALL), 1)
+def called_functions(formula: str) -> str:
+    """The name in each function call outside a formula's quoted text, nested calls included."""
+    return f"regexp_extract_all({_without_quoted(formula)}, {literal(_CALL)}, 1)"
 
 
-def _without_quoted(expression: Column | str) -> Column:
-    return F.regexp_replace(expression, _QUOTED_TEXT, "''")
+def _without_quoted(formula: str) -> str:
+    return f"regexp_replace({formula}, {literal(_QUOTED_TEXT)}, '?')"

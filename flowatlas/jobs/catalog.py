@@ -82,7 +82,7 @@ class CurrentCatalog:
     def backfill(self, exports_a: DataFrame, exports_b: DataFrame) -> None:
         """Merge a backlog in one batch per UTC month of arrival, oldest first."""
         days = exports_a.select("received_at").union(exports_b.select("received_at"))
-        day = utc_date("received_at")
+        day = F.expr(utc_date("received_at"))
         for _, first, last in sorted(days.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day)).collect()):
             in_month = within_utc_days("received_at", first, last)
             self.merge(exports_a.where(in_month), exports_b.where(in_month))

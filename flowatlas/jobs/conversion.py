@@ -157,7 +157,7 @@ def _pending(exports: DataFrame, bundle: Bundle, period: str | None) -> Iterator
         yield exports
         return
     ledger = bundle.ledger()
-    days = exports.select("export_id", utc_date("received_at").alias("day")).join(ledger, "export_id", "left")
+    days = exports.selectExpr("export_id", f"{utc_date('received_at')} AS day").join(ledger, "export_id", "left")
     spans = days.groupBy(*([F.trunc("day", period)] if period else [])).agg(
         F.expr("min(day) FILTER (WHERE run_no IS NULL) AS first"),
         F.expr("max(day) FILTER (WHERE run_no IS NULL) AS last"),

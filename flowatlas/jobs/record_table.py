@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowatlas.jobs.conversion import parsed_a, parsed_b
+from flowatlas.jobs.conversion import ParsedExports, parsed_a, parsed_b
+from flowatlas.jobs.parallel import run_all
 from flowatlas.operators.report_sets import as_records
 from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sources import workflows
@@ -29,8 +32,13 @@ class RecordTable:
             parsed_b(exports_b) as dialect_b,
             self._folder.commit("build") as batch,
         ):
-            records = as_records({parsed.dialect: parsed.reports for parsed in (dialect_a, dialect_b)})
-            records.write.partitionBy("dialect", "report").parquet(f"{batch}/records")
+
+            def write(parsed: ParsedExports, name: str) -> None:
+                part = f"{batch}/records/dialect={parsed.dialect}/report={name}"
+                as_records(parsed.reports[name]()).write.parquet(part)
+
+            writes = [partial(write, parsed, name) for parsed in (dialect_a, dialect_b) for name in parsed.reports]
+            run_all(self._folder.spark, writes)
 
     def records(self) -> DataFrame:
         """The latest version. A null cell stays distinct from an empty one."""

@@ -1,4 +1,4 @@
-"""The key of a mapping, and the step from a nested array to rows."""
+"""The key of a mapping, and the two steps on nested rows that all operators use."""
 
 from __future__ import annotations
 
@@ -24,3 +24,14 @@ def unnest(rows: DataFrame, array: str, outer: bool = False, **renamed: str) ->
     return elements.selectExpr(
         "* EXCEPT (element)", *(f"element.`{field}` AS {name}" for name, field in renamed.items()), others
     )
+
+
+def compute(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns, given as SQL, that are evaluated exactly once per row.
+
+    After ``withColumn`` the optimizer may copy an expression into each filter and lambda that uses
+    it, which would parse a document or build an index many times over. It never copies a
+    generator, so the values pass through one that yields a single row.
+    """
+    values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({values})))")

@@ -10,15 +10,13 @@ Both dialects are first brought to one form, a row per mapping with these arrays
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flowatlas.functions.arrays import distinct_names
-from flowatlas.functions.graphs import distances, edges_among, predecessors, successors
-from flowatlas.functions.rows import compute, let
+from flowatlas.functions.graphs import distances, edge, edges_among, predecessors, successors
+from flowatlas.nested import KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b
-from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS
-from flowatlas.operators.nested import KEY
+from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
 
 # The standard Main report follows paths of up to ten links, and none out of a step named ``joiner1``.
 MAX_HOPS = 10
@@ -50,10 +48,9 @@ def step_graphs_a(mappings: DataFrame) -> DataFrame:
         starts=_names("transformations", "contains(x.type, 'Source') OR contains(x.type, 'Sequence')"),
         targets=_names("instances", "x.type = 'TARGET'"),
     )
-    wires = f"transform({DATAFLOW_CONNECTORS}, c -> struct(c.from_transformation AS src, c.to_transformation AS dst))"
     return compute(
         ends,
-        edges=let(F.expr("concat(transformations.name, targets)"), lambda nodes: edges_among(F.expr(wires), nodes)),
+        edges=edges_among(connector_edges(DATAFLOW_CONNECTORS), "concat(transformations.name, targets)"),
         steps=f"""concat(
             transform(transformations, t -> struct(
                 t.name AS name, if(t.type = 'Source Qualifier', 'Source', t.type) AS type,
@@ -64,14 +61,15 @@ def step_graphs_a(mappings: DataFrame) -> DataFrame:
 
 def step_graphs_b(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect B: transformations, linked by outline links. A source counts if it leads somewhere."""
-    linked = compute(mappings, edges=lineage_b.transformation_edges())
+    linked = compute(mappings, edges=lineage_b.TRANSFORMATION_EDGES)
+    sources, targets = (_names("transformations", f"x.kind = '{kind}'") for kind in ("source", "target"))
     return compute(
         linked,
-        starts=F.array_intersect(_names("transformations", "x.kind = 'source'"), "edges.src"),
-        targets=F.array_intersect(_names("transformations", "x.kind = 'target'"), "instances.name"),
+        starts=f"array_intersect({sources}, edges.src)",
+        targets=f"array_intersect({targets}, instances.name)",
         steps=f"""transform(transformations, t -> struct(
             t.name AS name, t.kind AS type, coalesce({flatten_b.GROUP_NAMES}, '') AS group_names))""",
-    ).withColumn("sources", F.col("starts"))
+    ).selectExpr("*", "starts AS sources")
 
 
 def shortest_path_members(
@@ -83,7 +81,7 @@ def shortest_path_members(
     ``edge_filter`` is a SQL condition on ``src`` and ``dst`` that the edges to follow must meet.
     None lifts either restriction.
     """
-    return _with_members(graphs, max_hops, edge_filter).select(*KEY, F.inline("members"))
+    return _with_members(graphs, max_hops, edge_filter).selectExpr(*KEY, "inline(members)")
 
 
 def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter: str | None = EDGE_FILTER) -> DataFrame:
@@ -117,7 +115,7 @@ def steps_missing_from_main(
     """
     measured = compute(
         _with_members(graphs, max_hops, edge_filter),
-        missing=F.array_except(distinct_names("transformations.name"), F.expr(_LISTED_NAMES)),
+        missing=f"array_except(array_compact(transformations.name), {_LISTED_NAMES})",
         from_start=distances("next_steps", "starts"),
         to_target=distances("previous_steps", "targets"),
     )
@@ -133,8 +131,8 @@ def steps_missing_from_main(
     )
 
 
-def _names(array: str, condition: str) -> Column:
-    return distinct_names(F.expr(f"filter({array}, x -> {condition}).name"))
+def _names(array: str, condition: str) -> str:
+    return distinct_names(f"filter({array}, x -> {condition}).name")
 
 
 def _with_members(graphs: DataFrame, max_hops: int | None, edge_filter: str | None) -> DataFrame:
@@ -143,19 +141,17 @@ def _with_members(graphs: DataFrame, max_hops: int | None, edge_filter: str | No
     A step lies on a shortest path exactly if its distances from the start and to the target add up to
     the distance between the two. So one search per start and one per target are enough.
     """
-    followed = F.expr(
-        "array_compact(zip_with(edges.src, edges.dst, "
-        f"(src, dst) -> if({edge_filter or 'true'}, struct(src AS src, dst AS dst), NULL)))"
-    )
+    kept = f"if({edge_filter or 'true'}, {edge('src', 'dst')}, NULL)"
+    followed = f"array_compact(zip_with(edges.src, edges.dst, (src, dst) -> {kept}))"
     indexed = compute(graphs, next_steps=successors(followed), previous_steps=predecessors(followed))
 
-    def searches(origins: str, neighbours: str) -> Column:
-        def search(origin: Column) -> Column:
-            return F.struct(origin.alias("name"), distances(neighbours, F.array(origin), max_hops).alias("hops"))
-
-        return F.transform(origins, search)
+    def searches(origins: str, neighbours: str) -> str:
+        hops = distances(neighbours, "array(origin)", max_hops)
+        return f"transform({origins}, origin -> struct(origin AS name, {hops} AS hops))"
 
-    searched = compute(indexed, forward=searches("starts", "next_steps"), backward=searches("targets", "previous_steps"))
+    searched = compute(
+        indexed, forward=searches("starts", "next_steps"), backward=searches("targets", "previous_steps")
+    )
     return compute(
         searched,
         members="""flatten(transform(forward, s -> flatten(transform(

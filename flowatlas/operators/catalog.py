@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import index_by
-from flowatlas.functions.rows import compute
-from flowatlas.functions.text import first_word, text_after
+from flowatlas.functions.arrays import index_by, lookup
+from flowatlas.functions.text import first_word
+from flowatlas.nested import KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b, reports_a, reports_b
-from flowatlas.operators.nested import KEY
 from flowatlas.sources.dialect_b import SETTINGS
 
 # Every table starts with these columns, which name the mapping that a row belongs to.
@@ -92,7 +90,9 @@ def _tables_a(mappings: DataFrame, connections: DataFrame) -> dict[str, DataFram
     target_report = reports_a.target_report(mappings, connections).withColumnRenamed("source_type", "target_type")
     return {
         "mapping": mappings,
-        "transformation": flatten_a.transformations(mappings).withColumn("short_type", first_word("transformation_type")),
+        "transformation": flatten_a.transformations(mappings).selectExpr(
+            "*", f"{first_word('transformation_type')} AS short_type"
+        ),
         "instance": instances.selectExpr("*", "instance_name AS instance_id", "instance_type AS role"),
         "port": flatten_a.ports(mappings, "p.is_sort_key <=> 'YES' AS is_sort_key").selectExpr(
             "*",
@@ -136,10 +136,9 @@ def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
                    CASE get(filter(transformations, t -> t.name = i.name), 0).kind
                        WHEN 'source' THEN 'SOURCE' WHEN 'target' THEN 'TARGET' ELSE 'TRANSFORMATION' END AS role)))""",
         ),
-        "port": flatten_b.catalog_entries(mappings, "t.group_by", "t.sort_keys")
-        .withColumn("data_type", text_after("field.type", "%2F"))
-        .selectExpr(
+        "port": flatten_b.catalog_entries(mappings, "t.group_by", "t.sort_keys").selectExpr(
             "*",
+            f"{flatten_b.data_type('field.type')} AS data_type",
             "field.precision AS field_precision",
             "field.scale AS field_scale",
             "field.input = 'true' AS is_input",
@@ -168,16 +167,14 @@ def _field_links_b(mappings: DataFrame) -> DataFrame:
     """One row per port that names a port before it, with as much of both ends as can be resolved."""
     all_ports = compute(lineage_b.resolve_ports(mappings), all_ports=flatten_b.INSTANCE_PORTS)
     indexed = compute(all_ports, holders=index_by("all_ports", "port_id", value="transformation_name"))
-    return (
-        indexed.selectExpr(*KEY, "holders", "kinds", "names_by_port", "inline(all_ports)")
-        .where("from_port IS NOT NULL")
-        .selectExpr(
-            *KEY,
-            "array_min(holders[from_port]) AS from_transformation",
-            "array_min(kinds[array_min(holders[from_port])]) AS from_type",
-            "array_min(names_by_port[from_port].port_name) AS from_field",
-            "transformation_name AS to_transformation",
-            "array_min(kinds[transformation_name]) AS to_type",
-            "array_min(names_by_port[port_id].port_name) AS to_field",
-        )
+    ports = indexed.selectExpr(*KEY, "holders", "kinds", "names_by_port", "inline(all_ports)")
+    feeder = f"array_min({lookup('holders', 'from_port')})"
+    return ports.where("from_port IS NOT NULL").selectExpr(
+        *KEY,
+        f"{feeder} AS from_transformation",
+        f"array_min({lookup('kinds', feeder)}) AS from_type",
+        f"array_min({lookup('names_by_port', 'from_port')}.port_name) AS from_field",
+        "transformation_name AS to_transformation",
+        f"array_min({lookup('kinds', 'transformation_name')}) AS to_type",
+        f"array_min({lookup('names_by_port', 'port_id')}.port_name) AS to_field",
     )

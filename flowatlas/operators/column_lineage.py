@@ -1,165 +1,119 @@
 """Trace target columns back to the source columns that they come from, through any number of steps.
 
-A mapping becomes a graph of ports. Its edges are the links between transformations and the ways in
-which one port of a transformation is computed from another.
+A mapping becomes a graph of ports, in a row with these arrays:
+
+* ``edges``: the links between transformations, and those from each port to the ports computed from it;
+* ``sources`` and ``targets``: structs that name a ``column`` and one ``node`` that stands for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import compound_key, flat_map, index_by, key_part, lookup, lookup_all
+from flowatlas.functions.arrays import compound_key, flat_map, index_by, key_part, let, lookup, lookup_all
 from flowatlas.functions.graphs import distances, edge, successors
-from flowatlas.functions.rows import compute, let
 from flowatlas.functions.text import form_decoded, words
+from flowatlas.nested import KEY, compute
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
-from flowatlas.operators.nested import KEY
 
 
 def column_lineage(port_graphs: DataFrame) -> DataFrame:
-    """One row per source column and target column that it reaches, with the fewest ``hops`` between them.
-
-    ``port_graphs`` has a row per mapping, with ``edges`` and with the arrays ``sources`` and
-    ``targets``, whose structs name a ``column`` and one ``node`` that stands for it.
-    """
+    """One row per source column and target column that it reaches, with the fewest ``hops`` between them."""
     indexed = compute(
         port_graphs,
         next_nodes=successors("edges"),
         source_nodes=index_by("sources", "column", value="node"),
         target_columns=index_by("targets", "node", value="column"),
     )
-
-    def traced(source: Column) -> Column:
-        def columns_at(reached: Column) -> Column:
-            columns = lookup("target_columns", reached["key"])
-            return F.transform(columns, lambda name: F.struct(name.alias("column"), reached["value"].alias("hops")))
-
-        def nearest(target: Column) -> Column:
-            return F.struct(source["key"], target["key"], F.array_min(target["value"]))
-
-        hits = flat_map(F.map_entries(distances("next_nodes", source["value"])), columns_at)
-        return F.transform(F.map_entries(index_by(hits, "column", value="hops")), nearest)
-
-    pairs = F.inline(flat_map(F.map_entries("source_nodes"), traced)).alias("source", "target", "hops")
-    return indexed.select(*KEY, pairs).select(
+    hits = flat_map(
+        f"map_entries({distances('next_nodes', 'source.value')})",
+        f"node -> transform({lookup('target_columns', 'node.key')}, c -> struct(c AS column, node.value AS hops))",
+    )
+    pairs = flat_map(
+        "map_entries(source_nodes)",
+        f"""source -> transform(map_entries({index_by(hits, "column", value="hops")}),
+                                target -> struct(source.key, target.key, array_min(target.value)))""",
+    )
+    return indexed.selectExpr(*KEY, f"inline({pairs}) AS (source, target, hops)").selectExpr(
         *KEY,
-        key_part("source", 1).alias("source_name"),
-        key_part("source", 2).alias("source_field"),
-        key_part("target", 1).alias("target_name"),
-        key_part("target", 2).alias("target_field"),
+        f"{key_part('source', 1)} AS source_name",
+        f"{key_part('source', 2)} AS source_field",
+        f"{key_part('target', 1)} AS target_name",
+        f"{key_part('target', 2)} AS target_field",
         "hops",
     )
 
 
 def port_graphs_a(mappings: DataFrame) -> DataFrame:
-    """The graphs of dialect A, where a node is a pair of instance and field names."""
+    """The graphs of dialect A, where a node is a pair of instance and field names.
 
-    def origin(connector: Column) -> Column:
-        return compound_key(connector["from_transformation"], connector["from_field"])
-
-    def destination(connector: Column) -> Column:
-        return compound_key(connector["to_transformation"], connector["to_field"])
-
-    def inner_edges(transformation: Column) -> Column:
-        name = transformation["name"]
-        between_fields = F.concat(_formula_edges_a(transformation["ports"]), _union_edges_a(transformation))
-        return F.transform(
-            between_fields, lambda link: edge(compound_key(name, link["src"]), compound_key(name, link["dst"]))
-        )
+    Inside a transformation, a port is fed by the ports that it refers to or that its formula names. A
+    union pairs ports by position: the nth of each input group feeds the nth of its output.
+    """
+    mentioned = f"concat(array(p.ref_field), coalesce({words('p.expression')}, array()))"
+    used = f"filter({mentioned}, name -> name != p.name AND array_contains(port_names, name))"
+    by_formula = let(
+        "port_names", "t.ports.name", flat_map("t.ports", f"p -> transform({used}, name -> {edge('name', 'p.name')})")
+    )
+    by_position = flat_map(
+        "if(t.type = 'Union', array_except(array_compact(t.ports.group_name), array('OUTPUT')), array())",
+        f"""input -> zip_with(filter(t.ports, p -> p.group_name = input).name,
+                              filter(t.ports, p -> p.group_name = 'OUTPUT').name, (a, b) -> {edge("a", "b")})""",
+    )
+    within = edge(compound_key("t.name", "e.src"), compound_key("t.name", "e.dst"))
+    inner_edges = flat_map("transformations", f"t -> transform(concat({by_formula}, {by_position}), e -> {within})")
 
-    wires = F.transform("connectors", lambda connector: edge(origin(connector), destination(connector)))
-    from_sources = F.expr("filter(connectors, c -> c.from_type IN ('Source Definition', 'Sequence'))")
-    into_targets = F.expr("filter(connectors, c -> c.to_type = 'Target Definition')")
+    origin = compound_key("c.from_transformation", "c.from_field")
+    destination = compound_key("c.to_transformation", "c.to_field")
+    wires = f"transform(connectors, c -> {edge(origin, destination)})"
     return compute(
         mappings,
-        edges=F.filter(F.concat(wires, flat_map("transformations", inner_edges)), lambda link: link["dst"].isNotNull()),
-        sources=F.transform(F.transform(from_sources, origin), lambda node: _end(node, node)),
-        targets=F.transform(F.transform(into_targets, destination), lambda node: _end(node, node)),
+        edges=f"filter(concat({wires}, {inner_edges}), e -> e.dst IS NOT NULL)",
+        sources=f"""transform(filter(connectors, c -> c.from_type IN ('Source Definition', 'Sequence')),
+                              c -> struct({origin} AS column, {origin} AS node))""",
+        targets=f"""transform(filter(connectors, c -> c.to_type = 'Target Definition'),
+                              c -> struct({destination} AS column, {destination} AS node))""",
     )
 
 
 def port_graphs_b(mappings: DataFrame) -> DataFrame:
-    """The graphs of dialect B, where a node is the id of a port that stands for a known field."""
-    ports = F.expr(f"""
-        transform(filter({INSTANCE_PORTS}, p -> p.port_id IS NOT NULL), p -> struct(
-            p.transformation_name AS transformation_name, p.field_id AS field_id,
-            struct(p.from_port AS src, p.port_id AS dst) AS wire))""")
-    catalog = F.expr(
-        f"transform(transformations, t -> struct(t.name AS name, t.kind AS kind, {CATALOG_ENTRIES} AS entries))"
-    )
-
-    def step(transformation: Column) -> Column:
-        def ports_of(entry: Column) -> Column:
-            details = [
-                compound_key(transformation["name"], entry["port_name"]).alias("column"),
-                *(entry[name].alias(name) for name in ("port_name", "family", "field")),
-            ]
-            wires = lookup("wires_by_field", transformation["name"], entry["field_id"])
-            return F.transform(wires, lambda wire: F.struct(wire["dst"].alias("node"), wire.alias("wire"), *details))
+    """The graphs of dialect B, where a node is the id of a port that stands for a known field.
 
-        return F.struct(transformation["kind"].alias("kind"), flat_map(transformation["entries"], ports_of).alias("ports"))
+    Joiners, routers and unions copy each input field to the output fields of the same name. In
+    expressions and aggregators, a field feeds each field whose formula names it.
+    """
+    wires = f"""transform(filter({INSTANCE_PORTS}, p -> p.port_id IS NOT NULL), p -> struct(
+        p.transformation_name AS transformation_name, p.field_id AS field_id,
+        {edge("p.from_port", "p.port_id")} AS wire))"""
+    indexed = compute(mappings, wires_by_field=index_by(wires, "transformation_name", "field_id", value="wire"))
+    ports = flat_map(
+        CATALOG_ENTRIES,
+        f"""e -> transform({lookup("wires_by_field", "t.name", "e.field_id")}, wire -> struct(
+                wire.dst AS node, wire AS wire, {compound_key("t.name", "e.port_name")} AS column,
+                e.port_name AS name, e.family AS family, e.field AS field))""",
+    )
+    steps = compute(indexed, steps=f"transform(transformations, t -> struct(t.kind AS kind, {ports} AS ports))")
 
-    indexed = compute(mappings, wires_by_field=index_by(ports, "transformation_name", "field_id", value="wire"))
-    steps = compute(indexed, steps=F.transform(catalog, step))
-    inner_edges = flat_map("steps.ports", lambda own: F.concat(_copy_edges_b(own), _formula_edges_b(own)))
+    copies = _edges_by_name(
+        gives="p.family IN ('Joiner', 'Router', 'Union') AND p.field.input = 'true'",
+        takes="if(p.field.output = 'true', array(p.name), NULL)",
+    )
+    formulas = _edges_by_name(
+        gives="p.family IN ('Expression', 'Aggregator')", takes=words(form_decoded("p.field.expression"))
+    )
     return compute(
         steps,
-        edges=F.concat(F.expr("flatten(steps.ports).wire"), inner_edges),
-        sources="flatten(filter(steps, s -> s.kind IN ('source', 'sequence')).ports)",
-        targets="flatten(filter(steps, s -> s.kind = 'target').ports)",
-    )
-
-
-def _end(column: Column, node: Column) -> Column:
-    return F.struct(column.alias("column"), node.alias("node"))
-
-
-def _formula_edges_a(ports: Column) -> Column:
-    """Edges into each port from the ports that it refers to or that its expression names."""
-
-    def into(port: Column, names: Column) -> Column:
-        mentioned = F.concat(F.array(port["ref_field"]), F.coalesce(words(port["expression"]), F.array()))
-        used = F.filter(mentioned, lambda name: (name != port["name"]) & F.array_contains(names, name))
-        return F.transform(used, lambda name: edge(name, port["name"]))
-
-    return let(ports["name"], lambda names: flat_map(ports, lambda port: into(port, names)))
-
-
-def _union_edges_a(transformation: Column) -> Column:
-    """A union pairs ports by position: the nth of each input group feeds the nth of the output."""
-
-    def members(group: Column | str) -> Column:
-        return F.filter(transformation["ports"], lambda port: port["group_name"] == group)["name"]
-
-    inputs = F.array_except(F.array_compact(transformation["ports"]["group_name"]), F.array(F.lit("OUTPUT")))
-    paired = flat_map(inputs, lambda group: F.zip_with(members(group), members("OUTPUT"), edge))
-    return F.when(transformation["type"] == "Union", paired).otherwise(F.array())
-
-
-def _copy_edges_b(ports: Column) -> Column:
-    """Joiners, routers and unions copy each input field to the output fields of the same name."""
-    copying = F.filter(ports, lambda port: port["family"].isin("Joiner", "Router", "Union"))
-    return _edges_by_name(
-        F.filter(copying, lambda port: port["field"]["input"] == "true"),
-        F.filter(copying, lambda port: port["field"]["output"] == "true"),
-        lambda port: F.array(port["port_name"]),
+        edges=flat_map("steps", f"step -> concat(step.ports.wire, {copies}, {formulas})"),
+        sources="flatten(filter(steps, step -> step.kind IN ('source', 'sequence')).ports)",
+        targets="flatten(filter(steps, step -> step.kind = 'target').ports)",
     )
 
 
-def _formula_edges_b(ports: Column) -> Column:
-    """In expressions and aggregators, a field feeds each field whose expression names it."""
-    computing = F.filter(ports, lambda port: port["family"].isin("Expression", "Aggregator"))
-    return _edges_by_name(computing, computing, lambda port: words(form_decoded(port["field"]["expression"])))
-
-
-def _edges_by_name(givers: Column, takers: Column, wanted_names: Callable[[Column], Column]) -> Column:
-    def into(port: Column, nodes_by_name: Column) -> Column:
-        return F.transform(lookup_all(nodes_by_name, wanted_names(port)), lambda node: edge(node, port["node"]))
-
+def _edges_by_name(gives: str, takes: str) -> str:
+    """SQL for the edges in a ``step`` from each port ``p`` that ``gives`` to those that list its name in ``takes``."""
+    into_port = f"p -> transform({lookup_all('givers', takes)}, giver -> {edge('giver', 'p.node')})"
     return let(
-        index_by(givers, "port_name", value="node"),
-        lambda nodes_by_name: flat_map(takers, lambda port: into(port, nodes_by_name)),
+        "givers",
+        index_by(f"filter(step.ports, p -> {gives})", "name", value="node"),
+        flat_map("step.ports", into_port),
     )

@@ -6,20 +6,17 @@ names and the map ``next_steps`` from each of them to those that it feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import compound_key, distinct_names, flat_map, index_by, key_part, lookup, lookup_all
 from flowatlas.functions.graphs import distances, edges_among, longest_distances, successors
-from flowatlas.functions.rows import compute
-from flowatlas.operators import lineage_b
+from flowatlas.nested import DIALECT_KEY, compute
+from flowatlas.operators import lineage_a, lineage_b
 from flowatlas.operators.large_graphs import connected_components, reach_summary
-from flowatlas.operators.nested import DIALECT_KEY
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 
-_WIRES_A = "transform(connectors, c -> struct(c.from_transformation AS src, c.to_transformation AS dst))"
-
 # SQL for the tables of a mapping's sources or targets, each with the name of the step that uses it.
 _TABLES_A = """
     transform(filter(instances, i -> i.type = '{role}' AND i.transformation_name IS NOT NULL),
@@ -32,12 +29,12 @@ _TABLES_B = """
 
 def instance_graphs_a(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect A, from all connectors."""
-    return _with_graph(mappings, F.expr(_WIRES_A))
+    return _with_graph(mappings, lineage_a.connector_edges("connectors"))
 
 
 def instance_graphs_b(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect B, from all outline links."""
-    return _with_graph(mappings, lineage_b.outline_edges())
+    return _with_graph(mappings, lineage_b.OUTLINE_EDGES)
 
 
 def dependency_levels(graphs: DataFrame) -> DataFrame:
@@ -46,13 +43,10 @@ def dependency_levels(graphs: DataFrame) -> DataFrame:
     An instance on a cycle, or behind one, has no such order and a null ``dependency_level``.
     """
     levelled = compute(graphs, levels=longest_distances("next_steps", "nodes"))
-
-    def describe(node: Column) -> Column:
-        level = lookup("levels", node)
-        on_cycle = level.isNull() & lookup(_downstream(node), node).isNotNull()
-        return F.struct(node.alias("instance_name"), level.alias("dependency_level"), on_cycle.alias("on_cycle"))
-
-    return levelled.select(*DIALECT_KEY, F.inline(F.transform("nodes", describe)))
+    instances = f"""transform(nodes, name -> struct(
+        name AS instance_name, levels[name] AS dependency_level,
+        levels[name] IS NULL AND {_downstream("name")}[name] IS NOT NULL AS on_cycle))"""
+    return levelled.selectExpr(*DIALECT_KEY, f"inline({instances})")
 
 
 def table_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
@@ -69,9 +63,10 @@ def table_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
     )
     flows = current_mappings(flows_a, "flows").unionByName(current_mappings(flows_b, "flows"))
     return (
-        flows.select(F.explode("flows").alias("flow"))
-        .groupBy(key_part("flow", 1).alias("source_table"), key_part("flow", 2).alias("target_table"))
+        flows.selectExpr("explode(flows) AS flow")
+        .groupBy("flow")
         .agg(F.count("*").alias("mappings"))
+        .selectExpr(f"{key_part('flow', 1)} AS source_table", f"{key_part('flow', 2)} AS target_table", "mappings")
     )
 
 
@@ -93,22 +88,19 @@ def _table_edges(lineage: DataFrame) -> DataFrame:
     return materialize(lineage.selectExpr("source_table AS src", "target_table AS dst"))
 
 
-def _with_graph(mappings: DataFrame, edges: Column) -> DataFrame:
-    named = compute(mappings, nodes=distinct_names("instances.name"))
-    return compute(named, next_steps=successors(edges_among(edges, "nodes")))
+def _with_graph(mappings: DataFrame, edges: str) -> DataFrame:
+    nodes = distinct_names("instances.name")
+    return compute(mappings, nodes=nodes, next_steps=successors(edges_among(edges, nodes)))
 
 
-def _downstream(node: Column) -> Column:
-    """A map of the nodes that ``node`` reaches by one or more edges; null if none leaves it."""
+def _downstream(node: str) -> str:
+    """SQL for a map of the nodes that ``node`` reaches by one or more edges; null if none leaves it."""
     return distances("next_steps", lookup("next_steps", node))
 
 
 def _table_flows(graphs: DataFrame, tables_read: str, tables_written: str) -> DataFrame:
     """Add ``flows``: the distinct pairs of a table that the mapping reads and one that this feeds."""
-    indexed = compute(graphs, written=index_by(F.expr(tables_written), "step", value="table_name"))
-
-    def flows_from(source: Column) -> Column:
-        fed = lookup_all("written", F.map_keys(_downstream(source["step"])))
-        return F.transform(fed, lambda table: compound_key(source["table_name"], table))
-
-    return compute(indexed, flows=F.array_distinct(flat_map(F.expr(tables_read), flows_from)))
+    indexed = compute(graphs, written=index_by(tables_written, "step", value="table_name"))
+    fed = lookup_all("written", f"map_keys({_downstream('source.step')})")
+    flows = flat_map(tables_read, f"source -> transform({fed}, target -> {compound_key('source.table_name', 'target')})")
+    return compute(indexed, flows=f"array_distinct({flows})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowatlas.operators.nested import KEY, unnest
+from flowatlas.nested import KEY, unnest
 
 # SQL for the group of port ``p`` in transformation ``t``. A joiner declares no groups; its port
 # types tell the two sides apart.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flowatlas.functions.text import text_after
-from flowatlas.operators.nested import KEY, unnest
+from flowatlas.nested import KEY, unnest
 
 # SQL for the list of groups of transformation ``t``; null unless it is a router or a union.
 GROUP_NAMES = """
@@ -34,6 +34,11 @@ INSTANCE_PORTS = """
             p.field_id AS field_id, coalesce(p.to_ports, '') AS to_ports)))))"""
 
 
+def data_type(encoded_type: str) -> str:
+    """SQL for a field's type without the package that an encoded slash sets off."""
+    return text_after(encoded_type, "%2F")
+
+
 def transformations(mappings: DataFrame) -> DataFrame:
     """One row per transformation, with its interfaces, table and flat files still nested."""
     return unnest(
@@ -57,10 +62,10 @@ def interfaces(mappings: DataFrame, *families: str) -> DataFrame:
 
 
 def fields(mappings: DataFrame, *families: str) -> DataFrame:
-    """One row per field of those interfaces. ``data_type`` is its type without the encoded package."""
+    """One row per field of those interfaces, with its :func:`data_type`."""
     holders = interfaces(mappings, *families)
     found = unnest(holders, "fields", field_id="id", field_name="name", field_precision="precision")
-    return found.withColumn("data_type", text_after("type", "%2F"))
+    return found.selectExpr("*", f"{data_type('type')} AS data_type")
 
 
 def catalog_entries(mappings: DataFrame, *more: str) -> DataFrame:

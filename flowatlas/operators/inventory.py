@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowatlas.functions.text import first_word
+from flowatlas.nested import DIALECT_KEY
 from flowatlas.operators import flatten_a, flatten_b
-from flowatlas.operators.nested import DIALECT_KEY
 from flowatlas.operators.versions import current_mappings
 
 # Each feature with its type in dialect A and its kind in dialect B.
@@ -38,15 +38,15 @@ def transformation_inventory(mappings_a: DataFrame, mappings_b: DataFrame) -> Da
     """One row per transformation, with its whole and its short type and, for routers and unions, its groups."""
     dialects = [
         (mappings_a, first_word("t.type"), flatten_a.GROUP_NAMES),
-        (mappings_b, F.col("t.kind"), flatten_b.GROUP_NAMES),
+        (mappings_b, "t.kind", flatten_b.GROUP_NAMES),
     ]
     rows_a, rows_b = (
-        mappings.select(*DIALECT_KEY, F.explode("transformations").alias("t")).select(
+        mappings.selectExpr(*DIALECT_KEY, "explode(transformations) AS t").selectExpr(
             *DIALECT_KEY,
-            F.col("t.name").alias("transformation_name"),
-            F.col("t.type").alias("raw_type"),
-            short_type.alias("short_type"),
-            F.expr(group_names).alias("group_names"),
+            "t.name AS transformation_name",
+            "t.type AS raw_type",
+            f"{short_type} AS short_type",
+            f"{group_names} AS group_names",
         )
         for mappings, short_type, group_names in dialects
     )

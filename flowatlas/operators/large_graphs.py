@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.storage import materialize, materialize_and_measure
@@ -24,14 +24,17 @@ MAX_HUBS = 64
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its ``component`` and that component's ``size``, ignoring direction.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes as its label the neighbour
-    that comes first in a hashed order, which shrinks the graph by a steady share per pass whatever its shape.
+    Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): each node takes as its label the node within
+    two edges that comes first in a hashed order, and nodes with one label merge. That shrinks the graph by
+    a steady share per pass, whatever its shape.
     """
     merges = []
     for pass_no in itertools.count():
         ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-        first = F.min(F.least(_hashed_rank("node", pass_no), _hashed_rank("neighbour", pass_no)))
-        merge = materialize(ends.groupBy("node").agg(first["name"].alias("label")))
+        own, other = (f"struct(xxhash64({pass_no}, {end}) AS rank, {end} AS name)" for end in ends.columns)
+        near = materialize(ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS first")))
+        passed_on = ends.join(near, "node").selectExpr("neighbour AS node", "first")
+        merge = materialize(passed_on.groupBy("node").agg(F.expr("min(first).name AS label")))
         merges.append(merge)
         for end in ("src", "dst"):
             edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
@@ -67,10 +70,6 @@ def reach_summary(edges: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     )
 
 
-def _hashed_rank(node: str, pass_no: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(pass_no), node).alias("rank"), F.col(node).alias("name"))
-
-
 def _hubs(edges: DataFrame, hub_pairs: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (hub, leaves)")
     busy = ends.groupBy("hub").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs"))

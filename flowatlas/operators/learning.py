@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.operators.nested import KEY
+from flowatlas.nested import KEY
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import index_by, lookup, sorted_list
-from flowatlas.functions.rows import compute
+from flowatlas.functions.arrays import index_by, let, lookup, sorted_list
+from flowatlas.functions.graphs import edge
 from flowatlas.functions.text import arrow
+from flowatlas.nested import KEY, STEP_LINK, compute
 from flowatlas.operators.flatten_a import PORT_GROUP
-from flowatlas.operators.nested import KEY, STEP_LINK
 
 # SQL for the connectors that count as dataflow. A source and its qualifier are taken as one step.
 DATAFLOW_CONNECTORS = "filter(connectors, c -> c.to_type != 'Source Qualifier')"
 
-# Only ports that have a group can tell a connector anything. Ports without one are kept where their
-# transformation has groups, as they may share a name with a grouped port and then add a match.
-_GROUPED_NAMES = f"filter(transformations, t -> exists(t.ports, p -> {PORT_GROUP} IS NOT NULL)).name"
-_GROUPED_PORTS = f"""
-    flatten(transform(filter(transformations, t -> array_contains(grouped_names, t.name)),
-        t -> transform(t.ports, p -> struct(
-            t.name AS transformation_name, t.type AS transformation_type, p.name AS port_name,
-            struct({PORT_GROUP} AS group_name, p.ref_field AS ref_field) AS port))))"""
+# Matching a port without a group gives the same as no match, so most transformations need no index.
+_GROUPED_PORTS = let(
+    "grouped",
+    f"filter(transformations, t -> exists(t.ports, p -> {PORT_GROUP} IS NOT NULL)).name",
+    f"""flatten(transform(filter(transformations, t -> array_contains(grouped, t.name)),
+            t -> transform(t.ports, p -> struct(
+                t.name AS transformation_name, t.type AS transformation_type, p.name AS port_name,
+                struct({PORT_GROUP} AS group_name, p.ref_field AS ref_field) AS port))))""",
+)
 
 # A field that leaves a router by an output group is a copy of the input field that it refers to.
 _RESOLVED_FROM_FIELD = """
@@ -30,27 +31,9 @@ _RESOLVED_FROM_FIELD = """
          ELSE from_field END"""
 
 
-def _links(mappings: DataFrame, connectors: str) -> DataFrame:
-    """One row per connector of the SQL array ``connectors`` and per pair of ports that its ends match."""
-    ports = index_by(F.expr(_GROUPED_PORTS), "transformation_name", "transformation_type", "port_name", value="port")
-    indexed = compute(compute(mappings, grouped_names=_GROUPED_NAMES), ports=ports, chosen=connectors)
-    return (
-        indexed.select(*KEY, "ports", F.inline("chosen"))
-        .withColumn("from_port", F.explode_outer(lookup("ports", "from_transformation", "from_type", "from_field")))
-        .withColumn("to_port", F.explode_outer(lookup("ports", "to_transformation", "to_type", "to_field")))
-        .selectExpr(
-            *KEY,
-            "from_transformation",
-            "from_type",
-            "from_port.group_name AS from_group",
-            "from_field",
-            f"{_RESOLVED_FROM_FIELD} AS resolved_from_field",
-            "to_transformation",
-            "to_type",
-            "to_port.group_name AS to_group",
-            "to_field",
-        )
-    )
+def connector_edges(connectors: str) -> str:
+    """SQL for an edge between instance names for each of the ``connectors``."""
+    return f"transform({connectors}, c -> {edge('c.from_transformation', 'c.to_transformation')})"
 
 
 def port_lineage(mappings: DataFrame) -> DataFrame:
@@ -71,14 +54,35 @@ def target_field_mapping(mappings: DataFrame, router_only: bool = False) -> Data
     links = _links(mappings, "filter(connectors, c -> c.to_type = 'Target Definition')")
     if router_only:
         links = links.where("from_type = 'Router'")
-    link = F.struct(*STEP_LINK, "from_field", "to_field", arrow("resolved_from_field", "to_field").alias("text"))
+    link = f"struct({', '.join(STEP_LINK)}, from_field, to_field, {arrow('resolved_from_field', 'to_field')} AS text)"
     return links.groupBy(*KEY, F.col("to_transformation").alias("target_name")).agg(
-        F.lit("Manual").alias("field_map_option"), sorted_list(F.collect_set(link)["text"]).alias("field_map")
+        F.lit("Manual").alias("field_map_option"), F.expr(sorted_list(f"collect_set({link}).text")).alias("field_map")
     )
 
 
 def ports_rename(mappings: DataFrame) -> DataFrame:
     """Per link between two transformations, the sorted list of ``old->new`` for fields that change name."""
-    links = _links(mappings, "filter(connectors, c -> c.from_field != c.to_field AND c.to_type != 'Target Definition')")
-    rename = F.struct("from_field", arrow("from_field", "to_field").alias("text"))
-    return links.groupBy(*KEY, *STEP_LINK).agg(sorted_list(F.collect_set(rename)["text"]).alias("field_map"))
+    renaming = "filter(connectors, c -> c.from_field != c.to_field AND c.to_type != 'Target Definition')"
+    texts = f"collect_set(struct(from_field, {arrow('from_field', 'to_field')} AS text)).text"
+    return _links(mappings, renaming).groupBy(*KEY, *STEP_LINK).agg(F.expr(sorted_list(texts)).alias("field_map"))
+
+
+def _links(mappings: DataFrame, connectors: str) -> DataFrame:
+    """One row per connector of the SQL array ``connectors`` and per pair of ports that its ends match."""
+    ports = index_by(_GROUPED_PORTS, "transformation_name", "transformation_type", "port_name", value="port")
+    links = compute(mappings, ports=ports, chosen=connectors).selectExpr(*KEY, "ports", "inline(chosen)")
+    for end in ("from", "to"):
+        matches = lookup("ports", f"{end}_transformation", f"{end}_type", f"{end}_field")
+        links = links.selectExpr("*", f"explode_outer({matches}) AS {end}_port")
+    return links.selectExpr(
+        *KEY,
+        "from_transformation",
+        "from_type",
+        "from_port.group_name AS from_group",
+        "from_field",
+        f"{_RESOLVED_FROM_FIELD} AS resolved_from_field",
+        "to_transformation",
+        "to_type",
+        "to_port.group_name AS to_group",
+        "to_field",
+    )

@@ -6,43 +6,59 @@ two can disagree, which :func:`lineage_gaps` shows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import flat_map, index_by, lookup, lookup_all, sorted_list
+from flowatlas.functions.arrays import flat_map, index_by, let, lookup, lookup_all, sorted_list
 from flowatlas.functions.graphs import edge, edges_among
-from flowatlas.functions.rows import compute, let
 from flowatlas.functions.text import arrow
+from flowatlas.nested import KEY, STEP_LINK, compute
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
-from flowatlas.operators.nested import KEY, STEP_LINK
 
+# SQL for an edge between instance names for each outline link that leads to an instance, and for the
+# distinct ones among them whose two ends both name a transformation.
+_NEXT_NAMES = lookup_all("names_by_id", "i.links.to_instance_id")
+OUTLINE_EDGES = let(
+    "names_by_id",
+    index_by("instances", "id", value="name"),
+    flat_map("instances", f"i -> transform({_NEXT_NAMES}, name -> {edge('i.name', 'name')})"),
+)
+TRANSFORMATION_EDGES = edges_among(OUTLINE_EDGES, "transformations.name")
+
+_KINDS = index_by("transformations", "name", value="kind")
 _FIELDS = f"""
     flatten(transform(transformations, t -> transform({CATALOG_ENTRIES}, e -> struct(
         t.name AS transformation_name, e.field_id AS field_id,
         struct(t.name AS transformation_name, e.port_name AS port_name, e.group_name AS group_name) AS names))))"""
-
-
-def outline_edges() -> Column:
-    """An edge between instance names for each outline link that leads to an instance."""
-
-    def leaving(instance: Column, names_by_id: Column) -> Column:
-        next_names = lookup_all(names_by_id, instance["links"]["to_instance_id"])
-        return F.transform(next_names, lambda name: edge(instance["name"], name))
-
-    return let(
-        index_by("instances", "id", value="name"),
-        lambda names_by_id: flat_map("instances", lambda instance: leaving(instance, names_by_id)),
-    )
-
-
-def transformation_edges() -> Column:
-    """The distinct :func:`outline_edges` whose two ends both name a transformation."""
-    return let(F.col("transformations.name"), lambda names: edges_among(outline_edges(), names))
+_RESOLVED_PORTS = let(
+    "names_by_field",
+    index_by(_FIELDS, "transformation_name", "field_id", value="names"),
+    flat_map(
+        INSTANCE_PORTS,
+        f"""p -> transform({lookup("names_by_field", "p.transformation_name", "p.field_id")}, names -> struct(
+                p.port_id AS port_id, p.from_port AS from_port, p.to_ports AS to_ports, names AS names))""",
+    ),
+)
+
+# The columns of the port lineage, from a port's own names and those of the ports before and after it.
+_PORT_LINK = {
+    "port_id": "port_id",
+    "transformation_name": "names.transformation_name",
+    "port_name": "names.port_name",
+    "group_name": "names.group_name",
+    "from_transformation": "before.transformation_name",
+    "from_port_name": "before.port_name",
+    "from_group": "before.group_name",
+    "to_port_id": "to_port_id",
+    "to_transformation": "after.transformation_name",
+    "to_port_name": "after.port_name",
+    "to_group": "after.group_name",
+}
 
 
 def instance_lineage(mappings: DataFrame) -> DataFrame:
     """Which transformation feeds which according to the outline links, each pair of names and kinds once."""
-    linked = compute(mappings, edges=transformation_edges(), kinds=_kinds())
+    linked = compute(mappings, edges=TRANSFORMATION_EDGES, kinds=_KINDS)
     pairs = linked.selectExpr(*KEY, "kinds", "inline(edges) AS (from_transformation, to_transformation)")
     return _with_types(pairs).selectExpr(
         *KEY, "from_transformation", "from_type", "'' AS from_group", "to_transformation", "to_type"
@@ -56,23 +72,13 @@ def resolve_ports(mappings: DataFrame) -> DataFrame:
     without a known field, such as those of lookups, are left out. ``names_by_port`` finds the names
     by a port's id, and ``kinds`` the kinds by a transformation's name.
     """
-
-    def resolved(port: Column, fields: Column) -> Column:
-        links = [port[name].alias(name) for name in ("port_id", "from_port", "to_ports")]
-        found = lookup(fields, port["transformation_name"], port["field_id"])
-        return F.transform(found, lambda names: F.struct(*links, names.alias("names")))
-
-    ports = let(
-        index_by(F.expr(_FIELDS), "transformation_name", "field_id", value="names"),
-        lambda fields: flat_map(F.expr(INSTANCE_PORTS), lambda port: resolved(port, fields)),
-    )
-    with_ports = compute(mappings, ports=ports, kinds=_kinds())
+    with_ports = compute(mappings, ports=_RESOLVED_PORTS, kinds=_KINDS)
     return compute(with_ports, names_by_port=index_by("ports", "port_id", value="names"))
 
 
 def port_lineage(resolved: DataFrame) -> DataFrame:
     """Each port of :func:`resolve_ports` with the port before it, once per port after it."""
-    return _port_links(resolved).distinct()
+    return _port_links(resolved).drop("kinds").distinct()
 
 
 def transformation_lineage(resolved: DataFrame) -> DataFrame:
@@ -82,69 +88,50 @@ def transformation_lineage(resolved: DataFrame) -> DataFrame:
 
 def target_field_mapping(resolved: DataFrame) -> DataFrame:
     """Per target, the sorted list of ``field->column`` for each row of :func:`port_lineage` into it."""
-    links = _port_links(resolved, "kinds").where(F.array_contains(lookup("kinds", "to_transformation"), "target"))
-    identity = [name for name in links.columns if name not in (*KEY, "kinds")]
-    link = F.struct(*identity, arrow("port_name", "to_port_name").alias("text"))
+    links = _port_links(resolved).where(f"array_contains({lookup('kinds', 'to_transformation')}, 'target')")
+    link = f"struct({', '.join(_PORT_LINK)}, {arrow('port_name', 'to_port_name')} AS text)"
     return links.groupBy(*KEY, F.col("to_transformation").alias("target_name")).agg(
-        F.lit("Manual").alias("field_map_option"), sorted_list(F.collect_set(link)["text"]).alias("field_map")
+        F.lit("Manual").alias("field_map_option"), F.expr(sorted_list(f"collect_set({link}).text")).alias("field_map")
     )
 
 
 def ports_rename(resolved: DataFrame) -> DataFrame:
     """Per link between two transformations, the sorted list of ``old->new`` for ports that change name."""
     links = _incoming_links(resolved).where("from_port_name != port_name AND to_type != 'target'")
-    rename = F.struct("port_id", "port_name", arrow("from_port_name", "port_name").alias("text"))
-    return links.groupBy(*KEY, *STEP_LINK).agg(sorted_list(F.collect_set(rename)["text"]).alias("field_map"))
+    texts = f"collect_set(struct(port_id, port_name, {arrow('from_port_name', 'port_name')} AS text)).text"
+    return links.groupBy(*KEY, *STEP_LINK).agg(F.expr(sorted_list(texts)).alias("field_map"))
 
 
 def lineage_gaps(resolved: DataFrame) -> DataFrame:
     """The links between transformations that only the ``outline`` or only the ``ports`` show."""
-
-    def incoming(port: Column) -> Column:
-        feeders = lookup("names_by_port", port["from_port"])["transformation_name"]
-        return F.transform(feeders, lambda name: edge(name, port["names"]["transformation_name"]))
-
-    views = compute(resolved, outline=transformation_edges(), wired=flat_map("ports", incoming))
+    link = edge("before.transformation_name", "p.names.transformation_name")
+    wired = flat_map("ports", f"p -> transform({lookup('names_by_port', 'p.from_port')}, before -> {link})")
     one_sided = "map('outline', array_except(outline, wired), 'ports', array_except(wired, outline))"
-    return views.selectExpr(*KEY, f"explode({one_sided}) AS (found_in, edges)").selectExpr(
-        *KEY, "inline(edges) AS (from_transformation, to_transformation)", "found_in"
+    return (
+        compute(resolved, outline=TRANSFORMATION_EDGES, wired=f"array_distinct({wired})")
+        .selectExpr(*KEY, f"explode({one_sided}) AS (found_in, edges)")
+        .selectExpr(*KEY, "inline(edges) AS (from_transformation, to_transformation)", "found_in")
     )
 
 
-def _kinds() -> Column:
-    return index_by("transformations", "name", value="kind")
-
-
 def _with_types(links: DataFrame) -> DataFrame:
     for end in ("from", "to"):
-        links = links.withColumn(f"{end}_type", F.explode(lookup("kinds", f"{end}_transformation")))
+        links = links.selectExpr("*", f"explode({lookup('kinds', f'{end}_transformation')}) AS {end}_type")
     return links
 
 
 def _ports(resolved: DataFrame) -> DataFrame:
     """One row per port and per port that feeds it, whose names are ``before``; null without one."""
-    ports = resolved.select(*KEY, "kinds", "names_by_port", F.inline("ports"))
-    return ports.withColumn("before", F.explode_outer(lookup("names_by_port", "from_port")))
+    ports = resolved.selectExpr(*KEY, "kinds", "names_by_port", "inline(ports)")
+    return ports.selectExpr("*", f"explode_outer({lookup('names_by_port', 'from_port')}) AS before")
 
 
-def _port_links(resolved: DataFrame, *carried: str) -> DataFrame:
+def _port_links(resolved: DataFrame) -> DataFrame:
     return (
         _ports(resolved)
         .selectExpr("*", "explode_outer(array_remove(split(to_ports, ' '), '')) AS to_port_id")
-        .withColumn("after", F.explode_outer(lookup("names_by_port", "to_port_id")))
-        .selectExpr(
-            *KEY,
-            *carried,
-            "port_id",
-            "names.*",
-            "before.transformation_name AS from_transformation",
-            "before.port_name AS from_port_name",
-            "before.group_name AS from_group",
-            "to_port_id",
-            "after.transformation_name AS to_transformation",
-            "after.port_name AS to_port_name",
-            "after.group_name AS to_group",
-        )
+        .selectExpr("*", f"explode_outer({lookup('names_by_port', 'to_port_id')}) AS after")
+        .selectExpr(*KEY, "kinds", *(f"{value} AS {name}" for name, value in _PORT_LINK.items()))
     )
 
 

@@ -1,21 +1,11 @@
-"""Checks on delivered files, and on the wiring inside their mappings."""
+"""Checks on the wiring inside mappings, to clean them up before a migration."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from flowatlas.functions.arrays import (
-    compound_key,
-    distinct_names,
-    flat_map,
-    index_by,
-    key_part,
-    lookup,
-    sorted_list,
-)
-from flowatlas.functions.rows import compute
-from flowatlas.operators.nested import DIALECT_KEY, KEY
+from pyspark.sql import DataFrame
+
+from flowatlas.functions.arrays import compound_key, distinct_names, flat_map, index_by, key_part, lookup, sorted_list
+from flowatlas.nested import DIALECT_KEY, KEY, compute
 
 _TYPED_PORTS = """
     flatten(transform(transformations, t -> transform(t.ports, p -> struct(
@@ -32,24 +22,24 @@ _MISMATCH = """
 
 def broken_links_a(mappings: DataFrame) -> DataFrame:
     """The distinct connector ends and instances of dialect A that name something that is not there."""
-    known = compute(
+    ends = compute(
         mappings,
-        instance_names="array_compact(instances.name)",
-        port_names=index_by(
-            F.expr("transform(transformations, t -> struct(t.name AS name, array_compact(t.ports.name) AS ports))"),
-            "name",
-            value="ports",
-        ),
         ends="""concat(transform(connectors, c -> struct(c.from_transformation AS step, c.from_field AS field)),
                        transform(connectors, c -> struct(c.to_transformation AS step, c.to_field AS field)))""",
     )
+    end = compound_key("e.step", "e.field")
+    unknown = compute(
+        ends,
+        lost_instances="array_except(ends.step, array_compact(instances.name))",
+        lost_ports=f"array_except(transform(ends, e -> {end}), {_port_keys('t.ports')})",
+        placed="array_intersect(transformations.name, instances.name)",
+    )
     return _problems(
-        known,
-        """transform(ends, e -> CASE
-               WHEN array_contains(instance_names, e.step) IS NOT TRUE THEN array('unknown_instance', e.step, e.step)
-               WHEN port_names[e.step] IS NULL THEN NULL
-               WHEN exists(port_names[e.step], names -> array_contains(names, e.field)) IS NOT TRUE
-                   THEN array('unknown_port', e.step, e.field) END)""",
+        unknown,
+        "transform(lost_instances, name -> array('unknown_instance', name, name))",
+        f"""transform(
+                filter(ends, e -> (e.field IS NULL OR array_contains(lost_ports, {end})) AND array_contains(placed, e.step)),
+                e -> array('unknown_port', e.step, e.field))""",
         _unknown_transformations("filter(instances, i -> i.type = 'TRANSFORMATION')"),
     )
 
@@ -83,31 +73,30 @@ def broken_links_b(mappings: DataFrame) -> DataFrame:
 def unlinked_ports(mappings_a: DataFrame) -> DataFrame:
     """The distinct ports that should receive or feed something, by ``side``, but have no such connector."""
 
-    def unlinked(direction: str, end: str) -> Column:
-        def declared(transformation: Column) -> Column:
-            ports = F.filter(transformation["ports"], lambda port: port["port_type"].contains(direction))
-            return F.transform(ports["name"], lambda name: compound_key(transformation["name"], name))
-
-        wired = F.transform("connectors", lambda link: compound_key(link[f"{end}_transformation"], link[f"{end}_field"]))
-        return F.array_except(F.array_compact(flat_map("transformations", declared)), wired)
+    def unlinked(direction: str, end: str) -> str:
+        declared = _port_keys(f"filter(t.ports, p -> contains(p.port_type, '{direction}'))")
+        wired = f"transform(connectors, c -> {compound_key(f'c.{end}_transformation', f'c.{end}_field')})"
+        return f"array_except(array_compact({declared}), {wired})"
 
-    sides = F.create_map(F.lit("input"), unlinked("INPUT", "to"), F.lit("output"), unlinked("OUTPUT", "from"))
+    sides = f"map('input', {unlinked('INPUT', 'to')}, 'output', {unlinked('OUTPUT', 'from')})"
     return (
-        mappings_a.select(*KEY, F.explode(sides).alias("side", "ports"))
-        .select(*KEY, "side", F.explode("ports").alias("port"))
-        .select(*KEY, key_part("port", 1).alias("transformation_name"), key_part("port", 2).alias("port_name"), "side")
+        mappings_a.selectExpr(*KEY, f"explode({sides}) AS (side, ports)")
+        .selectExpr(*KEY, "side", "explode(ports) AS port")
+        .selectExpr(
+            *KEY, f"{key_part('port', 1)} AS transformation_name", f"{key_part('port', 2)} AS port_name", "side"
+        )
     )
 
 
 def link_type_mismatches(mappings_a: DataFrame) -> DataFrame:
     """The distinct links whose receiving port has another ``type``, or else a smaller ``precision`` or ``scale``."""
-    ports = index_by(F.expr(_TYPED_PORTS), "transformation_name", "port_name", value="port")
+    ports = index_by(_TYPED_PORTS, "transformation_name", "port_name", value="port")
     ends = ("from_transformation", "from_field", "to_transformation", "to_field")
     return (
         compute(mappings_a, ports=ports)
-        .select(*KEY, "ports", F.inline("connectors"))
-        .withColumn("given", F.explode(lookup("ports", "from_transformation", "from_field")))
-        .withColumn("taken", F.explode(lookup("ports", "to_transformation", "to_field")))
+        .selectExpr(*KEY, "ports", "inline(connectors)")
+        .selectExpr("*", f"explode({lookup('ports', 'from_transformation', 'from_field')}) AS given")
+        .selectExpr("*", f"explode({lookup('ports', 'to_transformation', 'to_field')}) AS taken")
         .selectExpr(*KEY, *ends, f"{_MISMATCH} AS mismatch")
         .where("mismatch IS NOT NULL")
         .selectExpr(*KEY, *ends, "mismatch[0] AS issue", "mismatch[1] AS from_value", "mismatch[2] AS to_value")
@@ -117,34 +106,33 @@ def link_type_mismatches(mappings_a: DataFrame) -> DataFrame:
 
 def unmapped_target_fields(mappings_a: DataFrame) -> DataFrame:
     """Per target: how many columns its definition has, how many a connector fills, and a list of the rest."""
-    targets = index_by(F.expr("filter(instances, i -> i.type = 'TARGET')"), "name", value="transformation_name")
-    indexed = compute(mappings_a, targets=targets, filled=index_by("connectors", "to_transformation", value="to_field"))
-
-    def columns(target: Column) -> Column:
-        definitions = F.filter("target_definitions", lambda table: F.array_contains(target["value"], table["name"]))
-        return F.struct(
-            target["key"].alias("target_name"),
-            distinct_names(F.flatten(definitions["columns"])["name"]).alias("defined"),
-            F.coalesce(lookup("filled", target["key"]), F.array()).alias("filled"),
-        )
-
-    return indexed.select(*KEY, F.inline(F.transform(F.map_entries("targets"), columns))).select(
+    targets = index_by("filter(instances, i -> i.type = 'TARGET')", "name", value="transformation_name")
+    defined = "flatten(filter(target_definitions, d -> array_contains(target.value, d.name)).columns).name"
+    columns = f"""transform(map_entries({targets}), target -> struct(
+        target.key AS target_name, {distinct_names(defined)} AS defined,
+        filter(connectors, c -> c.to_transformation = target.key).to_field AS filled))"""
+    return mappings_a.selectExpr(*KEY, f"inline({columns})").selectExpr(
         *KEY,
         "target_name",
-        F.expr("bigint(size(defined)) AS defined_fields"),
-        F.expr("bigint(size(array_intersect(defined, filled))) AS mapped_fields"),
-        sorted_list(F.array_except("defined", "filled")).alias("unmapped_fields"),
+        "bigint(size(defined)) AS defined_fields",
+        "bigint(size(array_intersect(defined, filled))) AS mapped_fields",
+        f"{sorted_list('array_except(defined, filled)')} AS unmapped_fields",
     )
 
 
+def _port_keys(ports: str) -> str:
+    """SQL for a key of transformation and port name for the ``ports`` of each transformation ``t``."""
+    return flat_map("transformations", f"t -> transform({ports}, p -> {compound_key('t.name', 'p.name')})")
+
+
 def _unknown_transformations(instances: str) -> str:
     names = f"array_except({instances}.name, array_compact(transformations.name))"
     return f"transform({names}, name -> array('unknown_transformation', name, name))"
 
 
 def _problems(mappings: DataFrame, *findings: str) -> DataFrame:
-    """The distinct rows of SQL arrays whose items are null, or a problem, its instance and the missing name."""
-    found = mappings.selectExpr(*DIALECT_KEY, f"explode(array_compact(concat({', '.join(findings)}))) AS found")
+    """The distinct rows of SQL arrays whose items list a problem, its instance and the missing name."""
+    found = mappings.selectExpr(*DIALECT_KEY, f"explode(concat({', '.join(findings)})) AS found")
     return found.selectExpr(
         *DIALECT_KEY, "found[0] AS problem", "found[1] AS instance_name", "found[2] AS missing_name"
     ).distinct()

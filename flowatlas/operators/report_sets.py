@@ -1,15 +1,14 @@
-"""The reports that a conversion delivers for each dialect, and all of them as one long table."""
+"""The reports that a conversion delivers for each dialect, and the one shape that fits them all."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from flowatlas.nested import KEY
 from flowatlas.operators import build_order, lineage_a, lineage_b, reports_a, reports_b
-from flowatlas.operators.nested import DIALECT_KEY, KEY
 
 # Each report's name with a function that builds it, so that a job can plan and run them side by side.
 ReportSet = Mapping[str, Callable[[], DataFrame]]
@@ -60,21 +59,13 @@ def reports_of_b(resolved: DataFrame) -> ReportSet:
     }
 
 
-def as_records(report_sets: Mapping[str, ReportSet]) -> DataFrame:
-    """One row per record of each dialect's reports, with its other columns as the text map ``cells``.
+def as_records(report: DataFrame) -> DataFrame:
+    """One row per record of a report, with all but the mapping's columns in the text map ``cells``.
 
-    ``row_no`` counts from 1 within a mapping and report: by step in Main, elsewhere by the cells' values.
+    ``row_no`` counts from 1 within a mapping: by step in Main, elsewhere by the cells' values.
     """
-
-    def records(dialect: str, name: str, report: DataFrame) -> DataFrame:
-        cells = ", ".join(f"'{column}', string({column})" for column in report.columns if column not in KEY)
-        step = "step_no" if "step_no" in report.columns else "0"
-        return report.selectExpr(
-            f"'{dialect}' AS dialect", f"'{name}' AS report", *KEY, f"{step} AS step_no", f"map({cells}) AS cells"
-        )
-
-    tables = [records(dialect, name, build()) for dialect, reports in report_sets.items() for name, build in reports.items()]
-    in_report = Window.partitionBy(*DIALECT_KEY, "report").orderBy("step_no", F.map_values("cells"))
-    return reduce(DataFrame.unionByName, tables).select(
-        "dialect", "report", *KEY, F.row_number().over(in_report).alias("row_no"), "cells"
-    )
+    columns = [column for column in report.columns if column not in KEY]
+    cells = ", ".join(f"'{column}', string({column})" for column in columns)
+    by_value = f"row_number() OVER (PARTITION BY export_id, mapping_no ORDER BY {', '.join(columns)})"
+    row_no = "step_no + 1" if "step_no" in columns else by_value
+    return report.selectExpr(*KEY, f"{row_no} AS row_no", f"map({cells}) AS cells")

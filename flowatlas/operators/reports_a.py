@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import sorted_list
 from flowatlas.functions.text import text_after, text_before
+from flowatlas.nested import KEY
 from flowatlas.operators import flatten_a
-from flowatlas.operators.nested import KEY
 
 # SQL for the objects of a mapping that get their connection from the workflow: a source qualifier,
 # once per filter setting, and a target instance.
@@ -97,7 +97,7 @@ def incoming_fields(mappings: DataFrame) -> DataFrame:
         .agg(
             F.lit("Include").alias("rule_operator"),
             F.lit("Named Fields").alias("selection_criteria"),
-            sorted_list(F.collect_list("port_name")).alias("detail_output"),
+            F.expr(sorted_list("collect_list(port_name)")).alias("detail_output"),
         )
     )
 
@@ -160,11 +160,11 @@ def joiner_report(mappings: DataFrame) -> DataFrame:
         .where("transformation_type = 'Joiner'")
         .selectExpr("*", "explode(filter(settings, s -> s.name = 'Join Condition').value) AS condition")
         .selectExpr("*", "explode_outer(filter(settings, s -> s.name = 'Join Type').value) AS join_type")
-        .select(
+        .selectExpr(
             *KEY,
-            F.col("transformation_name").alias("joiner_name"),
+            "transformation_name AS joiner_name",
             "join_type",
-            text_before("condition", "=").alias("condition_master"),
-            text_after("condition", "=").alias("condition_detail"),
+            f"{text_before('condition', '=')} AS condition_master",
+            f"{text_after('condition', '=')} AS condition_detail",
         )
     )

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import sorted_list
-from flowatlas.functions.text import text_before
+from flowatlas.functions.text import text_after, text_before
+from flowatlas.nested import KEY
 from flowatlas.operators import flatten_b
-from flowatlas.operators.nested import KEY
 
 # `` = `` as it appears between the two sides of an encoded join condition.
 _ENCODED_EQUALS = "+%3D+"
 
 # SQL for the distinct flat files and tables that a mapping reads, and that it writes. A flat file
 # without writer settings is written where it would be read.
-_DATABASE_TYPE = "coalesce(substr(d.connection_info, instr(d.connection_info, ':') + 1), '')"
+_DATABASE_TYPE = f"coalesce({text_after('d.connection_info', ':')}, '')"
 SOURCES = f"""
     array_distinct(flatten(transform(filter(transformations, t -> contains(t.type, 'SourceTx')), t -> concat(
         transform(t.flat_files, f -> struct(
@@ -82,7 +82,7 @@ def incoming_fields(mappings: DataFrame) -> DataFrame:
         .agg(
             F.lit("Include").alias("rule_operator"),
             F.lit("Named Fields").alias("selection_criteria"),
-            sorted_list(F.collect_list("field_name"), ", ").alias("detail_output"),
+            F.expr(sorted_list("collect_list(field_name)", ", ")).alias("detail_output"),
         )
     )
 
@@ -145,15 +145,14 @@ def sorter_report(mappings: DataFrame) -> DataFrame:
 
 def joiner_report(mappings: DataFrame) -> DataFrame:
     """Each joiner's type and the two sides of its condition: the detail comes first, then the master."""
-    condition = F.col("settings.join_condition")
-    gap = F.instr(condition, "+")
-    master = F.when(gap == 0, "").otherwise(F.substr(condition, gap + len(_ENCODED_EQUALS)))
-    return _of_type(mappings, "joiner:JoinerTx").select(
+    condition = "settings.join_condition"
+    gap = f"instr({condition}, '+')"
+    return _of_type(mappings, "joiner:JoinerTx").selectExpr(
         *KEY,
-        F.col("transformation_name").alias("joiner_name"),
-        F.coalesce("settings.join_type", F.lit("")).alias("join_type"),
-        master.alias("condition_master"),
-        text_before(condition, "+").alias("condition_detail"),
+        "transformation_name AS joiner_name",
+        "coalesce(settings.join_type, '') AS join_type",
+        f"if({gap} = 0, '', substr({condition}, {gap} + {len(_ENCODED_EQUALS)})) AS condition_master",
+        f"{text_before(condition, '+')} AS condition_detail",
     )
 
 

@@ -7,13 +7,11 @@ not reported, and a column whose table is in doubt is reported without one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import flat_map
-from flowatlas.functions.rows import compute
-from flowatlas.functions.text import form_decoded
-from flowatlas.operators.nested import DIALECT_KEY
+from flowatlas.functions.arrays import flat_map, let
+from flowatlas.functions.text import form_decoded, literal
+from flowatlas.nested import DIALECT_KEY, compute
 
 # Words of standard SQL, and of its common dialects, that never name a table, an alias or a column.
 _KEYWORDS = """
@@ -72,15 +70,14 @@ def sql_texts_a(mappings: DataFrame) -> DataFrame:
 
 def sql_texts_b(mappings: DataFrame) -> DataFrame:
     """One row per ``sql`` text of a transformation or its table, with its ``origin``."""
-    texts = mappings.select(*DIALECT_KEY, F.explode("transformations").alias("t")).select(
+    texts = mappings.selectExpr(*DIALECT_KEY, "explode(transformations) AS t").selectExpr(
         *DIALECT_KEY,
-        F.col("t.name").alias("transformation_name"),
-        F.col("t.table.name").alias("filtered_table"),
-        F.col("t.table.sql_query").alias("sql_override"),
-        form_decoded("t.table.filter_condition").alias("source_filter"),
-        F.col("t.settings.sql_query").alias("sql_transformation"),
+        "t.name AS transformation_name",
+        "t.table.name AS filtered_table",
+        f"""stack(3, 'sql_override', t.table.sql_query, 'source_filter', {form_decoded("t.table.filter_condition")},
+                  'sql_transformation', t.settings.sql_query) AS (origin, text)""",
     )
-    return _as_statements(texts.unpivot([*DIALECT_KEY, "transformation_name", "filtered_table"], None, "origin", "text"))
+    return _as_statements(texts)
 
 
 def sql_text_lineage(sql_texts: DataFrame) -> DataFrame:
@@ -89,10 +86,10 @@ def sql_text_lineage(sql_texts: DataFrame) -> DataFrame:
     Each table has a row with a null ``column_name``. Names are upper-cased, as in the lineage between
     tables, so that the two can be joined.
     """
-    cleaned = compute(sql_texts, text=F.replace(F.regexp_replace(F.upper("sql"), _NOISE, "$1$2 "), F.lit('" .'), F.lit('".')))
-    split = compute(cleaned, texts=_query_blocks(F.col("text")))
-    named = compute(split, named_queries=F.regexp_extract_all(F.array_join("texts", ";"), F.lit(_NAMED_SUBQUERY), 1))
-    blocks = compute(named, blocks=F.transform("texts", _read_block))
+    cleaned = compute(sql_texts, text=f"""replace({_replace("upper(sql)", _NOISE, "$1$2 ")}, '" .', '".')""")
+    split = compute(cleaned, texts=_query_blocks("text"))
+    named = compute(split, named_queries=_matches("array_join(texts, ';')", _NAMED_SUBQUERY))
+    blocks = compute(named, blocks=f"transform(texts, block -> {_read_block('block')})")
 
     # A qualified column belongs to the relation of that alias, in its own block or else in another.
     # Columns of a subquery's result are skipped, as the subquery itself tells what they come from.
@@ -124,42 +121,33 @@ def _as_statements(texts: DataFrame) -> DataFrame:
     )
 
 
-def _query_blocks(sql: Column) -> Column:
-    """Take a text apart, from the innermost brackets outwards, into blocks of one SELECT each."""
+def _query_blocks(text: str) -> str:
+    """SQL that takes a text apart, from the innermost brackets outwards, into blocks of one SELECT each."""
+    rest = _replace(_replace("state.rest", _SUBQUERY, "{}"), _OTHER_BRACKETS, "{ $1}")
+    peeled = f"struct({rest} AS rest, concat(state.blocks, {_matches('state.rest', _SUBQUERY)}) AS blocks)"
+    queries = f"""aggregate(
+        split({text}, '[(]'), struct({text} AS rest, CAST(array() AS array<string>) AS blocks),
+        (state, _) -> if(contains(state.rest, '('), {peeled}, state),
+        state -> concat(state.blocks, array(state.rest)))"""
+    return flat_map(queries, f"query -> split(query, {literal(_BETWEEN_BLOCKS)})")
 
-    def state(rest: Column, blocks: Column) -> Column:
-        return F.struct(rest.alias("rest"), blocks.alias("blocks"))
 
-    def peel(before: Column, _: Column) -> Column:
-        rest = F.regexp_replace(F.regexp_replace(before["rest"], _SUBQUERY, "{}"), _OTHER_BRACKETS, "{ $1}")
-        blocks = F.concat(before["blocks"], F.regexp_extract_all(before["rest"], F.lit(_SUBQUERY), 1))
-        return F.when(before["rest"].contains("("), state(rest, blocks)).otherwise(before)
+def _read_block(block: str) -> str:
+    """SQL for a block's ``relations``, whose ``name`` is null for a subquery, and the dotted ``columns`` in it."""
+    relations = f"""zip_with(
+        {_matches("from_clause", _RELATION, 1)}, {_matches("from_clause", _RELATION, 2)},
+        (name, alias) -> struct(
+            if(name = '{{}}' OR array_contains(named_queries, name), NULL, replace(name, '"')) AS name,
+            replace(if(alias = '', substring_index(name, '.', -1), alias), '"') AS alias))"""
+    rest = _replace(f"replace({block}, from_clause, {_replace('from_clause', _RELATION, ',')})", _NOT_READ, ",")
+    columns = f"""transform(array_except({_matches(rest, _COLUMN)}, array('')), name -> replace(name, '"'))"""
+    from_clause = f"regexp_extract({block}, {literal(_FROM_CLAUSE)}, 0)"
+    return let("from_clause", from_clause, f"struct({relations} AS relations, {columns} AS columns)")
 
-    return F.aggregate(
-        F.regexp_extract_all(sql, F.lit(r"\("), 0),
-        state(sql, F.array().cast("array<string>")),
-        peel,
-        lambda end: flat_map(F.array_append(end["blocks"], end["rest"]), lambda text: F.split(text, _BETWEEN_BLOCKS)),
-    )
-
-
-def _read_block(block: Column) -> Column:
-    """The block's ``relations``, whose ``name`` is null for a subquery, and the dotted ``columns`` that it names."""
 
-    def relation(name: Column, alias: Column) -> Column:
-        is_table = (name != "{}") & ~F.array_contains("named_queries", name)
-        known_as = F.when(alias == "", F.substring_index(name, ".", -1)).otherwise(alias)
-        return F.struct(F.when(is_table, _unquoted(name)).alias("name"), _unquoted(known_as).alias("alias"))
-
-    from_clause = F.regexp_extract(block, _FROM_CLAUSE, 0)
-    names, aliases = (F.regexp_extract_all(from_clause, F.lit(_RELATION), group) for group in (1, 2))
-    rest = F.replace(block, from_clause, F.regexp_replace(from_clause, _RELATION, ","))
-    columns = F.regexp_extract_all(F.regexp_replace(rest, _NOT_READ, ","), F.lit(_COLUMN), 1)
-    return F.struct(
-        F.zip_with(names, aliases, relation).alias("relations"),
-        F.transform(F.array_except(columns, F.array(F.lit(""))), _unquoted).alias("columns"),
-    )
+def _matches(text: str, pattern: str, group: int = 1) -> str:
+    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def _unquoted(name: Column) -> Column:
-    return F.replace(name, F.lit('"'))
+def _replace(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"

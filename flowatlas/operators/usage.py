@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import compound_key, distinct_names, sorted_list
-from flowatlas.functions.rows import compute
 from flowatlas.functions.text import arrow, called_functions, form_decoded
+from flowatlas.nested import compute
 from flowatlas.operators import lineage_b, reports_a, reports_b
-from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS
+from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
 from flowatlas.operators.versions import FILE, VERSION, current_mappings, newest
 
 
@@ -71,13 +71,13 @@ def reusable_usage(folders_a: DataFrame) -> DataFrame:
 
 def expression_function_usage(mappings_a: DataFrame, mappings_b: DataFrame) -> DataFrame:
     """Per dialect and function, in upper case: its calls, and the expressions and mappings that hold any."""
-    expressions_a = reports_a.expression_report(mappings_a).select(
-        F.lit("A").alias("dialect"), "export_id", "mapping_no", "expression_text"
+    expressions_a = reports_a.expression_report(mappings_a).selectExpr(
+        "'A' AS dialect", "export_id", "mapping_no", "expression_text AS formula"
     )
-    expressions_b = reports_b.expression_report(mappings_b).select(
-        F.lit("B").alias("dialect"), "export_id", "mapping_no", form_decoded("expression_text").alias("expression_text")
+    expressions_b = reports_b.expression_report(mappings_b).selectExpr(
+        "'B' AS dialect", "export_id", "mapping_no", f"{form_decoded('expression_text')} AS formula"
     )
-    names = F.sort_array(F.transform(called_functions("expression_text"), lambda name: F.upper(name)))
+    names = f"sort_array(transform({called_functions('formula')}, name -> upper(name)))"
     calls = compute(expressions_a.unionByName(expressions_b), names=names).selectExpr(
         "*", "posexplode(names) AS (place, function_name)"
     )
@@ -90,8 +90,8 @@ def expression_function_usage(mappings_a: DataFrame, mappings_b: DataFrame) -> D
 
 def mapping_patterns(scanned_a: DataFrame) -> DataFrame:
     """Group the current mappings by their ``pattern``: which types of step feed which, whatever their names."""
-    links = F.transform(F.expr(DATAFLOW_CONNECTORS), lambda link: arrow(link["from_type"], link["to_type"]))
-    patterns = current_mappings(scanned_a.withColumn("pattern", sorted_list(distinct_names(links))), "pattern")
+    links = f"transform({DATAFLOW_CONNECTORS}, c -> {arrow('c.from_type', 'c.to_type')})"
+    patterns = current_mappings(scanned_a, f"{sorted_list(distinct_names(links))} AS pattern")
     return patterns.groupBy("pattern").agg(
         F.count("*").alias("mappings"), F.count_distinct("repository").alias("repositories")
     )
@@ -103,13 +103,13 @@ def dialect_parity(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
     Dialect B has no step for a source definition, so links out of those are not compared.
     """
 
-    def links(scanned: DataFrame, pairs: Column, origin: str, destination: str) -> DataFrame:
-        keys = distinct_names(F.transform(pairs, lambda pair: compound_key(pair[origin], pair[destination])))
-        return current_mappings(scanned.withColumn("links", keys), "links")
+    def links(scanned: DataFrame, edges: str) -> DataFrame:
+        keys = distinct_names(f"transform({edges}, e -> {compound_key('e.src', 'e.dst')})")
+        return current_mappings(scanned, f"{keys} AS links")
 
-    connectors = F.expr(f"filter({DATAFLOW_CONNECTORS}, c -> c.from_type IS DISTINCT FROM 'Source Definition')")
-    links_a = links(scanned_a, connectors, "from_transformation", "to_transformation")
-    links_b = links(scanned_b, lineage_b.transformation_edges(), "src", "dst")
+    connectors = f"filter({DATAFLOW_CONNECTORS}, c -> c.from_type IS DISTINCT FROM 'Source Definition')"
+    links_a = links(scanned_a, connector_edges(connectors))
+    links_b = links(scanned_b, lineage_b.TRANSFORMATION_EDGES)
     sides = (
         links_a.unionByName(links_b)
         .dropna(subset=["repository", "mapping_name"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowatlas.functions.text import shorten
 
@@ -18,4 +19,5 @@ def preview(report: DataFrame, order: Sequence[str], rows: int = 20, width: int
         return first
     if width < _MIN_WIDTH:
         raise ValueError(f"A width below {_MIN_WIDTH} leaves no room for text beside the dots.")
-    return first.withColumns({name: shorten(name, width) for name, kind in report.dtypes if kind == "string"})
+    texts = [name for name, kind in report.dtypes if kind == "string"]
+    return first.withColumns({name: F.expr(shorten(f"`{name}`", width)) for name in texts})

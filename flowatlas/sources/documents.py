@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowatlas.functions.rows import compute
+from flowatlas.functions.text import literal
+from flowatlas.nested import compute
 from flowatlas.sources.layout import ATTRIBUTE_PREFIX, Layout, Text, part_names, projection, prune, xml_type
 
 SOUND = "sound"
@@ -63,17 +63,18 @@ def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
         f"`{kind.root}` {xml_type(kind.layout)}, `{ATTRIBUTE_PREFIX}root` string, "
         "`#text` array<string>, `#others` array<string>, `#damaged` string"
     )
-    root_name = f"envelope.`{ATTRIBUTE_PREFIX}root`"
+    found_root = f"envelope.`{ATTRIBUTE_PREFIX}root`"
     well_formed = f"""
-        envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {root_name} IS NOT NULL
+        envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {found_root} IS NOT NULL
         AND coalesce(array_size(envelope.`{kind.root}`), 0) + coalesce(array_size(envelope.`#others`), 0) = 1"""
-    judged = compute(files, envelope=F.from_xml(_in_envelope("xml"), schema, _PARSER_OPTIONS)).selectExpr(
+    options = ", ".join(literal(text) for option in _PARSER_OPTIONS.items() for text in option)
+    judged = compute(files, envelope=f"from_xml({_in_envelope('xml')}, {literal(schema)}, map({options}))").selectExpr(
         "* EXCEPT (envelope)",
-        rf"""CASE WHEN {well_formed} THEN if({root_name} = '{kind.root}', '{SOUND}', 'wrong_root')
+        rf"""CASE WHEN {well_formed} THEN if({found_root} = '{kind.root}', '{SOUND}', 'wrong_root')
                   WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed'
                   ELSE 'empty' END AS status""",
-        f"{root_name} AS root_name",
-        f"if({well_formed} AND {root_name} = '{kind.root}', get(envelope.`{kind.root}`, 0), NULL) AS root",
+        f"{found_root} AS root_name",
+        f"if({well_formed} AND {found_root} = '{kind.root}', get(envelope.`{kind.root}`, 0), NULL) AS root",
     )
     return judged.selectExpr("* EXCEPT (root)", *projection(kind.layout, "root"))
 
@@ -103,16 +104,15 @@ def only_mappings(scanned: DataFrame) -> DataFrame:
     return scanned.where("mapping_no IS NOT NULL").drop("xml", "status", "root_name")
 
 
-def root_name(xml: Column | str) -> Column:
-    """The root's name without its prefix, from the start of the text alone; '' if none is in sight."""
-    return F.regexp_extract(xml, _PROLOG, 1)
+def root_name(xml: str) -> str:
+    """SQL for the root's name without its prefix, from the start of the text alone; '' if none is in sight."""
+    return f"regexp_extract({xml}, {literal(_PROLOG)}, 1)"
 
 
-def _in_envelope(xml: str) -> Column:
-    """Wrap the root, and whatever follows it, in one more element.
+def _in_envelope(xml: str) -> str:
+    """SQL that wraps the root, and whatever follows it, in one more element.
 
     ``from_xml`` ignores the name of the outermost element and stops reading at its end. One level
     down, a foreign root, a second root and trailing text all become visible.
     """
-    opened = F.regexp_replace(xml, _PROLOG, f'$0<{_ENVELOPE} root="$1">')
-    return F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
+    return f"""regexp_replace({xml}, {literal(_PROLOG)}, '$0<{_ENVELOPE} root="$1">') || '</{_ENVELOPE}>'"""

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowatlas.functions.rows import compute
+from flowatlas.nested import compute
 from flowatlas.sources import dialect_a, dialect_b
 from flowatlas.sources.documents import root_name
 
@@ -44,8 +43,11 @@ def list_mappings(files: DataFrame) -> DataFrame:
     summary = """if(mapping_no IS NULL, NULL, struct(
         dialect, mapping_no, mapping_name,
         bigint(size(transformations)) AS transformations, bigint(size(instances)) AS instances))"""
-    routed = compute(compute(files, text="xml"), is_b=root_name("text") == F.lit(dialect_b.EXPORT.root)).selectExpr(
-        "substring_index(file_path, '/', -1) AS file_name", "if(is_b, NULL, text) AS xml", "if(is_b, text, NULL) AS xml_b"
+    sniffed = compute(compute(files, text="xml"), is_b=f"{root_name('text')} = '{dialect_b.EXPORT.root}'")
+    routed = sniffed.selectExpr(
+        "substring_index(file_path, '/', -1) AS file_name",
+        "if(is_b, NULL, text) AS xml",
+        "if(is_b, text, NULL) AS xml_b",
     )
     read_as_a = dialect_a.scan(routed, parts).selectExpr("file_name", f"{summary} AS found_a", "xml_b AS xml")
     read_as_b = dialect_b.scan(read_as_a, parts).selectExpr("file_name", f"coalesce(found_a, {summary}) AS found")

@@ -25,10 +25,10 @@ def daily_counts(exports_a: DataFrame, exports_b: DataFrame) -> DataFrame:
     columns = ("dialect", "exported_at", "received_at", "status")
     files_a = dialect_a.parse(exports_a, ()).selectExpr(*columns, "size(flatten(folders.mappings)) AS mappings")
     files_b = dialect_b.parse(exports_b, ()).selectExpr(*columns, "size(mappings) AS mappings")
-    is_late = micros_between("exported_at", "received_at") > SECONDS_PER_DAY * MICROS_PER_SECOND
+    is_late = F.expr(micros_between("exported_at", "received_at")) > SECONDS_PER_DAY * MICROS_PER_SECOND
     return (
         files_a.unionByName(files_b)
-        .groupBy("dialect", utc_date(F.coalesce("exported_at", "received_at")).alias("export_day"))
+        .groupBy("dialect", F.expr(utc_date("coalesce(exported_at, received_at)")).alias("export_day"))
         .agg(
             F.count("*").alias("files"),
             F.count_if(~F.expr(IS_SOUND)).alias("unsound_files"),

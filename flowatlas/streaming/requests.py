@@ -43,11 +43,9 @@ def match_requests(requests: DataFrame, exports_a: DataFrame, exports_b: DataFra
         .dropDuplicates(["request_id"])
         .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(salts)))
     )
-    wait = F.greatest(micros_between("requested_at", "received_at"), F.lit(0))
-    return (
-        waiting.join(arrived, ["dialect", "export_id", "salt"])
-        .withColumn("wait", wait)
-        .selectExpr("request_id", "dialect", "export_id", "file_path", f"wait div {MICROS_PER_SECOND} AS wait_seconds")
+    wait = f"greatest({micros_between('requested_at', 'received_at')}, 0) div {MICROS_PER_SECOND}"
+    return waiting.join(arrived, ["dialect", "export_id", "salt"]).selectExpr(
+        "request_id", "dialect", "export_id", "file_path", f"{wait} AS wait_seconds"
     )
 
 

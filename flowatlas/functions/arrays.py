@@ -1,7 +1,7 @@
 """Indexes and lists over the arrays of one row.
 
-Names and ids only hold within a mapping, and a mapping arrives in one row. Resolving them through a
-map in that row gives what a join on the mapping's key would, without shuffling ports and links.
+Names and ids only hold within a mapping, and a mapping arrives in one row. Resolving them through an
+index in that row gives what a join on the mapping's key would, without shuffling ports and links.
 """
 
 from __future__ import annotations
@@ -15,6 +15,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def iterate(start: str, step: str, until: str, limit: str) -> str:
+    """Replace ``state``, at first ``start``, by ``step`` until ``until`` holds, at most ``limit`` times.
+
+    ``aggregate`` cannot stop early and copies its state at every turn. So the steps run in blocks of
+    1, 2, 4 and so on, and once done a whole block is skipped in one turn.
+    """
+    length = "least(shiftleft(1, power), most + 1 - shiftleft(1, power))"
+    block = f"aggregate(array_repeat(0, {length}), state, (state, _) -> if({until}, state, {step}))"
+    blocks = f"aggregate(sequence(0, int(log2(most + 1))), {start}, (state, power) -> if({until}, state, {block}))"
+    return let("most", limit, blocks)
+
+
 def compound_key(*names: str) -> str:
     """One text that stands for several names; null, and so matching nothing, if any of them is."""
     return f"({f' || {_KEY_SEPARATOR} || '.join(names)})"
@@ -30,8 +42,8 @@ def flat_map(items: str, expand: str) -> str:
     return f"flatten(array_compact(transform({items}, {expand})))"
 
 
-def index_by(items: str, *key_fields: str, value: str) -> str:
-    """Group an array of structs into a map from their key to the distinct, sorted ``value`` fields.
+def group_by(items: str, *key_fields: str, value: str) -> str:
+    """Group an array of structs into one struct per ``key``, with its distinct, sorted ``values``.
 
     Structs with a null in any key field are left out: null keys sort first and equal the nothing
     before them, so they start no group.
@@ -40,19 +52,37 @@ def index_by(items: str, *key_fields: str, value: str) -> str:
     entries = f"sort_array(transform({items}, item -> struct({key} AS key, item.{value} AS value)))"
     starts = "array_compact(transform(entries, (e, at) -> if(e.key <=> get(entries, at - 1).key, NULL, at)))"
     groups = """transform(starts, (start, n) -> struct(
-        entries[start].key,
+        entries[start].key AS key,
         array_distinct(transform(sequence(start, coalesce(get(starts, n + 1), size(entries)) - 1),
-                                 at -> entries[at].value))))"""
-    return f"map_from_entries({let('entries', entries, let('starts', starts, groups))})"
+                                 at -> entries[at].value)) AS values))"""
+    return let("entries", entries, let("starts", starts, groups))
+
+
+def index_by(items: str, *key_fields: str, value: str) -> str:
+    """The groups of :func:`group_by`, laid out for :func:`lookup`.
+
+    Spark searches a map from end to end, which would make a mapping with very many ports quadratic. So
+    the keys are dealt by their hash to a number of maps that grows with the root of their count.
+    """
+    maps = """transform(sequence(0, width - 1),
+                        number -> map_from_entries(filter(groups, g -> pmod(hash(g.key), width) = number)))"""
+    width = "1 + int(sqrt(size(groups)) / 4)"
+    return let("groups", group_by(items, *key_fields, value=value), let("width", width, maps))
+
+
+def key_count(index: str) -> str:
+    """The number of keys in the result of :func:`index_by`."""
+    return f"aggregate({index}, 0, (total, part) -> total + size(part))"
 
 
-def lookup(index: str, *key: str) -> str:
-    """The values of a key in a map of :func:`index_by`; null if there are none."""
-    return f"{index}[{compound_key(*key)}]"
+def lookup(index: str, *names: str) -> str:
+    """The values of a key in the column or variable ``index``; null if there are none."""
+    key = compound_key(*names)
+    return f"{index}[pmod(hash({key}), size({index}))][{key}]"
 
 
 def lookup_all(index: str, keys: str) -> str:
-    """The values of all ``keys`` in a map of :func:`index_by`, end to end."""
+    """The values of all ``keys`` in ``index``, end to end."""
     return flat_map(keys, f"wanted -> {lookup(index, 'wanted')}")
 
 

@@ -7,7 +7,7 @@ that span many rows belong to :mod:`flowatlas.operators.large_graphs`.
 
 from __future__ import annotations
 
-from flowatlas.functions.arrays import flat_map, index_by, let, lookup_all
+from flowatlas.functions.arrays import flat_map, index_by, iterate, key_count, let, lookup_all
 
 
 def edge(src: str, dst: str) -> str:
@@ -22,27 +22,30 @@ def edges_among(edges: str, nodes: str) -> str:
 
 
 def successors(edges: str) -> str:
-    """A map from each node that an edge leaves to the nodes one edge further."""
+    """An index from each node that an edge leaves to the nodes one edge further."""
     return index_by(edges, "src", value="dst")
 
 
 def predecessors(edges: str) -> str:
-    """A map from each node that an edge enters to the nodes one edge back."""
+    """An index from each node that an edge enters to the nodes one edge back."""
     return index_by(edges, "dst", value="src")
 
 
 def distances(neighbours: str, origins: str, max_hops: int | None = None) -> str:
     """Breadth-first search: a map from each reached node to its hops from the nearest origin.
 
-    ``neighbours`` names a map of :func:`successors`, or of :func:`predecessors` to search backwards.
+    ``neighbours`` names an index of :func:`successors`, or of :func:`predecessors` to search backwards.
     """
-    # A shortest path leaves no node twice, so the map's size bounds its length.
-    hops = f"size({neighbours})" if max_hops is None else f"least(size({neighbours}), {max_hops:d})"
-    frontier = "element_at(layers, -1)"
-    unseen = f"array_except({lookup_all(neighbours, frontier)}, flatten(layers))"
-    return _layer_numbers(f"""
-        aggregate(array_repeat(0, {hops}), array(array_distinct({origins})),
-                  (layers, _) -> if(size({frontier}) = 0, layers, concat(layers, array({unseen}))))""")
+    # A shortest path leaves no node twice, so the number of nodes with neighbours bounds its length.
+    hops = key_count(neighbours) if max_hops is None else f"least({key_count(neighbours)}, {max_hops:d})"
+    frontier = "element_at(state, -1)"
+    layers = iterate(
+        start=f"array(array_distinct(coalesce({origins}, array())))",
+        step=f"concat(state, array(array_except({lookup_all(neighbours, frontier)}, flatten(state))))",
+        until=f"size({frontier}) = 0",
+        limit=hops,
+    )
+    return _layer_numbers(layers)
 
 
 def longest_distances(neighbours: str, nodes: str) -> str:
@@ -52,14 +55,17 @@ def longest_distances(neighbours: str, nodes: str) -> str:
     ``n + 1`` edges are the successors of the ends of paths with ``n``; a node's distance is the last
     ``n`` for which it is such an end.
     """
-    longer = let(
-        "ends",
-        f"array_distinct({lookup_all(neighbours, 'paths.ends')})",
-        "struct(ends AS ends, concat(paths.layers, array(array_except(paths.ends, ends))) AS layers)",
+    paths = iterate(
+        start=f"struct({nodes} AS ends, CAST(array() AS array<array<string>>) AS layers)",
+        step=let(
+            "ends",
+            f"array_distinct({lookup_all(neighbours, 'state.ends')})",
+            "struct(ends AS ends, concat(state.layers, array(array_except(state.ends, ends))) AS layers)",
+        ),
+        until="array_size(try_element_at(state.layers, -1)) = 0",
+        limit=f"size({nodes})",
     )
-    return _layer_numbers(f"""
-        aggregate({nodes}, struct({nodes} AS ends, CAST(array() AS array<array<string>>) AS layers),
-                  (paths, _) -> if(array_size(try_element_at(paths.layers, -1)) = 0, paths, {longer})).layers""")
+    return _layer_numbers(f"{paths}.layers")
 
 
 def _layer_numbers(layers: str) -> str:

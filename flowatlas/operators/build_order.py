@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import distinct_names
+from flowatlas.functions.arrays import distinct_names, lookup
 from flowatlas.functions.graphs import distances, edge, edges_among, predecessors, successors
 from flowatlas.nested import KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b
@@ -120,7 +120,7 @@ def steps_missing_from_main(
         to_target=distances("previous_steps", "targets"),
     )
     reason = f"""
-        CASE WHEN next_steps[name] IS NULL AND previous_steps[name] IS NULL THEN 'unlinked'
+        CASE WHEN coalesce({lookup("next_steps", "name")}, {lookup("previous_steps", "name")}) IS NULL THEN 'unlinked'
              WHEN from_start[name] IS NULL THEN 'no_source'
              WHEN to_target[name] IS NULL THEN 'no_target'
              WHEN from_start[name] + to_target[name] > {max_hops:d} THEN 'too_far'

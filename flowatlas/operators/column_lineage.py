@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import compound_key, flat_map, index_by, key_part, let, lookup, lookup_all
+from flowatlas.functions.arrays import compound_key, flat_map, group_by, index_by, key_part, let, lookup, lookup_all
 from flowatlas.functions.graphs import distances, edge, successors
 from flowatlas.functions.text import form_decoded, words
 from flowatlas.nested import KEY, compute
@@ -22,17 +22,16 @@ def column_lineage(port_graphs: DataFrame) -> DataFrame:
     indexed = compute(
         port_graphs,
         next_nodes=successors("edges"),
-        source_nodes=index_by("sources", "column", value="node"),
         target_columns=index_by("targets", "node", value="column"),
     )
     hits = flat_map(
-        f"map_entries({distances('next_nodes', 'source.value')})",
+        f"map_entries({distances('next_nodes', 'source.values')})",
         f"node -> transform({lookup('target_columns', 'node.key')}, c -> struct(c AS column, node.value AS hops))",
     )
     pairs = flat_map(
-        "map_entries(source_nodes)",
-        f"""source -> transform(map_entries({index_by(hits, "column", value="hops")}),
-                                target -> struct(source.key, target.key, array_min(target.value)))""",
+        group_by("sources", "column", value="node"),
+        f"""source -> transform({group_by(hits, "column", value="hops")},
+                                target -> struct(source.key, target.key, array_min(target.values)))""",
     )
     return indexed.selectExpr(*KEY, f"inline({pairs}) AS (source, target, hops)").selectExpr(
         *KEY,

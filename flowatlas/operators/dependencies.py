@@ -1,7 +1,7 @@
 """Dependencies along the whole, unfiltered dataflow between the instances of a mapping.
 
 Both dialects are first brought to one form, a row per mapping with the ``nodes`` that are its instance
-names and the map ``next_steps`` from each of them to those that it feeds.
+names and the index ``next_steps`` from each of them to those that it feeds.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def _with_graph(mappings: DataFrame, edges: str) -> DataFrame:
 
 
 def _downstream(node: str) -> str:
-    """SQL for a map of the nodes that ``node`` reaches by one or more edges; null if none leaves it."""
+    """SQL for a map of the nodes that ``node`` reaches by one or more edges."""
     return distances("next_steps", lookup("next_steps", node))
 
 

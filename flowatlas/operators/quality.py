@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import compound_key, distinct_names, flat_map, index_by, key_part, lookup, sorted_list
+from flowatlas.functions.arrays import (
+    compound_key,
+    distinct_names,
+    flat_map,
+    group_by,
+    index_by,
+    key_part,
+    lookup,
+    sorted_list,
+)
 from flowatlas.nested import DIALECT_KEY, KEY, compute
 
 _TYPED_PORTS = """
@@ -106,9 +115,9 @@ def link_type_mismatches(mappings_a: DataFrame) -> DataFrame:
 
 def unmapped_target_fields(mappings_a: DataFrame) -> DataFrame:
     """Per target: how many columns its definition has, how many a connector fills, and a list of the rest."""
-    targets = index_by("filter(instances, i -> i.type = 'TARGET')", "name", value="transformation_name")
-    defined = "flatten(filter(target_definitions, d -> array_contains(target.value, d.name)).columns).name"
-    columns = f"""transform(map_entries({targets}), target -> struct(
+    targets = group_by("filter(instances, i -> i.type = 'TARGET')", "name", value="transformation_name")
+    defined = "flatten(filter(target_definitions, d -> array_contains(target.values, d.name)).columns).name"
+    columns = f"""transform({targets}, target -> struct(
         target.key AS target_name, {distinct_names(defined)} AS defined,
         filter(connectors, c -> c.to_transformation = target.key).to_field AS filled))"""
     return mappings_a.selectExpr(*KEY, f"inline({columns})").selectExpr(

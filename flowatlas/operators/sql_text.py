@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowatlas.functions.arrays import flat_map, let
+from flowatlas.functions.arrays import flat_map, iterate, let
 from flowatlas.functions.text import form_decoded, literal
 from flowatlas.nested import DIALECT_KEY, compute
 
@@ -124,11 +124,13 @@ def _as_statements(texts: DataFrame) -> DataFrame:
 def _query_blocks(text: str) -> str:
     """SQL that takes a text apart, from the innermost brackets outwards, into blocks of one SELECT each."""
     rest = _replace(_replace("state.rest", _SUBQUERY, "{}"), _OTHER_BRACKETS, "{ $1}")
-    peeled = f"struct({rest} AS rest, concat(state.blocks, {_matches('state.rest', _SUBQUERY)}) AS blocks)"
-    queries = f"""aggregate(
-        split({text}, '[(]'), struct({text} AS rest, CAST(array() AS array<string>) AS blocks),
-        (state, _) -> if(contains(state.rest, '('), {peeled}, state),
-        state -> concat(state.blocks, array(state.rest)))"""
+    peeled = iterate(
+        start=f"struct({text} AS rest, CAST(array() AS array<string>) AS subqueries)",
+        step=f"struct({rest} AS rest, concat(state.subqueries, {_matches('state.rest', _SUBQUERY)}) AS subqueries)",
+        until="NOT contains(state.rest, '(')",
+        limit=f"regexp_count({text}, '[(]')",
+    )
+    queries = let("peeled", peeled, "concat(peeled.subqueries, array(peeled.rest))")
     return flat_map(queries, f"query -> split(query, {literal(_BETWEEN_BLOCKS)})")
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowatlas.functions.dates import utc_date, within_utc_days
-from flowatlas.jobs.parallel import run_all
+from flowatlas.jobs.parallel import write_tables
 from flowatlas.jobs.validation import QUARANTINE, quarantine_rows
 from flowatlas.operators.catalog import TABLES, catalog_tables
 from flowatlas.operators.report_sets import PARTS_A
@@ -43,8 +41,7 @@ class Catalog:
                 .union(quarantine_rows(scanned_b, "exports_b"))
                 .union(quarantine_rows(scanned_workflows, "workflow_exports"))
             )
-            writes = [partial(table.write.parquet, f"{batch}/{name}") for name, table in tables.items()]
-            run_all(self._folder.spark, writes)
+            write_tables(tables, batch)
 
     def tables(self) -> dict[str, DataFrame]:
         """The latest version of each table, by name."""

@@ -33,10 +33,10 @@ _LEDGER = "export_id bigint, status string, run_no int"
 
 @dataclass(frozen=True)
 class ParsedExports:
-    """Exports of one dialect after their one parse: the stored rows of its ``scan``, and its reports on them."""
+    """Exports of one dialect after their one parse: a row per export in ``files``, and their ``reports``."""
 
     dialect: str
-    scanned: DataFrame
+    files: DataFrame
     reports: ReportSet
 
 
@@ -44,14 +44,14 @@ class ParsedExports:
 def parsed_a(exports: DataFrame, connections: DataFrame) -> Iterator[ParsedExports]:
     """Stage dialect A exports for the length of the block."""
     with staged(dialect_a.scan(exports, PARTS_A)) as scanned:
-        yield ParsedExports(dialect_a.NAME, scanned, reports_of_a(only_mappings(scanned), connections))
+        yield ParsedExports(dialect_a.NAME, _files(scanned), reports_of_a(only_mappings(scanned), connections))
 
 
 @contextmanager
 def parsed_b(exports: DataFrame) -> Iterator[ParsedExports]:
     """Stage dialect B exports, with their ports resolved, for the length of the block."""
     with staged(lineage_b.resolve_ports(dialect_b.scan(exports))) as scanned:
-        yield ParsedExports(dialect_b.NAME, scanned, reports_of_b(only_mappings(scanned)))
+        yield ParsedExports(dialect_b.NAME, _files(scanned), reports_of_b(only_mappings(scanned)))
 
 
 class Bundle:
@@ -70,9 +70,9 @@ class Bundle:
     def add(self, parsed: ParsedExports, run: str) -> None:
         """Write one batch for the run labelled ``run``. It shows all at once or, after a failure, not at all."""
         run_no = len({*self.folder.labels(), run})
-        files = parsed.scanned.where("coalesce(mapping_no, 1) = 1")
-        ledger = files.selectExpr("export_id", f"if({IS_SOUND}, 'converted', 'rejected') AS status", f"{run_no} AS run_no")
-        rejected = quarantine_rows(files, f"exports_{parsed.dialect.lower()}")
+        outcome = f"if({IS_SOUND}, 'converted', 'rejected')"
+        ledger = parsed.files.selectExpr("export_id", f"{outcome} AS status", f"{run_no} AS run_no")
+        rejected = quarantine_rows(parsed.files, f"exports_{parsed.dialect.lower()}")
 
         with self.folder.commit(run) as batch:
 
@@ -141,6 +141,10 @@ def convert_b(exports: DataFrame, output_dir: str, bundle_name: str, commit_ever
     return bundle
 
 
+def _files(scanned: DataFrame) -> DataFrame:
+    return scanned.where("mapping_no = 1 OR mapping_no IS NULL")
+
+
 def _next_run(bundle: Bundle) -> str:
     return f"run-{len(set(bundle.folder.labels())) + 1}"
 

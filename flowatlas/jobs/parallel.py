@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _THREADS = 8
 
@@ -17,3 +18,9 @@ def run_all(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as Parquet to ``<folder>/<name>``, which must not exist yet."""
+    spark = next(iter(tables.values())).sparkSession
+    run_all(spark, [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()])

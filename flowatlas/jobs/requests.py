@@ -91,12 +91,8 @@ class RequestDesk:
         return self._folder.read_all("outcomes", _OUTCOMES)
 
     def _judge(self, requests: DataFrame, *dialects: ParsedExports) -> DataFrame:
-        scans = [parsed.scanned.select("dialect", "export_id", "status", "mapping_no") for parsed in dialects]
-        exports = (
-            reduce(DataFrame.union, scans)
-            .groupBy("dialect", "export_id")
-            .agg(F.expr(f"bool_and({IS_SOUND}) AS is_sound"), F.count("mapping_no").alias("mappings"))
-        )
+        columns = ("dialect", "export_id", f"{IS_SOUND} AS is_sound", "bigint(mapping_count) AS mappings")
+        exports = reduce(DataFrame.union, [parsed.files.selectExpr(*columns) for parsed in dialects])
         shards = max(1, math.ceil(requests.count() / self._requests_per_shard))
         return requests.join(exports, ["dialect", "export_id"], "left").selectExpr(
             "*", f"{_STATUS} AS status", f"pmod(hash(request_id), {shards}) AS shard"
@@ -112,7 +108,8 @@ class RequestDesk:
 
 
 def _requested(exports: DataFrame, requests: DataFrame, dialect: str) -> DataFrame:
-    return exports.join(requests.where(f"{_IS_VALID} AND dialect = '{dialect}'").select("export_id").distinct(), "export_id", "left_semi")
+    wanted = requests.where(f"{_IS_VALID} AND dialect = '{dialect}'").select("export_id").distinct()
+    return exports.join(wanted, "export_id", "left_semi")
 
 
 def _deliveries(parsed: ParsedExports, done: DataFrame, batch: str) -> list[Callable[[], None]]:

@@ -43,12 +43,12 @@ class Validation:
         """
 
         def checked(parsed: DataFrame, table_name: str, content: str, workflow_id: str = "NULL") -> DataFrame:
-            return _describe(parsed, table_name, f"size({content}) > 0 AS has_content", f"{workflow_id} AS workflow_id")
+            return _describe(parsed, table_name, f"{content} > 0 AS has_content", f"{workflow_id} AS workflow_id")
 
         all_files = (
-            checked(dialect_a.parse(exports_a, ()), "exports_a", "flatten(folders.mappings)", "workflow_id")
-            .union(checked(dialect_b.parse(exports_b, ()), "exports_b", "mappings"))
-            .union(checked(workflows.scan(workflow_exports), "workflow_exports", "extensions"))
+            checked(dialect_a.parse(exports_a, ()), "exports_a", "mapping_count", "workflow_id")
+            .union(checked(dialect_b.parse(exports_b, ()), "exports_b", "mapping_count"))
+            .union(checked(workflows.scan(workflow_exports), "workflow_exports", "size(extensions)"))
         )
         with staged(all_files) as files, self._folder.commit("check") as batch:
             files.where(f"NOT {IS_SOUND}").drop("has_content", "workflow_id").write.parquet(f"{batch}/quarantine")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from flowatlas.functions.arrays import distinct_names, lookup
 from flowatlas.functions.graphs import distances, edge, edges_among, predecessors, successors
-from flowatlas.nested import KEY, compute
+from flowatlas.nested import DIALECT_KEY, KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b
 from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
 
@@ -72,6 +72,17 @@ def step_graphs_b(mappings: DataFrame) -> DataFrame:
     ).selectExpr("*", "starts AS sources")
 
 
+def step_edges(graphs: DataFrame) -> DataFrame:
+    """The graphs as a table of edges, marking those that leave a start or enter a target, for use in graph tools."""
+    return graphs.selectExpr(*DIALECT_KEY, "starts", "targets", "inline(edges)").selectExpr(
+        *DIALECT_KEY,
+        "src AS from_step",
+        "dst AS to_step",
+        "array_contains(starts, src) AS from_start",
+        "array_contains(targets, dst) AS to_target",
+    )
+
+
 def shortest_path_members(
     graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter: str | None = EDGE_FILTER
 ) -> DataFrame:

@@ -14,26 +14,14 @@ from flowatlas.functions.arrays import compound_key, flat_map, group_by, index_b
 from flowatlas.functions.graphs import distances, edge, successors
 from flowatlas.functions.text import form_decoded, words
 from flowatlas.nested import KEY, compute
+from flowatlas.operators.dependencies import TABLES_A, TABLES_B, count_flows
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
+from flowatlas.operators.versions import current_mappings
 
 
 def column_lineage(port_graphs: DataFrame) -> DataFrame:
     """One row per source column and target column that it reaches, with the fewest ``hops`` between them."""
-    indexed = compute(
-        port_graphs,
-        next_nodes=successors("edges"),
-        target_columns=index_by("targets", "node", value="column"),
-    )
-    hits = flat_map(
-        f"map_entries({distances('next_nodes', 'source.values')})",
-        f"node -> transform({lookup('target_columns', 'node.key')}, c -> struct(c AS column, node.value AS hops))",
-    )
-    pairs = flat_map(
-        group_by("sources", "column", value="node"),
-        f"""source -> transform({group_by(hits, "column", value="hops")},
-                                target -> struct(source.key, target.key, array_min(target.values)))""",
-    )
-    return indexed.selectExpr(*KEY, f"inline({pairs}) AS (source, target, hops)").selectExpr(
+    return _traced(port_graphs).selectExpr(*KEY, "inline(traces)").selectExpr(
         *KEY,
         f"{key_part('source', 1)} AS source_name",
         f"{key_part('source', 2)} AS source_field",
@@ -43,6 +31,27 @@ def column_lineage(port_graphs: DataFrame) -> DataFrame:
     )
 
 
+def table_column_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
+    """Which column of which table feeds which in the current mappings, and in how many ``mappings`` it does.
+
+    This is the lineage between tables, one level finer. Names are upper-cased, so the rows of one mapping
+    join up with those of the next. Sequences are no tables and are left out.
+    """
+
+    def flows(port_graphs: DataFrame, tables: tuple[str, str]) -> DataFrame:
+        read, written = (index_by(used, "step", value="table_name") for used in tables)
+        (source, source_field), (target, target_field) = (
+            (key_part(end, 1), f"upper({key_part(end, 2)})") for end in ("trace.source", "trace.target")
+        )
+        flow = compound_key("origin", source_field, "goal", target_field)
+        per_trace = flat_map(lookup("read", source), f"origin -> transform({lookup('written', target)}, goal -> {flow})")
+        indexed = compute(_traced(port_graphs), read=read, written=written)
+        return current_mappings(indexed, f"array_distinct({flat_map('traces', f'trace -> {per_trace}')}) AS flows")
+
+    both = flows(port_graphs_a(scanned_a), TABLES_A).unionByName(flows(port_graphs_b(scanned_b), TABLES_B))
+    return count_flows(both, "source_table", "source_column", "target_table", "target_column")
+
+
 def port_graphs_a(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect A, where a node is a pair of instance and field names.
 
@@ -108,6 +117,26 @@ def port_graphs_b(mappings: DataFrame) -> DataFrame:
     )
 
 
+def _traced(port_graphs: DataFrame) -> DataFrame:
+    """Add ``traces``: a ``source`` column, a ``target`` column and the ``hops`` between, by one search per source."""
+    indexed = compute(
+        port_graphs,
+        next_nodes=successors("edges"),
+        target_columns=index_by("targets", "node", value="column"),
+    )
+    hits = flat_map(
+        f"map_entries({distances('next_nodes', 'source.values')})",
+        f"node -> transform({lookup('target_columns', 'node.key')}, c -> struct(c AS column, node.value AS hops))",
+    )
+    pairs = flat_map(
+        group_by("sources", "column", value="node"),
+        f"""source -> transform({group_by(hits, "column", value="hops")},
+                                target -> struct(source.key AS source, target.key AS target,
+                                                 array_min(target.values) AS hops))""",
+    )
+    return compute(indexed, traces=pairs)
+
+
 def _edges_by_name(gives: str, takes: str) -> str:
     """SQL for the edges in a ``step`` from each port ``p`` that ``gives`` to those that list its name in ``takes``."""
     into_port = f"p -> transform({lookup_all('givers', takes)}, giver -> {edge('giver', 'p.node')})"

@@ -17,14 +17,18 @@ from flowatlas.operators.large_graphs import connected_components, reach_summary
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 
+GRAPH = (*DIALECT_KEY, "nodes", "next_steps")
+
 # SQL for the tables of a mapping's sources or targets, each with the name of the step that uses it.
-_TABLES_A = """
+_ROLE_TABLES_A = """
     transform(filter(instances, i -> i.type = '{role}' AND i.transformation_name IS NOT NULL),
               i -> struct(i.name AS step, upper(i.transformation_name) AS table_name))"""
-_TABLES_B = """
+_ROLE_TABLES_B = """
     flatten(transform(filter(transformations, t -> t.kind = '{role}'), t -> transform(
         array_compact(concat(array(t.table.name), t.flat_files.name)),
         name -> struct(t.name AS step, upper(name) AS table_name))))"""
+TABLES_A = _ROLE_TABLES_A.format(role="SOURCE"), _ROLE_TABLES_A.format(role="TARGET")
+TABLES_B = _ROLE_TABLES_B.format(role="source"), _ROLE_TABLES_B.format(role="target")
 
 
 def instance_graphs_a(mappings: DataFrame) -> DataFrame:
@@ -49,25 +53,34 @@ def dependency_levels(graphs: DataFrame) -> DataFrame:
     return levelled.selectExpr(*DIALECT_KEY, f"inline({instances})")
 
 
+def full_build_order(graphs: DataFrame) -> DataFrame:
+    """Number all instances of a mapping from 1 so that each comes after those that feed it.
+
+    Unlike the Main report this loses no step. Ties go by name, and instances without a level come last.
+    """
+    levelled = compute(graphs, levels=longest_distances("next_steps", "nodes"))
+    ordered = """sort_array(transform(nodes, name -> struct(
+        levels[name] IS NULL AS unordered, levels[name] AS dependency_level, name AS instance_name)))"""
+    return levelled.selectExpr(*DIALECT_KEY, f"posexplode({ordered}) AS (place, step)").selectExpr(
+        *DIALECT_KEY, "place + 1 AS step_no", "step.instance_name", "step.dependency_level"
+    )
+
+
 def table_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
     """Which table or file feeds which in the current mappings, and in how many ``mappings`` it does.
 
     Takes the rows of each dialect's ``scan``. Table names are upper-cased and mean the same table in
     every repository and dialect.
     """
-    flows_a = _table_flows(
-        instance_graphs_a(scanned_a), _TABLES_A.format(role="SOURCE"), _TABLES_A.format(role="TARGET")
-    )
-    flows_b = _table_flows(
-        instance_graphs_b(scanned_b), _TABLES_B.format(role="source"), _TABLES_B.format(role="target")
-    )
-    flows = current_mappings(flows_a, "flows").unionByName(current_mappings(flows_b, "flows"))
-    return (
-        flows.selectExpr("explode(flows) AS flow")
-        .groupBy("flow")
-        .agg(F.count("*").alias("mappings"))
-        .selectExpr(f"{key_part('flow', 1)} AS source_table", f"{key_part('flow', 2)} AS target_table", "mappings")
-    )
+    flows_a = _table_flows(instance_graphs_a(scanned_a), *TABLES_A)
+    flows_b = _table_flows(instance_graphs_b(scanned_b), *TABLES_B)
+    return count_flows(flows_a.unionByName(flows_b), "source_table", "target_table")
+
+
+def count_flows(mappings: DataFrame, *names: str) -> DataFrame:
+    """Count the ``mappings`` that have each compound key in their ``flows``, whose parts get these ``names``."""
+    counts = mappings.selectExpr("explode(flows) AS flow").groupBy("flow").agg(F.count("*").alias("mappings"))
+    return counts.selectExpr(*(f"{key_part('flow', n)} AS {name}" for n, name in enumerate(names, 1)), "mappings")
 
 
 def table_impact(lineage: DataFrame) -> DataFrame:
@@ -99,8 +112,8 @@ def _downstream(node: str) -> str:
 
 
 def _table_flows(graphs: DataFrame, tables_read: str, tables_written: str) -> DataFrame:
-    """Add ``flows``: the distinct pairs of a table that the mapping reads and one that this feeds."""
+    """Current mappings with their ``flows``: the distinct pairs of a table read and one that it feeds."""
     indexed = compute(graphs, written=index_by(tables_written, "step", value="table_name"))
     fed = lookup_all("written", f"map_keys({_downstream('source.step')})")
     flows = flat_map(tables_read, f"source -> transform({fed}, target -> {compound_key('source.table_name', 'target')})")
-    return compute(indexed, flows=f"array_distinct({flows})")
+    return current_mappings(indexed, f"array_distinct({flows}) AS flows")

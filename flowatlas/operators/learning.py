@@ -23,13 +23,12 @@ STEP_TYPES = (
 )
 BRANCHING_TYPES = ("Joiner", "Union", "Router")
 
-# SQL for what a port's name may say about its type: all of it, its last word, that word without the
-# number or ``_output`` that the tool adds to a copy, and nothing at all.
+# SQL for what a port's name may say about its type: all of it, its last word, and that word without
+# the number or ``_output`` that the tool adds to a copy.
 _CLUES = """
     map('name', upper(port_name),
         'last word', substring_index(upper(port_name), '_', -1),
-        'stem', substring_index(regexp_replace(upper(port_name), '(_OUTPUT|[0-9 ])++$', ''), '_', -1),
-        'none', '')"""
+        'stem', substring_index(regexp_replace(upper(port_name), '(_OUTPUT|[0-9 ])++$', ''), '_', -1))"""
 # The number of imagined counterexamples that each rule starts with, which makes rare clues count less.
 _DOUBT = 2
 
@@ -55,13 +54,14 @@ def learn_type_rules(examples: DataFrame) -> DataFrame:
     )
 
 
-def predict_types(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to each distinct row with a ``port_name`` the ``predicted_type`` of the surest rule that applies."""
+def predict_types(names: DataFrame, rules: DataFrame, default: str | None) -> DataFrame:
+    """Add to each distinct row with a ``port_name`` the ``predicted_type`` of its surest rule, or the default."""
     clues = names.selectExpr("*", f"explode({_CLUES}) AS (clue_kind, clue)")
+    surest = F.expr("min_by(predicted_type, struct(-coalesce(confidence, 0), predicted_type))")
     return (
         clues.join(rules, ["clue_kind", "clue"], "left")
         .groupBy(*names.columns)
-        .agg(F.expr("min_by(predicted_type, struct(-coalesce(confidence, 0), predicted_type)) AS predicted_type"))
+        .agg(F.coalesce(surest, F.lit(default)).alias("predicted_type"))
     )
 
 
@@ -72,7 +72,10 @@ def predict_held_out_types(ports: DataFrame, held_out: Column) -> DataFrame:
     )
     # Stored rules are shuffled anew for the join, so the names that share a common clue can be split.
     rules = materialize(learn_type_rules(counts.where("NOT held_out")))
-    return predict_types(counts.where("held_out").groupBy("port_name").agg(F.sum("ports").alias("ports")), rules)
+    totals = counts.where("NOT held_out AND data_type IS NOT NULL").groupBy("data_type").agg(F.sum("ports").alias("n"))
+    commonest = totals.selectExpr("min_by(data_type, struct(-n, data_type))").first()[0]
+    names = counts.where("held_out").groupBy("port_name").agg(F.sum("ports").alias("ports"))
+    return predict_types(names, rules, commonest)
 
 
 def mapping_clusters(scanned_a: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowatlas.operators import dependencies, inventory, profiling, quality, sql_text, usage
+from flowatlas.operators import build_order, column_lineage, dependencies, inventory, profiling, quality, sql_text, usage
 from flowatlas.plans.inputs import (
     DATA_OBJECTS_B,
     FIELDS_B,
@@ -16,6 +16,7 @@ from flowatlas.plans.inputs import (
     PORTS_A,
     PORTS_B,
     SETTINGS,
+    STEP_GRAPH_A,
     connections,
     mappings_a,
     mappings_b,
@@ -25,6 +26,8 @@ from flowatlas.plans.inputs import (
 from flowatlas.sources import dialect_a, dialect_b, documents, workflows
 from flowatlas.sources.tables import read_table
 
+_KINDS = {"exports_a": dialect_a.EXPORT, "exports_b": dialect_b.EXPORT, "workflow_exports": workflows.WORKFLOW}
+
 
 def transformation_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transformations with their short type and group names."""
@@ -84,9 +87,19 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level of each instance in a full dependency order, and the cycles."""
-    graphs_a = dependencies.instance_graphs_a(mappings_a(spark, data_dir, "instances", "connectors"))
-    graphs_b = dependencies.instance_graphs_b(mappings_b(spark, data_dir, *OUTLINE_B))
-    return dependencies.dependency_levels(graphs_a).unionByName(dependencies.dependency_levels(graphs_b))
+    return dependencies.dependency_levels(_instance_graphs(spark, data_dir))
+
+
+def full_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All instances of each mapping in an order in which they can be rebuilt."""
+    return dependencies.full_build_order(_instance_graphs(spark, data_dir))
+
+
+def step_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph behind each mapping's Main report, as a table of edges."""
+    graphs_a = build_order.step_graphs_a(mappings_a(spark, data_dir, *STEP_GRAPH_A))
+    graphs_b = build_order.step_graphs_b(mappings_b(spark, data_dir, *GROUPS_B, *OUTLINE_B))
+    return build_order.step_edges(graphs_a).unionByName(build_order.step_edges(graphs_b))
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +109,13 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column of which table feeds which."""
+    return column_lineage.table_column_lineage(
+        scan_a(spark, data_dir, *PORTS_A, "connectors"), scan_b(spark, data_dir, *PORT_CATALOG_B, *PORTS_B)
+    )
+
+
 def table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a change to each table would spread."""
     return dependencies.table_impact(table_lineage(spark, data_dir))
@@ -118,15 +138,25 @@ def schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.schema_paths(_sound_files(spark, data_dir))
 
 
+def unread_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elements and attributes in the files that no declared layout reads."""
+    return profiling.unread_paths(schema_paths(spark, data_dir), _KINDS)
+
+
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, nested schema of the files of each table."""
     return profiling.infer_schema(_sound_files(spark, data_dir))
 
 
+def _instance_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    graphs_a = dependencies.instance_graphs_a(mappings_a(spark, data_dir, "instances", "connectors"))
+    graphs_b = dependencies.instance_graphs_b(mappings_b(spark, data_dir, *OUTLINE_B))
+    return graphs_a.select(*dependencies.GRAPH).union(graphs_b.select(*dependencies.GRAPH))
+
+
 def _sound_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    kinds = {"exports_a": dialect_a.EXPORT, "exports_b": dialect_b.EXPORT, "workflow_exports": workflows.WORKFLOW}
     tables = (
         documents.sound_files(read_table(spark, data_dir, name), kind).selectExpr(f"'{name}' AS table_name", "xml")
-        for name, kind in kinds.items()
+        for name, kind in _KINDS.items()
     )
     return reduce(DataFrame.union, tables)

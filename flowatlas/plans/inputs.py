@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowatlas.sources import dialect_a, dialect_b, workflows
+from flowatlas.sources import dialect_a, dialect_b, documents, workflows
 from flowatlas.sources.tables import read_table
 
 PORTS_A = ("transformations", "ports")
@@ -19,12 +19,14 @@ PORTS_B = ("instances", "ports", "nested_ports")
 PORT_CATALOG_B = (*FIELDS_B, *DATA_OBJECTS_B, "features")
 
 
-def mappings_a(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    return dialect_a.mappings(read_table(spark, data_dir, "exports_a"), parts)
+def mappings_a(spark: SparkSession, data_dir: str, *parts: str, mentioning: str = "") -> DataFrame:
+    """The dialect A mappings with these parts, from the files that hold any of the words in ``mentioning``."""
+    return dialect_a.mappings(_files(spark, data_dir, "exports_a", mentioning), parts)
 
 
-def mappings_b(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    return dialect_b.mappings(read_table(spark, data_dir, "exports_b"), parts)
+def mappings_b(spark: SparkSession, data_dir: str, *parts: str, mentioning: str = "") -> DataFrame:
+    """The same for dialect B."""
+    return dialect_b.mappings(_files(spark, data_dir, "exports_b", mentioning), parts)
 
 
 def scan_a(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
@@ -42,3 +44,8 @@ def connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The exports of dialect A, those of dialect B and the workflows, as delivered."""
     return [read_table(spark, data_dir, name) for name in ("exports_a", "exports_b", "workflow_exports")]
+
+
+def _files(spark: SparkSession, data_dir: str, name: str, words: str) -> DataFrame:
+    files = read_table(spark, data_dir, name)
+    return documents.mentioning(files, *words.split()) if words else files

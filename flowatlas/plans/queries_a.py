@@ -81,37 +81,44 @@ def target_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed output fields with their type and formula."""
-    return reports_a.expression_report(mappings_a(spark, data_dir, *PORTS_A))
+    mappings = mappings_a(spark, data_dir, *PORTS_A, mentioning="Expression")
+    return reports_a.expression_report(mappings)
 
 
 def incoming_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each expression passes through."""
-    return reports_a.incoming_fields(mappings_a(spark, data_dir, *PORTS_A))
+    mappings = mappings_a(spark, data_dir, *PORTS_A, mentioning="Expression")
+    return reports_a.incoming_fields(mappings)
 
 
 def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition of each filter."""
-    return reports_a.filter_report(mappings_a(spark, data_dir, *SETTINGS))
+    mappings = mappings_a(spark, data_dir, *SETTINGS, mentioning="Condition")
+    return reports_a.filter_report(mappings)
 
 
 def router_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition of each output group."""
-    return reports_a.router_report(mappings_a(spark, data_dir, "transformations", "groups"))
+    mappings = mappings_a(spark, data_dir, "transformations", "groups", mentioning="GROUP")
+    return reports_a.router_report(mappings)
 
 
 def aggregator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports of aggregators, with the grouping columns marked."""
-    return reports_a.aggregator_report(mappings_a(spark, data_dir, *PORTS_A))
+    mappings = mappings_a(spark, data_dir, *PORTS_A, mentioning="Aggregator")
+    return reports_a.aggregator_report(mappings)
 
 
 def sorter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports of sorters and their direction."""
-    return reports_a.sorter_report(mappings_a(spark, data_dir, *PORTS_A))
+    mappings = mappings_a(spark, data_dir, *PORTS_A, mentioning="Sorter")
+    return reports_a.sorter_report(mappings)
 
 
 def joiner_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each join and the two sides of its condition."""
-    return reports_a.joiner_report(mappings_a(spark, data_dir, *SETTINGS))
+    mappings = mappings_a(spark, data_dir, *SETTINGS, mentioning="Joiner")
+    return reports_a.joiner_report(mappings)
 
 
 def port_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from flowatlas.sources.tables import read_table
 
 def flat_file_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat file behind each transformation that uses one."""
-    return flatten_b.flat_file_objects(mappings_b(spark, data_dir, "transformations", "flat_files"))
+    mappings = mappings_b(spark, data_dir, "transformations", "flat_files", mentioning="FlatByteDataSource")
+    return flatten_b.flat_file_objects(mappings)
 
 
 def relational_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,57 +85,68 @@ def target_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed fields with their type and formula."""
-    return reports_b.expression_report(mappings_b(spark, data_dir, *FIELDS_B, "Expression"))
+    mappings = mappings_b(spark, data_dir, *FIELDS_B, "Expression", mentioning="ExpressionField")
+    return reports_b.expression_report(mappings)
 
 
 def incoming_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input fields of each expression."""
-    return reports_b.incoming_fields(mappings_b(spark, data_dir, *FIELDS_B, "Expression"))
+    mappings = mappings_b(spark, data_dir, *FIELDS_B, "Expression", mentioning="ExpressionField")
+    return reports_b.incoming_fields(mappings)
 
 
 def new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that Java and SQL transformations put out."""
-    return reports_b.new_fields(mappings_b(spark, data_dir, *FIELDS_B, "Java", "Sql"))
+    mappings = mappings_b(spark, data_dir, *FIELDS_B, "Java", "Sql", mentioning="JavaField SqlField")
+    return reports_b.new_fields(mappings)
 
 
 def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition of each filter."""
-    return reports_b.filter_report(mappings_b(spark, data_dir, *SETTINGS))
+    mappings = mappings_b(spark, data_dir, *SETTINGS, mentioning="FilterTx")
+    return reports_b.filter_report(mappings)
 
 
 def router_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition of each output group."""
-    return reports_b.router_report(mappings_b(spark, data_dir, *GROUPS_B))
+    mappings = mappings_b(spark, data_dir, *GROUPS_B, mentioning="dataCondition")
+    return reports_b.router_report(mappings)
 
 
 def aggregator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of aggregators, with the grouping columns marked."""
-    return reports_b.aggregator_report(mappings_b(spark, data_dir, *FIELDS_B, "Aggregator", "group_by"))
+    mappings = mappings_b(spark, data_dir, *FIELDS_B, "Aggregator", "group_by", mentioning="AggregatorField")
+    return reports_b.aggregator_report(mappings)
 
 
 def sorter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each sorter sorts by."""
-    return reports_b.sorter_report(mappings_b(spark, data_dir, *FIELDS_B, "Sorter", "sort_keys"))
+    mappings = mappings_b(spark, data_dir, *FIELDS_B, "Sorter", "sort_keys", mentioning="SorterField")
+    return reports_b.sorter_report(mappings)
 
 
 def joiner_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each join and the two sides of its condition."""
-    return reports_b.joiner_report(mappings_b(spark, data_dir, *SETTINGS))
+    mappings = mappings_b(spark, data_dir, *SETTINGS, mentioning="JoinerTx")
+    return reports_b.joiner_report(mappings)
 
 
 def lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table, connection, overrides and cache settings of each lookup."""
-    return reports_b.lookup_report(mappings_b(spark, data_dir, *SETTINGS, "table"))
+    mappings = mappings_b(spark, data_dir, *SETTINGS, "table", mentioning="LookupTx")
+    return reports_b.lookup_report(mappings)
 
 
 def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query and settings of each SQL transformation."""
-    return reports_b.sql_report(mappings_b(spark, data_dir, *SETTINGS))
+    mappings = mappings_b(spark, data_dir, *SETTINGS, mentioning="SqlTx")
+    return reports_b.sql_report(mappings)
 
 
 def java_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code and settings of each Java transformation."""
-    return reports_b.java_report(mappings_b(spark, data_dir, *SETTINGS))
+    mappings = mappings_b(spark, data_dir, *SETTINGS, mentioning="JavaTx")
+    return reports_b.java_report(mappings)
 
 
 def instance_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

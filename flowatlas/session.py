@@ -13,8 +13,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One row holds a whole file, so batches of the default size would take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "256",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # XML names are case-sensitive, but Spark's parser only treats them so, and is faster, with this on.
+    "spark.sql.caseSensitive": "true",
+    # Waiting requests and arrived exports are kept for good, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -40,9 +40,9 @@ class BatchFolder:
         yield f"{self.root}/{name}"
         SharedPath(self.spark, f"{self.root}/_committed/{name}").touch()
 
-    def read_all(self, table: str, schema: str, including: str | None = None) -> DataFrame:
-        """A Parquet table to which each batch adds rows; a writer may read it ``including`` its open batch."""
-        return self._read(self.paths(table) + ([f"{including}/{table}"] if including else []), schema)
+    def read_all(self, table: str, schema: str) -> DataFrame:
+        """A Parquet table to which each batch adds rows."""
+        return self._read(self.paths(table), schema)
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A Parquet table that each batch replaces."""

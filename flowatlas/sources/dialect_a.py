@@ -83,12 +83,13 @@ _ARRAYS = {
 
 
 def parse(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
-    """Add ``dialect``, ``status`` and the nested ``folders`` to each delivered file.
+    """Add ``dialect``, ``status``, ``mapping_count`` and the nested ``folders`` to each delivered file.
 
     ``parts`` names the nested elements to read, such as ``transformations`` and their ``ports``;
     without it, all are read.
     """
-    return documents.parse(exports.selectExpr(f"'{NAME}' AS dialect", "*"), EXPORT.only(_complete(parts)))
+    parsed = documents.parse(exports, EXPORT.only(_complete(parts)))
+    return parsed.selectExpr(f"'{NAME}' AS dialect", "*", "size(flatten(folders.mappings)) AS mapping_count")
 
 
 def folders(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from flowatlas.functions.text import text_before
 from flowatlas.sources import documents
 from flowatlas.sources.documents import DocumentKind
 from flowatlas.sources.layout import Families, Has, Integer, Many, One, Text, part_names, prune
@@ -130,12 +131,13 @@ EXPORT = DocumentKind(
 
 
 def parse(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
-    """Add ``dialect``, ``status`` and the root's ``mappings``, ``transformations`` and ``flat_files`` to each file.
+    """Add ``dialect``, ``status``, ``mapping_count`` and the arrays below the root to each delivered file.
 
     ``parts`` names the nested elements to read, such as ``transformations``, their ``interfaces`` and
     only those of the family ``Router``; without it, all are read.
     """
-    return documents.parse(exports.selectExpr(f"'{NAME}' AS dialect", "*"), EXPORT.only(_complete(parts)))
+    parsed = documents.parse(exports, EXPORT.only(_complete(parts)))
+    return parsed.selectExpr(f"'{NAME}' AS dialect", "*", "size(mappings) AS mapping_count")
 
 
 def scan(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
@@ -164,7 +166,7 @@ def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFr
 
 def _transformations(parts: Collection[str]) -> str:
     fields = [f"t.`{name}` AS `{name}`" for name in prune(_TRANSFORMATION, parts)]
-    fields.append("left(t.type, instr(t.type, ':') - 1) AS kind")
+    fields.append(f"{text_before('t.type', ':')} AS kind")
     if "flat_files" in parts:
         fields.append("filter(flat_files, f -> f.id = t.data_object_id) AS flat_files")
     own_or_shared = "if(m.has_transformations, m.transformations, transformations)"

@@ -26,6 +26,8 @@ _PROLOG = r"""(?sx) \A \x{FEFF}?
     )*+
     (?= < (?: [^\s/>:]++ : )? ( [^\s/>]++ ) )"""
 
+_ENCODED_LETTER = r"&#(?:0*+(?:[6-9]|1[0-2])\d|x0*+[4-7]\p{XDigit});"
+
 _PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreNamespace": "true",
@@ -52,6 +54,16 @@ class DocumentKind:
         return DocumentKind(self.root, prune(self.layout, parts))
 
 
+def mentioning(files: DataFrame, *words: str) -> DataFrame:
+    """Drop the files that cannot hold any of these words of ASCII letters, without parsing them.
+
+    Searching text is many times faster than parsing it, which pays for a report on a rare kind
+    of transformation (Palkar et al., "Filter Before You Parse", 2018). A file that spells any letter
+    as a character code is kept, so the report loses nothing.
+    """
+    return files.where(" OR ".join(f"xml RLIKE {literal(pattern)}" for pattern in (*words, _ENCODED_LETTER)))
+
+
 def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
     """Add ``status``, ``root_name`` and the layout's columns to each row, from its ``xml``.
 

@@ -8,6 +8,8 @@ from flowatlas.nested import compute
 from flowatlas.sources import dialect_a, dialect_b
 from flowatlas.sources.documents import root_name
 
+_FILE_NAME = "substring_index(file_path, '/', -1)"
+
 # SQL for a file's text. Bytes that are not UTF-8, unless declared as Latin-1, make a file malformed:
 # it gets a character that XML forbids, and is quarantined with the rest of its text.
 _TEXT = r"""
@@ -33,6 +35,20 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_with_workflows(spark: SparkSession, exports_path: str, workflows_path: str) -> tuple[DataFrame, DataFrame]:
+    """Dialect A exports and their workflows, linked by ``workflow_id``.
+
+    A single workflow file serves all exports. In a folder of workflows, each serves the exports that
+    have its file name.
+    """
+    name = "''" if workflows_path.lower().endswith(".xml") else _FILE_NAME
+    exports, workflows = (
+        read_files(spark, path).selectExpr("*", f"xxhash64({name}) AS workflow_id")
+        for path in (exports_path, workflows_path)
+    )
+    return exports, workflows.drop("export_id")
+
+
 def list_mappings(files: DataFrame) -> DataFrame:
     """One row per mapping of files of either dialect, which the root element tells, never the name.
 
@@ -45,7 +61,7 @@ def list_mappings(files: DataFrame) -> DataFrame:
         bigint(size(transformations)) AS transformations, bigint(size(instances)) AS instances))"""
     sniffed = compute(compute(files, text="xml"), is_b=f"{root_name('text')} = '{dialect_b.EXPORT.root}'")
     routed = sniffed.selectExpr(
-        "substring_index(file_path, '/', -1) AS file_name",
+        f"{_FILE_NAME} AS file_name",
         "if(is_b, NULL, text) AS xml",
         "if(is_b, text, NULL) AS xml_b",
     )

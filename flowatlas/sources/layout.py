@@ -93,9 +93,16 @@ def prune(layout: Layout, parts: Collection[str]) -> Layout:
 
 def xml_type(layout: Layout) -> str:
     """The type that the XML parser needs for all elements that have this layout."""
-    tree: dict = {}
-    _declare(layout, tree)
-    return _type_of(tree)
+    return _type_of(_declare(layout, {}))
+
+
+def node_paths(layout: Layout, root: str) -> list[str]:
+    """The path of every element and attribute that the layout reads below ``root``."""
+
+    def below(tree: dict | None, path: str) -> list[str]:
+        return [path, *(found for name, child in (tree or {}).items() for found in below(child, f"{path}/{name}"))]
+
+    return below(_declare(layout, {}), root)
 
 
 def projection(layout: Layout, element: str, depth: int = 0) -> list[str]:
@@ -103,7 +110,8 @@ def projection(layout: Layout, element: str, depth: int = 0) -> list[str]:
     return [f"{_value(place, element, depth)} AS `{name}`" for name, place in layout.items()]
 
 
-def _declare(layout: Layout, tree: dict) -> None:
+def _declare(layout: Layout, tree: dict) -> dict:
+    """Add the layout's XML names to ``tree``, where an element is a dict and an attribute is None."""
     for place in layout.values():
         if isinstance(place, Families):
             _declare(place.members, tree)
@@ -115,6 +123,7 @@ def _declare(layout: Layout, tree: dict) -> None:
             node[ATTRIBUTE_PREFIX + place.attribute] = None
         elif isinstance(place, One | Many):
             _declare(place.layout, node)
+    return tree
 
 
 def _type_of(tree: dict | None) -> str:

@@ -19,5 +19,4 @@ def convert_arrivals_b(exports: DataFrame, bundle: Bundle, interval: str | None
         with parsed_b(arrived) as parsed:
             bundle.add(parsed, label)
 
-    writer = exports.writeStream.foreachBatch(runner.once_per_batch(bundle.folder, add))
-    return runner.start(writer, bundle.folder.root, interval)
+    return runner.start_committing(exports.writeStream, bundle.folder, add, interval)

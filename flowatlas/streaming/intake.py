@@ -22,9 +22,9 @@ def daily_counts(exports_a: DataFrame, exports_b: DataFrame) -> DataFrame:
     that took more than a day is late. There is no watermark: the state is only a row per dialect and day,
     and so every file counts for its own day however late it comes.
     """
-    columns = ("dialect", "exported_at", "received_at", "status")
-    files_a = dialect_a.parse(exports_a, ()).selectExpr(*columns, "size(flatten(folders.mappings)) AS mappings")
-    files_b = dialect_b.parse(exports_b, ()).selectExpr(*columns, "size(mappings) AS mappings")
+    columns = ("dialect", "exported_at", "received_at", "status", "mapping_count")
+    files_a = dialect_a.parse(exports_a, ()).select(*columns)
+    files_b = dialect_b.parse(exports_b, ()).select(*columns)
     is_late = F.expr(micros_between("exported_at", "received_at")) > SECONDS_PER_DAY * MICROS_PER_SECOND
     return (
         files_a.unionByName(files_b)
@@ -33,7 +33,7 @@ def daily_counts(exports_a: DataFrame, exports_b: DataFrame) -> DataFrame:
             F.count("*").alias("files"),
             F.count_if(~F.expr(IS_SOUND)).alias("unsound_files"),
             F.count_if(is_late).alias("late_files"),
-            F.sum("mappings").alias("mappings"),
+            F.sum("mapping_count").alias("mappings"),
         )
     )
 
@@ -52,7 +52,7 @@ class DailyIntake:
                 counts.write.parquet(f"{batch}/counts")
 
         writer = daily_counts(exports_a, exports_b).writeStream.outputMode("complete")
-        return runner.start(writer.foreachBatch(runner.once_per_batch(self._folder, store)), self._folder.root, interval)
+        return runner.start_committing(writer, self._folder, store, interval)
 
     def counts(self) -> DataFrame:
         """The counts as of the latest batch."""

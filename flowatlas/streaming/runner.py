@@ -19,8 +19,10 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return triggered.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
 
 
-def once_per_batch(folder: BatchFolder, commit: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that calls ``commit(rows, label)`` unless ``folder`` already has that label.
+def start_committing(
+    writer: DataStreamWriter, folder: BatchFolder, commit: Callable[[DataFrame, str], None], interval: str | None
+) -> StreamingQuery:
+    """:func:`start` a stream that calls ``commit(rows, label)`` per batch, unless ``folder`` has that label.
 
     Spark repeats a batch if it stopped after the output was committed but before it noted so.
     """
@@ -33,4 +35,4 @@ def once_per_batch(folder: BatchFolder, commit: Callable[[DataFrame, str], None]
         else:
             commit(rows, label)
 
-    return handle
+    return start(writer.foreachBatch(handle), folder.root, interval)

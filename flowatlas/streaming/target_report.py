@@ -8,12 +8,10 @@ written again.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowatlas.jobs.parallel import run_all
+from flowatlas.jobs.parallel import write_tables
 from flowatlas.operators import reports_a
 from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sources import dialect_a, workflows
@@ -22,8 +20,8 @@ from flowatlas.streaming import runner
 
 _MAPPING = "export_id bigint, mapping_no int, mapping_name string"
 _WAITING = f"{_MAPPING}, workflow_id bigint, object_name string, target_object string"
-_WORKFLOWS = """workflow_id bigint,
-    extensions array<struct<object_name: string, connection_name: string, connection_subtype: string>>"""
+_WORKFLOWS = """workflow_id bigint, extensions array<struct<family: string, object_name: string, object_type: string,
+    connection_name: string, connection_subtype: string>>"""
 _REPORT = f"""{_MAPPING}, target_name string, connection_name string, source_type string, target_object string,
     create_at_runtime string"""
 
@@ -39,7 +37,7 @@ class LiveTargetReport:
         targets = reports_a.targets(dialect_a.mappings(exports_a, ["instances"]))
         arrived = workflows.scan(workflow_exports).select("workflow_id", "extensions")
         writer = targets.unionByName(arrived, allowMissingColumns=True).writeStream
-        return runner.start(writer.foreachBatch(runner.once_per_batch(self._folder, self._add)), self._folder.root, interval)
+        return runner.start_committing(writer, self._folder, self._add, interval)
 
     def report(self) -> DataFrame:
         """The report as of the latest batch. A waiting target shows without a connection."""
@@ -48,19 +46,21 @@ class LiveTargetReport:
         return self._folder.read_all("settled", _REPORT).unionByName(waiting)
 
     def _add(self, arrivals: DataFrame, label: str) -> None:
-        with staged(arrivals) as rows, self._folder.commit(label) as batch:
+        with staged(arrivals) as rows:
             new_workflows = rows.where("export_id IS NULL").select("workflow_id", "extensions")
-            new_workflows.write.parquet(f"{batch}/workflows")
-            known = self._folder.read_all("workflows", _WORKFLOWS, including=batch)
             new_targets = rows.where("export_id IS NOT NULL").drop("extensions")
             targets = self._folder.read_latest("waiting", _WAITING).unionByName(new_targets)
+            expecting, alone = targets.where("workflow_id IS NOT NULL"), targets.where("workflow_id IS NULL")
 
-            # A workflow is delivered once, so even an unsound one ends the wait; so does naming none.
-            expecting = targets.where("workflow_id IS NOT NULL")
-            ready = expecting.join(known, "workflow_id", "left_semi").unionByName(targets.where("workflow_id IS NULL"))
-            tables = {
-                "settled": reports_a.connect_targets(ready, workflows.connections_of(known)),
-                "waiting": expecting.join(known, "workflow_id", "left_anti"),
-            }
-            writes = [partial(table.write.parquet, f"{batch}/{name}") for name, table in tables.items()]
-            run_all(self._folder.spark, writes)
+            # The stored workflows far outnumber those awaited, so they are thinned out once, for all joins.
+            stored = self._folder.read_all("workflows", _WORKFLOWS).unionByName(new_workflows)
+            awaited = stored.join(expecting.select("workflow_id").distinct(), "workflow_id", "left_semi")
+            with staged(awaited) as arrived, self._folder.commit(label) as batch:
+                # A workflow is delivered once, so even an unsound one ends the wait.
+                ready = expecting.join(arrived, "workflow_id", "left_semi").unionByName(alone)
+                tables = {
+                    "workflows": new_workflows,
+                    "settled": reports_a.connect_targets(ready, workflows.connections_of(arrived)),
+                    "waiting": expecting.join(arrived, "workflow_id", "left_anti"),
+                }
+                write_tables(tables, batch)

@@ -136,6 +136,18 @@ def dependency_levels(m):
     return [(node, None if node in unordered else level(node), node in cyclic) for node in nodes]
 
 
+@per_mapping("AB")
+def full_build_order(m):
+    ordered = sorted(dependency_levels.of(m), key=lambda row: (float("inf") if row[1] is None else row[1], row[0]))
+    return [(number, name, level) for number, (name, level, _) in enumerate(ordered, 1)]
+
+
+@per_mapping("AB")
+def step_edges(m):
+    edges, starts, targets = dialect_of(m).step_graph(m, blocked=None)
+    return [(origin, goal, origin in starts, goal in targets) for origin, goal in edges]
+
+
 def tables(m, role):
     if is_a(m):
         found = [values(i, "NAME TRANSFORMATION_NAME") for i in m.instances if i.get("TYPE") == role.upper()]
@@ -153,6 +165,19 @@ def table_lineage(corpus):
     return [(*flow, count) for flow, count in flows.items()]
 
 
+def table_column_lineage(corpus):
+    flows = Counter()
+    for m in corpus.current_mappings():
+        read, written = group(tables(m, "source")), group(tables(m, "target"))
+        flows.update({
+            (origin, source_field.upper(), goal, target_field.upper())
+            for source, source_field, target, target_field, _ in dialect_of(m).source_to_target_columns.of(m)
+            for origin in read[source]
+            for goal in written[target]
+        })
+    return [(*flow, count) for flow, count in flows.items()]
+
+
 def reach_summary(edges):
     for node in {node for pair in edges for node in pair}:
         reached = downstream(edges, node)

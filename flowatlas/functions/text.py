@@ -45,7 +45,8 @@ def shorten(text: str, width: int) -> str:
 def form_decoded(text: str) -> str:
     """Undo form encoding. Text with a broken escape, or with bytes that are not UTF-8, stays as it is."""
     decoded = f"try_url_decode({text})"
-    lossless = f"regexp_count({decoded}, {literal(_REPLACEMENT)}) = regexp_count({text}, {literal(_INTENDED_REPLACEMENT)})"
+    intended = f"regexp_count({text}, {literal(_INTENDED_REPLACEMENT)})"
+    lossless = f"regexp_count({decoded}, {literal(_REPLACEMENT)}) = {intended}"
     return f"if({text} NOT RLIKE {literal(_BROKEN_ESCAPE)} AND {lossless}, {decoded}, {text})"
 
 

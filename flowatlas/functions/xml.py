@@ -1,0 +1,51 @@
+"""``from_xml`` for documents with attribute values of any length."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from flowatlas.functions.arrays import let
+from flowatlas.functions.text import literal
+
+# Spark's parser takes an element with more than this many characters in its attributes for malformed.
+_PARSER_LIMIT = 512 * 1024
+_LONG = _PARSER_LIMIT // 32
+
+_QUOTED_VALUE = r"""=\s*+("[^"<]*+"|'[^'<]*+')"""
+# A short piece of a value that splits neither an escape nor a line end.
+_PIECE = rf"(?:&#?\w++;|\r\n|[\s\S]){{1,{_LONG}}}+"
+
+
+def from_xml(text: str, schema: str, options: Mapping[str, str]) -> str:
+    """SQL that parses ``text`` with Spark's parser."""
+    settings = ", ".join(literal(word) for option in options.items() for word in option)
+    return f"from_xml({text}, {literal(schema)}, map({settings}))"
+
+
+def has_long_values(text: str) -> str:
+    """SQL for whether ``text`` might exceed the parser's limit, and so needs :func:`from_xml_in_pieces`."""
+    return f"(octet_length({text}) > {_PARSER_LIMIT} AND {text} RLIKE '<[^<]{{{_PARSER_LIMIT // 2}}}')"
+
+
+def from_xml_in_pieces(text: str, schema: str, options: Mapping[str, str]) -> str:
+    """Like :func:`from_xml`, but slower and without the limit.
+
+    Each long value is replaced by its digest, unescaped piece by piece, and put back into the result
+    by way of JSON. If such a value is damaged, the result is null.
+    """
+    long_values = f"filter(regexp_extract_all(whole, {literal(_QUOTED_VALUE)}), quoted -> length(quoted) > {_LONG})"
+    digest = """concat('"', md5(quoted), '"')"""
+    shortened = f"aggregate(long_values, whole, (rest, quoted) -> replace(rest, quoted, {digest}))"
+    restored = f"""aggregate(long_values, to_json({from_xml(shortened, schema, options)}),
+        (json, quoted) -> replace(json, {digest}, {_as_json("quoted")}))"""
+    json = let("whole", text, let("long_values", long_values, restored))
+    return f"from_json({json}, {literal(schema)}, map('maxStringLen', '{2**31 - 1}'))"
+
+
+def _as_json(quoted: str) -> str:
+    """SQL for the JSON string that means the same as a quoted XML value; null if that is damaged."""
+    quote = f"left({quoted}, 1)"
+    as_element = f"concat('<p t=', {quote}, '$0', {quote}, '/>')"
+    pieces = f"'<v>' || regexp_replace(btrim({quoted}, {quote}), {literal(_PIECE)}, {as_element}) || '</v>'"
+    parsed = from_xml(pieces, "p array<struct<_t: string>>", {"ignoreSurroundingSpaces": "false"})
+    return let("text", f"array_join({parsed}.p._t, '')", "if(text IS NULL, NULL, btrim(to_json(array(text)), '[]'))")

@@ -24,7 +24,7 @@ from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sinks.csv_reports import HEADERS, read_csv, write_csv
 from flowatlas.sources import dialect_a, dialect_b, workflows
 from flowatlas.sources.documents import IS_SOUND, only_mappings
-from flowatlas.storage import staged
+from flowatlas.storage import SharedPath, staged
 
 PERIODS = ("week", "month", "quarter", "year")
 
@@ -66,6 +66,9 @@ class Bundle:
             raise ValueError(f"{name!r} cannot be the name of a folder.")
         self.folder = BatchFolder(spark, f"{output_dir}/{name}")
         self.headers = HEADERS[dialect]
+        self._dialect_file = f"_dialect_{dialect}"
+        if not all(SharedPath(spark, path).exists() for path in self.folder.paths(self._dialect_file)[:1]):
+            raise ValueError(f"The bundle {name!r} holds reports of the other dialect.")
 
     def add(self, parsed: ParsedExports, run: str) -> None:
         """Write one batch for the run labelled ``run``. It shows all at once or, after a failure, not at all."""
@@ -83,6 +86,7 @@ class Bundle:
             writes.append(partial(ledger.write.parquet, f"{batch}/ledger"))
             writes.append(partial(rejected.write.parquet, f"{batch}/quarantine"))
             run_all(self.folder.spark, writes)
+            SharedPath(self.folder.spark, f"{batch}/{self._dialect_file}").touch()
 
     def report(self, name: str) -> DataFrame:
         """All records of one report, as text under its headers."""

@@ -42,7 +42,9 @@ class RequestDesk:
         self._folder = BatchFolder(spark, output_dir)
         self._requests_per_shard = requests_per_shard
 
-    def serve(self, requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame, workflow_exports: DataFrame) -> None:
+    def serve(
+        self, requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame, workflow_exports: DataFrame
+    ) -> None:
         """Answer each request that has no outcome yet, once however often the queue delivered it.
 
         Only requested exports are parsed, each once. Their records are then written in full for every
@@ -71,7 +73,7 @@ class RequestDesk:
             ).write.parquet(f"{batch}/outcomes")
 
     def outcomes(self) -> DataFrame:
-        """Each request with its ``status``: ``done``, or refused as ``bad_request``, ``no_export`` or ``bad_export``."""
+        """Each request with its ``status``: ``done``, ``bad_request``, ``no_export`` or ``bad_export``."""
         return self._outcomes().drop("batch", "shard")
 
     def reports(self, request_id: int, bundle_name: str) -> dict[str, DataFrame]:
@@ -104,7 +106,8 @@ class RequestDesk:
             for dialect, reports in HEADERS.items()
             for name, headers in reports.items()
         ]
-        return reduce(DataFrame.union, ids).groupBy(F.col("request_id").cast("bigint")).agg(F.count("*").alias("records"))
+        records = reduce(DataFrame.union, ids).selectExpr("bigint(request_id) AS request_id")
+        return records.groupBy("request_id").agg(F.count("*").alias("records"))
 
 
 def _requested(exports: DataFrame, requests: DataFrame, dialect: str) -> DataFrame:

@@ -31,7 +31,8 @@ TABLES = {
     "instance_link": f"{_OWNER}, instance_id string, to_instance_id string",
     "data_object": f"""{_OWNER}, transformation_name string, table_name string, table_id string,
         connection_info string, connection_name string, file_name string, directory string""",
-    "connection": f"{_OWNER}, object_name string, object_type string, connection_name string, connection_subtype string",
+    "connection": f"""{_OWNER}, object_name string, object_type string, connection_name string,
+        connection_subtype string""",
 }
 
 MAPPING_SIZES_SQL = """
@@ -110,7 +111,10 @@ def _tables_a(mappings: DataFrame, connections: DataFrame) -> dict[str, DataFram
                    c -> struct(c.from_transformation AS instance_id, c.to_transformation AS to_instance_id))))""",
         ),
         "data_object": instances.where("instance_type IN ('SOURCE', 'TARGET')").selectExpr(
-            *KEY, "instance_name AS transformation_name", "transformation_name AS table_name", "dbd_name AS connection_info"
+            *KEY,
+            "instance_name AS transformation_name",
+            "transformation_name AS table_name",
+            "dbd_name AS connection_info",
         ),
         "connection": _connections(reports_a.source_report(mappings, connections), target_report),
     }
@@ -150,12 +154,12 @@ def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
         "group": flatten_b.interfaces(mappings, "Router", "Union").selectExpr(
             "*",
             "interface_name AS group_name",
-            "CASE WHEN interface_output = 'true' THEN 'OUTPUT' WHEN interface_input = 'true' THEN 'INPUT' END AS group_type",
+            "CASE 'true' WHEN interface_output THEN 'OUTPUT' WHEN interface_input THEN 'INPUT' END AS group_type",
             "condition AS group_condition",
         ),
         "attribute": transformations.selectExpr(
-            "*", f"explode(map_filter(map({settings}), (name, value) -> value IS NOT NULL)) AS (attribute_name, attribute_value)"
-        ),
+            "*", f"stack({len(SETTINGS)}, {settings}) AS (attribute_name, attribute_value)"
+        ).where("attribute_value IS NOT NULL"),
         "field_link": _field_links_b(mappings),
         "instance_link": flatten_b.instance_links(mappings).where("to_instance_id IS NOT NULL"),
         "data_object": flatten_b.relational_objects(mappings).unionByName(flat_files, allowMissingColumns=True),

@@ -44,7 +44,8 @@ def table_column_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFram
             (key_part(end, 1), f"upper({key_part(end, 2)})") for end in ("trace.source", "trace.target")
         )
         flow = compound_key("origin", source_field, "goal", target_field)
-        per_trace = flat_map(lookup("read", source), f"origin -> transform({lookup('written', target)}, goal -> {flow})")
+        from_origin = f"origin -> transform({lookup('written', target)}, goal -> {flow})"
+        per_trace = flat_map(lookup("read", source), from_origin)
         indexed = compute(_traced(port_graphs), read=read, written=written)
         return current_mappings(indexed, f"array_distinct({flat_map('traces', f'trace -> {per_trace}')}) AS flows")
 

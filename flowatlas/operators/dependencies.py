@@ -115,5 +115,6 @@ def _table_flows(graphs: DataFrame, tables_read: str, tables_written: str) -> Da
     """Current mappings with their ``flows``: the distinct pairs of a table read and one that it feeds."""
     indexed = compute(graphs, written=index_by(tables_written, "step", value="table_name"))
     fed = lookup_all("written", f"map_keys({_downstream('source.step')})")
-    flows = flat_map(tables_read, f"source -> transform({fed}, target -> {compound_key('source.table_name', 'target')})")
+    flow = compound_key("source.table_name", "target")
+    flows = flat_map(tables_read, f"source -> transform({fed}, target -> {flow})")
     return current_mappings(indexed, f"array_distinct({flows}) AS flows")

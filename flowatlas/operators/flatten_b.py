@@ -69,7 +69,10 @@ def fields(mappings: DataFrame, *families: str) -> DataFrame:
 
 
 def catalog_entries(mappings: DataFrame, *more: str) -> DataFrame:
-    """The rows of :func:`port_catalog` with their whole ``field``, and ``more`` select items on transformation ``t``."""
+    """The rows of :func:`port_catalog` with their whole ``field``.
+
+    ``more`` are further SQL select items on the transformation ``t``.
+    """
     return mappings.selectExpr(*KEY, "explode(transformations) AS t").selectExpr(
         *KEY, "t.name AS transformation_name", "t.type AS transformation_type", *more, f"inline({CATALOG_ENTRIES})"
     )

@@ -57,7 +57,7 @@ def feature_flags(mappings_a: DataFrame, mappings_b: DataFrame) -> DataFrame:
     """One row per mapping that tells which of the :data:`FEATURES` it uses, and so which reports it needs."""
 
     def flags(mappings: DataFrame, field: str, values: Sequence[str | None]) -> DataFrame:
-        tests = [f"array_contains(transformations.{field}, '{value}') IS TRUE" if value else "false" for value in values]
+        tests = [f"array_contains(transformations.{field}, '{text}') IS TRUE" if text else "false" for text in values]
         return mappings.selectExpr(
             *DIALECT_KEY,
             "bigint(size(transformations)) AS transformations",

@@ -82,7 +82,8 @@ def _shortest(paths: DataFrame, *more_keys: str) -> DataFrame:
 
 def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each path of ``heads`` continued by each path of ``tails`` that starts where it ends."""
-    joined = heads.selectExpr("src", "dst AS via", "hops AS head_hops").join(tails.withColumnRenamed("src", "via"), "via")
+    arrivals = heads.selectExpr("src", "dst AS via", "hops AS head_hops")
+    joined = arrivals.join(tails.withColumnRenamed("src", "via"), "via")
     return joined.selectExpr("* EXCEPT (via, head_hops, hops)", "head_hops + hops AS hops")
 
 
@@ -137,7 +138,9 @@ def _counts_beyond_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
     beyond = materialize(beyond.selectExpr("src AS route", "dst", "hops AS route_hops"))
 
     totals = materialize(beyond.groupBy("route", "route_hops").agg(F.count("*").alias("nodes")))
-    shared = routes.join(totals, "route").selectExpr("src AS node", "false AS is_self", "lead + route_hops AS hops", "nodes")
+    shared = routes.join(totals, "route").selectExpr(
+        "src AS node", "false AS is_self", "lead + route_hops AS hops", "nodes"
+    )
 
     itself = routes.selectExpr("src", "src AS dst", "NULL AS hops")
     both_ways = (

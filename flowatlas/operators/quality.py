@@ -11,6 +11,7 @@ from flowatlas.functions.arrays import (
     group_by,
     index_by,
     key_part,
+    let,
     lookup,
     sorted_list,
 )
@@ -43,38 +44,32 @@ def broken_links_a(mappings: DataFrame) -> DataFrame:
         lost_ports=f"array_except(transform(ends, e -> {end}), {_port_keys('t.ports')})",
         placed="array_intersect(transformations.name, instances.name)",
     )
+    lacks_port = f"(e.field IS NULL OR array_contains(lost_ports, {end})) AND array_contains(placed, e.step)"
     return _problems(
         unknown,
         "transform(lost_instances, name -> array('unknown_instance', name, name))",
-        f"""transform(
-                filter(ends, e -> (e.field IS NULL OR array_contains(lost_ports, {end})) AND array_contains(placed, e.step)),
-                e -> array('unknown_port', e.step, e.field))""",
+        f"transform(filter(ends, e -> {lacks_port}), e -> array('unknown_port', e.step, e.field))",
         _unknown_transformations("filter(instances, i -> i.type = 'TRANSFORMATION')"),
     )
 
 
 def broken_links_b(mappings: DataFrame) -> DataFrame:
     """The distinct links, ports and instances of dialect B that name something that is not there."""
-    with_ports = compute(
-        mappings,
-        holders="""transform(instances, i -> struct(
-            i.name AS name,
-            i.links.to_instance_id AS linked_instances,
-            concat(i.ports.id, flatten(i.ports.nested_ports).id) AS own_ports,
-            concat(array_compact(concat(i.ports.from_port, flatten(i.ports.nested_ports).from_port)),
-                   array_remove(split(concat_ws(' ', i.ports.to_ports, flatten(i.ports.nested_ports).to_ports), ' '), '')
-            ) AS linked_ports))""",
-    )
-    unknown = compute(
-        with_ports,
-        lost_instances="array_except(flatten(holders.linked_instances), array_compact(instances.id))",
-        lost_ports="array_except(flatten(holders.linked_ports), flatten(holders.own_ports))",
-    )
+
+    def of_all_ports(field: str) -> str:
+        return f"concat(i.ports.{field}, flatten(i.ports.nested_ports).{field})"
+
+    def dangling(problem: str, ids: str, known: str) -> str:
+        lost = f"array_except(flatten(transform(instances, i -> {ids})), array_compact({known}))"
+        per_instance = f"i -> transform(array_intersect({ids}, lost), id -> array('{problem}', i.name, id))"
+        return let("lost", lost, flat_map("if(size(lost) = 0, array(), instances)", per_instance))
+
+    onward = f"array_remove(split(array_join({of_all_ports('to_ports')}, ' '), ' '), '')"
+    linked_ports = f"concat(array_compact({of_all_ports('from_port')}), {onward})"
     return _problems(
-        unknown,
-        """flatten(transform(holders, h -> concat(
-               transform(array_intersect(h.linked_instances, lost_instances), id -> array('unknown_instance', h.name, id)),
-               transform(array_intersect(h.linked_ports, lost_ports), id -> array('unknown_port', h.name, id)))))""",
+        mappings,
+        dangling("unknown_instance", "i.links.to_instance_id", "instances.id"),
+        dangling("unknown_port", linked_ports, flat_map("instances", f"i -> {of_all_ports('id')}")),
         _unknown_transformations("instances"),
     )
 

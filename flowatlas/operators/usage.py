@@ -24,7 +24,8 @@ def connection_usage(scanned_a: DataFrame, scanned_b: DataFrame, connections: Da
         'lookup', filter(transformations, t -> t.type = '{reports_b.LOOKUP_TYPE}').table.connection_name)"""
 
     def uses(mappings: DataFrame, name: str) -> DataFrame:
-        return mappings.selectExpr("*", "explode(by_role) AS (role, names)").selectExpr("*", f"explode(names) AS {name}")
+        roles = mappings.selectExpr("*", "explode(by_role) AS (role, names)")
+        return roles.selectExpr("*", f"explode(names) AS {name}")
 
     named_a = uses(current_mappings(scanned_a, "workflow_id", f"{objects_a} AS by_role"), "object_name")
     uses_a = reports_a.with_connections(named_a, connections)
@@ -52,10 +53,8 @@ def reusable_usage(folders_a: DataFrame) -> DataFrame:
         transform(array_distinct(folder.transformations.name), name -> struct(
             name AS transformation_name,
             transform(reused_names, names -> size(filter(names, used -> used = name))) AS uses))"""
-    folders = compute(
-        folders_a,
-        reused_names="transform(folder.mappings, m -> filter(m.instances, i -> i.reusable = 'YES').transformation_name)",
-    )
+    reused = "filter(m.instances, i -> i.reusable = 'YES').transformation_name"
+    folders = compute(folders_a, reused_names=f"transform(folder.mappings, m -> {reused})")
     slim = folders.selectExpr(*FILE, *VERSION, "repository", "folder.name AS folder_name", f"{uses} AS definitions")
     return (
         newest(slim)

@@ -6,7 +6,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowatlas.operators import build_order, column_lineage, dependencies, inventory, profiling, quality, sql_text, usage
+from flowatlas.operators import (
+    build_order,
+    column_lineage,
+    dependencies,
+    inventory,
+    profiling,
+    quality,
+    sql_text,
+    usage,
+)
 from flowatlas.plans.inputs import (
     DATA_OBJECTS_B,
     FIELDS_B,

@@ -74,4 +74,4 @@ def expression_report_through_csv(spark: SparkSession, data_dir: str) -> DataFra
     report, folder = queries_a.expression_report(spark, data_dir), new_folder(spark, "expressions")
     write_csv(report, folder)
     text = read_csv(spark, [folder], report.columns)
-    return text.withColumns({name: text[name].cast(report.schema[name].dataType) for name in ("export_id", "mapping_no")})
+    return text.withColumns({"export_id": text.export_id.cast("bigint"), "mapping_no": text.mapping_no.cast("int")})

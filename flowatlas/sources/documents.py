@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flowatlas.functions.text import literal
+from flowatlas.functions.xml import from_xml, from_xml_in_pieces, has_long_values
 from flowatlas.nested import compute
 from flowatlas.sources.layout import ATTRIBUTE_PREFIX, Layout, Text, part_names, projection, prune, xml_type
 
@@ -26,6 +27,8 @@ _PROLOG = r"""(?sx) \A \x{FEFF}?
     )*+
     (?= < (?: [^\s/>:]++ : )? ( [^\s/>]++ ) )"""
 
+# A character code or CDATA section may not follow the root, but if blank would go unnoticed in the envelope.
+_CODED_BLANK_AT_END = r"(?:;|\]\]>)\s*+\z"
 _ENCODED_LETTER = r"&#(?:0*+(?:[6-9]|1[0-2])\d|x0*+[4-7]\p{XDigit});"
 
 _PARSER_OPTIONS = {
@@ -79,8 +82,9 @@ def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
     well_formed = f"""
         envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {found_root} IS NOT NULL
         AND coalesce(array_size(envelope.`{kind.root}`), 0) + coalesce(array_size(envelope.`#others`), 0) = 1"""
-    options = ", ".join(literal(text) for option in _PARSER_OPTIONS.items() for text in option)
-    judged = compute(files, envelope=f"from_xml({_in_envelope('xml')}, {literal(schema)}, map({options}))").selectExpr(
+    arguments = _in_envelope("xml"), schema, _PARSER_OPTIONS
+    envelope = f"if({has_long_values('xml')}, {from_xml_in_pieces(*arguments)}, {from_xml(*arguments)})"
+    judged = compute(files, envelope=envelope).selectExpr(
         "* EXCEPT (envelope)",
         rf"""CASE WHEN {well_formed} THEN if({found_root} = '{kind.root}', '{SOUND}', 'wrong_root')
                   WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed'
@@ -127,4 +131,5 @@ def _in_envelope(xml: str) -> str:
     ``from_xml`` ignores the name of the outermost element and stops reading at its end. One level
     down, a foreign root, a second root and trailing text all become visible.
     """
-    return f"""regexp_replace({xml}, {literal(_PROLOG)}, '$0<{_ENVELOPE} root="$1">') || '</{_ENVELOPE}>'"""
+    wrapped = f"""regexp_replace({xml}, {literal(_PROLOG)}, '$0<{_ENVELOPE} root="$1">') || '</{_ENVELOPE}>'"""
+    return f"if(string(substr(binary({xml}), -64)) RLIKE {literal(_CODED_BLANK_AT_END)}, NULL, {wrapped})"

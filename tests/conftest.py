@@ -45,3 +45,21 @@ def dirty(tmp_path_factory):
 def empty(tmp_path_factory):
     """Tables without any row."""
     return Corpus(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

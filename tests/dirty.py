@@ -44,6 +44,8 @@ PORT_IDS = ["T1", "01", "1", *(f"p{number}" for number in range(9))]
 INSTANCE_IDS = ["i1", "i2", "i3", "i4", "i5", "i6", ""]
 FLAGS = ["true", "true", "false", "TRUE"]
 CONNECTIONS = ["dwh", "DWH", "crm", ""]
+DATABASES = ["c:p:DB", "DB", ""]
+STRANGERS = ["\r\n ", '<!-- <MAPPING NAME="old"/> -->', "<note><GROUP/>text</note>"]
 
 
 class Dirt(random.Random):
@@ -60,9 +62,9 @@ class Dirt(random.Random):
             }
             for number in range(files)
         ]
-        workflow_ids = [1, 1, 1, *range(1, 15)]
+        named = [1, 1, 1, *range(1, 15)]
         return {
-            "exports_a": [row | {"workflow_id": self.pick(workflow_ids)} for row in self.deliveries(self.export_a, files)],
+            "exports_a": [row | {"workflow_id": self.pick(named)} for row in self.deliveries(self.export_a, files)],
             "exports_b": self.deliveries(self.export_b, files),
             "workflow_exports": self.deliveries(self.workflow, 12),
             "run_requests": requests + self.sample(requests, files // 5),
@@ -73,7 +75,7 @@ class Dirt(random.Random):
 
     def node(self, path, *children, **choices):
         """An element with attributes drawn from ``choices``, and its children shuffled among strangers."""
-        strangers = self.choice([[], [], [], ["\r\n "], ['<!-- <MAPPING NAME="old"/> -->'], ["<note><GROUP/>text</note>"]])
+        strangers = self.choice([[], [], [], *([text] for text in STRANGERS)])
         mixed = [*children, *strangers]
         self.shuffle(mixed)
         return element(path, *mixed, **{name: self.pick(values) for name, values in choices.items()})
@@ -85,13 +87,15 @@ class Dirt(random.Random):
         return self.some(most, lambda: self.node(path, **choices))
 
     def time(self):
-        return NEW_YEAR + timedelta(days=self.choice([0, 1, 30, 31, 91]), microseconds=self.choice([-1, 0, 0, 1, 1_999_999]))
+        day = NEW_YEAR + timedelta(days=self.choice([0, 1, 30, 31, 91]))
+        return day + timedelta(microseconds=self.choice([-1, 0, 0, 1, 1_999_999]))
 
     def deliveries(self, build, count):
         rows, text = [], build()
         for _ in range(count):
             text = self.choice([text, text.replace('"10"', '"11"', 1), build(), build(), build(), build()])
-            damaged = [None, " \r\n", text[:-9], text + "x", text + text, text.replace('="', '="& ', 1), "<html/>", "locked"]
+            badly_escaped = text.replace('="', '="& ', 1)
+            damaged = [None, " \r\n", text[:-9], text + "x", text + text, badly_escaped, "<html/>", "locked"]
             rows.append({
                 "repository": self.pick(["north", "north", "south"]),
                 "file_path": f"{self.choice([0, self.randrange(count), self.randrange(count)])}.xml",
@@ -191,16 +195,19 @@ class Dirt(random.Random):
                 expression=ENCODED,
             )
             names = ["Output", "Input", ""]
-            return self.node(f"{family}DataInterface", self.node(inner, *fields), name=names, dataCondition=[None, *ENCODED])
+            holder = self.node(inner, *fields)
+            return self.node(f"{family}DataInterface", holder, name=names, dataCondition=[None, *ENCODED])
 
         return self.node(outer, *self.some(3, interface))
 
     def transformation_b(self):
         kind = self.choice(TYPES_B)
         families = {FAMILIES.get(kind), *self.some(1, lambda: self.choice(list(FAMILIES.values())))} - {None}
-        config = self.nodes(1, "defaultConfigs/DSORuntimeConfig", connectInfo=["c:p:DB", "DB", ""], connectionName=CONNECTIONS)
+        config = self.nodes(1, "defaultConfigs/DSORuntimeConfig", connectInfo=DATABASES, connectionName=CONNECTIONS)
         ids = {"tableDefinition": [None, "d1"], "tableDefinitions": [None, "d2", ""]}
-        table = self.node("anonymousDso", *config, self.features(), name=TABLES, sqlQuery=FORMULAS, filterCondition=ENCODED, **ids)
+        table = self.node(
+            "anonymousDso", *config, self.features(), name=TABLES, sqlQuery=FORMULAS, filterCondition=ENCODED, **ids
+        )
         texts = "joinType multipleMatchHandling returnPort sqlQuery scope importPackagesSnippet helperCodeSnippet"
         return self.node(
             "AbstractTransformation",
@@ -220,30 +227,38 @@ class Dirt(random.Random):
     def instance_b(self):
         def port(tag, pointer, *children):
             onward = [" ".join(self.some(3, lambda: self.choice([*PORT_IDS, ""])))]
-            return self.node(tag, *children, **{"imx:id": PORT_IDS, pointer: FIELD_IDS}, fromPort=PORT_IDS, toPorts=onward)
+            ids = {"imx:id": PORT_IDS, pointer: FIELD_IDS}
+            return self.node(tag, *children, **ids, fromPort=PORT_IDS, toPorts=onward)
+
+        def nested_ports():
+            return self.node("children", *self.some(2, lambda: port("NestedPort", "structuralFeature")))
 
         def plain_port():
-            nested = self.some(1, lambda: self.node("children", *self.some(2, lambda: port("NestedPort", "structuralFeature"))))
+            nested = self.some(1, nested_ports)
             return port("TransformationFieldPort", "transformationField", *nested)
 
         links = self.node("fromOutlineLinks", *self.nodes(3, "OutlineLink", toInstance=INSTANCE_IDS))
-        return self.node("Instance", links, self.node("ports", *self.some(4, plain_port)), **{"imx:id": INSTANCE_IDS}, name=STEPS)
+        ports = self.node("ports", *self.some(4, plain_port))
+        return self.node("Instance", links, ports, **{"imx:id": INSTANCE_IDS}, name=STEPS)
 
     def export_b(self):
         def transformations(chance):
-            return [self.node("transformations", *self.some(12, self.transformation_b))] if self.random() < chance else []
+            is_listed = self.random() < chance
+            return [self.node("transformations", *self.some(12, self.transformation_b))] if is_listed else []
 
         def mapping():
             instances = self.node("instances", *self.some(9, self.instance_b))
-            return self.node("mapping:Mapping", *transformations(0.7), instances, name=[*STEPS, "a name of twenty-five 😀😀😀"])
+            names = [*STEPS, "a name of twenty-five 😀😀😀"]
+            return self.node("mapping:Mapping", *transformations(0.7), instances, name=names)
 
         def flat_file():
             return self.node(
                 "datasource:FlatByteDataSource",
                 self.node("defaultGenerator", self.features(), **{"imx:id": ["d1", "d2"]}),
                 *self.nodes(1, "defaultReaderConfig", sourceFileName=["in.csv"], **{"sourceFileDirectory.": ["/in"]}),
-                *self.nodes(1, "defaultWriterConfig", targetFileName=["out.csv", ""], **{"targetFileDirectory.": ["/out"]}),
+                *self.nodes(1, "defaultWriterConfig", targetFileName=["o", ""], **{"targetFileDirectory.": ["/out"]}),
                 name=TABLES,
             )
 
-        return self.node("imx:IMX", *self.some(4, mapping), *transformations(0.5), *self.some(3, flat_file), **{"xmlns:imx": ["urn:x"]})
+        children = [*self.some(4, mapping), *transformations(0.5), *self.some(3, flat_file)]
+        return self.node("imx:IMX", *children, **{"xmlns:imx": ["urn:x"]})

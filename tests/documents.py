@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import pairwise
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
@@ -51,3 +52,47 @@ def write_tables(folder, **tables):
     for name in _SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def table(spark, name, *rows):
+    """One input table as a DataFrame, from rows as for :func:`arrow_table`."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def export_a(*folder_children):
+    return element("POWERMART/REPOSITORY/FOLDER", *folder_children, NAME="folder")
+
+
+def mapping_a(*chains, name="m"):
+    """A mapping from chains such as ``"sq exp tgt"``, in which the start of a step's name gives its type."""
+
+    def type_of(step):
+        starts = {"sq": "Source Qualifier", "seq": "Sequence", "tgt": "Target Definition"}
+        return next((kind for start, kind in starts.items() if step.startswith(start)), "Expression")
+
+    steps = dict.fromkeys(step for chain in chains for step in chain.split())
+    objects = [
+        element("INSTANCE", NAME=step, TYPE="TARGET", TRANSFORMATION_NAME=step.upper())
+        if step.startswith("tgt")
+        else element("TRANSFORMATION", NAME=step, TYPE=type_of(step))
+        for step in steps
+    ]
+    wires = [
+        element("CONNECTOR", FROMINSTANCE=a, FROMINSTANCETYPE=type_of(a), TOINSTANCE=b, TOINSTANCETYPE=type_of(b))
+        for chain in chains
+        for a, b in pairwise(chain.split())
+    ]
+    return element("MAPPING", *objects, *wires, NAME=name)
+
+
+def workflow(**connections):
+    """A workflow that gives each named instance one connection."""
+    extensions = [
+        element(
+            "SESSIONEXTENSION",
+            element("CONNECTIONREFERENCE", CONNECTIONNAME=connection, CONNECTIONSUBTYPE="DB"),
+            SINSTANCENAME=instance,
+        )
+        for instance, connection in connections.items()
+    ]
+    return element("POWERMART/REPOSITORY/FOLDER/SESSION", *extensions)

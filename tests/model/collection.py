@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import regex
 
@@ -161,7 +162,8 @@ def table_lineage(corpus):
     flows = Counter()
     for m in corpus.current_mappings():
         edges = instance_graph(m)[1]
-        flows.update({(read, written) for s, read in tables(m, "source") for t, written in tables(m, "target") if t in downstream(edges, s)})
+        ends = product(tables(m, "source"), tables(m, "target"))
+        flows.update({(read, written) for (s, read), (t, written) in ends if t in downstream(edges, s)})
     return [(*flow, count) for flow, count in flows.items()]
 
 

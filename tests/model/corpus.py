@@ -113,8 +113,9 @@ class Corpus:
         return pq.read_table(f"{self.path}/{name}.parquet").to_pylist()
 
     def _files(self, name, dialect, root_name):
-        files = [SimpleNamespace(**row, dialect=dialect, tree=parse_xml(row["xml"]), corpus=self) for row in self._rows(name)]
+        files = [SimpleNamespace(**row, dialect=dialect, corpus=self) for row in self._rows(name)]
         for file in files:
+            file.tree = parse_xml(file.xml)
             file.root = file.tree if file.tree is not None and file.tree.tag == root_name else None
         return files
 

@@ -114,7 +114,7 @@ def build_catalog(corpus):
         if collection.is_a(m):
             groups = a.children(m, "GROUP")
         else:
-            groups = [i for _, t in m.transformations for family in ("Router", "Union") for i in b.interfaces(t, family)]
+            groups = [i for _, t in m.transformations for i in b.interfaces(t, "Router") + b.interfaces(t, "Union")]
         reports = REPORTS[m.file.dialect]
         connections = [row for row in reports["Source"].of(m) + reports["Target"].of(m) if row[1]]
         sizes = len(m.transformations), len(m.instances), collection.port_count(m), len(groups)

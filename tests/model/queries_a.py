@@ -21,7 +21,8 @@ from tests.model.corpus import (
 
 
 def children(m, tag, of_type=None):
-    return [(name, t, child) for name, t in m.transformations for child in t.findall(tag) if of_type in (None, t.get("TYPE"))]
+    owners = [(name, t) for name, t in m.transformations if of_type in (None, t.get("TYPE"))]
+    return [(name, t, child) for name, t in owners for child in t.findall(tag)]
 
 
 def connectors(m):
@@ -47,7 +48,8 @@ def port_group(t, p):
 def extensions(workflow):
     if workflow is None or workflow.root is None:
         return []
-    return [e for path in ("", "WORKFLOW/") for e in workflow.root.findall(f"REPOSITORY/FOLDER/{path}SESSION/SESSIONEXTENSION")]
+    holders = workflow.root.findall("REPOSITORY/FOLDER") + workflow.root.findall("REPOSITORY/FOLDER/WORKFLOW")
+    return [extension for holder in holders for extension in holder.findall("SESSION/SESSIONEXTENSION")]
 
 
 def connections(workflow):
@@ -69,7 +71,12 @@ def workflow_connections(corpus):
 
 def source_definitions(corpus):
     return [
-        (file.export_id, f.get("NAME"), joined(m.get("NAME") for m in f.findall("MAPPING")), *values(s, "BUSINESSNAME NAME DATABASETYPE"))
+        (
+            file.export_id,
+            f.get("NAME"),
+            joined(m.get("NAME") for m in f.findall("MAPPING")),
+            *values(s, "BUSINESSNAME NAME DATABASETYPE"),
+        )
         for file in corpus.sound("A")
         for f in file.root.findall("REPOSITORY/FOLDER")
         for s in f.findall("SOURCE")
@@ -131,7 +138,8 @@ def expression_report(m):
 @per_mapping("A")
 def incoming_fields(m):
     ports = children(m, "TRANSFORMFIELD", "Expression")
-    for name, fields in group((name, p.get("NAME")) for name, _, p in ports if p.get("PORTTYPE") == "INPUT/OUTPUT").items():
+    passed = group((name, p.get("NAME")) for name, _, p in ports if p.get("PORTTYPE") == "INPUT/OUTPUT")
+    for name, fields in passed.items():
         yield name, "Include", "Named Fields", sorted_list(fields)
 
 
@@ -182,7 +190,8 @@ def port_lineage(m):
             resolved = c[2]
             if c[1] == "Router" and from_group is not None:
                 resolved = None if from_group == "INPUT" else ref_field
-            rows |= {(*c[:2], from_group, c[2], resolved, *c[3:5], to_group, c[5]) for to_group, _ in after or [(None, None)]}
+            for to_group, _ in after or [(None, None)]:
+                rows.add((*c[:2], from_group, c[2], resolved, *c[3:5], to_group, c[5]))
     return rows
 
 
@@ -334,7 +343,8 @@ def mapping_version_diff(corpus):
                 found = facts.setdefault((m.parent.get("NAME"), m.name, name), set())
                 found.add(("type", t.get("TYPE")))
                 for p in t.findall("TRANSFORMFIELD"):
-                    found.add((*values(p, "NAME DATATYPE PORTTYPE EXPRESSION"), *map(integer, values(p, "PRECISION SCALE"))))
+                    sizes = map(integer, values(p, "PRECISION SCALE"))
+                    found.add((*values(p, "NAME DATATYPE PORTTYPE EXPRESSION"), *sizes))
                 found |= {("group", *values(g, "NAME EXPRESSION")) for g in t.findall("GROUP")}
                 found |= {("setting", *values(a, "NAME VALUE")) for a in t.findall("TABLEATTRIBUTE")}
         return facts

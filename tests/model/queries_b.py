@@ -61,7 +61,8 @@ def data_type(f):
 
 
 def flat_files(m, t):
-    return [f for f in m.parent.findall("FlatByteDataSource") if same(t.get("dso"), *values(f.find("defaultGenerator"), "id"))]
+    files = m.parent.findall("FlatByteDataSource")
+    return [f for f in files if same(t.get("dso"), *values(f.find("defaultGenerator"), "id"))]
 
 
 def file_settings(f):
@@ -101,7 +102,8 @@ def schema_variants(corpus):
 
 @per_mapping("B")
 def flat_file_objects(m):
-    return [(name, t.get("type"), f.get("name"), *file_settings(f)) for name, t in m.transformations for f in flat_files(m, t)]
+    for name, t in m.transformations:
+        yield from ((name, t.get("type"), f.get("name"), *file_settings(f)) for f in flat_files(m, t))
 
 
 @per_mapping("B")
@@ -114,7 +116,8 @@ def relational_objects(m):
 
 @per_mapping("B")
 def port_catalog(m):
-    return [(name, in_group, *values(f, "name id")) for name, t in m.transformations for _, in_group, f in catalog(m, t)]
+    for name, t in m.transformations:
+        yield from ((name, in_group, *values(f, "name id")) for _, in_group, f in catalog(m, t))
 
 
 @per_mapping("B")
@@ -165,7 +168,10 @@ def expression_report(m):
 @per_mapping("B")
 def incoming_fields(m):
     inputs = group(
-        (name, f.get("name")) for name, t in m.transformations for _, f in fields(t, "Expression") if f.get("input") == "true"
+        (name, f.get("name"))
+        for name, t in m.transformations
+        for _, f in fields(t, "Expression")
+        if f.get("input") == "true"
     )
     return [(name, "Include", "Named Fields", sorted_list(names, ", ")) for name, names in inputs.items()]
 
@@ -186,7 +192,9 @@ def filter_report(m):
 @per_mapping("B")
 def router_report(m):
     for name, t in of_type(m, "router:RouterTx"):
-        yield from ((name, *values(i, "name dataCondition")) for i in interfaces(t, "Router") if "dataCondition" in i.attrib)
+        for i in interfaces(t, "Router"):
+            if "dataCondition" in i.attrib:
+                yield name, *values(i, "name dataCondition")
 
 
 @per_mapping("B")
@@ -220,7 +228,8 @@ def lookup_report(m):
         table, query, condition = values(t.find("anonymousDso"), "name sqlQuery filterCondition")
         dynamic, returned = values(t, "updateDynamicCacheCondition returnPort")
         cache = "No", "No" if dynamic == "true" else "Yes", dynamic
-        yield name, "No", connection(t)[1], table, t.get("multipleMatchHandling", ""), query, condition, *cache, returned
+        matches = t.get("multipleMatchHandling", "")
+        yield name, "No", connection(t)[1], table, matches, query, condition, *cache, returned
 
 
 @per_mapping("B")
@@ -233,11 +242,13 @@ def sql_report(m):
 @per_mapping("B")
 def java_report(m):
     snippets = "importPackagesSnippet helperCodeSnippet onInputRowMethodSnippet onEndOfDataMethodSnippet"
-    return [(name, *values(t, "active scope"), "", "", *values(t, snippets), "") for name, t in of_type(m, "javatx:JavaTx")]
+    for name, t in of_type(m, "javatx:JavaTx"):
+        yield name, *values(t, "active scope"), "", "", *values(t, snippets), ""
 
 
 def outline_pairs(m):
-    return {(name, i.get("name")) for _, name, to_id in instance_links.of(m) for i in m.instances if same(to_id, i.get("id"))}
+    links = instance_links.of(m)
+    return {(name, i.get("name")) for _, name, to_id in links for i in m.instances if same(to_id, i.get("id"))}
 
 
 @per_mapping("B")
@@ -247,7 +258,11 @@ def instance_lineage(m):
 
 @per_mapping("B")
 def port_lineage(m):
-    known = group(((row[0], row[3]), (row[0], row[2], row[1])) for row in port_catalog.of(m) if None not in (row[0], row[3]))
+    known = group(
+        ((name, field_id), (name, port_name, in_group))
+        for name, in_group, port_name, field_id in port_catalog.of(m)
+        if None not in (name, field_id)
+    )
     resolved = [(port, names) for port in port_instances.of(m) for names in known[port[0], port[4]]]
     by_id = group((port[2], names) for port, names in resolved if port[2] is not None)
     return {
@@ -296,7 +311,8 @@ def lineage_gaps(m):
 def step_graph(m, blocked="joiner1"):
     links = instance_lineage.of(m)
     ends = {name for name, t in m.transformations if kind(t) == "target"} - {None}
-    return {(row[0], row[3]) for row in links if row[0] != blocked}, {row[0] for row in links if row[1] == "source"}, ends
+    starts = {row[0] for row in links if row[1] == "source"}
+    return {(row[0], row[3]) for row in links if row[0] != blocked}, starts, ends
 
 
 @per_mapping("B")

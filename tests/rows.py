@@ -12,3 +12,8 @@ def assert_rows(actual, expected):
     found = Counter(actual if isinstance(actual, list) else tuples(actual))
     wanted = Counter(map(tuple, expected))
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
+
+
+def physical_plan(frame):
+    """The plan as text; once the rows have been collected, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -11,8 +11,11 @@ _KEY_SEPARATOR = "chr(0)"
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``, evaluated once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body``, in which ``name`` stands for ``value``, evaluated once however often it is used.
+
+    SQL has no such construct, but the last step of an ``aggregate`` over nothing comes to the same.
+    """
+    return f"aggregate(array(), {value}, (same, _) -> same, {name} -> {body})"
 
 
 def iterate(start: str, step: str, until: str, limit: str) -> str:

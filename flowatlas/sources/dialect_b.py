@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from flowatlas.functions.text import text_before
 from flowatlas.sources import documents
 from flowatlas.sources.documents import DocumentKind
-from flowatlas.sources.layout import Families, Has, Integer, Many, One, Text, part_names, prune
+from flowatlas.sources.layout import Families, Integer, Many, One, Text, part_names, prune
 
 NAME = "B"
 
@@ -112,22 +112,14 @@ _INSTANCE = {
     "links": Many("fromOutlineLinks/OutlineLink", {"to_instance_id": Text("toInstance")}),
     "ports": Many("ports/TransformationFieldPort", _PORT),
 }
-_TRANSFORMATIONS = Many("transformations/AbstractTransformation", _TRANSFORMATION)
 _MAPPING = {
     "name": Text("name"),
-    "has_transformations": Has("transformations"),
-    "transformations": _TRANSFORMATIONS,
+    "transformations": Many("transformations/AbstractTransformation", _TRANSFORMATION, or_in_root=True),
     "instances": Many("instances/Instance", _INSTANCE),
 }
+_ROOT = {"mappings": Many("Mapping", _MAPPING), "flat_files": Many("FlatByteDataSource", _FLAT_FILE)}
 
-EXPORT = DocumentKind(
-    "IMX",
-    {
-        "mappings": Many("Mapping", _MAPPING),
-        "transformations": _TRANSFORMATIONS,
-        "flat_files": Many("FlatByteDataSource", _FLAT_FILE),
-    },
-)
+EXPORT = DocumentKind("IMX", _ROOT)
 
 
 def parse(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
@@ -169,8 +161,7 @@ def _transformations(parts: Collection[str]) -> str:
     fields.append(f"{text_before('t.type', ':')} AS kind")
     if "flat_files" in parts:
         fields.append("filter(flat_files, f -> f.id = t.data_object_id) AS flat_files")
-    own_or_shared = "if(m.has_transformations, m.transformations, transformations)"
-    return f"transform({own_or_shared}, t -> struct({', '.join(fields)}))"
+    return f"transform(m.transformations, t -> struct({', '.join(fields)}))"
 
 
 def _complete(parts: Collection[str] | None) -> set[str]:

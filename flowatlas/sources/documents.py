@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from flowatlas.functions.arrays import let
 from flowatlas.functions.text import literal
 from flowatlas.functions.xml import from_xml, from_xml_in_pieces, has_long_values
-from flowatlas.nested import compute
-from flowatlas.sources.layout import ATTRIBUTE_PREFIX, Layout, Text, part_names, projection, prune, xml_type
+from flowatlas.sources.layout import ATTRIBUTE_PREFIX, ROOT, Layout, Text, part_names, projection, prune, xml_type
 
 SOUND = "sound"
 IS_SOUND = f"status = '{SOUND}'"
@@ -78,21 +78,20 @@ def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
         f"`{kind.root}` {xml_type(kind.layout)}, `{ATTRIBUTE_PREFIX}root` string, "
         "`#text` array<string>, `#others` array<string>, `#damaged` string"
     )
-    found_root = f"envelope.`{ATTRIBUTE_PREFIX}root`"
-    well_formed = f"""
-        envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {found_root} IS NOT NULL
-        AND coalesce(array_size(envelope.`{kind.root}`), 0) + coalesce(array_size(envelope.`#others`), 0) = 1"""
     arguments = _in_envelope("xml"), schema, _PARSER_OPTIONS
     envelope = f"if({has_long_values('xml')}, {from_xml_in_pieces(*arguments)}, {from_xml(*arguments)})"
-    judged = compute(files, envelope=envelope).selectExpr(
-        "* EXCEPT (envelope)",
-        rf"""CASE WHEN {well_formed} THEN if({found_root} = '{kind.root}', '{SOUND}', 'wrong_root')
-                  WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed'
-                  ELSE 'empty' END AS status""",
-        f"{found_root} AS root_name",
-        f"if({well_formed} AND {found_root} = '{kind.root}', get(envelope.`{kind.root}`, 0), NULL) AS root",
-    )
-    return judged.selectExpr("* EXCEPT (root)", *projection(kind.layout, "root"))
+
+    roots, found_name = f"envelope.`{kind.root}`", f"envelope.`{ATTRIBUTE_PREFIX}root`"
+    status = rf"""
+        CASE WHEN envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {found_name} IS NOT NULL
+                  AND coalesce(array_size({roots}), 0) + coalesce(array_size(envelope.`#others`), 0) = 1
+                 THEN if({found_name} = '{kind.root}', '{SOUND}', 'wrong_root')
+             WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed'
+             ELSE 'empty' END"""
+    columns = ", ".join([f"{status} AS status", f"{found_name} AS root_name", *projection(kind.layout)])
+    row = let(ROOT, f"if({status} = '{SOUND}', {roots}[0], NULL)", f"struct({columns})")
+    # Through a generator, as in ``compute``, so that no filter on the result can repeat the parse.
+    return files.selectExpr("*", f"inline(array({let('envelope', envelope, row)}))")
 
 
 def sound_files(files: DataFrame, kind: DocumentKind) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 ATTRIBUTE_PREFIX = "@"
+# The SQL name by which a projection knows the parsed root element.
+ROOT = "root"
 
 
 @dataclass(frozen=True)
@@ -31,26 +33,20 @@ class Integer(Text):
 
 
 @dataclass(frozen=True)
-class Has:
-    """Whether there is any element at ``path``."""
-
-    path: str
-
+class Many:
+    """All elements at ``path`` as an array of structs in document order; never null.
 
-@dataclass(frozen=True)
-class One:
-    """The first element at ``path`` as a struct, null without one; for an empty path, the element itself."""
+    With ``or_in_root``, an element that lacks the path's first step takes the root's instead.
+    """
 
     path: str
     layout: Layout
+    or_in_root: bool = False
 
 
 @dataclass(frozen=True)
-class Many:
-    """All elements at ``path`` as an array of structs in document order; never null."""
-
-    path: str
-    layout: Layout
+class One(Many):
+    """The first element at ``path`` as a struct, null without one; for an empty path, the element itself."""
 
 
 @dataclass(frozen=True)
@@ -60,7 +56,7 @@ class Families:
     members: dict[str, Many]
 
 
-Place = Text | Has | One | Many | Families
+Place = Text | Many | Families
 Layout = dict[str, Place]
 
 
@@ -68,10 +64,8 @@ def part_names(layout: Layout) -> set[str]:
     """The names that :func:`prune` understands: those of all nested elements and families."""
     names = set()
     for name, place in layout.items():
-        if isinstance(place, Families):
-            names |= {name} | part_names(place.members)
-        elif isinstance(place, One | Many):
-            names |= {name} | part_names(place.layout)
+        if not isinstance(place, Text):
+            names |= {name} | part_names(place.members if isinstance(place, Families) else place.layout)
     return names
 
 
@@ -82,7 +76,7 @@ def prune(layout: Layout, parts: Collection[str]) -> Layout:
     """
     kept: Layout = {}
     for name, place in layout.items():
-        if isinstance(place, Text | Has):
+        if isinstance(place, Text):
             kept[name] = place
         elif name in parts and isinstance(place, Families):
             kept[name] = Families(prune(place.members, parts) or prune(place.members, {*parts, *place.members}))
@@ -92,8 +86,14 @@ def prune(layout: Layout, parts: Collection[str]) -> Layout:
 
 
 def xml_type(layout: Layout) -> str:
-    """The type that the XML parser needs for all elements that have this layout."""
-    return _type_of(_declare(layout, {}))
+    """The type that the XML parser needs for root elements with this layout."""
+
+    def type_of(tree: dict | None) -> str:
+        if tree is None:
+            return "string"
+        return f"array<struct<{', '.join(f'`{name}`: {type_of(child)}' for name, child in tree.items())}>>"
+
+    return type_of(_name_tree(layout))
 
 
 def node_paths(layout: Layout, root: str) -> list[str]:
@@ -102,35 +102,36 @@ def node_paths(layout: Layout, root: str) -> list[str]:
     def below(tree: dict | None, path: str) -> list[str]:
         return [path, *(found for name, child in (tree or {}).items() for found in below(child, f"{path}/{name}"))]
 
-    return below(_declare(layout, {}), root)
+    return below(_name_tree(layout), root)
 
 
-def projection(layout: Layout, element: str, depth: int = 0) -> list[str]:
+def projection(layout: Layout, element: str = ROOT, depth: int = 0) -> list[str]:
     """SQL select items that take the layout's columns from the parsed ``element``."""
     return [f"{_value(place, element, depth)} AS `{name}`" for name, place in layout.items()]
 
 
-def _declare(layout: Layout, tree: dict) -> dict:
-    """Add the layout's XML names to ``tree``, where an element is a dict and an attribute is None."""
-    for place in layout.values():
-        if isinstance(place, Families):
-            _declare(place.members, tree)
-            continue
-        node = tree
-        for step in filter(None, place.path.split("/")):
-            node = node.setdefault(step, {})
-        if isinstance(place, Text):
-            node[ATTRIBUTE_PREFIX + place.attribute] = None
-        elif isinstance(place, One | Many):
-            _declare(place.layout, node)
-    return tree
+def _name_tree(layout: Layout) -> dict:
+    """The XML names that the layout reads, where an element is a dict and an attribute is None."""
+    root: dict = {}
+
+    def below(tree: dict, path: str) -> dict:
+        for step in filter(None, path.split("/")):
+            tree = tree.setdefault(step, {})
+        return tree
 
+    def declare(places: Layout, tree: dict) -> None:
+        for place in places.values():
+            match place:
+                case Text(attribute, path):
+                    below(tree, path)[ATTRIBUTE_PREFIX + attribute] = None
+                case Many(path, children, or_in_root):
+                    for owner in (tree, root) if or_in_root else (tree,):
+                        declare(children, below(owner, path))
+                case Families(members):
+                    declare(members, tree)
 
-def _type_of(tree: dict | None) -> str:
-    if tree is None:
-        return "string"
-    fields = ", ".join(f"`{name}`: {_type_of(child)}" for name, child in tree.items())
-    return f"array<struct<{fields}>>"
+    declare(layout, root)
+    return root
 
 
 def _value(place: Place, element: str, depth: int) -> str:
@@ -141,8 +142,6 @@ def _value(place: Place, element: str, depth: int) -> str:
         case Text(attribute, path):
             owner = f"get({_descend(element, path)}, 0)" if path else element
             return f"{owner}.`{ATTRIBUTE_PREFIX}{attribute}`"
-        case Has(path):
-            return f"get({_descend(element, path)}, 0) IS NOT NULL"
         case One("", layout):
             return f"struct({', '.join(projection(layout, element, depth))})"
         case One():
@@ -154,15 +153,16 @@ def _value(place: Place, element: str, depth: int) -> str:
             return f"concat({', '.join(arrays)})"
 
 
-def _structs(place: One | Many, element: str, depth: int, *extra_items: str) -> str:
+def _structs(place: Many, element: str, depth: int, *extra_items: str) -> str:
     child = f"e{depth}"
     items = ", ".join([*extra_items, *projection(place.layout, child, depth + 1)])
-    return f"coalesce(transform({_descend(element, place.path)}, {child} -> struct({items})), array())"
+    elements = _descend(element, place.path, place.or_in_root)
+    return f"coalesce(transform({elements}, {child} -> struct({items})), array())"
 
 
-def _descend(element: str, path: str) -> str:
+def _descend(element: str, path: str, or_in_root: bool = False) -> str:
     first, *rest = path.split("/")
-    found = f"{element}.`{first}`"
+    found = f"coalesce({element}.`{first}`, {ROOT}.`{first}`)" if or_in_root else f"{element}.`{first}`"
     for step in rest:
         found = f"flatten(array_compact({found}.`{step}`))"
     return found

@@ -3,7 +3,7 @@
 import pytest
 
 from flowatlas.sources import dialect_a, dialect_b, documents, folder
-from flowatlas.sources.layout import Families, Has, Integer, Many, One, Text, node_paths
+from flowatlas.sources.layout import Families, Integer, Many, One, Text, node_paths
 from tests.documents import element, export_a, mapping_a, table, workflow
 from tests.model import deliveries as model
 from tests.model.corpus import parse_xml
@@ -77,7 +77,6 @@ def test_layout_gives_one_shape_for_none_one_and_many_children(spark):
     item = {"size": Integer("n")}
     layout = {
         "title": Text("text", "head/title"),
-        "has_list": Has("list"),
         "first": One("list/item", item),
         "items": Many("list/item", item),
         "marks": Families({"bold": Many("b", item), "italic": Many("i", item)}),
@@ -88,10 +87,10 @@ def test_layout_gives_one_shape_for_none_one_and_many_children(spark):
         '<page><head><title text="t"/></head><list/><list><item n="-2"/><item n="3"/></list><i n="4"/><b/></page>',
     ]
     parsed = documents.parse(table(spark, "exports_b", *texts), documents.DocumentKind("page", layout))
-    assert tuples(parsed, "title", "has_list", "first.size", "items.size", "marks.family") == [
-        (None, False, None, [], []),
-        (None, True, None, [None], []),
-        ("t", True, -2, [-2, 3], ["bold", "italic"]),
+    assert tuples(parsed, "title", "first.size", "items.size", "marks.family") == [
+        (None, None, [], []),
+        (None, None, [None], []),
+        ("t", -2, [-2, 3], ["bold", "italic"]),
     ]
     assert {"page", "page/head", "page/head/title/@text", "page/i/@n"} < set(node_paths(layout, "page"))
 

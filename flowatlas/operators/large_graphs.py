@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.storage import materialize, materialize_and_measure
+from flowatlas.storage import materialize
 
 # A node is a hub if at least this many pairs of its neighbours meet in it. Any choice of hubs gives the
 # same result; their number is bounded because they are broadcast and listed in a row.
@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in ("src", "dst"):
             edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-        edges, edge_count = materialize_and_measure(edges.where("src != dst").distinct(), F.count("*"))
-        if not edge_count:
+        edges = materialize(edges.where("src != dst").distinct())
+        if edges.isEmpty():
             break
 
     labels = merges.pop()
@@ -57,9 +57,9 @@ def reach_summary(edges: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     ``on_cycle`` tells whether it reaches itself. All figures are exact. Paths are only followed up to
     the next hub, so that the many nodes before a hub are not each paired with the many behind it.
     """
-    hubs, hub_count = materialize_and_measure(_hubs(edges, hub_pairs), F.count("*"))
+    hubs = materialize(_hubs(edges, hub_pairs))
     near = _distances_up_to_hubs(edges, hubs)
-    counts = _counts_beyond_hubs(near, hubs) if hub_count else _as_counts(near, "hops", 1)
+    counts = _as_counts(near, "hops", 1) if hubs.isEmpty() else _counts_beyond_hubs(near, hubs)
     dead_ends = edges.selectExpr("dst AS node", "false AS is_self", "0 AS hops", "0 AS nodes")
     by_hops = counts.unionByName(dead_ends).groupBy("node", "is_self", "hops").agg(F.sum("nodes").alias("nodes"))
     return by_hops.groupBy("node").agg(
@@ -95,10 +95,9 @@ def _distances_up_to_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """
     marked = edges.join(F.broadcast(hubs), F.col("dst") == F.col("hub"), "left")
     paths = marked.selectExpr("src", "dst", "hub IS NOT NULL AS ends_at_hub", "1 AS hops")
-    reach = longest = 1
-    while longest == reach:
-        longer = _followed_by(paths.where(f"hops = {reach} AND NOT ends_at_hub"), paths)
-        paths, longest = materialize_and_measure(_shortest(paths.unionByName(longer), "ends_at_hub"), F.max("hops"))
+    reach = 1
+    while not (heads := paths.where(f"hops = {reach} AND NOT ends_at_hub")).isEmpty():
+        paths = materialize(_shortest(paths.unionByName(_followed_by(heads, paths)), "ends_at_hub"))
         reach *= 2
     return paths
 
@@ -106,11 +105,10 @@ def _distances_up_to_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
 def _distances_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
     """The fewest hops from each hub to each node, through any other hubs."""
     own = near.join(F.broadcast(hubs), F.col("src") == F.col("hub"), "left_semi")
-    between, before, after = own.where("ends_at_hub").drop("ends_at_hub"), None, ()
-    while after != before:
-        before = after
-        doubled = _shortest(between.unionByName(_followed_by(between, between)))
-        between, after = materialize_and_measure(doubled, F.concat_ws(" ", F.count("*"), F.sum("hops")))
+    between = own.where("ends_at_hub").drop("ends_at_hub")
+    # A shortest path meets no hub twice, and each pass doubles the number of hubs on the known paths.
+    for _ in range((hubs.count() - 1).bit_length()):
+        between = materialize(_shortest(between.unionByName(_followed_by(between, between))))
     return materialize(_shortest(own.unionByName(_followed_by(between, own))))
 
 

@@ -24,7 +24,7 @@ _KEYWORDS = """
 
 _LETTER = r"[\p{L}\p{Nd}_#$]"
 _KEYWORD = rf"(?:{'|'.join(_KEYWORDS)})(?!{_LETTER})"
-_NAME = rf'(?:"[^"]++"|(?!{_KEYWORD})[\p{{L}}_]{_LETTER}*+)'
+_NAME = rf'(?:"[^"]++"|(?=[\p{{L}}_])(?!{_KEYWORD}){_LETTER}++)'
 _DOTTED_NAME = rf"{_NAME}(?:\.{_NAME})*+"
 
 # Comments, parameters, and phrases that only look like clauses. Quoted names and a literal's first
@@ -43,7 +43,7 @@ _NAMED_SUBQUERY = rf"(?<!{_LETTER})({_NAME})\s*+(?:\{{ [^{{}}]*+\}}\s*+)?AS\s*+\
 _FROM_CLAUSE = r"(?s)(?:\bFROM|^\s*+UPDATE)\b.*?(?=\b(?:WHERE|SET|GROUP|HAVING|QUALIFY|ORDER|LIMIT|FETCH|FOR)\b|$)"
 # A table or subquery, and its alias. A comma between a function's arguments does not start one.
 _RELATION = (
-    r"(?:\b(?:FROM|JOIN|UPDATE)\b|,(?![^{}]*+\}))(?:\s|\{ )*+"
+    r"(?:\b(?:FROM|JOIN|UPDATE)\b|,(?!\s*+[\d']|[^{}]*+\}))(?:\s|\{ )*+"
     rf"(\{{\}}|{_DOTTED_NAME})(?!\s*+\{{ )(?:\s*+(?:AS\s++)?({_NAME}))?"
 )
 _NOT_READ = rf"\bINTO\s++{_DOTTED_NAME}\s*+(?:\{{ [^{{}}]*+\}})?|{_NAMED_SUBQUERY}|\b(?:AS|CALL|EXEC)\s++{_DOTTED_NAME}"

@@ -7,9 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,9 +18,7 @@ class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._files, self._path = _locate(spark, path)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -38,9 +36,6 @@ class SharedPath:
         """Create an empty file, and fail if there is one already."""
         self._files.create(self._path, False).close()
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
 
 def escape_glob(path: str) -> str:
     """Protect a path from Spark's readers, which take brackets, braces and stars for patterns."""
@@ -82,24 +77,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession, "table"))
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize`, and the value of one aggregate over the rows at no further pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
-
-
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that several writes share; the table is removed afterwards."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    """Like :func:`materialize`, for rows that several writes share; the folder made for it is removed afterwards."""
+    folder = new_folder(rows.sparkSession, "stage")
     try:
         yield _stored(rows, folder)
     finally:
-        SharedPath(spark, folder).remove()
+        files, own_folder = _locate(rows.sparkSession, folder)
+        files.delete(own_folder, True)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no API of its own."""
+    context = spark.sparkContext
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located

@@ -55,12 +55,12 @@ class RequestDesk:
             staged(workflows.connections(workflow_exports)) as connections,
             parsed_a(_requested(exports_a, waiting, "A"), connections) as dialect_a,
             parsed_b(_requested(exports_b, waiting, "B")) as dialect_b,
-            staged(self._judge(waiting, dialect_a, dialect_b)) as judged,
+            staged(self._decide(waiting, dialect_a, dialect_b)) as decided,
             self._folder.commit("requests") as batch,
         ):
-            done = judged.where("status = 'done'")
+            done = decided.where("status = 'done'")
             run_all(self._spark, [*_deliveries(dialect_b, done, batch), *_deliveries(dialect_a, done, batch)])
-            judged.join(self._written_records(batch), "request_id", "left").selectExpr(
+            decided.join(self._written_records(batch), "request_id", "left").selectExpr(
                 "request_id",
                 "dialect",
                 "export_id",
@@ -92,7 +92,7 @@ class RequestDesk:
     def _outcomes(self) -> DataFrame:
         return self._folder.read_all("outcomes", _OUTCOMES)
 
-    def _judge(self, requests: DataFrame, *dialects: ParsedExports) -> DataFrame:
+    def _decide(self, requests: DataFrame, *dialects: ParsedExports) -> DataFrame:
         columns = ("dialect", "export_id", f"{IS_SOUND} AS is_sound", "bigint(mapping_count) AS mappings")
         exports = reduce(DataFrame.union, [parsed.files.selectExpr(*columns) for parsed in dialects])
         shards = max(1, math.ceil(requests.count() / self._requests_per_shard))

@@ -22,12 +22,18 @@ from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
 MAX_HOPS = 10
 EDGE_FILTER = "src != 'joiner1'"
 
-# The fixed texts of the Main report.
-_CREATE_ROW = "'CREATE_MAPPING', mapping_name, 'Mapping', 'This is Test Mapping', '', NULL"
-_ADD_ROW = "'ADD_TRANSFORMATION', same[0].name, array_min(same.type), '', mapping_name, array_min(same.group_names)"
-_LINK_ROW = "'LINK_TRANSFORMATION', '', '', '', mapping_name, NULL"
-_GROUP_KEY = "K1"
-_ROW_COLUMNS = ("step_name", "object_name", "object_type", "object_description", "step_for", "group_names")
+# SQL for each column of the Main report: in its first row, in the row that adds the steps of one name,
+# and in its last row. Where there are no groups, dialect A leaves a null and dialect B a blank.
+_NO_GROUPS = "if(dialect = 'B', '', NULL)"
+_MAIN_COLUMNS = {
+    "group_key": ("'K1'", "'K1'", "'K1'"),
+    "step_name": ("'CREATE_MAPPING'", "'ADD_TRANSFORMATION'", "'LINK_TRANSFORMATION'"),
+    "object_name": ("mapping_name", "added[0].name", "''"),
+    "object_type": ("'Mapping'", "array_min(added.type)", "''"),
+    "object_description": ("'This is Test Mapping'", "''", "''"),
+    "step_for": ("''", "mapping_name", "mapping_name"),
+    "group_names": (_NO_GROUPS, "array_min(added.group_names)", _NO_GROUPS),
+}
 
 # Sources, then the steps between by their earliest position, then starts wired straight to a target,
 # then targets. A name that qualifies twice keeps its first place.
@@ -102,18 +108,15 @@ def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter:
     paths of :func:`shortest_path_members` are added between the sources and the targets; see
     :func:`steps_missing_from_main` for the others.
     """
-    rows = f"""concat(
-        array(array({_CREATE_ROW})),
-        transform(transform({_LISTED_NAMES}, name -> filter(steps, s -> s.name = name)), same -> array({_ADD_ROW})),
-        array(array({_LINK_ROW})))"""
+    additions = f"transform({_LISTED_NAMES}, name -> filter(steps, s -> s.name = name))"
     numbered = _with_members(graphs, max_hops, edge_filter).selectExpr(
-        *KEY, "dialect", f"posexplode({rows}) AS (step_no, cells)"
-    )
-    cells = {name: f"cells[{place}]" for place, name in enumerate(_ROW_COLUMNS)}
-    cells["group_names"] = f"coalesce({cells['group_names']}, if(dialect = 'B', '', NULL))"
-    return numbered.selectExpr(
-        *KEY, "step_no", f"'{_GROUP_KEY}' AS group_key", *(f"{cell} AS {name}" for name, cell in cells.items())
+        *DIALECT_KEY, f"posexplode(concat(array(NULL), {additions}, array(NULL))) AS (step_no, added)"
     )
+    columns = [
+        f"CASE WHEN step_no = 0 THEN {first} WHEN added IS NOT NULL THEN {adding} ELSE {last} END AS {name}"
+        for name, (first, adding, last) in _MAIN_COLUMNS.items()
+    ]
+    return numbered.selectExpr(*KEY, "step_no", *columns)
 
 
 def steps_missing_from_main(

@@ -21,14 +21,7 @@ from flowatlas.operators.versions import current_mappings
 
 def column_lineage(port_graphs: DataFrame) -> DataFrame:
     """One row per source column and target column that it reaches, with the fewest ``hops`` between them."""
-    return _traced(port_graphs).selectExpr(*KEY, "inline(traces)").selectExpr(
-        *KEY,
-        f"{key_part('source', 1)} AS source_name",
-        f"{key_part('source', 2)} AS source_field",
-        f"{key_part('target', 1)} AS target_name",
-        f"{key_part('target', 2)} AS target_field",
-        "hops",
-    )
+    return _traced(port_graphs).selectExpr(*KEY, "inline(traces)")
 
 
 def table_column_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
@@ -40,14 +33,11 @@ def table_column_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFram
 
     def flows(port_graphs: DataFrame, tables: tuple[str, str]) -> DataFrame:
         read, written = (index_by(used, "step", value="table_name") for used in tables)
-        (source, source_field), (target, target_field) = (
-            (key_part(end, 1), f"upper({key_part(end, 2)})") for end in ("trace.source", "trace.target")
-        )
-        flow = compound_key("origin", source_field, "goal", target_field)
-        from_origin = f"origin -> transform({lookup('written', target)}, goal -> {flow})"
-        per_trace = flat_map(lookup("read", source), from_origin)
         indexed = compute(_traced(port_graphs), read=read, written=written)
-        return current_mappings(indexed, f"array_distinct({flat_map('traces', f'trace -> {per_trace}')}) AS flows")
+        flow = compound_key("origin", "upper(trace.source_field)", "goal", "upper(trace.target_field)")
+        from_origin = f"origin -> transform({lookup('written', 'trace.target_name')}, goal -> {flow})"
+        from_trace = f"trace -> {flat_map(lookup('read', 'trace.source_name'), from_origin)}"
+        return current_mappings(indexed, f"array_distinct({flat_map('traces', from_trace)}) AS flows")
 
     both = flows(port_graphs_a(scanned_a), TABLES_A).unionByName(flows(port_graphs_b(scanned_b), TABLES_B))
     return count_flows(both, "source_table", "source_column", "target_table", "target_column")
@@ -119,23 +109,20 @@ def port_graphs_b(mappings: DataFrame) -> DataFrame:
 
 
 def _traced(port_graphs: DataFrame) -> DataFrame:
-    """Add ``traces``: a ``source`` column, a ``target`` column and the ``hops`` between, by one search per source."""
+    """Add ``traces``, the rows of :func:`column_lineage` as an array, by one search per source column."""
     indexed = compute(
-        port_graphs,
-        next_nodes=successors("edges"),
-        target_columns=index_by("targets", "node", value="column"),
+        port_graphs, next_nodes=successors("edges"), target_columns=index_by("targets", "node", value="column")
     )
     hits = flat_map(
         f"map_entries({distances('next_nodes', 'source.values')})",
         f"node -> transform({lookup('target_columns', 'node.key')}, c -> struct(c AS column, node.value AS hops))",
     )
-    pairs = flat_map(
-        group_by("sources", "column", value="node"),
-        f"""source -> transform({group_by(hits, "column", value="hops")},
-                                target -> struct(source.key AS source, target.key AS target,
-                                                 array_min(target.values) AS hops))""",
-    )
-    return compute(indexed, traces=pairs)
+    trace = f"""struct(
+        {key_part("source.key", 1)} AS source_name, {key_part("source.key", 2)} AS source_field,
+        {key_part("target.key", 1)} AS target_name, {key_part("target.key", 2)} AS target_field,
+        array_min(target.values) AS hops)"""
+    from_source = f"source -> transform({group_by(hits, 'column', value='hops')}, target -> {trace})"
+    return compute(indexed, traces=flat_map(group_by("sources", "column", value="node"), from_source))
 
 
 def _edges_by_name(gives: str, takes: str) -> str:

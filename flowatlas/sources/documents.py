@@ -1,4 +1,4 @@
-"""Parse whole XML files and judge their soundness in the same pass."""
+"""Parse whole XML files and check their soundness in the same pass."""
 
 from __future__ import annotations
 
@@ -29,6 +29,8 @@ _PROLOG = r"""(?sx) \A \x{FEFF}?
 
 # A character code or CDATA section may not follow the root, but if blank would go unnoticed in the envelope.
 _CODED_BLANK_AT_END = r"(?:;|\]\]>)\s*+\z"
+
+# The decimal and hexadecimal character codes that cover the ASCII letters.
 _ENCODED_LETTER = r"&#(?:0*+(?:[6-9]|1[0-2])\d|x0*+[4-7]\p{XDigit});"
 
 _PARSER_OPTIONS = {
@@ -96,6 +98,7 @@ def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
 
 def sound_files(files: DataFrame, kind: DocumentKind) -> DataFrame:
     """The rows of ``files`` that are sound documents of this kind, unchanged."""
+    # The parser needs something to read, so it is given the cheapest layout there is.
     return parse(files, DocumentKind(kind.root, {"name": Text("name")})).where(IS_SOUND).select(*files.columns)
 
 

@@ -1,5 +1,7 @@
 """Soundness of files, declared layouts and folders of XML files."""
 
+import random
+
 import pytest
 
 from flowatlas.sources import dialect_a, dialect_b, documents, folder
@@ -10,6 +12,7 @@ from tests.model.corpus import parse_xml
 from tests.rows import assert_rows, tuples
 
 GOOD = export_a(mapping_a("sq tgt"))
+DEEP = "<a>" * 990 + "</a>" * 990
 
 # Made up for the test: one good document, dressed up or deliberately corrupted in many ways.
 VERDICTS = {
@@ -22,6 +25,7 @@ VERDICTS = {
         f"<!DOCTYPE POWERMART [<!-- it's ]> --><!ELEMENT POWERMART ANY>]>{GOOD}",
         '<p:POWERMART xmlns:p="urn:p"><![CDATA[</p:POWERMART>]]></p:POWERMART>',
         "<!-- -->" * 20_000 + GOOD,
+        f"<POWERMART>{DEEP}</POWERMART>",
     ],
     "empty": [None, "", " \t\r\n"],
     "malformed": [
@@ -42,9 +46,10 @@ VERDICTS = {
         GOOD.replace("</FOLDER>", "<unread a='1' a='2'/></FOLDER>"),
         GOOD.replace("</MAPPING></FOLDER>", "</FOLDER></MAPPING>"),
         '<!DOCTYPE POWERMART [<!ENTITY secret SYSTEM "file:///etc/hostname">]><POWERMART>&secret;</POWERMART>',
+        '<!DOCTYPE POWERMART SYSTEM "export.dtd"><POWERMART NAME="&unknown;"/>',
         "<html><p></html>",
     ],
-    "wrong_root": ["<html><POWERMART/></html>", "<IMX/>", GOOD.replace("POWERMART", "powermart"), "<POWERMART2/>"],
+    "wrong_root": ["<html><POWERMART/></html>", "<IMX/>", GOOD.replace("POWERMART", "powermart"), "<POWERMART2/>", DEEP],
 }
 
 
@@ -54,6 +59,25 @@ def test_verdict_on_a_file(spark, status):
     assert [row.xml for row in parsed.collect() if row.status != status] == []
 
 
+def test_verdicts_on_randomly_damaged_files_agree_with_another_parser(spark, sample):
+    draw = random.Random(5)
+    # Without the line that names a DTD, for the other parser would then drop unknown entities in silence.
+    originals = sorted((file.xml[file.xml.index("<POWERMART") :] for file in sample.sound("A")), key=len)[:30]
+    # Made up for the test: fragments that deliberately corrupt the samples, or by chance do not.
+    fragments = ["", *'<>/&"= x\0', "]]>", "--", "<a>", "</a>", "<a/>", "&#0;", "&#xD800;"]
+    texts = []
+    for text in draw.choices(originals, k=3000):
+        start = draw.randrange(len(text))
+        texts.append(text[:start] + draw.choice(fragments) + text[start + draw.choice([0, 0, 1, 40]) :])
+
+    def verdict(root):
+        return "malformed" if root is None else "sound" if root.tag == "POWERMART" else "wrong_root"
+
+    expected = [(verdict(parse_xml(text)),) for text in texts]
+    for parts in (None, ()):
+        assert tuples(dialect_a.parse(table(spark, "exports_a", *texts), parts), "status") == expected
+
+
 def test_unsound_files_hold_nothing_and_spare_their_neighbours(spark):
     exports = table(spark, "exports_a", GOOD, *VERDICTS["malformed"], *VERDICTS["wrong_root"], *VERDICTS["empty"])
     assert tuples(dialect_a.mappings(exports), "export_id", "mapping_name") == [(1, "m")]

@@ -28,7 +28,7 @@ from flowatlas.storage import SharedPath, staged
 
 PERIODS = ("week", "month", "quarter", "year")
 
-_LEDGER = "export_id bigint, status string, run_no int"
+_LEDGER = "export_id bigint, file_path string, status string, run_no int"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Bundle:
         """Write one batch for the run labelled ``run``. It shows all at once or, after a failure, not at all."""
         run_no = len({*self.folder.labels(), run})
         outcome = f"if({IS_SOUND}, 'converted', 'rejected')"
-        ledger = parsed.files.selectExpr("export_id", f"{outcome} AS status", f"{run_no} AS run_no")
+        ledger = parsed.files.selectExpr("export_id", "file_path", f"{outcome} AS status", f"{run_no} AS run_no")
         rejected = quarantine_rows(parsed.files, f"exports_{parsed.dialect.lower()}")
 
         with self.folder.commit(run) as batch:
@@ -93,7 +93,7 @@ class Bundle:
         return read_csv(self.folder.spark, self.folder.paths(f"reports/{name}"), self.headers[name])
 
     def ledger(self) -> DataFrame:
-        """Each finished export, whether it was ``converted`` or ``rejected``, and by which ``run_no``."""
+        """Each finished export and its file, whether it was ``converted`` or ``rejected``, and by which ``run_no``."""
         return self.folder.read_all("ledger", _LEDGER)
 
     def quarantine(self) -> DataFrame:
@@ -112,9 +112,9 @@ class Bundle:
         return reduce(DataFrame.union, records).groupBy("export_id", "report").agg(F.sum("records").alias("row_count"))
 
     def progress(self) -> DataFrame:
-        """The ledger, with each export's total of written ``records``."""
+        """Each export's ``status`` and ``run_no`` from the ledger, with its total of written ``records``."""
         totals = self.record_counts().groupBy("export_id").agg(F.sum("row_count").alias("records"))
-        return self.ledger().join(totals, "export_id", "left").fillna({"records": 0})
+        return self.ledger().drop("file_path").join(totals, "export_id", "left").fillna({"records": 0})
 
 
 def convert_a(

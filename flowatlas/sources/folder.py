@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowatlas.functions.text import literal
 from flowatlas.nested import compute
 from flowatlas.sources import dialect_a, dialect_b
 from flowatlas.sources.documents import root_name
 
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 
-# SQL for a file's text. Bytes that are not UTF-8, unless declared as Latin-1, make a file malformed:
+# Windows-1252 is Latin-1 with printable characters in place of these control codes.
+_CONTROL_CODES = bytes(range(0x80, 0xA0))
+_AS_WINDOWS = ", ".join(literal(_CONTROL_CODES.decode(codec, "replace")) for codec in ("latin-1", "cp1252"))
+_DECLARES_WESTERN = r"(?i)\A<\?xml[^>]*encoding\s*=\s*.(?:ISO-8859-1|windows-1252)\b"
+
+# SQL for a file's text. Bytes that are neither UTF-8 nor declared as Western make a file malformed:
 # it gets a character that XML forbids, and is quarantined with the rest of its text.
-_TEXT = r"""
-    CASE WHEN decode(substr(content, 1, 100), 'ISO-8859-1') RLIKE r'(?i)^<\?xml[^>]*encoding\s*=\s*.ISO-8859-1\b'
-             THEN decode(content, 'ISO-8859-1')
-         WHEN is_valid_utf8(string(content)) THEN string(content)
+_TEXT = f"""
+    CASE WHEN is_valid_utf8(string(content)) THEN string(content)
+         WHEN decode(content, 'ISO-8859-1') RLIKE {literal(_DECLARES_WESTERN)}
+             THEN translate(decode(content, 'ISO-8859-1'), {_AS_WINDOWS})
          ELSE concat(make_valid_utf8(string(content)), chr(26)) END"""
 
 

@@ -163,10 +163,14 @@ def test_files_are_decoded_as_they_declare(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "utf 8.XML").write_bytes(text.encode())
     (tmp_path / "latin.xml").write_bytes(f'<?xml version="1.0" encoding="iso-8859-1"?>{text}'.encode("latin-1"))
+    windows = f"<?xml version='1.0' encoding='Windows-1252'?>{export_a(mapping_a(name='€ œ'))}"
+    (tmp_path / "windows.xml").write_bytes(windows.encode("cp1252"))
+    (tmp_path / "recoded.xml").write_bytes(windows.encode())
     (tmp_path / "undeclared.xml").write_bytes(text.encode("latin-1"))
     (tmp_path / "notes.txt").write_bytes(text.encode())
     listed = folder.list_mappings(folder.read_files(spark, str(tmp_path)))
-    assert_rows(tuples(listed, "file_name", "mapping_name"), [("utf 8.XML", "größe"), ("latin.xml", "größe")])
+    names = {"utf 8.XML": "größe", "latin.xml": "größe", "windows.xml": "€ œ", "recoded.xml": "€ œ"}
+    assert_rows(tuples(listed, "file_name", "mapping_name"), names.items())
 
 
 def test_workflows_in_a_folder_serve_the_exports_of_their_name(spark, tmp_path):

@@ -7,7 +7,7 @@ that span many rows belong to :mod:`flowatlas.operators.large_graphs`.
 
 from __future__ import annotations
 
-from flowatlas.functions.arrays import flat_map, index_by, iterate, key_count, let, lookup_all
+from flowatlas.functions.arrays import flat_map, index_by, iterate, key_count, let, lookup, lookup_all
 
 
 def edge(src: str, dst: str) -> str:
@@ -31,41 +31,69 @@ def predecessors(edges: str) -> str:
     return index_by(edges, "dst", value="src")
 
 
-def distances(neighbours: str, origins: str, max_hops: int | None = None) -> str:
-    """Breadth-first search: a map from each reached node to its hops from the nearest origin.
+def search_layers(neighbours: str, origins: str, max_hops: int | None = None) -> str:
+    """Breadth-first search: an array whose nth item holds the nodes n hops from the nearest origin.
 
     ``neighbours`` names an index of :func:`successors`, or of :func:`predecessors` to search backwards.
     """
     # A shortest path leaves no node twice, so the number of nodes with neighbours bounds its length.
     hops = key_count(neighbours) if max_hops is None else f"least({key_count(neighbours)}, {max_hops:d})"
     frontier = "element_at(state, -1)"
-    layers = iterate(
+    return iterate(
         start=f"array(array_distinct(coalesce({origins}, array())))",
         step=f"concat(state, array(array_except({lookup_all(neighbours, frontier)}, flatten(state))))",
         until=f"size({frontier}) = 0",
         limit=hops,
     )
-    return _layer_numbers(layers)
 
 
-def longest_distances(neighbours: str, nodes: str) -> str:
-    """A map from each of the distinct ``nodes`` to the edges on the longest path that ends there.
+def distances(neighbours: str, origins: str, max_hops: int | None = None) -> str:
+    """The result of :func:`search_layers` as a map from each reached node to its hops."""
+    return _layer_numbers(search_layers(neighbours, origins, max_hops))
+
+
+def leading_to(goals: str, layers: str, previous: str) -> str:
+    """Keep of the ``layers`` of a search only the nodes that come before one of ``goals`` on a shortest path.
 
-    Nodes on or behind a cycle have no longest path and are left out. The ends of paths with
-    ``n + 1`` edges are the successors of the ends of paths with ``n``; a node's distance is the last
-    ``n`` for which it is such an end.
+    The paths, which may be exponentially many, are never listed. Going back through the layers, a node stays
+    if the index of predecessors ``previous`` links it to a goal, or to a node that stayed, in the next layer.
     """
-    paths = iterate(
-        start=f"struct({nodes} AS ends, CAST(array() AS array<array<string>>) AS layers)",
-        step=let(
-            "ends",
-            f"array_distinct({lookup_all(neighbours, 'state.ends')})",
-            "struct(ends AS ends, concat(state.layers, array(array_except(state.ends, ends))) AS layers)",
-        ),
-        until="array_size(try_element_at(state.layers, -1)) = 0",
+    step_back = let(
+        "kept",
+        f"array_intersect({lookup_all(previous, 'state.ends')}, layer)",
+        f"""struct(array_union(kept, array_intersect(layer, {goals})) AS ends,
+                   concat(array(kept), state.layers) AS layers)""",
+    )
+    start = "CAST(struct(array(), array()) AS struct<ends: array<string>, layers: array<array<string>>>)"
+    return f"aggregate(reverse({layers}), {start}, (state, layer) -> {step_back}).layers"
+
+
+def longest_distances(nodes: str, following: str, previous: str) -> str:
+    """A map from each of ``nodes`` to the edges on the longest path that ends there (Kahn, 1962).
+
+    ``following`` and ``previous`` name the indexes of both directions. A node joins the next layer once
+    all its predecessors are placed, so nodes on or behind a cycle are left out.
+    """
+    frontier = "element_at(state, -1)"
+    unplaced = f"array_except({lookup_all(previous, 'candidates')}, flatten(state))"
+    ready = f"array_except(candidates, {lookup_all(following, unplaced)})"
+    layers = iterate(
+        start=f"array(filter({nodes}, node -> {lookup(previous, 'node')} IS NULL))",
+        step=let("candidates", f"array_distinct({lookup_all(following, frontier)})", f"concat(state, array({ready}))"),
+        until=f"size({frontier}) = 0",
         limit=f"size({nodes})",
     )
-    return _layer_numbers(f"{paths}.layers")
+    return _layer_numbers(layers)
+
+
+def on_cycles(suspects: str, following: str, previous: str) -> str:
+    """The nodes of all cycles that pass through any of ``suspects``.
+
+    What one suspect reaches both forwards and backwards shares a cycle with it, and is settled at once.
+    """
+    ahead, behind = (f"flatten({search_layers(index, lookup(index, 'suspect'))})" for index in (following, previous))
+    return f"""aggregate({suspects}, CAST(array() AS array<string>), (found, suspect) ->
+        if(array_contains(found, suspect), found, concat(found, array_intersect({ahead}, {behind}))))"""
 
 
 def _layer_numbers(layers: str) -> str:

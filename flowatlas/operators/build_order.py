@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flowatlas.functions.arrays import distinct_names, lookup
-from flowatlas.functions.graphs import distances, edge, edges_among, predecessors, successors
+from flowatlas.functions.graphs import distances, edge, edges_among, leading_to, predecessors, search_layers, successors
 from flowatlas.nested import DIALECT_KEY, KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b
 from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
@@ -37,12 +37,14 @@ _MAIN_COLUMNS = {
 
 # Sources, then the steps between by their earliest position, then starts wired straight to a target,
 # then targets. A name that qualifies twice keeps its first place.
-_LISTED_NAMES = """
+_STEPS_BETWEEN = f"""
+    flatten(transform(searches, s -> flatten(transform({leading_to("targets", "s.layers", "previous_steps")},
+        (names, place) -> if(place = 0, array(), transform(names, name -> struct(place AS place, name AS name)))))))"""
+_LISTED_NAMES = f"""
     array_distinct(concat(
         sort_array(sources),
-        sort_array(transform(filter(members, m -> m.path_position > 0 AND m.path_position < m.hops),
-                             m -> struct(m.path_position AS place, m.node_name AS name))).name,
-        sort_array(filter(members, m -> m.hops = 1).start_name),
+        sort_array({_STEPS_BETWEEN}).name,
+        sort_array(filter(searches, s -> arrays_overlap(get(s.layers, 1), targets)).start_name),
         sort_array(targets)))"""
 
 
@@ -98,7 +100,17 @@ def shortest_path_members(
     ``edge_filter`` is a SQL condition on ``src`` and ``dst`` that the edges to follow must meet.
     None lifts either restriction.
     """
-    return _with_members(graphs, max_hops, edge_filter).selectExpr(*KEY, "inline(members)")
+    before_target = leading_to("array(target_name)", "slice(layers, 1, hops + 1)", "previous_steps")
+    path = f"concat(slice({before_target}, 1, hops), array(array(target_name)))"
+    routes = f"""flatten(transform(layers, (reached, hops) -> transform(array_intersect(reached, targets),
+        target_name -> struct(target_name AS target_name, hops AS hops, {path} AS path))))"""
+    return (
+        _searched(graphs, max_hops, edge_filter)
+        .selectExpr(*KEY, "targets", "previous_steps", "inline(searches)")
+        .selectExpr(*KEY, "start_name", f"inline({routes})")
+        .selectExpr("*", "posexplode(path) AS (path_position, names)")
+        .selectExpr(*KEY, "start_name", "target_name", "explode(names) AS node_name", "hops", "path_position")
+    )
 
 
 def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter: str | None = EDGE_FILTER) -> DataFrame:
@@ -109,7 +121,7 @@ def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter:
     :func:`steps_missing_from_main` for the others.
     """
     additions = f"transform({_LISTED_NAMES}, name -> filter(steps, s -> s.name = name))"
-    numbered = _with_members(graphs, max_hops, edge_filter).selectExpr(
+    numbered = _searched(graphs, max_hops, edge_filter).selectExpr(
         *DIALECT_KEY, f"posexplode(concat(array(NULL), {additions}, array(NULL))) AS (step_no, added)"
     )
     columns = [
@@ -128,7 +140,7 @@ def steps_missing_from_main(
     ``sequence`` that only starts a longer path, or else lies on a ``detour`` from the shortest paths.
     """
     measured = compute(
-        _with_members(graphs, max_hops, edge_filter),
+        _searched(graphs, max_hops, edge_filter),
         missing=f"array_except(array_compact(transformations.name), {_LISTED_NAMES})",
         from_start=distances("next_steps", "starts"),
         to_target=distances("previous_steps", "targets"),
@@ -149,29 +161,10 @@ def _names(array: str, condition: str) -> str:
     return distinct_names(f"filter({array}, x -> {condition}).name")
 
 
-def _with_members(graphs: DataFrame, max_hops: int | None, edge_filter: str | None) -> DataFrame:
-    """Add the ``members`` of all shortest paths, without listing the paths, which may be exponentially many.
-
-    A step lies on a shortest path exactly if its distances from the start and to the target add up to
-    the distance between the two. So one search per start and one per target are enough.
-    """
+def _searched(graphs: DataFrame, max_hops: int | None, edge_filter: str | None) -> DataFrame:
+    """Add the indexes of the edges to follow, and ``searches``: the ``layers`` around each ``start_name``."""
     kept = f"if({edge_filter or 'true'}, {edge('src', 'dst')}, NULL)"
     followed = f"array_compact(zip_with(edges.src, edges.dst, (src, dst) -> {kept}))"
     indexed = compute(graphs, next_steps=successors(followed), previous_steps=predecessors(followed))
-
-    def searches(origins: str, neighbours: str) -> str:
-        hops = distances(neighbours, "array(origin)", max_hops)
-        return f"transform({origins}, origin -> struct(origin AS name, {hops} AS hops))"
-
-    searched = compute(
-        indexed, forward=searches("starts", "next_steps"), backward=searches("targets", "previous_steps")
-    )
-    return compute(
-        searched,
-        members="""flatten(transform(forward, s -> flatten(transform(
-            filter(backward, t -> s.hops[t.name] IS NOT NULL),
-            t -> transform(
-                filter(map_entries(s.hops), n -> n.value + t.hops[n.key] = s.hops[t.name]),
-                n -> struct(s.name AS start_name, t.name AS target_name, n.key AS node_name,
-                            s.hops[t.name] AS hops, n.value AS path_position))))))""",
-    )
+    layers = search_layers("next_steps", "array(start)", max_hops)
+    return compute(indexed, searches=f"transform(starts, start -> struct(start AS start_name, {layers} AS layers))")

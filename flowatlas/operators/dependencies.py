@@ -1,7 +1,7 @@
 """Dependencies along the whole, unfiltered dataflow between the instances of a mapping.
 
 Both dialects are first brought to one form, a row per mapping with the ``nodes`` that are its instance
-names and the index ``next_steps`` from each of them to those that it feeds.
+names and the distinct ``edges`` between them.
 """
 
 from __future__ import annotations
@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import compound_key, distinct_names, flat_map, index_by, key_part, lookup, lookup_all
-from flowatlas.functions.graphs import distances, edges_among, longest_distances, successors
+from flowatlas.functions.graphs import (
+    edges_among,
+    longest_distances,
+    on_cycles,
+    predecessors,
+    search_layers,
+    successors,
+)
 from flowatlas.nested import DIALECT_KEY, compute
 from flowatlas.operators import lineage_a, lineage_b
 from flowatlas.operators.large_graphs import connected_components, reach_summary
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 
-GRAPH = (*DIALECT_KEY, "nodes", "next_steps")
+GRAPH = (*DIALECT_KEY, "nodes", "edges")
 
 # SQL for the tables of a mapping's sources or targets, each with the name of the step that uses it.
 _ROLE_TABLES_A = """
@@ -46,11 +53,11 @@ def dependency_levels(graphs: DataFrame) -> DataFrame:
 
     An instance on a cycle, or behind one, has no such order and a null ``dependency_level``.
     """
-    levelled = compute(graphs, levels=longest_distances("next_steps", "nodes"))
-    instances = f"""transform(nodes, name -> struct(
-        name AS instance_name, levels[name] AS dependency_level,
-        levels[name] IS NULL AND {_downstream("name")}[name] IS NOT NULL AS on_cycle))"""
-    return levelled.selectExpr(*DIALECT_KEY, f"inline({instances})")
+    levelled = _with_levels(graphs)
+    cyclic = on_cycles("array_except(nodes, map_keys(levels))", "next_steps", "previous_steps")
+    instances = """transform(nodes, name -> struct(
+        name AS instance_name, levels[name] AS dependency_level, array_contains(cyclic, name) AS on_cycle))"""
+    return compute(levelled, cyclic=cyclic).selectExpr(*DIALECT_KEY, f"inline({instances})")
 
 
 def full_build_order(graphs: DataFrame) -> DataFrame:
@@ -58,10 +65,9 @@ def full_build_order(graphs: DataFrame) -> DataFrame:
 
     Unlike the Main report this loses no step. Ties go by name, and instances without a level come last.
     """
-    levelled = compute(graphs, levels=longest_distances("next_steps", "nodes"))
     ordered = """sort_array(transform(nodes, name -> struct(
         levels[name] IS NULL AS unordered, levels[name] AS dependency_level, name AS instance_name)))"""
-    return levelled.selectExpr(*DIALECT_KEY, f"posexplode({ordered}) AS (place, step)").selectExpr(
+    return _with_levels(graphs).selectExpr(*DIALECT_KEY, f"posexplode({ordered}) AS (place, step)").selectExpr(
         *DIALECT_KEY, "place + 1 AS step_no", "step.instance_name", "step.dependency_level"
     )
 
@@ -103,18 +109,19 @@ def _table_edges(lineage: DataFrame) -> DataFrame:
 
 def _with_graph(mappings: DataFrame, edges: str) -> DataFrame:
     nodes = distinct_names("instances.name")
-    return compute(mappings, nodes=nodes, next_steps=successors(edges_among(edges, nodes)))
+    return compute(mappings, nodes=nodes, edges=edges_among(edges, nodes))
 
 
-def _downstream(node: str) -> str:
-    """SQL for a map of the nodes that ``node`` reaches by one or more edges."""
-    return distances("next_steps", lookup("next_steps", node))
+def _with_levels(graphs: DataFrame) -> DataFrame:
+    indexed = compute(graphs, next_steps=successors("edges"), previous_steps=predecessors("edges"))
+    return compute(indexed, levels=longest_distances("nodes", "next_steps", "previous_steps"))
 
 
 def _table_flows(graphs: DataFrame, tables_read: str, tables_written: str) -> DataFrame:
     """Current mappings with their ``flows``: the distinct pairs of a table read and one that it feeds."""
-    indexed = compute(graphs, written=index_by(tables_written, "step", value="table_name"))
-    fed = lookup_all("written", f"map_keys({_downstream('source.step')})")
+    written = index_by(tables_written, "step", value="table_name")
+    indexed = compute(graphs, next_steps=successors("edges"), written=written)
+    fed = lookup_all("written", f"flatten({search_layers('next_steps', lookup('next_steps', 'source.step'))})")
     flow = compound_key("source.table_name", "target")
     flows = flat_map(tables_read, f"source -> transform({fed}, target -> {flow})")
     return current_mappings(indexed, f"array_distinct({flows}) AS flows")

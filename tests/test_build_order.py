@@ -62,6 +62,12 @@ def test_members_of_a_billion_equally_short_paths(spark):
     assert_rows(tuples(members, "hops", "path_position"), [(61, place) for place in [*range(62), *range(1, 60, 2)]])
 
 
+def test_hundreds_of_sources_and_targets_around_one_step(spark):
+    fan = graphs(spark, *(f"sq{n} hub tgt{n}" for n in range(300)))
+    assert added(build_order.main_report(fan)).split()[299:302] == ["sq99", "hub", "tgt0"]
+    assert build_order.shortest_path_members(fan).count() == 300 * 300 * 3
+
+
 def test_reasons_for_missing_steps(spark):
     long_way = " ".join(["sq", *"abcdefghij", "tgt"])
     chains = ["sq exp tgt", "alone", "orphan exp", "sq stub", "seq exp", "sq side exp", long_way]

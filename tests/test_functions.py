@@ -75,9 +75,11 @@ def test_search_gives_the_fewest_hops_in_random_graphs(spark):
 def test_longest_distances_leave_out_cycles_and_what_follows(spark):
     edges = [tuple(pair) for pair in "ab bc ac cd xy yx yz az".split()]
     rows = spark.createDataFrame([(edges,)], "edges array<struct<src: string, dst: string>>")
-    indexed = compute(rows, next_nodes=graphs.successors("edges"), nodes="split('a b c d q x y z', ' ')")
-    levels = indexed.selectExpr(graphs.longest_distances("next_nodes", "nodes")).first()[0]
+    indexed = compute(rows, ahead=graphs.successors("edges"), behind=graphs.predecessors("edges"))
+    arguments = "split('a b c d q x y z', ' ')", "ahead", "behind"
+    levels, cyclic = indexed.selectExpr(graphs.longest_distances(*arguments), graphs.on_cycles(*arguments)).first()
     assert levels == {"a": 0, "q": 0, "b": 1, "c": 2, "d": 3}
+    assert sorted(cyclic) == ["x", "y"]
 
 
 def test_unnest_renames_fields_and_can_keep_empty_arrays(spark):

@@ -49,7 +49,7 @@ VERDICTS = {
         '<!DOCTYPE POWERMART SYSTEM "export.dtd"><POWERMART NAME="&unknown;"/>',
         "<html><p></html>",
     ],
-    "wrong_root": ["<html><POWERMART/></html>", "<IMX/>", GOOD.replace("POWERMART", "powermart"), "<POWERMART2/>", DEEP],
+    "wrong_root": ["<html><POWERMART/></html>", "<IMX/>", GOOD.lower(), "<POWERMART2/>", DEEP],
 }
 
 

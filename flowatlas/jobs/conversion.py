@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowatlas.functions.dates import utc_date, within_utc_days
 from flowatlas.jobs.parallel import run_all
 from flowatlas.jobs.validation import QUARANTINE, quarantine_rows
-from flowatlas.operators import lineage_b
+from flowatlas.operators import lineage_a, lineage_b
 from flowatlas.operators.report_sets import PARTS_A, ReportSet, reports_of_a, reports_of_b
 from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sinks.csv_reports import HEADERS, read_csv, write_csv
@@ -42,8 +42,8 @@ class ParsedExports:
 
 @contextmanager
 def parsed_a(exports: DataFrame, connections: DataFrame) -> Iterator[ParsedExports]:
-    """Stage dialect A exports for the length of the block."""
-    with staged(dialect_a.scan(exports, PARTS_A)) as scanned:
+    """Stage dialect A exports, with their ports indexed, for the length of the block."""
+    with staged(lineage_a.index_ports(dialect_a.scan(exports, PARTS_A))) as scanned:
         yield ParsedExports(dialect_a.NAME, _files(scanned), reports_of_a(only_mappings(scanned), connections))
 
 

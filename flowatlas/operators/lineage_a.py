@@ -36,6 +36,17 @@ def connector_edges(connectors: str) -> str:
     return f"transform({connectors}, c -> {edge('c.from_transformation', 'c.to_transformation')})"
 
 
+def index_ports(mappings: DataFrame) -> DataFrame:
+    """Add ``grouped_ports``, the index that the operators below work on, unless it is there already.
+
+    They call this themselves. A job that runs several of them can store its result to share the work.
+    """
+    if "grouped_ports" in mappings.columns:
+        return mappings
+    index = index_by(_GROUPED_PORTS, "transformation_name", "transformation_type", "port_name", value="port")
+    return compute(mappings, grouped_ports=index)
+
+
 def port_lineage(mappings: DataFrame) -> DataFrame:
     """The distinct connectors, with the groups of their two ports and router outputs traced to the input."""
     return _links(mappings, "connectors").distinct()
@@ -69,10 +80,10 @@ def ports_rename(mappings: DataFrame) -> DataFrame:
 
 def _links(mappings: DataFrame, connectors: str) -> DataFrame:
     """One row per connector of the SQL array ``connectors`` and per pair of ports that its ends match."""
-    ports = index_by(_GROUPED_PORTS, "transformation_name", "transformation_type", "port_name", value="port")
-    links = compute(mappings, ports=ports, chosen=connectors).selectExpr(*KEY, "ports", "inline(chosen)")
+    chosen = compute(index_ports(mappings), chosen=connectors)
+    links = chosen.selectExpr(*KEY, "grouped_ports", "inline(chosen)")
     for end in ("from", "to"):
-        matches = lookup("ports", f"{end}_transformation", f"{end}_type", f"{end}_field")
+        matches = lookup("grouped_ports", f"{end}_transformation", f"{end}_type", f"{end}_field")
         links = links.selectExpr("*", f"explode_outer({matches}) AS {end}_port")
     return links.selectExpr(
         *KEY,

@@ -66,49 +66,53 @@ def instance_lineage(mappings: DataFrame) -> DataFrame:
 
 
 def resolve_ports(mappings: DataFrame) -> DataFrame:
-    """Add what the port-level operators below work on, so that a job can share it between them.
+    """Add what the port-level operators below work on, unless it is there already.
 
     ``ports`` holds each port once per field that it stands for, with that field's ``names``. Ports
     without a known field, such as those of lookups, are left out. ``names_by_port`` finds the names
     by a port's id, and ``kinds`` the kinds by a transformation's name.
+
+    The operators call this themselves. A job that runs several can store its result to share the work.
     """
+    if "names_by_port" in mappings.columns:
+        return mappings
     with_ports = compute(mappings, ports=_RESOLVED_PORTS, kinds=_KINDS)
     return compute(with_ports, names_by_port=index_by("ports", "port_id", value="names"))
 
 
-def port_lineage(resolved: DataFrame) -> DataFrame:
-    """Each port of :func:`resolve_ports` with the port before it, once per port after it."""
-    return _port_links(resolved).drop("kinds").distinct()
+def port_lineage(mappings: DataFrame) -> DataFrame:
+    """Each port of a known field with the port before it, once per port after it."""
+    return _port_links(mappings).drop("kinds").distinct()
 
 
-def transformation_lineage(resolved: DataFrame) -> DataFrame:
+def transformation_lineage(mappings: DataFrame) -> DataFrame:
     """Which transformation and group feeds which according to the ports, each link once."""
-    return _incoming_links(resolved).select(*KEY, *STEP_LINK).distinct()
+    return _incoming_links(mappings).select(*KEY, *STEP_LINK).distinct()
 
 
-def target_field_mapping(resolved: DataFrame) -> DataFrame:
+def target_field_mapping(mappings: DataFrame) -> DataFrame:
     """Per target, the sorted list of ``field->column`` for each row of :func:`port_lineage` into it."""
-    links = _port_links(resolved).where(f"array_contains({lookup('kinds', 'to_transformation')}, 'target')")
+    links = _port_links(mappings).where(f"array_contains({lookup('kinds', 'to_transformation')}, 'target')")
     link = f"struct({', '.join(_PORT_LINK)}, {arrow('port_name', 'to_port_name')} AS text)"
     return links.groupBy(*KEY, F.col("to_transformation").alias("target_name")).agg(
         F.lit("Manual").alias("field_map_option"), F.expr(sorted_list(f"collect_set({link}).text")).alias("field_map")
     )
 
 
-def ports_rename(resolved: DataFrame) -> DataFrame:
+def ports_rename(mappings: DataFrame) -> DataFrame:
     """Per link between two transformations, the sorted list of ``old->new`` for ports that change name."""
-    links = _incoming_links(resolved).where("from_port_name != port_name AND to_type != 'target'")
+    links = _incoming_links(mappings).where("from_port_name != port_name AND to_type != 'target'")
     texts = f"collect_set(struct(port_id, port_name, {arrow('from_port_name', 'port_name')} AS text)).text"
     return links.groupBy(*KEY, *STEP_LINK).agg(F.expr(sorted_list(texts)).alias("field_map"))
 
 
-def lineage_gaps(resolved: DataFrame) -> DataFrame:
+def lineage_gaps(mappings: DataFrame) -> DataFrame:
     """The links between transformations that only the ``outline`` or only the ``ports`` show."""
     link = edge("before.transformation_name", "p.names.transformation_name")
     wired = flat_map("ports", f"p -> transform({lookup('names_by_port', 'p.from_port')}, before -> {link})")
     one_sided = "map('outline', array_except(outline, wired), 'ports', array_except(wired, outline))"
     return (
-        compute(resolved, outline=TRANSFORMATION_EDGES, wired=f"array_distinct({wired})")
+        compute(resolve_ports(mappings), outline=TRANSFORMATION_EDGES, wired=f"array_distinct({wired})")
         .selectExpr(*KEY, f"explode({one_sided}) AS (found_in, edges)")
         .selectExpr(*KEY, "inline(edges) AS (from_transformation, to_transformation)", "found_in")
     )
@@ -120,23 +124,23 @@ def _with_types(links: DataFrame) -> DataFrame:
     return links
 
 
-def _ports(resolved: DataFrame) -> DataFrame:
+def _ports(mappings: DataFrame) -> DataFrame:
     """One row per port and per port that feeds it, whose names are ``before``; null without one."""
-    ports = resolved.selectExpr(*KEY, "kinds", "names_by_port", "inline(ports)")
+    ports = resolve_ports(mappings).selectExpr(*KEY, "kinds", "names_by_port", "inline(ports)")
     return ports.selectExpr("*", f"explode_outer({lookup('names_by_port', 'from_port')}) AS before")
 
 
-def _port_links(resolved: DataFrame) -> DataFrame:
+def _port_links(mappings: DataFrame) -> DataFrame:
     return (
-        _ports(resolved)
+        _ports(mappings)
         .selectExpr("*", "explode_outer(array_remove(split(to_ports, ' '), '')) AS to_port_id")
         .selectExpr("*", f"explode_outer({lookup('names_by_port', 'to_port_id')}) AS after")
         .selectExpr(*KEY, "kinds", *(f"{value} AS {name}" for name, value in _PORT_LINK.items()))
     )
 
 
-def _incoming_links(resolved: DataFrame) -> DataFrame:
-    fed = _ports(resolved).where("before IS NOT NULL")
+def _incoming_links(mappings: DataFrame) -> DataFrame:
+    fed = _ports(mappings).where("before IS NOT NULL")
     links = fed.selectExpr(
         *KEY,
         "kinds",

@@ -36,26 +36,26 @@ def reports_of_a(mappings: DataFrame, connections: DataFrame) -> ReportSet:
     }
 
 
-def reports_of_b(resolved: DataFrame) -> ReportSet:
-    """The seventeen reports of dialect B, from the rows of :func:`~flowatlas.operators.lineage_b.resolve_ports`."""
+def reports_of_b(mappings: DataFrame) -> ReportSet:
+    """The seventeen reports of dialect B, from its mappings."""
     return {
-        "Main": lambda: build_order.main_report(build_order.step_graphs_b(resolved)),
-        "Source": partial(reports_b.source_report, resolved),
-        "Target": partial(reports_b.target_report, resolved),
-        "Filter": partial(reports_b.filter_report, resolved),
-        "SQL": partial(reports_b.sql_report, resolved),
-        "Java": partial(reports_b.java_report, resolved),
-        "Lookup": partial(reports_b.lookup_report, resolved),
-        "Router": partial(reports_b.router_report, resolved),
-        "Joiner": partial(reports_b.joiner_report, resolved),
-        "Aggregator": partial(reports_b.aggregator_report, resolved),
-        "Sorter": partial(reports_b.sorter_report, resolved),
-        "Expression": partial(reports_b.expression_report, resolved),
-        "New Fields": partial(reports_b.new_fields, resolved),
-        "Incoming Fields": partial(reports_b.incoming_fields, resolved),
-        "Target Field Mapping": partial(lineage_b.target_field_mapping, resolved),
-        "Transformation Lineage": partial(lineage_b.transformation_lineage, resolved),
-        "Ports Rename Details": partial(lineage_b.ports_rename, resolved),
+        "Main": lambda: build_order.main_report(build_order.step_graphs_b(mappings)),
+        "Source": partial(reports_b.source_report, mappings),
+        "Target": partial(reports_b.target_report, mappings),
+        "Filter": partial(reports_b.filter_report, mappings),
+        "SQL": partial(reports_b.sql_report, mappings),
+        "Java": partial(reports_b.java_report, mappings),
+        "Lookup": partial(reports_b.lookup_report, mappings),
+        "Router": partial(reports_b.router_report, mappings),
+        "Joiner": partial(reports_b.joiner_report, mappings),
+        "Aggregator": partial(reports_b.aggregator_report, mappings),
+        "Sorter": partial(reports_b.sorter_report, mappings),
+        "Expression": partial(reports_b.expression_report, mappings),
+        "New Fields": partial(reports_b.new_fields, mappings),
+        "Incoming Fields": partial(reports_b.incoming_fields, mappings),
+        "Target Field Mapping": partial(lineage_b.target_field_mapping, mappings),
+        "Transformation Lineage": partial(lineage_b.transformation_lineage, mappings),
+        "Ports Rename Details": partial(lineage_b.ports_rename, mappings),
     }
 
 

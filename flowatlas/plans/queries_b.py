@@ -156,39 +156,38 @@ def instance_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port with the port before it and the ports after it."""
-    return lineage_b.port_lineage(_resolved_ports(spark, data_dir))
+    return lineage_b.port_lineage(_wired_ports(spark, data_dir))
 
 
 def transformation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which transformation and group feeds which, by port links."""
-    return lineage_b.transformation_lineage(_resolved_ports(spark, data_dir))
+    return lineage_b.transformation_lineage(_wired_ports(spark, data_dir))
 
 
 def target_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field fills which column of each target."""
-    return lineage_b.target_field_mapping(_resolved_ports(spark, data_dir))
+    return lineage_b.target_field_mapping(_wired_ports(spark, data_dir))
 
 
 def ports_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that change their name between two transformations."""
-    return lineage_b.ports_rename(_resolved_ports(spark, data_dir))
+    return lineage_b.ports_rename(_wired_ports(spark, data_dir))
 
 
 def lineage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links on which outline and ports disagree."""
     mappings = mappings_b(spark, data_dir, *PORT_CATALOG_B, *PORTS_B, *OUTLINE_B)
-    return lineage_b.lineage_gaps(lineage_b.resolve_ports(mappings))
+    return lineage_b.lineage_gaps(mappings)
 
 
 def source_to_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns that each target column comes from."""
-    mappings = mappings_b(spark, data_dir, *PORT_CATALOG_B, *PORTS_B)
-    return column_lineage.column_lineage(column_lineage.port_graphs_b(mappings))
+    return column_lineage.column_lineage(column_lineage.port_graphs_b(_wired_ports(spark, data_dir)))
 
 
 def _step_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_order.step_graphs_b(mappings_b(spark, data_dir, *GROUPS_B, *OUTLINE_B))
 
 
-def _resolved_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage_b.resolve_ports(mappings_b(spark, data_dir, *PORT_CATALOG_B, *PORTS_B))
+def _wired_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mappings_b(spark, data_dir, *PORT_CATALOG_B, *PORTS_B)

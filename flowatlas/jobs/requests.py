@@ -47,12 +47,12 @@ class RequestDesk:
     ) -> None:
         """Answer each request that has no outcome yet, once however often the queue delivered it.
 
-        Only requested exports are parsed, each once. Their records are then written in full for every
-        request, behind its id and bundle name, so requests that share either never overwrite each other.
+        Only requested exports and their workflows are parsed, each once. The records are then written in full
+        for every request, behind its id and bundle name, so requests never overwrite each other.
         """
         with (
             staged(requests.distinct().join(self._outcomes(), "request_id", "left_anti")) as waiting,
-            staged(workflows.connections(workflow_exports)) as connections,
+            staged(_connections_for(_requested(exports_a, waiting, "A"), workflow_exports)) as connections,
             parsed_a(_requested(exports_a, waiting, "A"), connections) as dialect_a,
             parsed_b(_requested(exports_b, waiting, "B")) as dialect_b,
             staged(self._decide(waiting, dialect_a, dialect_b)) as decided,
@@ -115,6 +115,11 @@ def _requested(exports: DataFrame, requests: DataFrame, dialect: str) -> DataFra
     return exports.join(wanted, "export_id", "left_semi")
 
 
+def _connections_for(exports_a: DataFrame, workflow_exports: DataFrame) -> DataFrame:
+    named = exports_a.select("workflow_id").distinct()
+    return workflows.connections(workflow_exports.join(named, "workflow_id", "left_semi"))
+
+
 def _deliveries(parsed: ParsedExports, done: DataFrame, batch: str) -> list[Callable[[], None]]:
     addresses = done.where(F.col("dialect") == parsed.dialect).select("shard", *_ADDRESS, "export_id")
 

@@ -24,9 +24,11 @@ from flowatlas.operators.large_graphs import connected_components, reach_summary
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 
+# The columns that the graphs of both dialects share.
 GRAPH = (*DIALECT_KEY, "nodes", "edges")
 
-# SQL for the tables of a mapping's sources or targets, each with the name of the step that uses it.
+# SQL for the tables of a mapping's sources or targets, each with the name of the step that uses it; and
+# for each dialect the pair of those that it reads and those that it writes.
 _ROLE_TABLES_A = """
     transform(filter(instances, i -> i.type = '{role}' AND i.transformation_name IS NOT NULL),
               i -> struct(i.name AS step, upper(i.transformation_name) AS table_name))"""

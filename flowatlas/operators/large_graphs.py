@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
+    # Follow each node's labels to the last, starting from the smallest pass. A finished component has no later one.
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS label", "label AS final_label")
@@ -113,6 +114,7 @@ def _distances_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def _as_counts(paths: DataFrame, hops: str, nodes: int) -> DataFrame:
+    """Count each path ``nodes`` times for its ``src``, at the distance that the SQL ``hops`` gives, if any."""
     known = paths.where(f"{hops} IS NOT NULL")
     return known.selectExpr("src AS node", "src = dst AS is_self", f"{hops} AS hops", f"{nodes} AS nodes")
 

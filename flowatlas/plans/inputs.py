@@ -30,14 +30,17 @@ def mappings_b(spark: SparkSession, data_dir: str, *parts: str, mentioning: str
 
 
 def scan_a(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """The dialect A mappings with these parts, and a row for each file without any, to tell which are current."""
     return dialect_a.scan(read_table(spark, data_dir, "exports_a"), parts)
 
 
 def scan_b(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """The same for dialect B."""
     return dialect_b.scan(read_table(spark, data_dir, "exports_b"), parts)
 
 
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connections of all sound workflows."""
     return workflows.connections(read_table(spark, data_dir, "workflow_exports"))
 
 

@@ -30,6 +30,11 @@ def test_reach_is_the_same_for_any_choice_of_hubs(spark, hub_pairs):
     assert_rows(reach_summary(stored(spark, edges), hub_pairs), model.reach_summary(edges))
 
 
+def test_reach_around_a_ring_made_of_hubs(spark):
+    edges = [("in", "0"), ("0", "out"), *((str(n), str((n + 1) % 5)) for n in range(5))]
+    assert_rows(reach_summary(stored(spark, edges), hub_pairs=1), model.reach_summary(edges))
+
+
 def test_components(spark):
     edges = tangle(0)
     assert_rows(connected_components(stored(spark, edges)), model.components(edges))

@@ -20,6 +20,8 @@ from flowatlas.storage import SharedPath, staged
 # A folder per request would mean millions of tiny files. Requests share the files of a shard instead,
 # and finding one request's records means reading one shard.
 REQUESTS_PER_SHARD = 20_000
+# Several tasks share the writing of a shard, each with whole requests.
+_WRITERS_PER_SHARD = 8
 
 _ADDRESS = ("request_id", "bundle_name")
 _OUTCOMES = """request_id bigint, dialect string, export_id bigint, bundle_name string, status string,
@@ -127,7 +129,8 @@ def _deliveries(parsed: ParsedExports, done: DataFrame, batch: str) -> list[Call
         records = parsed.reports[name]().toDF(*HEADERS[parsed.dialect][name])
         order = [column for column in ("mapping_no", "step_no") if column in records.columns]
         addressed = addresses.join(records, "export_id").select("shard", *_ADDRESS, *records.columns)
-        in_order = addressed.repartition("shard").sortWithinPartitions("shard", "request_id", *order)
+        writer = F.pmod(F.xxhash64("request_id"), F.lit(_WRITERS_PER_SHARD))
+        in_order = addressed.repartition("shard", writer).sortWithinPartitions("shard", "request_id", *order)
         write_csv(in_order, f"{batch}/reports/{parsed.dialect}/{name}", partition_by=["shard"])
 
     return [partial(deliver, name) for name in parsed.reports]

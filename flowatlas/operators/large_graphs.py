@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.storage import materialize
+from flowatlas.storage import Workspace, materialize
 
 # A node is a hub if at least this many pairs of its neighbours meet in it. Any choice of hubs gives the
 # same result; their number is bounded because they are broadcast and listed in a row.
@@ -28,26 +28,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     two edges that comes first in a hashed order, and nodes with one label merge. That shrinks the graph by
     a steady share per pass, whatever its shape.
     """
-    merges = []
-    for pass_no in itertools.count():
-        ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-        own, other = (f"struct(xxhash64({pass_no}, {end}) AS rank, {end} AS name)" for end in ends.columns)
-        near = materialize(ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS first")))
-        passed_on = ends.join(near, "node").selectExpr("neighbour AS node", "first")
-        merge = materialize(passed_on.groupBy("node").agg(F.expr("min(first).name AS label")))
-        merges.append(merge)
-        for end in ("src", "dst"):
-            edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-        edges = materialize(edges.where("src != dst").distinct())
-        if edges.isEmpty():
-            break
-
-    # Follow each node's labels to the last, starting from the smallest pass. A finished component has no later one.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final_label")
-        labels = merge.join(later, "label", "left").selectExpr("node", "coalesce(final_label, label) AS label")
-    labels = materialize(labels)
+    with Workspace(edges.sparkSession) as work:
+        merges = []
+        for pass_no in itertools.count():
+            ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+            own, other = (f"struct(xxhash64({pass_no}, {end}) AS rank, {end} AS name)" for end in ends.columns)
+            near = work.store(ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS first")))
+            passed_on = ends.join(near, "node").selectExpr("neighbour AS node", "first")
+            merge = work.store(passed_on.groupBy("node").agg(F.expr("min(first).name AS label")))
+            merges.append(merge)
+            superseded = edges
+            for end in ("src", "dst"):
+                edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+            edges = work.store(edges.where("src != dst").distinct())
+            work.free(near, superseded)
+            if edges.isEmpty():
+                break
+
+        # Follow each node's labels to the last, starting from the smallest pass. A finished component has no later one.
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.selectExpr("node AS label", "label AS final_label")
+            labels = merge.join(later, "label", "left").selectExpr("node", "coalesce(final_label, label) AS label")
+        labels = materialize(labels)
     components = materialize(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return labels.join(components, "label").drop("label")
 

@@ -6,13 +6,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again, yet by default they fill the disks until a garbage collection.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class SharedPath:
     """A path on any file system that Spark can reach."""
@@ -57,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flowatlas-"))
     return context.getCheckpointDir()
@@ -77,20 +80,54 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession, "table"))
 
 
+class Workspace(AbstractContextManager):
+    """The intermediate tables of one job, which are removed once freed or when the job ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that the job's result will not refer to."""
+        folder = new_folder(self._spark, "stage")
+        try:
+            table = _stored(rows, folder)
+        except Exception:
+            self._remove(folder)
+            raise
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned; any others are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._remove(self._folders.pop(table))
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def _remove(self, own_folder: str) -> None:
+        files, path = _locate(self._spark, own_folder)
+        files.delete(path, True)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that several writes share; the folder made for it is removed afterwards."""
-    folder = new_folder(rows.sparkSession, "stage")
-    try:
-        yield _stored(rows, folder)
-    finally:
-        files, own_folder = _locate(rows.sparkSession, folder)
-        files.delete(own_folder, True)
+    with Workspace(rows.sparkSession) as work:
+        yield work.store(rows)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

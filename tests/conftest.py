@@ -32,9 +32,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_root():
+    """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_root):
     """The sample tables."""
-    return Corpus(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Corpus(os.path.join(data_root, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -19,11 +19,15 @@ from flowatlas.storage import staged
 # The model is fitted on at most this many labelled documents and terms, which bounds what is collected.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2048
-PENALTY = 0.3
+PENALTY = 0.1
+# Standard deviations by which a term must favour the higher grades. Among so many terms, less happens by chance.
+MIN_EVIDENCE = 4.0
 
 # Insults inflect and form compounds, so the first bytes of a word count as terms too.
 STEM_BYTES = (4, 6)
 
+_SHORT_TEXT_WORDS = 400
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -53,10 +57,11 @@ def train(
 
     Labels with a null are ignored, and of several for one id the highest holds. At most ``max_examples`` ids,
     chosen by their hash, are used, and copies of a text count once. With fewer than two grades among them, no
-    text is toxic. No term lowers the severity, so harmless words cannot outweigh abuse.
+    text is toxic. No term lowers the severity, so there are no words that would offset abuse.
     """
     graded = labels.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
-    sample = graded.groupBy("doc_id").agg(F.expr("max(grade) AS grade")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    highest = graded.groupBy("doc_id").agg(F.expr("max(grade) AS grade"))
+    sample = highest.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
     one_per_id = texts.groupBy("doc_id", "grade").agg(F.expr("min(text) AS text"))
     with staged(one_per_id.groupBy("text").agg(F.expr("max(grade) AS grade"))) as examples:
@@ -64,7 +69,7 @@ def train(
         grades = np.array(sorted(sizes) or [0], np.int32)
         if len(grades) < 2:
             return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0), grades)
-        terms = _telling_terms(examples, np.average(list(sizes), weights=list(sizes.values())), max_terms)
+        terms = _telling_terms(examples, sizes, max_terms)
         features, labelled_grades = _collect_features(examples, terms)
     weights, thresholds = ordinal_regression.fit(features, np.searchsorted(grades, labelled_grades), penalty)
     return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, grades)
@@ -90,8 +95,12 @@ def _severity(documents: DataFrame, model: SeverityModel) -> Column:
     return map_texts(valid_text(), lambda texts: shared.value.predict(texts), returns)
 
 
-def _telling_terms(examples: DataFrame, mean_grade: float, max_terms: int) -> np.ndarray:
-    """The terms whose documents exceed the mean grade most significantly."""
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -> np.ndarray:
+    """The terms whose documents exceed some grade most significantly often. ``sizes`` counts each grade."""
+
+    def excess(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        return (F.count_if(F.col("grade") > grade) - share * F.count("*")) / F.sqrt(share * (1 - share) * F.count("*"))
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         terms = _terms(texts)
@@ -99,10 +108,11 @@ def _telling_terms(examples: DataFrame, mean_grade: float, max_terms: int) -> np
         return Ragged.of_lengths(np.concatenate(sets), list(map(len, sets))).to_arrow()
 
     uses = examples.select("grade", map_texts(F.col("text"), distinct_terms, "array<long>").alias("terms"))
-    evidence = (F.sum(F.col("grade") - float(mean_grade)) / F.sqrt(F.count("*"))).alias("evidence")
+    evidence = F.array_max(F.array(*map(excess, sorted(sizes)[:-1]))).alias("evidence")
     # An outer explode, since for an inner one the optimizer adds a filter that computes all terms a second time.
-    ranked = uses.select("grade", F.explode_outer("terms").alias("term")).groupBy("term").agg(evidence, F.count("term").alias("uses"))
-    best = ranked.where("uses > 1 AND evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms)
+    uses = uses.select("grade", F.explode_outer("terms").alias("term"))
+    ranked = uses.groupBy("term").agg(evidence, F.count("term").alias("uses"))
+    best = ranked.where(f"uses > 1 AND evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(max_terms)
     return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
 
 
@@ -117,7 +127,8 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRow
     rows = examples.select("grade", F.xxhash64("text").alias("order"), found.alias("found"))
     table = rows.select("grade", "order", "found.*").toArrow().sort_by("order")
     columns, values = (Ragged.of_lists(table[name].combine_chunks()) for name in ("columns", "values"))
-    return SparseRows(columns.owners(), columns.values, values.values, (len(table), len(terms))), table["grade"].to_numpy()
+    features = SparseRows(columns.owners(), columns.values, values.values, (len(table), len(terms)))
+    return features, table["grade"].to_numpy()
 
 
 def _terms(texts: pa.Array) -> Ragged:
@@ -128,7 +139,7 @@ def _terms(texts: pa.Array) -> Ragged:
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """Damped counts of the terms in ``vocabulary``, a little less in long texts, where they may occur by chance."""
+    """Roots of the counts of known terms; in long texts, where anything occurs by chance, of their rates."""
     terms = _terms(texts)
     # A table of the hashes' upper bits spares nearly all terms the binary search.
     may_be_known = np.zeros(1 << 16, bool)
@@ -137,7 +148,8 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     columns = np.searchsorted(vocabulary[:-1], terms.values[places])
     is_known = vocabulary[columns] == terms.values[places]
 
-    cells, counts = np.unique(terms.owner_at(places[is_known]) * len(vocabulary) + columns[is_known], return_counts=True)
+    cells = terms.owner_at(places) * len(vocabulary) + columns
+    cells, counts = np.unique(cells[is_known], return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
     words = terms.lengths[rows] / (1 + len(STEM_BYTES))
-    return SparseRows(rows, columns, np.sqrt(counts) / (1 + words / 200) ** 0.25, (len(texts), len(vocabulary)))
+    return SparseRows(rows, columns, np.sqrt(counts / (1 + words / _SHORT_TEXT_WORDS)), (len(texts), len(vocabulary)))

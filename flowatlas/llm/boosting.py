@@ -19,11 +19,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 5, rate: float = 0.3, ridge: float = 2.0
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3, ridge: float = 2
     ) -> BoostedTrees:
         """Each tree sees a random half of the features, so that the model does not lean on any single one."""
-        edges = [_bin_edges(column) for column in rows.T]
-        binned = np.stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T, strict=True)])
+        edges = np.array([_bin_edges(column) for column in rows.T])
+        binned = np.array(list(map(np.searchsorted, edges, rows.T)), np.uint8)
         model = cls(np.zeros((trees, 2**depth), int), np.full((trees, 2**depth), np.inf), np.zeros((trees, 2**depth)))
         log_odds, random, examples = np.zeros(len(rows)), np.random.default_rng(0), np.arange(len(rows))
         for tree in range(trees):
@@ -33,10 +33,10 @@ class BoostedTrees:
             nodes = np.zeros(len(rows), int)
             for level in range(depth):
                 width = 2**level
-                gains = [_gains(nodes * _BINS + binned[feature], pulls, curvatures, width, ridge) for feature in offered]
+                gains = [_gains(cells, pulls, curvatures, width, ridge) for cells in nodes * _BINS + binned[offered]]
                 choices, bins = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
                 features = model.features[tree, width : 2 * width] = offered[choices]
-                model.cuts[tree, width : 2 * width] = np.array(edges)[features, bins]
+                model.cuts[tree, width : 2 * width] = edges[features, bins]
                 nodes = 2 * nodes + (binned[features[nodes], examples] > bins[nodes])
             pull, curvature = (np.bincount(nodes, amounts, 2**depth) for amounts in (pulls, curvatures))
             model.leaves[tree] = rate * pull / (curvature + ridge)
@@ -58,12 +58,15 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     """Upper edges halfway between values, spread over both the rows and the distinct values, and then infinity."""
     values = np.unique(column).astype(float)
     shares = np.linspace(0, 1, _BINS // 2, endpoint=False)
-    places = np.union1d(np.searchsorted(values, np.quantile(column, shares, method="lower")), (shares * len(values)).astype(int))
+    by_rows = np.searchsorted(values, np.quantile(column, shares[1:], method="lower"))
+    places = np.union1d(by_rows, ((shares + 1 / _BINS) * len(values)).astype(int))
     edges = (values[places] + np.append(values, np.inf)[places + 1]) / 2
     return np.pad(edges, (0, _BINS - len(edges)), constant_values=np.inf)
 
 
 def _gains(cells: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray, nodes: int, ridge: float) -> np.ndarray:
     """What splitting each node (row) after each bin (column) of one feature is worth."""
-    pull, curvature = (np.bincount(cells, own, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1) for own in (pulls, curvatures))
+    pull, curvature = (
+        np.bincount(cells, own, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1) for own in (pulls, curvatures)
+    )
     return pull**2 / (curvature + ridge) + (pull[:, -1:] - pull) ** 2 / (curvature[:, -1:] - curvature + ridge)

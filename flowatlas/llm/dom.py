@@ -14,7 +14,9 @@ LABEL_ATTRIBUTE = "data-main-text"
 
 # Elements of HTML by how they are parsed and shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label link mark meta nobr
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
@@ -34,6 +36,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as ``has-sidebar`` speaks of something other than its element.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_A-Z]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,7 +59,7 @@ class Forest:
         for html in pages:
             builder = _TreeBuilder(forest)
             # To HTML this starts a comment, but the standard parser fails on those that XML would not know.
-            builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+            builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
             builder.close()
         return forest
 
@@ -129,12 +133,12 @@ class _TreeBuilder(HTMLParser):
             self._forest.pieces.append((-1, self._block, " ", False, False))
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        parent, level = self._stack[-1], len(self._stack)
+        parent = self._stack[-1]
         is_visible, is_link, is_main = parent.is_visible and tag not in _INVISIBLE, parent.is_link, parent.is_main
         tokens = []
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES:
-                tokens += _NAME_PART.findall(value or "")
+                tokens += _NAME_PART.findall(_MODIFIER.sub("", value or ""))
             elif name == "href":
                 is_link = True
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
@@ -145,7 +149,8 @@ class _TreeBuilder(HTMLParser):
         if is_visible and (tokens or tag not in _INLINE or tag in ("button", "label")):
             node = self._forest.add(parent.node, tag)
             self._forest.tokens += [(node, token.lower()) for token in tokens]
-        self._stack.append(_Open(tag, node, parent.block_level if tag in _INLINE else level, is_visible, is_link, is_main))
+        block_level = parent.block_level if tag in _INLINE else len(self._stack)
+        self._stack.append(_Open(tag, node, block_level, is_visible, is_link, is_main))
         self._open_tags[tag] += 1
 
     def _close_from(self, level: int) -> None:

@@ -40,7 +40,8 @@ class Nodes:
         self._numbers = np.arange(len(self._tags))
         self._parents = np.where(self._depths > 0, np.array(self.forest.parents, int), self._numbers)
         self._pages = np.cumsum(self._depths == 0) - 1
-        self._roots, *self._levels = np.split(self._depths.argsort(kind="stable"), np.bincount(self._depths).cumsum()[:-1])
+        by_depth = self._depths.argsort(kind="stable")
+        self._roots, *self._levels = np.split(by_depth, np.bincount(self._depths).cumsum()[:-1])
 
     def labels(self) -> np.ndarray:
         """Whether each node holds any text that is labelled as main text."""
@@ -68,7 +69,8 @@ class Nodes:
         prose = self._totals((own - own_linked) * (np.minimum(worst_tag_above, worst_above) > _CLUTTER))
         plain_share, prose_share = plain / (plain[roots] + 1), prose / (prose[roots] + 1)
         density = [is_leaf, size, size / count, size / (leaves + 1), stops / (size + 1), link_share, plain_share]
-        density += [prose_share, prose / (plain + 1), prose[roots] / (plain[roots] + 1), self._totals(self._tags == "p")]
+        unmarked = prose / (plain + 1)
+        density += [prose_share, unmarked, unmarked[roots], self._totals(self._tags == "p")]
 
         headings = self._totals(self._tags == "h1")
         is_article = (self._tags == "article") | (self._tags == "main")
@@ -83,8 +85,9 @@ class Nodes:
         place += [self._inherited(is_article, np.maximum), self._inherited(self._tags == "article", np.add)]
 
         siblings = np.bincount(parents, self._depths > 0, len(tag))[parents]
-        _, kinds, alike = np.unique(parents + 1j * (tag + 2 * worst + 4 * best), return_inverse=True, return_counts=True)
-        family = [siblings, alike[kinds], size / (size[parents] + 1), (size[parents] - size) / np.maximum(siblings - 1, 1)]
+        looks = list(zip(parents.tolist(), self.forest.tags, worst.tolist(), strict=True))
+        alike = np.array(list(map(Counter(looks).get, looks)))
+        family = [siblings, alike, size / (size[parents] + 1), (size[parents] - size) / np.maximum(siblings - 1, 1)]
         for relative in (parents, parents[parents]):
             family += [link_share[relative], prose_share[relative], plain_share[relative], headings[relative]]
         return np.stack([*names, *density, *place, *family], axis=1, dtype=np.float32, casting="unsafe")
@@ -135,4 +138,5 @@ class Nodes:
 
 def _leanings(uses: Iterable[tuple[str, bool]]) -> dict[str, float]:
     counts = Counter(uses)
-    return {name: (counts[name, True] - counts[name, False]) / (counts[name, True] + counts[name, False] + 2) for name, _ in counts}
+    sides = {name: (counts[name, True], counts[name, False]) for name, _ in counts}
+    return {name: (main - clutter) / (main + clutter + 2) for name, (main, clutter) in sides.items()}

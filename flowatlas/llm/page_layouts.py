@@ -18,13 +18,13 @@ _PARTS = {
     "article": ("article", "article post entry story blog-post hentry news-item single-post"),
     "title": ("header", "entry-header article-header post-header headline title"),
     "body": ("section", "article-body entry-content post-content story-body text articleBody prose body-text section"),
-    "menu": ("nav", "nav navbar menu main-menu navigation site-nav breadcrumb breadcrumbs pagination pager toc tabs links"),
+    "menu": ("nav", "nav navbar menu main-menu navigation site-nav breadcrumb breadcrumbs pagination pager toc tabs"),
     "header": ("header", "header site-header masthead topbar top-bar banner branding logo head top"),
     "footer": ("footer", "footer site-footer page-footer foot copyright legal colophon contentinfo bottom imprint"),
     "sidebar": ("aside", "sidebar side side-bar widget rail secondary complementary aside popular trending"),
     "related": ("aside", "related related-posts related-articles recommended more-stories teaser read-more"),
     "share": ("footer", "share social sharing share-buttons tags toolbar meta post-meta byline author-bio"),
-    "notice": ("dialog", "cookie cookies cookie-notice consent gdpr notice alert modal popup overlay disclaimer paywall"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert modal popup overlay disclaimer paywall"),
     "advert": ("aside", "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo banner-ad promotion"),
     "form": ("form", "newsletter subscribe signup search login form contact-form respond"),
     "comments": ("section", "comments comment-list comments-area discussion disqus_thread responses replies feedback"),
@@ -33,7 +33,7 @@ _PARTS = {
 _MAIN, _CLUTTER = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
 
 
-def labelled_pages(count: int = 500, seed: int = 0) -> list[str]:
+def labelled_pages(count: int = 1200, seed: int = 0) -> list[str]:
     """The same ``count`` pages for the same ``seed``."""
     chance = random.Random(seed)
     return [_Site(chance).page() for _ in range(count)]
@@ -48,61 +48,74 @@ class _Site:
         self._paragraph = chance.choice(["p"] * 7 + ["div"])
 
     def page(self) -> str:
-        article = self._article() + self._some(0.25, self._share, self._related, self._advert) + self._some(0.4, self._comments)
-        middle = [self._maybe_in("main", self._some(0.2, self._menu, self._advert) + article), self._some(0.5, self._sidebar)]
-        self._chance.shuffle(middle)
-        if self._one_in(12):
-            middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
-        top = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu) + self._some(0.4, self._advert)
-        bottom = self._some(0.15, self._form, self._advert, self._notice) + self._some(0.9, self._footer)
-        body = self._article() if self._one_in(15) else top + self._maybe_in("frame", "".join(middle)) + bottom
         if self._one_in(25):
-            body = f"<span{_MAIN}>{self._chance.choice([self._prose(40), self._many(1, 4, self._block)])}</span>"
+            body = f"<span{_MAIN}>{self._prose(40) if self._one_in(2) else self._many(1, 4, self._block)}</span>"
+        elif self._one_in(15):
+            body = self._article()
+        else:
+            top = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu)
+            bottom = self._some(0.15, self._form, self._advert, self._notice) + self._some(0.9, self._footer)
+            body = top + self._some(0.4, self._advert) + self._maybe_in("frame", self._columns()) + bottom
         return body if self._one_in(10) else f"<html><body>{self._maybe_in('frame', body)}</body></html>"
 
+    def _columns(self) -> str:
+        before = self._some(0.2, self._menu, self._advert)
+        after = self._some(0.25, self._share, self._related, self._advert) + self._some(0.4, self._comments)
+        columns = [self._maybe_in("main", before + self._article() + after), self._some(0.5, self._sidebar)]
+        self._chance.shuffle(columns)
+        return f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>" if self._one_in(12) else "".join(columns)
+
     def _article(self) -> str:
-        tag = self._chance.choice(["h1"] * 5 + ["h2"])
-        title = f"<{tag}>{self._words(1, 12)}</{tag}>"
+        title = self._any_of("h1 h1 h1 h1 h1 h2", self._words(1, 12))
         title = "" if self._one_in(8) else self._part("title", title) if self._one_in(4) else title
-        extras = self._advert, self._related, self._form, self._notice, self._hidden
-        blocks = lambda: self._many(1, self._chance.choice([1, 3, 8]), lambda: self._block() + self._some(0.025, *extras))
-        body = self._many(1, 3, lambda: self._part("body", blocks())) if self._one_in(3) else blocks()
-        return self._part("article", title + self._some(0.1, self._share) + body + self._some(0.12, self._share, self._comments), _MAIN)
+        body = self._many(1, 3, lambda: self._part("body", self._blocks())) if self._one_in(3) else self._blocks()
+        end = self._some(0.12, self._share, self._comments)
+        return self._part("article", title + self._some(0.1, self._share) + body + end, _MAIN)
+
+    def _blocks(self) -> str:
+        inserts = self._advert, self._related, self._form, self._notice, self._hidden
+        return self._many(1, self._chance.choice([1, 3, 8]), lambda: self._block() + self._some(0.025, *inserts))
 
     def _block(self) -> str:
-        item = lambda: f"<li>{self._prose(self._chance.choice([3, 15]))}</li>"
-        row = lambda: f"<tr>{self._many(2, 3, lambda: f'<td>{self._words(1, 4)}</td>')}</tr>"
-        heading, items = self._chance.choice(["h2", "h2", "h3", "h4"]), self._chance.choice(["ul", "ul", "ol"])
-        paragraph = f"<{self._paragraph}>{self._prose(self._chance.choice([2, 12, 40, 60, 120, 400]))}</{self._paragraph}>"
+        paragraph = self._any_of(self._paragraph, self._prose(self._chance.choice([2, 12, 40, 60, 120, 400])))
         others = (
-            lambda: f"<{heading}>{self._words(1, 8)}</{heading}>{paragraph}",
-            lambda: f"{paragraph}<{items}>{self._many(2, 5, item)}</{items}>",
-            lambda: self._chance.choice([f"<blockquote>{paragraph}</blockquote>", f"<blockquote>{self._prose(30)}</blockquote>"]),
+            lambda: self._any_of("h2 h2 h3 h4", self._words(1, 8)) + paragraph,
+            lambda: paragraph + self._any_of("ul ul ol", self._many(2, 5, self._list_item)),
+            lambda: f"<blockquote>{paragraph if self._one_in(2) else self._prose(30)}</blockquote>",
             lambda: f"{paragraph}<pre><code>{self._words(3, 30)}</code></pre>",
-            lambda: f"{paragraph}<table><tr><th>{self._words(1, 2)}</th></tr>{self._many(1, 3, row)}</table>",
+            lambda: f"{paragraph}<table><tr><th>{self._words(1, 2)}</th></tr>{self._many(1, 3, self._row)}</table>",
             lambda: f"<figure><img><figcaption>{self._prose(12)}</figcaption></figure>{paragraph}",
             lambda: f"{self._prose(60)}<br><br>{self._prose(60)}",
         )
         return self._chance.choices(others, [4, 2, 1, 1, 1, 1, 1])[0]() if self._one_in(3) else paragraph
 
+    def _list_item(self) -> str:
+        return f"<li>{self._prose(self._chance.choice([3, 15]))}</li>"
+
+    def _row(self) -> str:
+        return f"<tr>{self._many(2, 3, lambda: self._any_of('td', self._words(1, 4)))}</tr>"
+
     def _menu(self) -> str:
         return self._clutter("menu", self._links(2))
 
     def _header(self) -> str:
-        tag = self._chance.choice(["h1", "div", "p", "h2"])
-        name = self._link(3) if self._one_in(2) else self._words(1, 3)
-        return self._clutter("header", f"<{tag}>{name}</{tag}>" + self._some(0.3, self._remark, self._menu, self._form))
+        name = self._any_of("h1 h2 div p", self._link(3) if self._one_in(2) else self._words(1, 3))
+        return self._clutter("header", name + self._some(0.3, self._remark, self._menu, self._form))
 
     def _footer(self) -> str:
         return self._clutter("footer", self._some(0.4, lambda: self._links(3)) + self._remark())
 
     def _sidebar(self) -> str:
-        parts = self._some(0.5, self._heading, self._remark) + self._some(0.2, self._advert, self._form)
-        return self._clutter("sidebar", parts + (self._remark() if self._is_marked() and self._one_in(3) else self._links(7)))
+        start = self._some(0.5, self._heading, self._remark) + self._some(0.2, self._advert, self._form)
+        end = self._remark() if self._is_marked() and self._one_in(3) else self._links(7)
+        return self._clutter("sidebar", start + end)
 
     def _related(self) -> str:
-        teaser = lambda: self._part("article", f"<h3>{self._link(8)}</h3><p>{self._prose(20)}</p>")
-        return self._clutter("related", self._some(0.6, self._heading) + (self._many(1, 3, teaser) if self._one_in(3) else self._links(9)))
+        stories = self._many(1, 3, self._teaser) if self._one_in(3) else self._links(9)
+        return self._clutter("related", self._some(0.6, self._heading) + stories)
+
+    def _teaser(self) -> str:
+        return self._part("article", f"<h3>{self._link(8)}</h3><p>{self._prose(20)}</p>")
 
     def _share(self) -> str:
         return self._clutter("share", self._some(0.4, lambda: self._words(1, 4) + " ") + self._links(2))
@@ -114,15 +127,16 @@ class _Site:
         return self._clutter("advert", self._remark() if self._is_marked() else self._link(10), by_name=True)
 
     def _form(self) -> str:
-        fields = self._some(0.5, self._heading, self._remark, lambda: f"<label>{self._words(1, 5)}</label><input>") + self._button()
+        label = f"<label>{self._words(1, 5)}</label><input>" if self._one_in(2) else ""
+        fields = self._some(0.5, self._heading, self._remark) + label + self._button()
         return self._clutter("form", fields if self._semantic else f"<form>{fields}</form>")
 
     def _hidden(self) -> str:
-        tag = self._chance.choice(["div", "p", "span"])
-        return f"<{tag} hidden{_CLUTTER}>{self._prose(40)}</{tag}>"
+        return self._any_of("div p span", self._prose(40), f" hidden{_CLUTTER}")
 
     def _comments(self) -> str:
-        has_author, is_named, length = not self._is_marked() or self._one_in(2), self._one_in(2), self._chance.choice([15, 50, 150])
+        has_author, is_named = not self._is_marked() or self._one_in(2), self._one_in(2)
+        length = self._chance.choice([15, 50, 150])
 
         def comment() -> str:
             text = f"<div>{self._link(2)} {self._words(1, 3)}</div>" * has_author + f"<p>{self._prose(length)}</p>"
@@ -131,13 +145,13 @@ class _Site:
         thread = self._many(1, 5, comment)
         if is_named and self._one_in(4):
             return thread
-        return self._clutter("comments", self._some(0.6, self._heading) + thread + self._some(0.2, self._form), by_name=True)
+        section = self._some(0.6, self._heading) + thread + self._some(0.2, self._form)
+        return self._clutter("comments", section, by_name=True)
 
     def _clutter(self, part: str, inner: str, by_name: bool = False) -> str:
         """Parts that no tag of HTML stands for are known ``by_name`` on any site that marks its parts at all."""
         if by_name and self._is_marked():
-            tag = self._chance.choice(["div", "div", "div", _PARTS[part][0]])
-            return f"<{tag}{self._name(part)}{_CLUTTER}>{inner}</{tag}>"
+            return self._any_of(f"div div div {_PARTS[part][0]}", inner, self._name(part) + _CLUTTER)
         return self._part(part, inner, _CLUTTER)
 
     def _part(self, part: str, inner: str, label: str = "") -> str:
@@ -146,6 +160,10 @@ class _Site:
         name = self._name(part) if is_named else self._some(0.3, lambda: f' class="{self._words(1, 1)}"')
         return f"<{tag}{name}{label}>{inner}</{tag}>"
 
+    def _any_of(self, tags: str, inner: str, attributes: str = "") -> str:
+        tag = self._chance.choice(tags.split())
+        return f"<{tag}{attributes}>{inner}</{tag}>"
+
     def _maybe_in(self, part: str, inner: str) -> str:
         return self._part(part, inner) if self._one_in(2) else inner
 
@@ -161,8 +179,7 @@ class _Site:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
     def _heading(self) -> str:
-        tag = self._chance.choice(["h2", "h3", "h4"])
-        return f"<{tag}>{self._words(1, 3)}</{tag}>"
+        return self._any_of("h2 h3 h4", self._words(1, 3))
 
     def _button(self) -> str:
         return f"<button>{self._words(1, 2)}</button>"
@@ -177,8 +194,9 @@ class _Site:
             length = min(left, self._chance.randint(3, 16))
             clause = self._words(length, length) + self._chance.choice([". ", ". ", ", ", " "])
             if clauses and self._one_in(15):
-                tag = self._chance.choice(['a href="/"', 'a href="/" class="ref"', 'span class="term"', 'em class="note"'])
-                clause = f"<{tag}>{self._words(1, 4)}</{tag.split()[0]}> {clause}"
+                phrase = self._link(4) if self._one_in(2) else self._words(1, 4)
+                phrase = self._any_of("a span em", phrase, ' class="term"') if self._one_in(2) else phrase
+                clause = f"{phrase} {clause}"
             clauses.append(clause)
             left -= length
         return "".join(clauses)

@@ -1,3 +1,10 @@
 """Reports, lineage and a catalog for large collections of ETL mapping exports, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The package's code travels with the tasks that run it, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -45,20 +45,49 @@ def flat_map(items: str, expand: str) -> str:
     return f"flatten(array_compact(transform({items}, {expand})))"
 
 
-def group_by(items: str, *key_fields: str, value: str) -> str:
-    """Group an array of structs into one struct per ``key``, with its distinct, sorted ``values``.
+def for_each(item: str, where: str = "true", **arrays: str) -> str:
+    """A comprehension: ``item`` for each combination of the ``arrays`` that meets the condition ``where``.
 
-    Structs with a null in any key field are left out: null keys sort first and equal the nothing
-    before them, so they start no group.
+    Each array's element goes by its keyword, which the later arrays may use. A null array or item adds nothing.
+    """
+    *outer, (name, array) = arrays.items()
+    items = f"array_compact(transform({array}, {name} -> if({where}, {item}, NULL)))"
+    for name, array in reversed(outer):
+        items = flat_map(array, f"{name} -> {items}")
+    return items
+
+
+def or_one_null(items: str) -> str:
+    """The array, or a single null in place of an empty or null one: what an outer join would match."""
+    return let("matched", items, "if(array_size(matched) > 0, matched, array(NULL))")
+
+
+def distinct_structs(items: str) -> str:
+    """The distinct structs of an array, sorted. ``array_distinct`` would compare each with all before it."""
+    return let("sorted", f"sort_array({items})", "filter(sorted, (one, at) -> NOT one <=> get(sorted, at - 1))")
+
+
+def group_entries(entries: str) -> str:
+    """Group structs that start with ``key`` and ``value`` into one per key, with its sorted ``values``.
+
+    Null keys are left out: they sort first and equal the nothing before them, so they start no group.
     """
-    key = compound_key(*(f"item.{field}" for field in key_fields))
-    entries = f"sort_array(transform({items}, item -> struct({key} AS key, item.{value} AS value)))"
     starts = "array_compact(transform(entries, (e, at) -> if(e.key <=> get(entries, at - 1).key, NULL, at)))"
     groups = """transform(starts, (start, n) -> struct(
         entries[start].key AS key,
-        array_distinct(transform(sequence(start, coalesce(get(starts, n + 1), size(entries)) - 1),
-                                 at -> entries[at].value)) AS values))"""
-    return let("entries", entries, let("starts", starts, groups))
+        transform(sequence(start, coalesce(get(starts, n + 1), size(entries)) - 1),
+                  at -> entries[at].value) AS values))"""
+    return let("entries", f"sort_array({entries})", let("starts", starts, groups))
+
+
+def group_by(items: str, *key_fields: str, value: str) -> str:
+    """Group an array of structs into one struct per ``key``, with its distinct, sorted ``values``.
+
+    Structs with a null in any key field are left out.
+    """
+    key = compound_key(*(f"item.{field}" for field in key_fields))
+    groups = group_entries(f"transform({items}, item -> struct({key} AS key, item.{value} AS value))")
+    return f"transform({groups}, g -> struct(g.key AS key, array_distinct(g.values) AS values))"
 
 
 def index_by(items: str, *key_fields: str, value: str) -> str:

@@ -1,15 +1,19 @@
-"""The key of a mapping, and the two steps on nested rows that all operators use."""
+"""The key of a mapping, and the steps on nested rows that all operators use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from flowatlas.functions.arrays import distinct_structs, group_entries
+
 # ``export_id`` and ``mapping_no`` identify a mapping within one dialect. Its name may repeat or be null.
 KEY = ("export_id", "mapping_no", "mapping_name")
 DIALECT_KEY = ("dialect", *KEY)
 
 # The columns of a link between two transformations, in both dialects.
 STEP_LINK = ("from_transformation", "from_type", "from_group", "to_transformation", "to_type", "to_group")
+# The summary, for :func:`grouped_rows`, that lists the ``field->field`` texts of a link or target.
+FIELD_MAP = "array_join(values, ',') AS field_map"
 
 
 def unnest(rows: DataFrame, array: str, outer: bool = False, **renamed: str) -> DataFrame:
@@ -27,11 +31,30 @@ def unnest(rows: DataFrame, array: str, outer: bool = False, **renamed: str) ->
 
 
 def compute(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add columns, given as SQL, that are evaluated exactly once per row.
+    """Add or replace columns, given as SQL, that are evaluated exactly once per row.
 
     After ``withColumn`` the optimizer may copy an expression into each filter and lambda that uses
     it, which would parse a document or build an index many times over. It never copies a
     generator, so the values pass through one that yields a single row.
     """
     values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({values})))")
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    return rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", f"inline(array(struct({values})))")
+
+
+def distinct_rows(mappings: DataFrame, structs: str, key: tuple[str, ...] = KEY) -> DataFrame:
+    """One row per distinct struct of each mapping's SQL array ``structs``, without a shuffle."""
+    return mappings.selectExpr(*key, f"inline({distinct_structs(structs)})")
+
+
+def grouped_rows(mappings: DataFrame, entries: str, *summaries: str) -> DataFrame:
+    """One row per mapping and ``key`` of its ``entries``, without a shuffle.
+
+    Each ``key`` is a struct, whose fields become columns. ``summaries`` are SQL select items on its ``values``.
+    """
+    return mappings.selectExpr(*KEY, f"inline({group_entries(entries)})").selectExpr(*KEY, "key.*", *summaries)
+
+
+def struct_of(fields: dict[str, str], *names: str) -> str:
+    """SQL for a struct of the SQL ``fields`` by name, or of only those with these ``names``."""
+    return f"struct({', '.join(f'{fields[name]} AS {name}' for name in names or fields)})"

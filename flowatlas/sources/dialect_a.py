@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flowatlas.functions.arrays import let
+from flowatlas.nested import compute
 from flowatlas.sources import documents
 from flowatlas.sources.documents import IS_SOUND, DocumentKind
-from flowatlas.sources.layout import Integer, Many, Text, part_names, prune
+from flowatlas.sources.layout import Families, Integer, Many, Text, part_names, prune
 
 NAME = "A"
 
@@ -68,17 +71,24 @@ _FOLDER = {
 
 EXPORT = DocumentKind("POWERMART", {"folders": Many("REPOSITORY/FOLDER", _FOLDER)})
 
-# A mapping's arrays, from the mapping ``m`` and its folder ``f``. A reusable transformation goes by
+_COLUMN = {name: _PORT[name] for name in ("name", "data_type", "precision", "scale")}
+_ALL_DEFINITIONS = Families({
+    role: Many(f"REPOSITORY/FOLDER/{role}", {"name": Text("NAME"), "columns": Many(f"{role}FIELD", _COLUMN)})
+    for role in ("SOURCE", "TARGET")
+})
+DEFINITIONS = DocumentKind(EXPORT.root, {"definitions": _ALL_DEFINITIONS})
+
+# A mapping's arrays that draw on the ``shared`` definitions of its folder. A reusable transformation goes by
 # the name of the instance that uses it.
-_ARRAYS = {
+_WITH_SHARED = {
     "transformations": """
-        concat(m.transformations, flatten(transform(
-            filter(m.instances, i -> i.reusable = 'YES'),
-            i -> transform(filter(f.transformations, t -> t.name = i.transformation_name),
+        concat(transformations, flatten(transform(
+            filter(instances, i -> i.reusable = 'YES'),
+            i -> transform(filter(shared.transformations, t -> t.name = i.transformation_name),
                            t -> struct(i.name AS name, {definition})))))""",
-    "instances": "m.instances",
-    "connectors": "m.connectors",
-    "target_definitions": "filter(f.target_definitions, d -> array_contains(m.instances.transformation_name, d.name))",
+    "target_definitions": let(
+        "used", "instances.transformation_name", "filter(shared.target_definitions, d -> array_contains(used, d.name))"
+    ),
 }
 
 
@@ -102,14 +112,19 @@ def folders(exports: DataFrame, parts: Collection[str] | None = None) -> DataFra
 def scan(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
     """The rows of :func:`mappings`, with ``status``, and one row for each file without mappings."""
     parts = _complete(parts)
+    shared = [name for name in _WITH_SHARED if name in parts]
+    own = [f"m.{name} AS {name}" for name in prune(_MAPPING, parts) if name != "name"]
+    mapping = ", ".join(["m.name AS mapping_name", "f.name AS folder_name", "folder_no AS folder_no", *own])
+    of_folder = ", ".join(["f.name AS name", *(f"f.{name} AS {name}" for name in shared)])
+    # Definitions join a mapping only once it has its own row. Within the file's, their copies could fill the heap.
+    exploded = documents.explode_mappings(
+        parse(exports, parts).selectExpr("*", f"transform(folders, f -> struct({of_folder})) AS definitions"),
+        f"flatten(transform(folders, (f, folder_no) -> transform(f.mappings, m -> struct({mapping}))))",
+        "folders",
+    ).withColumn("shared", F.expr("get(definitions, folder_no)"))
     definition = ", ".join(f"t.{name} AS {name}" for name in prune(_TRANSFORMATION, parts) if name != "name")
-    arrays = [f"{sql.format(definition=definition)} AS {name}" for name, sql in _ARRAYS.items() if name in parts]
-    fields = ", ".join(["m.name AS mapping_name", "f.name AS folder_name", *arrays])
-    return documents.explode_mappings(
-        parse(exports, parts),
-        EXPORT,
-        f"flatten(transform(folders, f -> transform(f.mappings, m -> struct({fields}))))",
-    )
+    arrays = {name: _WITH_SHARED[name].format(definition=definition) for name in shared}
+    return (compute(exploded, **arrays) if arrays else exploded).drop("definitions", "folder_no", "shared")
 
 
 def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
@@ -121,6 +136,11 @@ def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFr
     return documents.only_mappings(scan(exports, parts))
 
 
+def definitions(exports: DataFrame) -> DataFrame:
+    """Add ``dialect``, ``status`` and the ``definitions`` of all sources and targets, with their ``columns``."""
+    return documents.parse(exports, DEFINITIONS).selectExpr(f"'{NAME}' AS dialect", "*")
+
+
 def _complete(parts: Collection[str] | None) -> set[str]:
     if parts is None:
         return part_names(EXPORT.layout)

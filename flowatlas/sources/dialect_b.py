@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flowatlas.functions.arrays import let
 from flowatlas.functions.text import text_before
+from flowatlas.nested import compute
 from flowatlas.sources import documents
 from flowatlas.sources.documents import DocumentKind
 from flowatlas.sources.layout import Families, Integer, Many, One, Text, part_names, prune
@@ -114,13 +117,32 @@ _INSTANCE = {
 }
 _MAPPING = {
     "name": Text("name"),
-    "transformations": Many("transformations/AbstractTransformation", _TRANSFORMATION, or_in_root=True),
+    "transformations": Many("transformations/AbstractTransformation", _TRANSFORMATION, optional=True),
     "instances": Many("instances/Instance", _INSTANCE),
 }
-_ROOT = {"mappings": Many("Mapping", _MAPPING), "flat_files": Many("FlatByteDataSource", _FLAT_FILE)}
+_ROOT = {
+    "mappings": Many("Mapping", _MAPPING),
+    "transformations": Many("transformations/AbstractTransformation", _TRANSFORMATION),
+    "flat_files": Many("FlatByteDataSource", _FLAT_FILE),
+}
 
 EXPORT = DocumentKind("IMX", _ROOT)
 
+_COLUMN = {"name": Text("name"), "precision": Integer("precision"), "scale": Integer("scale")}
+_DEFINITION_PATHS = {
+    "in_mapping": ("Mapping/transformations/AbstractTransformation/anonymousDso", _FEATURE_PATH),
+    "in_root": ("transformations/AbstractTransformation/anonymousDso", _FEATURE_PATH),
+    "flat_file": ("FlatByteDataSource", f"defaultGenerator/{_FEATURE_PATH}"),
+}
+_ALL_DEFINITIONS = Families({
+    family: Many(path, {"name": Text("name"), "columns": Many(columns, _COLUMN)})
+    for family, (path, columns) in _DEFINITION_PATHS.items()
+})
+DEFINITIONS = DocumentKind(EXPORT.root, {"definitions": _ALL_DEFINITIONS})
+
+# SQL for those of a mapping's transformations that an instance stands for. Lineage needs no others.
+PLACED_TRANSFORMATIONS = let("placed", "instances.name", "filter(transformations, t -> array_contains(placed, t.name))")
+
 
 def parse(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
     """Add ``dialect``, ``status``, ``mapping_count`` and the arrays below the root to each delivered file.
@@ -134,17 +156,26 @@ def parse(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame
 
 def scan(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
     """The rows of :func:`mappings`, with ``status``, and one row for each file without mappings."""
-    parts = _complete(parts)
-    fields = ["m.name AS mapping_name"]
-    if "transformations" in parts:
-        fields.append(f"{_transformations(parts)} AS transformations")
-    if "instances" in parts:
-        fields.append("m.instances AS instances")
-    return documents.explode_mappings(
-        parse(exports, parts),
-        EXPORT.only(parts),
-        f"transform(mappings, m -> struct({', '.join(fields)}))",
-    )
+    return _explode(exports, _complete(parts)).drop("shares", "sharers")
+
+
+def compact_scan(exports: DataFrame) -> DataFrame:
+    """Like :func:`scan`, but fit to be stored, since the root's transformations are not repeated for each mapping.
+
+    Of the mappings that share them, only the first holds all; the others hold those that they place. That is
+    enough for lineage and the Main report. For anything else, :func:`with_all_transformations` restores the lists.
+    """
+    is_first = "mapping_no = get(sharers, 0).mapping_no"
+    return compute(
+        _explode(exports, _complete(None)),
+        transformations=f"if(shares AND NOT {is_first}, {PLACED_TRANSFORMATIONS}, transformations)",
+        users=f"CASE WHEN NOT shares THEN array(struct(mapping_no, mapping_name)) WHEN {is_first} THEN sharers END",
+    ).drop("shares", "sharers")
+
+
+def with_all_transformations(compact: DataFrame) -> DataFrame:
+    """The key and all ``transformations`` of each mapping in the rows of :func:`compact_scan`."""
+    return compact.selectExpr("export_id", "inline(users)", "transformations")
 
 
 def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
@@ -156,12 +187,37 @@ def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFr
     return documents.only_mappings(scan(exports, parts))
 
 
-def _transformations(parts: Collection[str]) -> str:
+def definitions(exports: DataFrame) -> DataFrame:
+    """Add ``dialect``, ``status`` and the ``definitions`` of all tables and flat files, with their ``columns``."""
+    return documents.parse(exports, DEFINITIONS).selectExpr(f"'{NAME}' AS dialect", "*")
+
+
+def _explode(exports: DataFrame, parts: Collection[str]) -> DataFrame:
+    """The rows of :func:`scan`, with whether a mapping ``shares`` the root's list and the ``sharers`` in its file.
+
+    That list joins a mapping only once it has its own row. Within the file's, the copies could fill the heap.
+    """
+    files = parse(exports, parts)
+    fields = ["m.name AS mapping_name", *["m.instances AS instances"] * ("instances" in parts)]
+    if "transformations" in parts:
+        fields += [f"{_completed('m.transformations', parts)} AS own", "m.transformations IS NULL AS shares"]
+        sharer = "if(m.transformations IS NULL, struct(place + 1 AS mapping_no, m.name AS mapping_name), NULL)"
+        sharers = f"array_compact(transform(mappings, (m, place) -> {sharer}))"
+        files = compute(files, transformations=_completed("transformations", parts), sharers=sharers)
+    spent = [name for name in ("mappings", "flat_files") if name in parts]
+    rows = documents.explode_mappings(files, f"transform(mappings, m -> struct({', '.join(fields)}))", *spent)
+    if "transformations" not in parts:
+        return rows
+    return rows.withColumn("transformations", F.expr("if(shares, transformations, own)")).drop("own")
+
+
+def _completed(transformations: str, parts: Collection[str]) -> str:
+    """SQL that gives each of the ``transformations`` its ``kind`` and its ``flat_files``."""
     fields = [f"t.`{name}` AS `{name}`" for name in prune(_TRANSFORMATION, parts)]
     fields.append(f"{text_before('t.type', ':')} AS kind")
     if "flat_files" in parts:
         fields.append("filter(flat_files, f -> f.id = t.data_object_id) AS flat_files")
-    return f"transform(m.transformations, t -> struct({', '.join(fields)}))"
+    return f"transform({transformations}, t -> struct({', '.join(fields)}))"
 
 
 def _complete(parts: Collection[str] | None) -> set[str]:

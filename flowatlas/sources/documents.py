@@ -1,16 +1,26 @@
-"""Parse whole XML files and check their soundness in the same pass."""
+"""Parse whole XML files and check their soundness in the same pass.
+
+Spark's own parser reads all ordinary files. It has limits on depth and size, knows no entities and overlooks some
+damage, so it never has the last word against a file, nor for an unusual one: those go to
+:mod:`flowatlas.sources.strict_xml` within the same task. Both give the same result for any file that both can read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from flowatlas.functions.arrays import let
 from flowatlas.functions.text import literal
-from flowatlas.functions.xml import from_xml, from_xml_in_pieces, has_long_values
-from flowatlas.sources.layout import ATTRIBUTE_PREFIX, ROOT, Layout, Text, part_names, projection, prune, xml_type
+from flowatlas.nested import compute
+from flowatlas.sources.layout import ATTRIBUTE_PREFIX, ROOT, Layout, name_tree, part_names, projection, prune, xml_type
+from flowatlas.sources.strict_xml import read_documents
 
 SOUND = "sound"
 IS_SOUND = f"status = '{SOUND}'"
@@ -27,8 +37,17 @@ _PROLOG = r"""(?sx) \A \x{FEFF}?
     )*+
     (?= < (?: [^\s/>:]++ : )? ( [^\s/>]++ ) )"""
 
-# A character code or CDATA section may not follow the root, but if blank would go unnoticed in the envelope.
-_CODED_BLANK_AT_END = r"(?:;|\]\]>)\s*+\z"
+# An ordinary file starts with no more than a usual declaration, comments and the name of a DTD, and ends with a tag.
+# Its characters lie below U+FFFE, and it does not mention the envelope.
+_ORDINARY_PROLOG = r"""(?x) \A \x{FEFF}?
+    (?: <\?xml \x20++ version=(?:"1\.0"|'1\.0') (?: \x20++ encoding=(?:"\p{Alpha}[\w.-]*+"|'\p{Alpha}[\w.-]*+') )?
+        (?: \x20++ standalone="(?:yes|no)" )? \x20*+ \?> )?
+    {misc} (?: <!DOCTYPE \x20++ \p{Alpha}++ (?: \x20++ SYSTEM \x20++ "[\w./:-]*+" )? > {misc} )?
+    (?= < (?: [\w.-]++ : )? ( [\w.-]++ ) [\s/>] )""".replace(
+    "{misc}", r"(?: [\x20\t\r\n]++ | <!-- (?: -?[^-\x00-\x08\x0B\x0C\x0E-\x1F]++ )*+ --> )*+"
+)
+_ORDINARY_END = r"[\w/]>[ \t\r\n]*+\z"
+_UNUSUAL_CHARACTER = r"[^\x00-\x{FFFD}]"
 
 # The decimal and hexadecimal character codes that cover the ASCII letters.
 _ENCODED_LETTER = r"&#(?:0*+(?:[6-9]|1[0-2])\d|x0*+[4-7]\p{XDigit});"
@@ -70,50 +89,36 @@ def mentioning(files: DataFrame, *words: str) -> DataFrame:
 
 
 def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:
-    """Add ``status``, ``root_name`` and the layout's columns to each row, from its ``xml``.
+    """Add ``status``, ``root_name`` and the layout's columns to each row. Only unsound files keep their ``xml``.
 
     ``status`` is ``sound``, or else ``empty``, ``malformed`` or ``wrong_root``. No content fails the
     job, and no DTD or external entity is ever fetched. A file that is not sound holds nothing, not
     even what was complete before the damage.
+
+    This turns on the session's ``spark.sql.caseSensitive``, without which Spark would mix up ``NAME`` and ``name``.
     """
-    schema = (
-        f"`{kind.root}` {xml_type(kind.layout)}, `{ATTRIBUTE_PREFIX}root` string, "
-        "`#text` array<string>, `#others` array<string>, `#damaged` string"
-    )
-    arguments = _in_envelope("xml"), schema, _PARSER_OPTIONS
-    envelope = f"if({has_long_values('xml')}, {from_xml_in_pieces(*arguments)}, {from_xml(*arguments)})"
+    files.sparkSession.conf.set("spark.sql.caseSensitive", "true")
+    read = compute(files, document=_read_ordinary(kind)).withColumn("xml", F.expr("if(document IS NULL, xml, NULL)"))
+    read = read.withColumn("document", F.coalesce("document", _read_strictly(kind, read.schema["document"].dataType)))
 
-    roots, found_name = f"envelope.`{kind.root}`", f"envelope.`{ATTRIBUTE_PREFIX}root`"
+    is_sound = f"document.root_name = '{kind.root}'"
     status = rf"""
-        CASE WHEN envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND {found_name} IS NOT NULL
-                  AND coalesce(array_size({roots}), 0) + coalesce(array_size(envelope.`#others`), 0) = 1
-                 THEN if({found_name} = '{kind.root}', '{SOUND}', 'wrong_root')
-             WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed'
-             ELSE 'empty' END"""
-    columns = ", ".join([f"{status} AS status", f"{found_name} AS root_name", *projection(kind.layout)])
-    row = let(ROOT, f"if({status} = '{SOUND}', {roots}[0], NULL)", f"struct({columns})")
-    # Through a generator, as in ``compute``, so that no filter on the result can repeat the parse.
-    return files.selectExpr("*", f"inline(array({let('envelope', envelope, row)}))")
+        CASE WHEN {is_sound} THEN '{SOUND}' WHEN document IS NOT NULL THEN 'wrong_root'
+             WHEN xml RLIKE '[^ \t\r\n]' THEN 'malformed' ELSE 'empty' END"""
+    verdict = [f"if({is_sound}, NULL, xml) AS xml", f"{status} AS status", "document.root_name AS root_name"]
+    columns = ", ".join([*verdict, *projection(kind.layout)])
+    row = let(ROOT, f"if({is_sound}, document.root, NULL)", f"struct({columns})")
+    # Through a generator, as in ``compute``, so that no filter on the result can repeat the work.
+    return read.selectExpr("* EXCEPT (xml, document)", f"inline(array({row}))")
 
 
-def sound_files(files: DataFrame, kind: DocumentKind) -> DataFrame:
-    """The rows of ``files`` that are sound documents of this kind, unchanged."""
-    # The parser needs something to read, so it is given the cheapest layout there is.
-    return parse(files, DocumentKind(kind.root, {"name": Text("name")})).where(IS_SOUND).select(*files.columns)
-
-
-def explode_mappings(parsed: DataFrame, kind: DocumentKind, mappings: str) -> DataFrame:
-    """Replace the layout's columns by the fields of each struct in the SQL expression ``mappings``.
+def explode_mappings(parsed: DataFrame, mappings: str, *spent: str) -> DataFrame:
+    """Replace the columns ``spent`` by the fields of each struct in the SQL expression ``mappings``.
 
     ``mapping_no`` numbers them from 1. A file without any keeps one row, with a null ``mapping_no``,
-    so that it can still supersede an older version or be quarantined. Only unsound files keep their
-    ``xml``.
+    so that it can still supersede an older version or be quarantined.
     """
-    exploded = parsed.selectExpr(
-        f"* EXCEPT (xml, {', '.join(kind.layout)})",
-        f"if({IS_SOUND}, NULL, xml) AS xml",
-        f"posexplode_outer({mappings}) AS (place, mapping)",
-    )
+    exploded = parsed.selectExpr(f"* EXCEPT ({', '.join(spent)})", f"posexplode_outer({mappings}) AS (place, mapping)")
     return exploded.selectExpr("* EXCEPT (place, mapping)", "place + 1 AS mapping_no", "mapping.*")
 
 
@@ -127,11 +132,35 @@ def root_name(xml: str) -> str:
     return f"regexp_extract({xml}, {literal(_PROLOG)}, 1)"
 
 
-def _in_envelope(xml: str) -> str:
-    """SQL that wraps the root, and whatever follows it, in one more element.
+def _read_ordinary(kind: DocumentKind) -> str:
+    """SQL for the ``root_name`` and ``root`` of an ordinary, sound file; null for any other.
 
-    ``from_xml`` ignores the name of the outermost element and stops reading at its end. One level
-    down, a foreign root, a second root and trailing text all become visible.
+    ``from_xml`` ignores the name of the outermost element and stops reading at its end. So the root and whatever
+    follows it get an envelope, in which a foreign root, a second root and trailing text all become visible.
     """
-    wrapped = f"""regexp_replace({xml}, {literal(_PROLOG)}, '$0<{_ENVELOPE} root="$1">') || '</{_ENVELOPE}>'"""
-    return f"if(string(substr(binary({xml}), -64)) RLIKE {literal(_CODED_BLANK_AT_END)}, NULL, {wrapped})"
+    is_ordinary = f"""xml RLIKE {literal(_ORDINARY_PROLOG)} AND NOT contains(xml, '{_ENVELOPE}')
+        AND string(substr(binary(xml), -64)) RLIKE {literal(_ORDINARY_END)}
+        AND (length(xml) = octet_length(xml) OR xml NOT RLIKE {literal(_UNUSUAL_CHARACTER)})"""
+    wrapped = f"regexp_replace(xml, {literal(_ORDINARY_PROLOG)}, '<{_ENVELOPE}>') || '</{_ENVELOPE}>'"
+    extras = "`#text` array<string>, `#others` array<string>, `#damaged` string"
+    schema = literal(f"`{kind.root}` {xml_type(kind.layout)}, {extras}")
+    options = ", ".join(literal(word) for option in _PARSER_OPTIONS.items() for word in option)
+
+    roots = f"envelope.`{kind.root}`"
+    is_sound = f"""array_size({roots}) = 1
+        AND envelope.`#damaged` IS NULL AND envelope.`#text` IS NULL AND envelope.`#others` IS NULL"""
+    return let(
+        "envelope",
+        f"from_xml(if({is_ordinary}, {wrapped}, NULL), {schema}, map({options}))",
+        f"if({is_sound}, struct('{kind.root}' AS root_name, {roots}[0] AS root), NULL)",
+    )
+
+
+def _read_strictly(kind: DocumentKind, document: DataType) -> Column:
+    result = document.toNullable()
+    names, arrow_type = name_tree(kind.layout), to_arrow_type(result)
+
+    def read_strictly(texts: pa.Array) -> pa.Array:
+        return read_documents(texts, names, arrow_type)
+
+    return F.arrow_udf(read_strictly, result)(F.make_valid_utf8("xml"))

@@ -34,14 +34,14 @@ class Integer(Text):
 
 @dataclass(frozen=True)
 class Many:
-    """All elements at ``path`` as an array of structs in document order; never null.
+    """All elements at ``path`` as an array of structs in document order.
 
-    With ``or_in_root``, an element that lacks the path's first step takes the root's instead.
+    It is never null, unless it is ``optional`` and the element lacks even the path's first step.
     """
 
     path: str
     layout: Layout
-    or_in_root: bool = False
+    optional: bool = False
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def xml_type(layout: Layout) -> str:
             return "string"
         return f"array<struct<{', '.join(f'`{name}`: {type_of(child)}' for name, child in tree.items())}>>"
 
-    return type_of(_name_tree(layout))
+    return type_of(name_tree(layout))
 
 
 def node_paths(layout: Layout, root: str) -> list[str]:
@@ -102,7 +102,7 @@ def node_paths(layout: Layout, root: str) -> list[str]:
     def below(tree: dict | None, path: str) -> list[str]:
         return [path, *(found for name, child in (tree or {}).items() for found in below(child, f"{path}/{name}"))]
 
-    return below(_name_tree(layout), root)
+    return below(name_tree(layout), root)
 
 
 def projection(layout: Layout, element: str = ROOT, depth: int = 0) -> list[str]:
@@ -110,7 +110,7 @@ def projection(layout: Layout, element: str = ROOT, depth: int = 0) -> list[str]
     return [f"{_value(place, element, depth)} AS `{name}`" for name, place in layout.items()]
 
 
-def _name_tree(layout: Layout) -> dict:
+def name_tree(layout: Layout) -> dict:
     """The XML names that the layout reads, where an element is a dict and an attribute is None."""
     root: dict = {}
 
@@ -124,9 +124,8 @@ def _name_tree(layout: Layout) -> dict:
             match place:
                 case Text(attribute, path):
                     below(tree, path)[ATTRIBUTE_PREFIX + attribute] = None
-                case Many(path, children, or_in_root):
-                    for owner in (tree, root) if or_in_root else (tree,):
-                        declare(children, below(owner, path))
+                case Many(path, children):
+                    declare(children, below(tree, path))
                 case Families(members):
                     declare(members, tree)
 
@@ -156,13 +155,13 @@ def _value(place: Place, element: str, depth: int) -> str:
 def _structs(place: Many, element: str, depth: int, *extra_items: str) -> str:
     child = f"e{depth}"
     items = ", ".join([*extra_items, *projection(place.layout, child, depth + 1)])
-    elements = _descend(element, place.path, place.or_in_root)
-    return f"coalesce(transform({elements}, {child} -> struct({items})), array())"
+    structs = f"transform({_descend(element, place.path)}, {child} -> struct({items}))"
+    return structs if place.optional else f"coalesce({structs}, array())"
 
 
-def _descend(element: str, path: str, or_in_root: bool = False) -> str:
+def _descend(element: str, path: str) -> str:
     first, *rest = path.split("/")
-    found = f"coalesce({element}.`{first}`, {ROOT}.`{first}`)" if or_in_root else f"{element}.`{first}`"
+    found = f"{element}.`{first}`"
     for step in rest:
         found = f"flatten(array_compact({found}.`{step}`))"
     return found

@@ -22,10 +22,17 @@ _EXTENSIONS = Families({
 
 WORKFLOW = DocumentKind("POWERMART", {"extensions": _EXTENSIONS})
 
+_SESSION = {"mapping_name": Text("MAPPINGNAME"), "extensions": Many("SESSIONEXTENSION", _EXTENSION)}
+_SESSIONS = Families({
+    "in_folder": Many("REPOSITORY/FOLDER/SESSION", _SESSION),
+    "in_workflow": Many("REPOSITORY/FOLDER/WORKFLOW/SESSION", _SESSION),
+})
+SESSIONS = DocumentKind(WORKFLOW.root, {"sessions": _SESSIONS})
+
 
 def scan(workflow_exports: DataFrame) -> DataFrame:
     """Add ``status`` and the ``extensions`` of all its sessions to each file. Only unsound ones keep their ``xml``."""
-    return documents.parse(workflow_exports, WORKFLOW).selectExpr("* EXCEPT (xml)", f"if({IS_SOUND}, NULL, xml) AS xml")
+    return documents.parse(workflow_exports, WORKFLOW)
 
 
 def connections_of(scanned: DataFrame) -> DataFrame:
@@ -37,3 +44,8 @@ def connections_of(scanned: DataFrame) -> DataFrame:
 def connections(workflow_exports: DataFrame) -> DataFrame:
     """Which connection each source and target instance uses, by ``workflow_id`` and ``object_name``."""
     return connections_of(scan(workflow_exports))
+
+
+def sessions(workflow_exports: DataFrame) -> DataFrame:
+    """Each sound workflow's ``sessions``, with the ``mapping_name`` that each runs and its ``extensions``."""
+    return documents.parse(workflow_exports, SESSIONS).where(IS_SOUND).select("workflow_id", "sessions")

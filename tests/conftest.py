@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.default.parallelism", "3")
+        .config("spark.sql.caseSensitive", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -48,7 +49,7 @@ def sample(data_root):
 @pytest.fixture(scope="session")
 def dirty(tmp_path_factory):
     """Random tables full of nulls, repeats and damage."""
-    return Corpus(write_tables(tmp_path_factory.mktemp("dirty"), **Dirt(7).tables()))
+    return Corpus(write_tables(tmp_path_factory.mktemp("dirty"), **Dirt(21).tables()))
 
 
 @pytest.fixture(scope="session")

@@ -111,7 +111,7 @@ class Dirt(random.Random):
             return self.node("SESSIONEXTENSION", *connection, SINSTANCENAME=STEPS, TYPE=["READER", "WRITER"])
 
         def sessions():
-            return self.some(2, lambda: self.node("SESSION", *self.some(12, extension)))
+            return self.some(5, lambda: self.node("SESSION", *self.some(12, extension), MAPPINGNAME=STEPS))
 
         return element("POWERMART/REPOSITORY/FOLDER", *sessions(), self.node("WORKFLOW", *sessions()))
 
@@ -132,6 +132,8 @@ class Dirt(random.Random):
         )
         groups = self.nodes(2, "GROUP", NAME=GROUPS, EXPRESSION=[None, *FORMULAS])
         settings = self.nodes(5, "TABLEATTRIBUTE", NAME=SETTINGS, VALUE=FORMULAS)
+        if kind == "Lookup Procedure":
+            settings += self.nodes(2, "TABLEATTRIBUTE", NAME=["Lookup table name"], VALUE=TABLES)
         return self.node("TRANSFORMATION", *ports, *groups, *settings, NAME=[name], TYPE=[kind])
 
     def mapping_a(self):
@@ -165,11 +167,15 @@ class Dirt(random.Random):
         return self.node("MAPPING", *transformations, *self.some(10, instance), *self.some(24, connector), NAME=STEPS)
 
     def export_a(self):
+        def definition(role, names):
+            columns = self.nodes(4, f"{role}FIELD", NAME=FIELDS, DATATYPE=["int", ""], PRECISION=SIZES, SCALE=["0"])
+            return self.node(role, *columns, NAME=names, BUSINESSNAME=["", "Sales"], DATABASETYPE=["DB"])
+
         def folder():
             return self.node(
                 "FOLDER",
-                *self.nodes(2, "SOURCE", NAME=TABLES, BUSINESSNAME=["", "Sales"], DATABASETYPE=["DB"]),
-                *self.some(4, lambda: self.node("TARGET", *self.nodes(4, "TARGETFIELD", NAME=FIELDS), NAME=TABLES[:4])),
+                *self.some(2, lambda: definition("SOURCE", TABLES)),
+                *self.some(4, lambda: definition("TARGET", TABLES[:4])),
                 *self.some(3, lambda: self.transformation_a(self.choice(TABLES[:4]), self.choice(TYPES_A))),
                 *self.some(3, self.mapping_a),
                 NAME=["dev", "prod"],
@@ -178,7 +184,7 @@ class Dirt(random.Random):
         return element("POWERMART/REPOSITORY", *self.some(3, folder))
 
     def features(self):
-        columns = self.nodes(4, "StructuralFeature", **{"imx:id": FIELD_IDS}, name=FIELDS)
+        columns = self.nodes(4, "StructuralFeature", **{"imx:id": FIELD_IDS}, name=FIELDS, precision=["1"], scale=SIZES)
         return self.node("ownedCapabilityTypes/ComplexType/features", *columns)
 
     def interfaces_b(self, outer, inner, family):

@@ -13,7 +13,7 @@ def test_types_are_the_narrowest_that_fit_all_files(spark):
         '<r><a n="1" x="1" id="01" on="true" dir.="" xmlns:p="urn:p"/><b/></r>',
         '<r><p:a n="-20" x="1.5" id="2" on="false"/><a n="" x="3" id="T1"/></r>',
     ]
-    files = spark.createDataFrame([("t", text) for text in texts], "table_name string, xml string").repartition(2)
+    files = spark.createDataFrame([("t", "r", text) for text in texts], ["table_name", "expected_root", "xml"])
     assert_rows(
         tuples(profiling.infer_schema(files), "column_name", "data_type", "nullable"),
         [

@@ -3,16 +3,30 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowatlas.operators import profiling
 from flowatlas.sources import dialect_a, dialect_b, documents, folder
 from flowatlas.sources.layout import Families, Integer, Many, One, Text, node_paths
+from flowatlas.sources.tables import read_table
 from tests.documents import element, export_a, mapping_a, table, workflow
 from tests.model import deliveries as model
 from tests.model.corpus import parse_xml
 from tests.rows import assert_rows, tuples
 
 GOOD = export_a(mapping_a("sq tgt"))
-DEEP = "<a>" * 990 + "</a>" * 990
+DEEP = "<a>" * 5000 + "</a>" * 5000
+BOMB = "".join(f'<!ENTITY e{number + 1} "{f"&e{number};" * 10}">' for number in range(9))
+
+# Well-formed files that hold the mapping ``m``, each beyond what Spark's own parser can read.
+UNUSUAL = {
+    "deep": GOOD.replace("</FOLDER>", f"{DEEP}</FOLDER>"),
+    "many attributes": export_a(element("MAPPING", NAME="m", **{f"a{number}": "" for number in range(1500)})),
+    "long attributes": export_a(element("MAPPING", NAME="m", **{f"a{number}": "x" * 15_000 for number in range(40)})),
+    "entity": '<!DOCTYPE POWERMART [<!ENTITY own "m">]>' + GOOD.replace('"m"', '"&own;"'),
+    "default": '<!DOCTYPE POWERMART [<!ATTLIST MAPPING NAME CDATA "m">]>' + export_a("<MAPPING/>"),
+    "version 1.1": '<?xml version="1.1"?>' + export_a('<MAPPING\x85NAME="m" NOTE="&#1;"/>'),
+}
 
 # Made up for the test: one good document, dressed up or deliberately corrupted in many ways.
 VERDICTS = {
@@ -25,7 +39,8 @@ VERDICTS = {
         f"<!DOCTYPE POWERMART [<!-- it's ]> --><!ELEMENT POWERMART ANY>]>{GOOD}",
         '<p:POWERMART xmlns:p="urn:p"><![CDATA[</p:POWERMART>]]></p:POWERMART>',
         "<!-- -->" * 20_000 + GOOD,
-        f"<POWERMART>{DEEP}</POWERMART>",
+        GOOD + " " * 70,
+        *UNUSUAL.values(),
     ],
     "empty": [None, "", " \t\r\n"],
     "malformed": [
@@ -39,6 +54,17 @@ VERDICTS = {
         GOOD + "</POWERMART>",
         GOOD + "<!-- unclosed",
         GOOD + "&#32;",
+        GOOD + "&#32;" + " " * 70,
+        GOOD + "&#32;<!-- end -->",
+        GOOD + "</flowatlas.envelope><a>",
+        GOOD.replace('"m"', '"\uffff"'),
+        GOOD.replace('"m"', '"&#xFFFF;"'),
+        GOOD.replace('"m"', '"&#1;"'),
+        f"<!-- a -- b -->{GOOD}",
+        f"<!-- \x01 -->{GOOD}",
+        f"\x0b{GOOD}",
+        f'<?xml version="1.0" encoding="?"?>{GOOD}',
+        f'<!DOCTYPE POWERMART [<!ENTITY e0 "ha">{BOMB}]><POWERMART>&e9;</POWERMART>',
         GOOD + "<![CDATA[ ]]>",
         "x" + GOOD,
         " <?xml version='1.0'?>" + GOOD,
@@ -65,6 +91,7 @@ def test_verdicts_on_randomly_damaged_files_agree_with_another_parser(spark, sam
     originals = sorted((file.xml[file.xml.index("<POWERMART") :] for file in sample.sound("A")), key=len)[:30]
     # Made up for the test: fragments that deliberately corrupt the samples, or by chance do not.
     fragments = ["", *'<>/&"= x\0', "]]>", "--", "<a>", "</a>", "<a/>", "&#0;", "&#xD800;"]
+    fragments += [*"\ufffe😀é×\x0b:", "&#xFFFE;", "&nbsp;", "<!--", "<?xml?>", "<?a?>", "<![CDATA[]]>"]
     texts = []
     for text in draw.choices(originals, k=3000):
         start = draw.randrange(len(text))
@@ -83,6 +110,26 @@ def test_unsound_files_hold_nothing_and_spare_their_neighbours(spark):
     assert tuples(dialect_a.mappings(exports), "export_id", "mapping_name") == [(1, "m")]
 
 
+def test_unusual_files_give_their_mappings(spark):
+    mappings = dialect_a.mappings(table(spark, "exports_a", *UNUSUAL.values()))
+    assert tuples(mappings, "mapping_name") == [("m",)] * len(UNUSUAL)
+
+
+@pytest.mark.parametrize(("dialect", "name"), [(dialect_a, "exports_a"), (dialect_b, "exports_b")])
+@pytest.mark.parametrize("tables", ["dirty", "sample"])
+def test_both_parsers_read_the_same(spark, request, tables, dialect, name):
+    files = read_table(spark, request.getfixturevalue(tables).path, name)
+    unusual = files.withColumn("xml", F.expr("xml || '<?made-unusual?>'"))
+    assert dialect.mappings(unusual).collect() == dialect.mappings(files).collect()
+
+
+def test_the_walk_over_all_elements_sees_exactly_the_sound_files(spark):
+    texts = [text for verdict in VERDICTS.values() for text in verdict]
+    files = table(spark, "exports_a", *texts).selectExpr("*", "'POWERMART' AS expected_root")
+    seen = profiling.schema_variants(files).select("export_id")
+    assert_rows(seen, [(number,) for number, text in enumerate(texts, 1) if text in VERDICTS["sound"]])
+
+
 def test_values_stay_as_written(spark):
     names = ["T1", "01", " padded ", "", None, "null", 'a\r\n\t"\\<&', "名😀", "x" * 2_000_000]
     exports = table(spark, "exports_a", export_a(*(element("MAPPING", NAME=name) for name in names)))
@@ -138,8 +185,8 @@ def test_only_a_mapping_without_a_list_takes_the_roots_transformations(spark):
     assert tuples(mappings, "mapping_no", "transformations.name") == [(1, ["shared"]), (2, [])]
 
 
-def test_case_sensitive_session_tells_elements_apart_by_case(spark, settings):
-    settings({"spark.sql.caseSensitive": "true"})
+def test_a_session_with_default_settings_tells_elements_apart_by_case(spark, settings):
+    settings({"spark.sql.caseSensitive": "false"})
     text = export_a(element("mapping", NAME="other"), element("MAPPING", name="other"))
     assert tuples(dialect_a.mappings(table(spark, "exports_a", text)), "mapping_name") == [(None,)]
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import index_by, let, lookup, sorted_list
+from flowatlas.functions.arrays import distinct_structs, for_each, index_by, let, lookup, or_one_null
 from flowatlas.functions.graphs import edge
 from flowatlas.functions.text import arrow
-from flowatlas.nested import KEY, STEP_LINK, compute
+from flowatlas.nested import FIELD_MAP, STEP_LINK, compute, distinct_rows, grouped_rows, struct_of
 from flowatlas.operators.flatten_a import PORT_GROUP
 
 # SQL for the connectors that count as dataflow. A source and its qualifier are taken as one step.
@@ -24,11 +23,22 @@ _GROUPED_PORTS = let(
                 struct({PORT_GROUP} AS group_name, p.ref_field AS ref_field) AS port))))""",
 )
 
-# A field that leaves a router by an output group is a copy of the input field that it refers to.
-_RESOLVED_FROM_FIELD = """
-    CASE WHEN from_type = 'Router' AND from_port.group_name = 'INPUT' THEN NULL
-         WHEN from_type = 'Router' AND from_port.group_name IS NOT NULL THEN from_port.ref_field
-         ELSE from_field END"""
+# The columns of the port lineage, from a connector ``c`` and the ports at its ends. A field that leaves a router
+# by an output group is a copy of the input field that it refers to.
+_PORT_LINK = {
+    "from_transformation": "c.from_transformation",
+    "from_type": "c.from_type",
+    "from_group": "from_port.group_name",
+    "from_field": "c.from_field",
+    "resolved_from_field": """
+        CASE WHEN c.from_type = 'Router' AND from_port.group_name = 'INPUT' THEN NULL
+             WHEN c.from_type = 'Router' AND from_port.group_name IS NOT NULL THEN from_port.ref_field
+             ELSE c.from_field END""",
+    "to_transformation": "c.to_transformation",
+    "to_type": "c.to_type",
+    "to_group": "to_port.group_name",
+    "to_field": "c.to_field",
+}
 
 
 def connector_edges(connectors: str) -> str:
@@ -49,12 +59,12 @@ def index_ports(mappings: DataFrame) -> DataFrame:
 
 def port_lineage(mappings: DataFrame) -> DataFrame:
     """The distinct connectors, with the groups of their two ports and router outputs traced to the input."""
-    return _links(mappings, "connectors").distinct()
+    return distinct_rows(index_ports(mappings), _per_link("connectors", struct_of(_PORT_LINK)))
 
 
 def transformation_lineage(mappings: DataFrame) -> DataFrame:
     """Which transformation and group feeds which, each link once."""
-    return _links(mappings, DATAFLOW_CONNECTORS).select(*KEY, *STEP_LINK).distinct()
+    return distinct_rows(index_ports(mappings), _per_link(DATAFLOW_CONNECTORS, struct_of(_PORT_LINK, *STEP_LINK)))
 
 
 def target_field_mapping(mappings: DataFrame, router_only: bool = False) -> DataFrame:
@@ -62,38 +72,27 @@ def target_field_mapping(mappings: DataFrame, router_only: bool = False) -> Data
 
     ``router_only`` restricts the list to the fields that come straight from a router.
     """
-    links = _links(mappings, "filter(connectors, c -> c.to_type = 'Target Definition')")
-    if router_only:
-        links = links.where("from_type = 'Router'")
-    link = f"struct({', '.join(STEP_LINK)}, from_field, to_field, {arrow('resolved_from_field', 'to_field')} AS text)"
-    return links.groupBy(*KEY, F.col("to_transformation").alias("target_name")).agg(
-        F.lit("Manual").alias("field_map_option"), F.expr(sorted_list(f"collect_set({link}).text")).alias("field_map")
-    )
+    origin = "c.from_type = 'Router'" if router_only else "true"
+    text = arrow(_PORT_LINK["resolved_from_field"], "c.to_field")
+    entry = f"struct(struct(c.to_transformation AS target_name) AS key, {text} AS value, {struct_of(_PORT_LINK)})"
+    entries = _per_link(f"filter(connectors, c -> c.to_type = 'Target Definition' AND {origin})", entry)
+    return grouped_rows(index_ports(mappings), distinct_structs(entries), "'Manual' AS field_map_option", FIELD_MAP)
 
 
 def ports_rename(mappings: DataFrame) -> DataFrame:
     """Per link between two transformations, the sorted list of ``old->new`` for fields that change name."""
     renaming = "filter(connectors, c -> c.from_field != c.to_field AND c.to_type != 'Target Definition')"
-    texts = f"collect_set(struct(from_field, {arrow('from_field', 'to_field')} AS text)).text"
-    return _links(mappings, renaming).groupBy(*KEY, *STEP_LINK).agg(F.expr(sorted_list(texts)).alias("field_map"))
-
-
-def _links(mappings: DataFrame, connectors: str) -> DataFrame:
-    """One row per connector of the SQL array ``connectors`` and per pair of ports that its ends match."""
-    chosen = compute(index_ports(mappings), chosen=connectors)
-    links = chosen.selectExpr(*KEY, "grouped_ports", "inline(chosen)")
-    for end in ("from", "to"):
-        matches = lookup("grouped_ports", f"{end}_transformation", f"{end}_type", f"{end}_field")
-        links = links.selectExpr("*", f"explode_outer({matches}) AS {end}_port")
-    return links.selectExpr(
-        *KEY,
-        "from_transformation",
-        "from_type",
-        "from_port.group_name AS from_group",
-        "from_field",
-        f"{_RESOLVED_FROM_FIELD} AS resolved_from_field",
-        "to_transformation",
-        "to_type",
-        "to_port.group_name AS to_group",
-        "to_field",
-    )
+    text = arrow("c.from_field", "c.to_field")
+    entry = f"struct({struct_of(_PORT_LINK, *STEP_LINK)} AS key, {text} AS value, c.from_field)"
+    return grouped_rows(index_ports(mappings), distinct_structs(_per_link(renaming, entry)), FIELD_MAP)
+
+
+def _per_link(connectors: str, item: str) -> str:
+    """SQL for ``item`` for each ``c`` of the ``connectors`` and each ``from_port`` and ``to_port`` that it matches."""
+    ports = {
+        f"{end}_port": or_one_null(
+            lookup("grouped_ports", f"c.{end}_transformation", f"c.{end}_type", f"c.{end}_field")
+        )
+        for end in ("from", "to")
+    }
+    return for_each(item, c=connectors, **ports)

@@ -7,13 +7,22 @@ two can disagree, which :func:`lineage_gaps` shows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import flat_map, index_by, let, lookup, lookup_all, sorted_list
+from flowatlas.functions.arrays import (
+    distinct_structs,
+    flat_map,
+    for_each,
+    index_by,
+    let,
+    lookup,
+    lookup_all,
+    or_one_null,
+)
 from flowatlas.functions.graphs import edge, edges_among
 from flowatlas.functions.text import arrow
-from flowatlas.nested import KEY, STEP_LINK, compute
+from flowatlas.nested import FIELD_MAP, KEY, compute, distinct_rows, grouped_rows, struct_of
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
+from flowatlas.sources.dialect_b import PLACED_TRANSFORMATIONS
 
 # SQL for an edge between instance names for each outline link that leads to an instance, and for the
 # distinct ones among them whose two ends both name a transformation.
@@ -25,9 +34,9 @@ OUTLINE_EDGES = let(
 )
 TRANSFORMATION_EDGES = edges_among(OUTLINE_EDGES, "transformations.name")
 
-_KINDS = index_by("transformations", "name", value="kind")
+_KINDS = index_by(PLACED_TRANSFORMATIONS, "name", value="kind")
 _FIELDS = f"""
-    flatten(transform(transformations, t -> transform({CATALOG_ENTRIES}, e -> struct(
+    flatten(transform({PLACED_TRANSFORMATIONS}, t -> transform({CATALOG_ENTRIES}, e -> struct(
         t.name AS transformation_name, e.field_id AS field_id,
         struct(t.name AS transformation_name, e.port_name AS port_name, e.group_name AS group_name) AS names))))"""
 _RESOLVED_PORTS = let(
@@ -40,12 +49,12 @@ _RESOLVED_PORTS = let(
     ),
 )
 
-# The columns of the port lineage, from a port's own names and those of the ports before and after it.
+# The columns of the port lineage, from a port ``p`` and the names of the ports ``before`` and ``after`` it.
 _PORT_LINK = {
-    "port_id": "port_id",
-    "transformation_name": "names.transformation_name",
-    "port_name": "names.port_name",
-    "group_name": "names.group_name",
+    "port_id": "p.port_id",
+    "transformation_name": "p.names.transformation_name",
+    "port_name": "p.names.port_name",
+    "group_name": "p.names.group_name",
     "from_transformation": "before.transformation_name",
     "from_port_name": "before.port_name",
     "from_group": "before.group_name",
@@ -54,13 +63,25 @@ _PORT_LINK = {
     "to_port_name": "after.port_name",
     "to_group": "after.group_name",
 }
+# The link between transformations that leads into port ``p``.
+_STEP_LINK = {
+    "from_transformation": "before.transformation_name",
+    "from_type": "from_type",
+    "from_group": "before.group_name",
+    "to_transformation": "p.names.transformation_name",
+    "to_type": "to_type",
+    "to_group": "p.names.group_name",
+}
+_PORTS_BEFORE = lookup("names_by_port", "p.from_port")
 
 
 def instance_lineage(mappings: DataFrame) -> DataFrame:
     """Which transformation feeds which according to the outline links, each pair of names and kinds once."""
     linked = compute(mappings, edges=TRANSFORMATION_EDGES, kinds=_KINDS)
-    pairs = linked.selectExpr(*KEY, "kinds", "inline(edges) AS (from_transformation, to_transformation)")
-    return _with_types(pairs).selectExpr(
+    links = linked.selectExpr(*KEY, "kinds", "inline(edges) AS (from_transformation, to_transformation)")
+    for end in ("from", "to"):
+        links = links.selectExpr("*", f"explode({lookup('kinds', f'{end}_transformation')}) AS {end}_type")
+    return links.selectExpr(
         *KEY, "from_transformation", "from_type", "'' AS from_group", "to_transformation", "to_type"
     )
 
@@ -82,28 +103,32 @@ def resolve_ports(mappings: DataFrame) -> DataFrame:
 
 def port_lineage(mappings: DataFrame) -> DataFrame:
     """Each port of a known field with the port before it, once per port after it."""
-    return _port_links(mappings).drop("kinds").distinct()
+    return distinct_rows(resolve_ports(mappings), _per_port_link(struct_of(_PORT_LINK)))
 
 
 def transformation_lineage(mappings: DataFrame) -> DataFrame:
     """Which transformation and group feeds which according to the ports, each link once."""
-    return _incoming_links(mappings).select(*KEY, *STEP_LINK).distinct()
+    return distinct_rows(resolve_ports(mappings), _per_incoming_link(struct_of(_STEP_LINK)))
 
 
 def target_field_mapping(mappings: DataFrame) -> DataFrame:
     """Per target, the sorted list of ``field->column`` for each row of :func:`port_lineage` into it."""
-    links = _port_links(mappings).where(f"array_contains({lookup('kinds', 'to_transformation')}, 'target')")
-    link = f"struct({', '.join(_PORT_LINK)}, {arrow('port_name', 'to_port_name')} AS text)"
-    return links.groupBy(*KEY, F.col("to_transformation").alias("target_name")).agg(
-        F.lit("Manual").alias("field_map_option"), F.expr(sorted_list(f"collect_set({link}).text")).alias("field_map")
+    target, text = "struct(after.transformation_name AS target_name)", arrow("p.names.port_name", "after.port_name")
+    entries = _per_port_link(
+        f"struct({target} AS key, {text} AS value, {struct_of(_PORT_LINK)})",
+        where=f"array_contains({lookup('kinds', 'after.transformation_name')}, 'target')",
     )
+    return grouped_rows(resolve_ports(mappings), distinct_structs(entries), "'Manual' AS field_map_option", FIELD_MAP)
 
 
 def ports_rename(mappings: DataFrame) -> DataFrame:
     """Per link between two transformations, the sorted list of ``old->new`` for ports that change name."""
-    links = _incoming_links(mappings).where("from_port_name != port_name AND to_type != 'target'")
-    texts = f"collect_set(struct(port_id, port_name, {arrow('from_port_name', 'port_name')} AS text)).text"
-    return links.groupBy(*KEY, *STEP_LINK).agg(F.expr(sorted_list(texts)).alias("field_map"))
+    text = arrow("before.port_name", "p.names.port_name")
+    entries = _per_incoming_link(
+        f"struct({struct_of(_STEP_LINK)} AS key, {text} AS value, p.port_id, p.names.port_name)",
+        where="before.port_name != p.names.port_name AND to_type != 'target'",
+    )
+    return grouped_rows(resolve_ports(mappings), distinct_structs(entries), FIELD_MAP)
 
 
 def lineage_gaps(mappings: DataFrame) -> DataFrame:
@@ -118,38 +143,19 @@ def lineage_gaps(mappings: DataFrame) -> DataFrame:
     )
 
 
-def _with_types(links: DataFrame) -> DataFrame:
-    for end in ("from", "to"):
-        links = links.selectExpr("*", f"explode({lookup('kinds', f'{end}_transformation')}) AS {end}_type")
-    return links
-
-
-def _ports(mappings: DataFrame) -> DataFrame:
-    """One row per port and per port that feeds it, whose names are ``before``; null without one."""
-    ports = resolve_ports(mappings).selectExpr(*KEY, "kinds", "names_by_port", "inline(ports)")
-    return ports.selectExpr("*", f"explode_outer({lookup('names_by_port', 'from_port')}) AS before")
-
-
-def _port_links(mappings: DataFrame) -> DataFrame:
-    return (
-        _ports(mappings)
-        .selectExpr("*", "explode_outer(array_remove(split(to_ports, ' '), '')) AS to_port_id")
-        .selectExpr("*", f"explode_outer({lookup('names_by_port', 'to_port_id')}) AS after")
-        .selectExpr(*KEY, "kinds", *(f"{value} AS {name}" for name, value in _PORT_LINK.items()))
+def _per_port_link(item: str, where: str = "true") -> str:
+    """SQL for ``item`` for each port ``p``, with nulls if there is no port ``before`` or ``after`` it."""
+    return for_each(
+        item,
+        where,
+        p="ports",
+        before=or_one_null(_PORTS_BEFORE),
+        to_port_id=or_one_null("array_remove(split(p.to_ports, ' '), '')"),
+        after=or_one_null(lookup("names_by_port", "to_port_id")),
     )
 
 
-def _incoming_links(mappings: DataFrame) -> DataFrame:
-    fed = _ports(mappings).where("before IS NOT NULL")
-    links = fed.selectExpr(
-        *KEY,
-        "kinds",
-        "port_id",
-        "before.transformation_name AS from_transformation",
-        "before.group_name AS from_group",
-        "before.port_name AS from_port_name",
-        "names.transformation_name AS to_transformation",
-        "names.group_name AS to_group",
-        "names.port_name",
-    )
-    return _with_types(links)
+def _per_incoming_link(item: str, where: str = "true") -> str:
+    """SQL for ``item`` for each port ``p`` that has one ``before`` it, and each pair of their kinds."""
+    kinds = {f"{end}_type": lookup("kinds", _STEP_LINK[f"{end}_transformation"]) for end in ("from", "to")}
+    return for_each(item, where, p="ports", before=_PORTS_BEFORE, **kinds)

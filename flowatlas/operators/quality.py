@@ -8,6 +8,7 @@ from flowatlas.functions.arrays import (
     compound_key,
     distinct_names,
     flat_map,
+    for_each,
     group_by,
     index_by,
     key_part,
@@ -15,7 +16,7 @@ from flowatlas.functions.arrays import (
     lookup,
     sorted_list,
 )
-from flowatlas.nested import DIALECT_KEY, KEY, compute
+from flowatlas.nested import DIALECT_KEY, KEY, compute, distinct_rows, struct_of
 
 _TYPED_PORTS = """
     flatten(transform(transformations, t -> transform(t.ports, p -> struct(
@@ -96,16 +97,16 @@ def link_type_mismatches(mappings_a: DataFrame) -> DataFrame:
     """The distinct links whose receiving port has another ``type``, or else a smaller ``precision`` or ``scale``."""
     ports = index_by(_TYPED_PORTS, "transformation_name", "port_name", value="port")
     ends = ("from_transformation", "from_field", "to_transformation", "to_field")
-    return (
-        compute(mappings_a, ports=ports)
-        .selectExpr(*KEY, "ports", "inline(connectors)")
-        .selectExpr("*", f"explode({lookup('ports', 'from_transformation', 'from_field')}) AS given")
-        .selectExpr("*", f"explode({lookup('ports', 'to_transformation', 'to_field')}) AS taken")
-        .selectExpr(*KEY, *ends, f"{_MISMATCH} AS mismatch")
-        .where("mismatch IS NOT NULL")
-        .selectExpr(*KEY, *ends, "mismatch[0] AS issue", "mismatch[1] AS from_value", "mismatch[2] AS to_value")
-        .distinct()
+    finding = {"issue": "mismatch[0]", "from_value": "mismatch[1]", "to_value": "mismatch[2]"}
+    mismatches = for_each(
+        struct_of({name: f"c.{name}" for name in ends} | finding),
+        where="mismatch IS NOT NULL",
+        c="connectors",
+        given=lookup("ports", "c.from_transformation", "c.from_field"),
+        taken=lookup("ports", "c.to_transformation", "c.to_field"),
+        mismatch=f"array({_MISMATCH})",
     )
+    return distinct_rows(compute(mappings_a, ports=ports), mismatches)
 
 
 def unmapped_target_fields(mappings_a: DataFrame) -> DataFrame:
@@ -136,7 +137,5 @@ def _unknown_transformations(instances: str) -> str:
 
 def _problems(mappings: DataFrame, *findings: str) -> DataFrame:
     """The distinct rows of SQL arrays whose items list a problem, its instance and the missing name."""
-    found = mappings.selectExpr(*DIALECT_KEY, f"explode(concat({', '.join(findings)})) AS found")
-    return found.selectExpr(
-        *DIALECT_KEY, "found[0] AS problem", "found[1] AS instance_name", "found[2] AS missing_name"
-    ).distinct()
+    problem = "struct(found[0] AS problem, found[1] AS instance_name, found[2] AS missing_name)"
+    return distinct_rows(mappings, f"transform(concat({', '.join(findings)}), found -> {problem})", DIALECT_KEY)

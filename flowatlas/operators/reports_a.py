@@ -7,11 +7,10 @@ repeated elements give repeated rows unless a report says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import sorted_list
+from flowatlas.functions.arrays import for_each
 from flowatlas.functions.text import text_after, text_before
-from flowatlas.nested import KEY
+from flowatlas.nested import KEY, distinct_rows, grouped_rows
 from flowatlas.operators import flatten_a
 
 # SQL for the objects of a mapping that get their connection from the workflow: a source qualifier,
@@ -90,15 +89,13 @@ def expression_report(mappings: DataFrame) -> DataFrame:
 
 def incoming_fields(mappings: DataFrame) -> DataFrame:
     """Per expression, the sorted list of the ports that it passes through."""
-    return (
-        flatten_a.ports(mappings)
-        .where("transformation_type = 'Expression' AND port_type = 'INPUT/OUTPUT'")
-        .groupBy(*KEY, "transformation_name")
-        .agg(
-            F.lit("Include").alias("rule_operator"),
-            F.lit("Named Fields").alias("selection_criteria"),
-            F.expr(sorted_list("collect_list(port_name)")).alias("detail_output"),
-        )
+    entry = "struct(struct(t.name AS transformation_name) AS key, p.name AS value)"
+    return grouped_rows(
+        mappings,
+        _per_port("Expression", entry, where="p.port_type = 'INPUT/OUTPUT'"),
+        "'Include' AS rule_operator",
+        "'Named Fields' AS selection_criteria",
+        "array_join(values, ',') AS detail_output",
     )
 
 
@@ -127,30 +124,15 @@ def router_report(mappings: DataFrame) -> DataFrame:
 
 def aggregator_report(mappings: DataFrame) -> DataFrame:
     """The distinct ports of aggregators, with the grouping columns marked."""
-    return (
-        flatten_a.ports(mappings)
-        .where("transformation_type = 'Aggregator'")
-        .selectExpr(
-            *KEY,
-            "transformation_name AS aggregator_name",
-            "port_name",
-            "field_precision",
-            "if(expression_type = 'GROUPBY', 'True', 'False') AS is_aggregate_column",
-        )
-        .distinct()
-    )
+    port = """struct(t.name AS aggregator_name, p.name AS port_name, p.precision AS field_precision,
+                     if(p.expression_type = 'GROUPBY', 'True', 'False') AS is_aggregate_column)"""
+    return distinct_rows(mappings, _per_port("Aggregator", port))
 
 
 def sorter_report(mappings: DataFrame) -> DataFrame:
     """The distinct ports of sorters, keys or not, with their direction."""
-    return (
-        flatten_a.ports(mappings)
-        .where("transformation_type = 'Sorter'")
-        .selectExpr(
-            *KEY, "transformation_name AS sorter_name", "port_name AS sort_field", "sort_direction AS sort_order"
-        )
-        .distinct()
-    )
+    port = "struct(t.name AS sorter_name, p.name AS sort_field, p.sort_direction AS sort_order)"
+    return distinct_rows(mappings, _per_port("Sorter", port))
 
 
 def joiner_report(mappings: DataFrame) -> DataFrame:
@@ -168,3 +150,8 @@ def joiner_report(mappings: DataFrame) -> DataFrame:
             f"{text_after('condition', '=')} AS condition_detail",
         )
     )
+
+
+def _per_port(transformation_type: str, item: str, where: str = "true") -> str:
+    """SQL for ``item`` for each port ``p`` of each transformation ``t`` of one type."""
+    return for_each(item, where, t=f"filter(transformations, t -> t.type = '{transformation_type}')", p="t.ports")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import sorted_list
+from flowatlas.functions.arrays import for_each
 from flowatlas.functions.text import text_after, text_before
-from flowatlas.nested import KEY
+from flowatlas.nested import KEY, grouped_rows
 from flowatlas.operators import flatten_b
 
 # `` = `` as it appears between the two sides of an encoded join condition.
@@ -75,15 +75,19 @@ def expression_report(mappings: DataFrame) -> DataFrame:
 
 def incoming_fields(mappings: DataFrame) -> DataFrame:
     """Per expression, the sorted list of its input fields."""
-    return (
-        flatten_b.fields(mappings, "Expression")
-        .where("input = 'true'")
-        .groupBy(*KEY, "transformation_name")
-        .agg(
-            F.lit("Include").alias("rule_operator"),
-            F.lit("Named Fields").alias("selection_criteria"),
-            F.expr(sorted_list("collect_list(field_name)", ", ")).alias("detail_output"),
-        )
+    entries = for_each(
+        "struct(struct(t.name AS transformation_name) AS key, f.name AS value)",
+        where="f.input = 'true'",
+        t="transformations",
+        i="filter(t.interfaces, i -> i.family = 'Expression')",
+        f="i.fields",
+    )
+    return grouped_rows(
+        mappings,
+        entries,
+        "'Include' AS rule_operator",
+        "'Named Fields' AS selection_criteria",
+        "array_join(values, ', ') AS detail_output",
     )
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     # One row holds a whole file, so batches of the default size would take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Parsing costs far more than reading, so even a small row group is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "64k",
     # XML names are case-sensitive, but Spark's parser only treats them so, and is faster, with this on.
     "spark.sql.caseSensitive": "true",
     # Waiting requests and arrived exports are kept for good, which would outgrow the heap.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowatlas.storage import SharedPath, escape_glob
+from flowatlas.storage import escape_glob
 
 _DELIVERY = "repository string, file_path string, exported_at timestamp, received_at timestamp"
 
@@ -17,23 +17,10 @@ SCHEMAS = {
     ),
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
-
-    Parsing XML costs far more than reading it, and a Parquet row group cannot be shared between
-    tasks. So a table of files whose row groups would leave most cores idle is first spread by its id.
-    Larger tables are parsed where they are read.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path))
-    if "xml" not in table.columns:
-        return table
-    cores = spark.sparkContext.defaultParallelism
-    is_small = SharedPath(spark, path).size() < cores / 2 * _ROW_GROUP_BYTES and len(table.inputFiles()) <= cores / 2
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema. Files are parsed in the task that reads them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -1,24 +1,23 @@
 """Algorithms on one graph that spans the whole collection, such as the lineage between all tables.
 
-Edges are distinct rows of ``src`` and ``dst``. They are read many times, so pass a stored table. Each
-algorithm needs a number of passes that grows with the logarithm of the graph's depth or size, and
-writes each pass to the shared folder. Neighbours are never gathered in one row, and joins have plain
-shuffles on both sides, which lets adaptive execution split the rows of a very busy node.
+Edges are distinct rows of ``src`` and ``dst``. They are read many times, so pass a stored table. Each pass
+is written to the shared folder, and removed once the next has replaced it. Neighbours are never gathered in one row,
+and joins have plain shuffles on both sides, which lets adaptive execution split the rows of a very busy node.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.storage import Workspace, materialize
 
-# A node is a hub if at least this many pairs of its neighbours meet in it. Any choice of hubs gives the
-# same result; their number is bounded because they are broadcast and listed in a row.
-HUB_PAIRS = 10_000
-MAX_HUBS = 64
+# The columns of one block of a set of nodes, with a bit for each.
+_WORDS = [f"word_{number}" for number in range(16)]
+_BLOCK_NODES = 64 * len(_WORDS)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,10 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             passed_on = ends.join(near, "node").selectExpr("neighbour AS node", "first")
             merge = work.store(passed_on.groupBy("node").agg(F.expr("min(first).name AS label")))
             merges.append(merge)
-            superseded = edges
-            for end in ("src", "dst"):
-                edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-            edges = work.store(edges.where("src != dst").distinct())
+            superseded, edges = edges, work.store(_relabel(edges, merge, "label").where("src != dst").distinct())
             work.free(near, superseded)
             if edges.isEmpty():
                 break
@@ -55,101 +51,138 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(components, "label").drop("label")
 
 
-def reach_summary(edges: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
+def reach_summary(edges: DataFrame) -> DataFrame:
     """Per ``node``: the number of others ``direct``ly and anywhere ``downstream``, and the ``max_hops`` to one.
 
-    ``on_cycle`` tells whether it reaches itself. All figures are exact. Paths are only followed up to
-    the next hub, so that the many nodes before a hub are not each paired with the many behind it.
+    ``on_cycle`` tells whether it reaches itself. All figures are exact. What a node reaches is a set of bits, cut
+    into blocks of one row each. In pass ``n``, the blocks that grew in the pass before go back along the edges, so
+    a node gains just the nodes at distance ``n``. A bit takes the place of the row that a pair would need.
     """
-    hubs = materialize(_hubs(edges, hub_pairs))
-    near = _distances_up_to_hubs(edges, hubs)
-    counts = _as_counts(near, "hops", 1) if hubs.isEmpty() else _counts_beyond_hubs(near, hubs)
-    dead_ends = edges.selectExpr("dst AS node", "false AS is_self", "0 AS hops", "0 AS nodes")
-    by_hops = counts.unionByName(dead_ends).groupBy("node", "is_self", "hops").agg(F.sum("nodes").alias("nodes"))
-    return by_hops.groupBy("node").agg(
-        F.expr("sum(if(NOT is_self AND hops = 1, nodes, 0)) AS direct"),
-        F.expr("sum(if(is_self, 0, nodes)) AS downstream"),
-        F.expr("max(if(NOT is_self AND nodes > 0, hops, 0)) AS max_hops"),
-        F.expr("bool_or(is_self AND nodes > 0) AS on_cycle"),
-    )
-
-
-def _hubs(edges: DataFrame, hub_pairs: int) -> DataFrame:
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (hub, leaves)")
-    busy = ends.groupBy("hub").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs"))
-    return busy.where(F.col("pairs") >= hub_pairs).orderBy(F.desc("pairs"), "hub").limit(MAX_HUBS).select("hub")
-
-
-def _shortest(paths: DataFrame, *more_keys: str) -> DataFrame:
-    return paths.groupBy("src", "dst", *more_keys).agg(F.min("hops").alias("hops"))
-
-
-def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Each path of ``heads`` continued by each path of ``tails`` that starts where it ends."""
-    arrivals = heads.selectExpr("src", "dst AS via", "hops AS head_hops")
-    joined = arrivals.join(tails.withColumnRenamed("src", "via"), "via")
-    return joined.selectExpr("* EXCEPT (via, head_hops, hops)", "head_hops + hops AS hops")
+    with Workspace(edges.sparkSession) as work:
+        # The successors of a node get neighbouring ids, and so share blocks.
+        ends = edges.selectExpr("stack(2, src, NULL, dst, src) AS (node, feeder)")
+        in_order = work.store(ends.groupBy("node").agg(F.min("feeder").alias("feeder"))).orderBy("feeder", "node")
+        nodes = work.store(in_order.select("node", F.monotonically_increasing_id().alias("id")))
+        edges = work.store(_relabel(edges, nodes, "id"))
+
+        own_bit = [f"{_bit_in('id', number)} AS {word}" for number, word in enumerate(_WORDS)]
+        reach = nodes.selectExpr("id", f"id div {_BLOCK_NODES} AS block", *own_bit, "1 AS size", "0 AS hops")
+        for hops in itertools.count():
+            grown = reach.where(f"hops = {hops}").withColumnRenamed("id", "dst")
+            if grown.isEmpty():
+                break
+            offers = edges.join(grown, "dst").selectExpr("src AS id", "block", *_WORDS, "0 AS size", "0 AS hops")
+            superseded, reach = reach, work.store(_merge_blocks(reach.unionByName(offers), hops + 1))
+            work.free(superseded)
+
+        # A node is on a cycle if it has an edge to a node that reaches it.
+        onward = edges.selectExpr("src", "dst AS id", f"src div {_BLOCK_NODES} AS block")
+        leads_back = " OR ".join(f"{word} & {_bit_in('src', number)} != 0" for number, word in enumerate(_WORDS))
+        by_edge = onward.join(reach, ["id", "block"], "left").selectExpr(
+            "src AS id", "src != id AS is_direct", f"{leads_back} AS leads_back"
+        )
+        totals = reach.select("id", "size", "hops").unionByName(by_edge, allowMissingColumns=True).groupBy("id")
+        totals = totals.agg(
+            F.expr("count_if(is_direct) AS direct"),
+            F.expr("sum(size) - 1 AS downstream"),
+            F.expr("max(hops) AS max_hops"),
+            F.expr("count_if(leads_back) > 0 AS on_cycle"),
+        )
+        return materialize(nodes.join(totals, "id").drop("id"))
+
+
+def distances_from_origins(edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` to each ``node`` from each ``origin`` that reaches it: a node that no edge enters."""
+    origins = edges.selectExpr("src AS node").subtract(edges.select("dst"))
+    with Workspace(edges.sparkSession) as work:
+        starts = origins.selectExpr("node", "node AS origin", "0 AS value")
+        found = _least_values(work, edges.withColumn("cost", F.lit(1)), starts, "origin")
+        return materialize(found.where("value > 0").selectExpr("node", "origin", "value AS hops"))
 
 
-def _distances_up_to_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The fewest ``hops``, one or more, from ``src`` to ``dst`` on paths with no hub between the two.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle, and perhaps others, with a ``component`` that it shares with all on cycles with it.
 
-    Each pass doubles the length of the known paths: a shortest path of up to ``2n`` edges is one of
-    exactly ``n`` followed by one of at most ``n``.
+    In a hashed order, each node learns the first node that reaches it and the first that it reaches. If the two are
+    the same, that node's component is found. No cycle crosses between nodes that learned different pairs, so only
+    the edges within such groups go on to the next round.
     """
-    marked = edges.join(F.broadcast(hubs), F.col("dst") == F.col("hub"), "left")
-    paths = marked.selectExpr("src", "dst", "hub IS NOT NULL AS ends_at_hub", "1 AS hops")
-    reach = 1
-    while not (heads := paths.where(f"hops = {reach} AND NOT ends_at_hub")).isEmpty():
-        paths = materialize(_shortest(paths.unionByName(_followed_by(heads, paths)), "ends_at_hub"))
-        reach *= 2
-    return paths
-
-
-def _distances_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The fewest hops from each hub to each node, through any other hubs."""
-    own = near.join(F.broadcast(hubs), F.col("src") == F.col("hub"), "left_semi")
-    between = own.where("ends_at_hub").drop("ends_at_hub")
-    # A shortest path meets no hub twice, and each pass doubles the number of hubs on the known paths.
-    for _ in range((hubs.count() - 1).bit_length()):
-        between = materialize(_shortest(between.unionByName(_followed_by(between, between))))
-    return materialize(_shortest(own.unionByName(_followed_by(between, own))))
-
-
-def _as_counts(paths: DataFrame, hops: str, nodes: int) -> DataFrame:
-    """Count each path ``nodes`` times for its ``src``, at the distance that the SQL ``hops`` gives, if any."""
-    known = paths.where(f"{hops} IS NOT NULL")
-    return known.selectExpr("src AS node", "src = dst AS is_self", f"{hops} AS hops", f"{nodes} AS nodes")
-
-
-def _counts_beyond_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Signed counts of ``nodes`` that add up to how many each ``node`` reaches at each number of ``hops``.
-
-    Nodes that meet the same hubs at the same relative distances share a route, and all that lies beyond
-    is listed once per route. A node takes its route's totals, then corrects them for itself and for the
-    nodes that it also reaches without a hub.
+    with Workspace(edges.sparkSession) as work:
+        found = []
+        while not (found and edges.isEmpty()):
+            ends = edges.selectExpr("src AS node").intersect(edges.select("dst"))
+            shuffled = ends.sortWithinPartitions(F.xxhash64(F.lit(len(found)), "node"))
+            nodes = work.store(shuffled.withColumn("id", F.monotonically_increasing_id()))
+            numbered = work.store(_relabel(edges, nodes, "id"))
+
+            # Both directions are followed at once: backwards on a copy of the graph with negative ids.
+            both_ways = numbered.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)", "0 AS cost")
+            firsts = _least_values(work, both_ways, nodes.selectExpr("explode(array(id, ~id)) AS node", "id AS value"))
+            pair = F.expr("array(max(if(node < 0, value, NULL)), max(if(node < 0, NULL, value))) AS pair")
+            pairs = work.store(nodes.join(firsts.groupBy(F.expr("greatest(node, ~node) AS id")).agg(pair), "id"))
+            found.append(pairs.where("pair[0] = pair[1]").selectExpr("node", f"array({len(found)}, pair[0]) AS label"))
+
+            unsettled = pairs.where("pair[0] != pair[1]")
+            leaving = edges.join(unsettled.selectExpr("node AS src", "pair"), "src")
+            within = leaving.join(unsettled.selectExpr("node AS dst", "pair"), ["dst", "pair"])
+            superseded, edges = edges, work.store(within.select("src", "dst"))
+            work.free(nodes, numbered, firsts, superseded)
+
+        labels = reduce(DataFrame.union, found)
+        names = work.store(labels.groupBy("label").agg(F.min("node").alias("component")))
+        return materialize(labels.join(names, "label").drop("label"))
+
+
+def waves(edges: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Order the ``node``s of ``tasks``, which edges may link by way of other nodes, so that each follows its feeders.
+
+    Tasks on a common cycle form a group of ``group_size``. A group's ``wave`` is the greatest number of groups on any
+    path that ends with it.
     """
-    met = (
-        near.where("ends_at_hub")
-        .groupBy("src")
-        .agg(F.min("hops").alias("lead"), F.expr("sort_array(collect_list(struct(dst, hops))) AS hubs"))
-        .selectExpr("src", "lead", "transform(hubs, h -> struct(h.dst AS dst, h.hops - lead AS hops)) AS route")
-    )
-    routes = materialize(met)
-    to_hubs = routes.select("route").distinct().selectExpr("route AS src", "inline(route)")
-    beyond = _shortest(_followed_by(to_hubs, _distances_from_hubs(near, hubs)))
-    beyond = materialize(beyond.selectExpr("src AS route", "dst", "hops AS route_hops"))
-
-    totals = materialize(beyond.groupBy("route", "route_hops").agg(F.count("*").alias("nodes")))
-    shared = routes.join(totals, "route").selectExpr(
-        "src AS node", "false AS is_self", "lead + route_hops AS hops", "nodes"
-    )
-
-    itself = routes.selectExpr("src", "src AS dst", "NULL AS hops")
-    both_ways = (
-        _shortest(near.drop("ends_at_hub").unionByName(itself))
-        .join(routes, "src", "left")
-        .join(beyond, ["route", "dst"], "left")
+    with Workspace(edges.sparkSession) as work:
+        others = edges.selectExpr("explode(array(src, dst)) AS node", "false AS is_task")
+        nodes = tasks.selectExpr("node", "true AS is_task").union(others).groupBy("node")
+        nodes = nodes.agg(F.bool_or("is_task").alias("is_task")).join(strong_components(edges), "node", "left")
+        nodes = work.store(nodes.withColumn("component", F.coalesce("component", "node")))
+        sizes = work.store(nodes.groupBy("component").agg(F.count_if("is_task").alias("group_size")))
+
+        # The longest path is the cheapest one if each group costs -1.
+        costs = sizes.selectExpr("component AS dst", "-int(group_size > 0) AS cost")
+        between = work.store(_relabel(edges, nodes, "component").where("src != dst").distinct().join(costs, "dst"))
+        depths = _least_values(work, between, costs.toDF("node", "value"))
+        placed = nodes.where("is_task").join(depths.selectExpr("node AS component", "-value AS wave"), "component")
+        return materialize(placed.join(sizes, "component").select("node", "wave", "group_size"))
+
+
+def _relabel(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
+    """Put each ``node``'s ``label`` in its place. An edge with an end that ``nodes`` lacks is dropped."""
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.selectExpr(f"node AS {end}", label), end).drop(end).withColumnRenamed(label, end)
+    return edges
+
+
+def _least_values(work: Workspace, edges: DataFrame, starts: DataFrame, *keys: str) -> DataFrame:
+    """The least ``value`` per ``node`` and ``keys`` that ``starts`` lead to, adding each edge's ``cost`` on the way."""
+    values = work.store(starts.withColumn("is_new", F.lit(True)))
+    while not (new := values.where("is_new")).isEmpty():
+        onward = edges.join(new.withColumnRenamed("node", "src"), "src")
+        offers = onward.selectExpr("dst AS node", *keys, "value + cost AS value", "NULL AS former")
+        least = values.selectExpr("node", *keys, "value", "value AS former").union(offers).groupBy("node", *keys)
+        least = least.agg(F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(former) AS is_new"))
+        superseded, values = values, work.store(least)
+        work.free(superseded)
+    return values
+
+
+def _bit_in(node_id: str, word_number: int) -> str:
+    """SQL for what a node sets in one word of its block."""
+    return f"if({node_id} % {_BLOCK_NODES} div 64 = {word_number}, shiftleft(1L, int({node_id} % 64)), 0)"
+
+
+def _merge_blocks(blocks: DataFrame, hops: int) -> DataFrame:
+    """Unite each node's versions of a block. One that outgrows its former ``size`` is marked with ``hops``."""
+    united = blocks.groupBy("id", "block").agg(
+        *(F.bit_or(word).alias(word) for word in _WORDS), F.max("size").alias("former"), F.max("hops").alias("hops")
     )
-    counted_twice = _as_counts(both_ways, "lead + route_hops", -1).withColumn("is_self", F.lit(False))
-    return shared.unionByName(counted_twice).unionByName(_as_counts(both_ways, "least(hops, lead + route_hops)", 1))
+    sized = united.withColumn("size", sum(map(F.bit_count, _WORDS)))
+    return sized.withColumn("hops", F.expr(f"if(size > former, {hops}, hops)")).drop("former")

@@ -1,12 +1,17 @@
 """Reach and components of graphs that span many rows."""
 
+import itertools
+import os
 import random
+from functools import cache
 
+import numpy as np
 import pytest
 
-from flowatlas.operators.large_graphs import HUB_PAIRS, connected_components, reach_summary
+from flowatlas.operators.large_graphs import connected_components, distances_from_origins, reach_summary, waves
 from flowatlas.storage import materialize
 from tests.model import collection as model
+from tests.model.corpus import hops_from
 from tests.rows import assert_rows, tuples
 
 
@@ -24,15 +29,63 @@ def stored(spark, edges):
     return materialize(spark.createDataFrame(edges, "src string, dst string"))
 
 
-@pytest.mark.parametrize("hub_pairs", [1, 6, HUB_PAIRS])
-def test_reach_is_the_same_for_any_choice_of_hubs(spark, hub_pairs):
-    edges = tangle(hub_pairs)
-    assert_rows(reach_summary(stored(spark, edges), hub_pairs), model.reach_summary(edges))
-
-
-def test_reach_around_a_ring_made_of_hubs(spark):
-    edges = [("in", "0"), ("0", "out"), *((str(n), str((n + 1) % 5)) for n in range(5))]
-    assert_rows(reach_summary(stored(spark, edges), hub_pairs=1), model.reach_summary(edges))
+def breadth_first(edges):
+    """Like the model's summary, but fast enough for graphs in which tens of millions of pairs are linked."""
+    names = sorted({node for edge in edges for node in edge})
+    numbers = {name: number for number, name in enumerate(names)}
+    sources, targets = np.array([[numbers[node] for node in edge] for edge in edges]).T
+    for start, name in enumerate(names):
+        seen, layers = np.arange(len(names)) == start, []
+        while True:
+            found = targets.compress(seen.take(sources))
+            seen[found] = True
+            if (gained := int(np.count_nonzero(seen)) - 1 - sum(layers)) == 0:
+                break
+            layers.append(gained)
+        yield name, sum(layers[:1]), sum(layers), len(layers), start in found
+
+
+@pytest.mark.parametrize("seed", [1, 6])
+def test_reach_in_a_tangle_leaves_only_its_result_behind(spark, seed):
+    edges, shared = stored(spark, tangle(seed)), spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert_rows(reach_summary(edges), model.reach_summary(tangle(seed)))
+    assert len(set(os.listdir(shared)) - before) == 1
+
+
+def test_reach_among_ten_thousand_nodes_without_a_hub(spark):
+    draw = random.Random(0)
+    edges = list({(str(node), str(draw.randrange(10_000))) for node in range(10_000) for _ in range(2)})
+    assert_rows(reach_summary(stored(spark, edges)), breadth_first(edges))
+
+
+def test_reach_through_two_hundred_hubs(spark):
+    draw = random.Random(0)
+    edges = {(f"hub{hub}", f"hub{draw.randrange(200)}") for hub in range(200) for _ in range(2)}
+    for hub, spoke in itertools.product(range(200), range(20)):
+        edges |= {(f"in{hub}.{spoke}", f"hub{hub}"), (f"hub{hub}", f"out{hub}.{spoke}")}
+    assert_rows(reach_summary(stored(spark, list(edges))), breadth_first(list(edges)))
+
+
+def test_origins_strong_components_and_waves(spark):
+    edges = [edge for edge in tangle(3) if not edge[0].startswith("c")]
+    edges += [edge for n in range(6) for edge in ((f"a{n}", f"b{n}"), (f"b{n}", f"a{n}"), (f"b{n}", f"a{n + 1}"))]
+    nodes, table = {node for edge in edges for node in edge}, stored(spark, edges)
+    reach = {node: hops_from(edges, [node]) for node in nodes}
+    feeders = {node: {other for other in nodes if node in reach[other]} for node in nodes}
+    origins = [node for node in nodes if all(node != end for _, end in edges)]
+    traced = [(node, origin, hops) for origin in origins for node, hops in reach[origin].items() if hops]
+    assert_rows(distances_from_origins(table), traced)
+
+    tasks = {node for node in nodes if not node.endswith(("1", "5"))}
+    groups = {node: feeders[node] & set(reach[node]) & tasks for node in tasks}
+
+    @cache
+    def wave(node):
+        return 1 + max(map(wave, feeders[node] & tasks - groups[node]), default=0)
+
+    expected = [("unlinked", 1, 1), *((node, wave(node), len(groups[node])) for node in tasks)]
+    assert_rows(waves(table, spark.createDataFrame([row[:1] for row in expected], "node string")), expected)
 
 
 def test_components(spark):

@@ -1,155 +1,81 @@
-"""The tables and columns that SQL overrides, source filters and SQL transformations read.
-
-The SQL comes in many vendors' dialects and holds the tool's own parameters, so no grammar accepts all of
-it. Patterns pick out the names instead. What they cannot see, such as the body of a called procedure, is
-not reported, and a column whose table is in doubt is reported without one.
-"""
+"""The tables and columns that SQL overrides, source filters and SQL transformations read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowatlas.functions.arrays import flat_map, iterate, let
-from flowatlas.functions.text import form_decoded, literal
+from flowatlas.functions.arrays import for_each
+from flowatlas.functions.sql_names import read_names
+from flowatlas.functions.text import form_decoded
 from flowatlas.nested import DIALECT_KEY, compute
 
-# Words of standard SQL, and of its common dialects, that never name a table, an alias or a column.
-_KEYWORDS = """
-    ALL AND ANY AS ASC BETWEEN BY CALL CASE CROSS CURRENT CURRENT_DATE CURRENT_TIMESTAMP DATE DELETE DESC
-    DISTINCT ELSE END ESCAPE EXEC EXISTS FALSE FETCH FIRST FOLLOWING FOR FROM FULL GROUP HAVING IN INNER INSERT
-    INTERVAL INTO IS JOIN LAST LEFT LIKE LIMIT NATURAL NOT NULL NULLS OFFSET ON ONLY OR ORDER OUTER OVER
-    PARTITION PRECEDING QUALIFY RECURSIVE RIGHT ROW ROWNUM ROWS SELECT SET SYSDATE THEN TIMESTAMP TOP TRUE
-    UNBOUNDED UPDATE USING VALUES WHEN WHERE WITH
-""".split()
-
-_LETTER = r"[\p{L}\p{Nd}_#$]"
-_KEYWORD = rf"(?:{'|'.join(_KEYWORDS)})(?!{_LETTER})"
-_NAME = rf'(?:"[^"]++"|(?=[\p{{L}}_])(?!{_KEYWORD}){_LETTER}++)'
-_DOTTED_NAME = rf"{_NAME}(?:\.{_NAME})*+"
-
-# Comments, parameters, and phrases that only look like clauses. Quoted names and a literal's first
-# quote are captured, to be kept.
-_NOISE = (
-    r"""("[^"]*+")|(')[^']*+'?|--.*+|/\*(?s:.*?)\*/"""
-    rf"|(?<!{_LETTER})\${_LETTER}++\.?|\?{_LETTER}++\?|:{_LETTER}++"
-    r"|\bTOP\s++\d++|\bDISTINCT\s++FROM\b|(?<=\()\s*+(?:YEAR|MONTH|DAY|HOUR|MINUTE|SECOND)\s++FROM\b"
-)
-# Brackets with no brackets inside. A subquery is taken out and leaves ``{}``; others become ``{ ...}``.
-_SUBQUERY = r"\((\s*+(?:SELECT|WITH)\b[^()]*+)\)"
-_OTHER_BRACKETS = r"\((?!\s*+(?:SELECT|WITH)\b)([^()]*+)\)"
-_BETWEEN_BLOCKS = r";|\b(?:UNION|INTERSECT|EXCEPT|MINUS)\b"
-_NAMED_SUBQUERY = rf"(?<!{_LETTER})({_NAME})\s*+(?:\{{ [^{{}}]*+\}}\s*+)?AS\s*+\{{\}}"
-
-_FROM_CLAUSE = r"(?s)(?:\bFROM|^\s*+UPDATE)\b.*?(?=\b(?:WHERE|SET|GROUP|HAVING|QUALIFY|ORDER|LIMIT|FETCH|FOR)\b|$)"
-# A table or subquery, and its alias. A comma between a function's arguments does not start one.
-_RELATION = (
-    r"(?:\b(?:FROM|JOIN|UPDATE)\b|,(?!\s*+[\d']|[^{}]*+\}))(?:\s|\{ )*+"
-    rf"(\{{\}}|{_DOTTED_NAME})(?!\s*+\{{ )(?:\s*+(?:AS\s++)?({_NAME}))?"
-)
-_NOT_READ = rf"\bINTO\s++{_DOTTED_NAME}\s*+(?:\{{ [^{{}}]*+\}})?|{_NAMED_SUBQUERY}|\b(?:AS|CALL|EXEC)\s++{_DOTTED_NAME}"
-# A name that is no function. A bare name right behind a value is its alias, and is matched but not captured.
-_COLUMN = rf"""(?<!{_LETTER}|[."])({_DOTTED_NAME})(?!\s*+[{{.])(?:\s++{_NAME})?|(?:[}}\d']|\bEND)\s++{_NAME}"""
+_FINDING = ("transformation_name", "origin", "table_name", "column_name", "problem")
+
+_SOURCE = "get(filter(instances, i -> i.name = t.name), 0).associated_source"
+_SOURCE_TABLE = f"get(filter(instances, i -> i.type = 'SOURCE' AND i.name = {_SOURCE}), 0).transformation_name"
+_LOOKUP_TABLE = "get(filter(t.settings, n -> n.name = 'Lookup table name'), 0).value"
+
+# SQL for the places in transformation ``t`` that may hold SQL: each one's origin and text, and a filter's table.
+_PLACES_A = f"""transform(t.settings, s -> struct(
+    CASE WHEN s.name IN ('Sql Query', 'Lookup Sql Override') THEN 'sql_override'
+         WHEN s.name IN ('Source Filter', 'Lookup Source Filter') THEN 'source_filter'
+         WHEN s.name = 'SQL Query' THEN 'sql_transformation' END AS origin,
+    s.value AS text,
+    CASE s.name WHEN 'Source Filter' THEN {_SOURCE_TABLE}
+                WHEN 'Lookup Source Filter' THEN {_LOOKUP_TABLE} END AS filtered))"""
+_PLACES_B = f"""array(
+    struct('sql_override' AS origin, t.table.sql_query AS text, NULL AS filtered),
+    struct('source_filter' AS origin, {form_decoded("t.table.filter_condition")} AS text, t.table.name AS filtered),
+    struct('sql_transformation' AS origin, t.settings.sql_query AS text, NULL AS filtered))"""
 
 
 def sql_texts_a(mappings: DataFrame) -> DataFrame:
-    """One row per ``sql`` text in a transformation's settings, with its ``origin``."""
-    source = "get(filter(instances, i -> i.name = t.name), 0).associated_source"
-    source_table = f"get(filter(instances, i -> i.type = 'SOURCE' AND i.name = {source}), 0).transformation_name"
-    lookup_table = "get(filter(t.settings, n -> n.name = 'Lookup table name'), 0).value"
-    texts = f"""
-        flatten(transform(transformations, t -> transform(filter(t.settings, s -> s.value != ''), s -> struct(
-            t.name AS transformation_name,
-            CASE WHEN s.name IN ('Sql Query', 'Lookup Sql Override') THEN 'sql_override'
-                 WHEN s.name IN ('Source Filter', 'Lookup Source Filter') THEN 'source_filter'
-                 WHEN s.name = 'SQL Query' THEN 'sql_transformation' END AS origin,
-            s.value AS text,
-            CASE s.name WHEN 'Source Filter' THEN {source_table}
-                        WHEN 'Lookup Source Filter' THEN {lookup_table} END AS filtered_table))))"""
-    return _as_statements(mappings.selectExpr(*DIALECT_KEY, f"inline({texts})"))
+    """Add ``sql_texts``: each ``sql`` in the settings of a mapping's transformations, with its ``origin``."""
+    return _with_texts(mappings, _PLACES_A)
 
 
 def sql_texts_b(mappings: DataFrame) -> DataFrame:
-    """One row per ``sql`` text of a transformation or its table, with its ``origin``."""
-    texts = mappings.selectExpr(*DIALECT_KEY, "explode(transformations) AS t").selectExpr(
-        *DIALECT_KEY,
-        "t.name AS transformation_name",
-        "t.table.name AS filtered_table",
-        f"""stack(3, 'sql_override', t.table.sql_query, 'source_filter', {form_decoded("t.table.filter_condition")},
-                  'sql_transformation', t.settings.sql_query) AS (origin, text)""",
-    )
-    return _as_statements(texts)
-
-
-def sql_text_lineage(sql_texts: DataFrame) -> DataFrame:
+    """Add ``sql_texts``: each ``sql`` of a mapping's transformations or their tables, with its ``origin``."""
+    return _with_texts(mappings, _PLACES_B)
+
+
+def sql_text_lineage(with_texts: DataFrame) -> DataFrame:
     """The distinct tables and columns that each transformation's SQL reads, by ``origin``.
 
-    Each table has a row with a null ``column_name``. Names are upper-cased, as in the lineage between
-    tables, so that the two can be joined.
+    Each table has a row with a null ``column_name``, and a column whose table is in doubt a null ``table_name``.
+    Names are upper-cased, as in the lineage between tables, so that the two can be joined. Where the list may be
+    incomplete, a row without names gives the ``problem``: ``not_a_query`` for a statement such as a procedure call,
+    ``unknown_table`` for a parameter or function in a table's place, or ``unclosed_quote`` or
+    ``unbalanced_brackets`` for a damaged text, of which nothing else is reported.
     """
-    cleaned = compute(sql_texts, text=f"""replace({_replace("upper(sql)", _NOISE, "$1$2 ")}, '" .', '".')""")
-    split = compute(cleaned, texts=_query_blocks("text"))
-    named = compute(split, named_queries=_matches("array_join(texts, ';')", _NAMED_SUBQUERY))
-    blocks = compute(named, blocks=f"transform(texts, block -> {_read_block('block')})")
-
-    # A qualified column belongs to the relation of that alias, in its own block or else in another.
-    # Columns of a subquery's result are skipped, as the subquery itself tells what they come from.
-    candidates = """
-        if(contains(column, '.'),
-           slice(filter(concat(relations, flatten(blocks.relations)),
-                        r -> r.alias = element_at(split(column, '[.]'), -2)), 1, 1),
-           relations)"""
-    reads = f"""
-        concat(
-            transform(array_compact(relations.name), name -> struct(name AS table_name, NULL AS column_name)),
-            transform(
-                filter(transform(columns, column -> struct(column AS name, {candidates}.name AS tables)),
-                       c -> size(c.tables) = 0 OR array_max(c.tables) IS NOT NULL),
-                c -> struct(if(size(c.tables) = 1, c.tables[0], NULL) AS table_name,
-                            substring_index(c.name, '.', -1) AS column_name)))"""
-    return (
-        blocks.selectExpr("*", "inline(blocks)")
-        .selectExpr(*DIALECT_KEY, "transformation_name", "origin", f"inline({reads})")
-        .distinct()
-    )
-
-
-def _as_statements(texts: DataFrame) -> DataFrame:
-    """Give each filter the query that it belongs to, so that all texts can be read alike."""
-    query = """concat('SELECT 1', coalesce(' FROM "' || filtered_table || '"', ''), ' WHERE ', text)"""
-    return texts.where("origin IS NOT NULL AND text != ''").selectExpr(
-        *DIALECT_KEY, "transformation_name", "origin", f"if(origin = 'source_filter', {query}, text) AS sql"
-    )
-
-
-def _query_blocks(text: str) -> str:
-    """SQL that takes a text apart, from the innermost brackets outwards, into blocks of one SELECT each."""
-    rest = _replace(_replace("state.rest", _SUBQUERY, "{}"), _OTHER_BRACKETS, "{ $1}")
-    peeled = iterate(
-        start=f"struct({text} AS rest, CAST(array() AS array<string>) AS subqueries)",
-        step=f"struct({rest} AS rest, concat(state.subqueries, {_matches('state.rest', _SUBQUERY)}) AS subqueries)",
-        until="NOT contains(state.rest, '(')",
-        limit=f"regexp_count({text}, '[(]')",
-    )
-    queries = let("peeled", peeled, "concat(peeled.subqueries, array(peeled.rest))")
-    return flat_map(queries, f"query -> split(query, {literal(_BETWEEN_BLOCKS)})")
-
-
-def _read_block(block: str) -> str:
-    """SQL for a block's ``relations``, whose ``name`` is null for a subquery, and the dotted ``columns`` in it."""
-    relations = f"""zip_with(
-        {_matches("from_clause", _RELATION, 1)}, {_matches("from_clause", _RELATION, 2)},
-        (name, alias) -> struct(
-            if(name = '{{}}' OR array_contains(named_queries, name), NULL, replace(name, '"')) AS name,
-            replace(if(alias = '', substring_index(name, '.', -1), alias), '"') AS alias))"""
-    rest = _replace(f"replace({block}, from_clause, {_replace('from_clause', _RELATION, ',')})", _NOT_READ, ",")
-    columns = f"""transform(array_except({_matches(rest, _COLUMN)}, array('')), name -> replace(name, '"'))"""
-    from_clause = f"regexp_extract({block}, {literal(_FROM_CLAUSE)}, 0)"
-    return let("from_clause", from_clause, f"struct({relations} AS relations, {columns} AS columns)")
-
-
-def _matches(text: str, pattern: str, group: int = 1) -> str:
-    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
-
-
-def _replace(text: str, pattern: str, replacement: str) -> str:
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    found = with_texts.select(*DIALECT_KEY, findings().alias("findings"))
+    # An outer explode, since for an inner one the optimizer adds a filter that would scan every text twice.
+    return found.selectExpr(*DIALECT_KEY, "inline_outer(findings)").where("origin IS NOT NULL")
+
+
+def findings() -> Column:
+    """The rows of :func:`sql_text_lineage` for the column ``sql_texts``, as an array."""
+
+    def scan(mappings: pa.Array) -> pa.Array:
+        scanned = {sql: read_names(sql) for sql in mappings.flatten().field("sql").unique().to_pylist()}
+
+        def rows_of(transformation_name: str | None, origin: str, sql: str) -> list[tuple]:
+            reads, problems = scanned[sql]
+            rows = [*((*read, None) for read in reads), *((None, None, problem) for problem in problems)]
+            return [(transformation_name, origin, *row) for row in rows]
+
+        found = [list({row for text in texts or () for row in rows_of(**text)}) for texts in mappings.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(_FINDING, pa.string()))))
+
+    return F.arrow_udf(scan, f"array<struct<{', '.join(f'{name}: string' for name in _FINDING)}>>")("sql_texts")
+
+
+def _with_texts(mappings: DataFrame, places: str) -> DataFrame:
+    """A filter is given the query that it belongs to, so that all texts can be read alike."""
+    source = """coalesce(' FROM "' || replace(if(place.filtered = '', NULL, place.filtered), '"', '""') || '"', '')"""
+    sql = f"if(place.origin = 'source_filter', concat('SELECT 1', {source}, ' WHERE ', place.text), place.text)"
+    text = f"struct(t.name AS transformation_name, place.origin AS origin, {sql} AS sql)"
+    is_sql = "place.origin IS NOT NULL AND place.text != ''"
+    return compute(mappings, sql_texts=for_each(text, is_sql, t="transformations", place=places))

@@ -1,14 +1,16 @@
 """The tables and columns found in SQL texts."""
 
+import random
+import re
+
 import pytest
 
-from flowatlas.operators.sql_text import sql_text_lineage
+from flowatlas.functions.sql_names import read_names
 from flowatlas.plans import collection
 from tests.documents import element, export_a, write_tables
-from tests.model.corpus import group
 from tests.rows import assert_rows, tuples
 
-# Statements made up for the test, each with what it reads as ``table`` or ``table:column``.
+# Statements made up for the test, each with what it reads as ``table`` or ``table:column``, and any ``!problem``.
 READS = {
     'SELECT a, größe, PHONE#\r\nFROM "Orders" t': "ORDERS ORDERS:A ORDERS:GRÖSSE ORDERS:PHONE#",
     "SELECT a FROM o t WHERE EXISTS (SELECT 1 FROM c x WHERE x.id = t.cid AND b > 0)": "O C O:A O:CID C:ID C:B",
@@ -26,25 +28,53 @@ READS = {
     "SELECT one.*, count(*) FROM $$SCHEMA.one WHERE SYSDATE > 1e5": "ONE",
     "INSERT INTO log (a, b) SELECT c, d FROM one": "ONE ONE:C ONE:D",
     "SELECT a FROM one WHERE b IN (" + "1, " * 50_000 + "2) AND c = 1": "ONE ONE:A ONE:B ONE:C",
-    "SELECT a FROM one WHERE " + "(" * 300 + "b" + ")" * 300: "ONE ONE:A ONE:B",
-    "SELECT a FROM one WHERE (b = 'cut off": "ONE ONE:A ONE:B",
-    "CALL refresh(?ID?)": "",
+    "SELECT a FROM one WHERE " + "(" * 3000 + "b" + ")" * 3000: "ONE ONE:A ONE:B",
+    "SELECT SUBSTRING(a FROM 1 FOR 2), b FROM customer": "CUSTOMER CUSTOMER:A CUSTOMER:B",
+    "SELECT TRIM(BOTH ' ' FROM name), b FROM customer": "CUSTOMER CUSTOMER:NAME CUSTOMER:B",
+    "SELECT EXTRACT(QUARTER FROM d), DATEADD(day, 1, e), f::int FROM o": "O O:D O:E O:F",
+    "SELECT a FROM o WHERE b IS NOT DISTINCT FROM c AND d > DATE '2024-01-01' - INTERVAL 1 DAY": "O O:A O:B O:C O:D",
+    "SELECT [a] FROM [dbo].[Order Details]": "DBO.ORDER_DETAILS DBO.ORDER_DETAILS:A",
+    'SELECT `from`, "a""b" FROM `my db`.`t`': 'MY_DB.T MY_DB.T:FROM MY_DB.T:A"B',
+    "SELECT o.date, o.first, o.last, o.end, o.x FROM o": "O O:DATE O:FIRST O:LAST O:END O:X",
+    "SELECT a FROM db..orders": "DB.ORDERS DB.ORDERS:A",
+    "SELECT o.a FROM orders@remote o": "ORDERS@REMOTE ORDERS@REMOTE:A",
+    "SELECT o.a FROM orders o WITH (NOLOCK, INDEX(i)), stock (NOLOCK)": "ORDERS STOCK ORDERS:A",
+    "SELECT a.x FROM ((a JOIN b USING (k)) LEFT JOIN c ON c.y = 1)": "A B C A:X C:Y :K",
+    "SELECT sum(a) OVER (PARTITION BY b ROWS UNBOUNDED PRECEDING) AS s FROM o ORDER BY s NULLS LAST": "O O:A O:B",
+    "SELECT keys.NEXTVAL FROM o FETCH FIRST 5 ROWS ONLY FOR UPDATE": "O",
+    "WITH o AS (SELECT a FROM o) SELECT b FROM o": "O O:A",
+    "WITH r AS (SELECT a FROM o UNION ALL SELECT r.a FROM r) SELECT a FROM r": "O O:A",
+    "UPDATE t SET a = b, (c, d) = (SELECT e, f FROM s)": "T S T:B S:E S:F",
+    "UPDATE t SET a = 1": "",
+    "UPDATE x SET a = b FROM orders x WHERE x.c = 1": "ORDERS ORDERS:B ORDERS:C",
+    "DELETE FROM t WHERE a IN (SELECT b FROM s)": "T S T:A S:B",
+    "INSERT INTO log (a, b) VALUES (?A?, 2)": "",
+    """MERGE INTO tgt t USING src s ON (t.k = s.k) WHEN MATCHED THEN UPDATE SET t.a = s.b, c = 1
+       WHEN NOT MATCHED THEN INSERT (k, d) VALUES (s.k, s.e)""": "TGT SRC TGT:K SRC:K SRC:B SRC:E",
+    "SELECT a FROM one WHERE (b = 'cut off": "!unclosed_quote",
+    "SELECT a FROM (SELECT b FROM one": "!unbalanced_brackets",
+    "SELECT o.a, p.b FROM o JOIN $$TABLE p ON 1 = 1": "O O:A !unknown_table",
+    "SELECT a FROM sales_$$YEAR": "!unknown_table",
+    "SELECT f.a FROM rows_of(1) f": "!unknown_table",
+    "SELECT a FROM": ":A !unknown_table",
+    "CALL refresh(?ID?); SELECT a FROM one": "ONE ONE:A !not_a_query",
+    "take it from here": "!not_a_query",
     " ": "",
 }
 
 
-@pytest.fixture(scope="module")
-def found(spark):
-    texts = spark.createDataFrame(list(enumerate(READS)), "export_id int, sql string").selectExpr(
-        "*", *(f"NULL AS {name}" for name in ("dialect", "mapping_no", "mapping_name", "transformation_name", "origin"))
-    )
-    rows = tuples(sql_text_lineage(texts), "export_id", "table_name", "column_name")
-    return group((number, f"{table or ''}:{column}" if column else table) for number, table, column in rows)
+@pytest.mark.parametrize("sql", READS, ids=lambda sql: sql[:50])
+def test_reads_of_a_statement(sql):
+    reads, problems = read_names(sql)
+    found = [f"{table or ''}:{column}" if column else table for table, column in reads]
+    found += [f"!{problem}" for problem in problems]
+    assert sorted(name.replace(" ", "_") for name in found) == sorted(READS[sql].split())
 
 
-@pytest.mark.parametrize("number", range(len(READS)))
-def test_reads_of_a_statement(found, number):
-    assert sorted(found[number]) == sorted(list(READS.values())[number].split())
+def test_any_jumble_of_tokens_is_survived():
+    draw, tokens = random.Random(0), re.findall(r"\w+|\S", " ".join(sql[:300] for sql in READS))
+    for _ in range(5000):
+        read_names("SELECT " + " ".join(draw.choices(tokens, k=draw.randrange(12))))
 
 
 def test_texts_of_both_dialects_are_found_with_their_origin(spark, tmp_path):
@@ -56,7 +86,8 @@ def test_texts_of_both_dialects_are_found_with_their_origin(spark, tmp_path):
         "MAPPING",
         step("read", {"Sql Query": "", "Source Filter": "NOT ISNULL(day)"}),
         step("lost", {"Source Filter": "x = 1", "Filter Condition": "y = 1"}),
-        step("find", {"Lookup Sql Override": "SELECT 1 FROM rates"}),
+        step("find", {"Lookup Sql Override": "SELECT 1 FROM rates", "Sql Query": "SELECT 2 FROM rates"}),
+        step("call", {"SQL Query": "CALL refresh()"}),
         element("INSTANCE", element("ASSOCIATED_SOURCE_INSTANCE", NAME="src"), NAME="read"),
         element("INSTANCE", NAME="src", TYPE="SOURCE", TRANSFORMATION_NAME="Orders"),
     )
@@ -75,8 +106,10 @@ def test_texts_of_both_dialects_are_found_with_their_origin(spark, tmp_path):
             ("A", "read", "source_filter", "ORDERS", "DAY"),
             ("A", "lost", "source_filter", None, "X"),
             ("A", "find", "sql_override", "RATES", None),
+            ("A", "call", "sql_transformation", None, None),
             ("B", "read", "source_filter", "STOCK", None),
             ("B", "read", "source_filter", "STOCK", "N"),
             ("B", "run", "sql_transformation", "JOBS", None),
         ],
     )
+    assert tuples(lineage.where("problem IS NOT NULL"), "transformation_name", "problem") == [("call", "not_a_query")]

@@ -12,6 +12,7 @@ from flowatlas.operators.catalog import TABLES, catalog_tables
 from flowatlas.operators.report_sets import PARTS_A
 from flowatlas.operators.versions import FILE, VERSION, newest
 from flowatlas.sinks.batches import BatchFolder
+from flowatlas.sinks.buckets import BUCKETS, BucketedTable
 from flowatlas.sources import dialect_a, dialect_b, workflows
 from flowatlas.sources.documents import IS_SOUND, only_mappings
 from flowatlas.storage import staged
@@ -30,7 +31,7 @@ class Catalog:
         """Write a new version of all tables, parsing each file once. Unsound files go to quarantine."""
         with (
             staged(dialect_a.scan(exports_a, PARTS_A)) as scanned_a,
-            staged(dialect_b.scan(exports_b)) as scanned_b,
+            staged(dialect_b.compact_scan(exports_b)) as scanned_b,
             staged(workflows.scan(workflow_exports)) as scanned_workflows,
             self._folder.commit("build") as batch,
         ):
@@ -59,22 +60,25 @@ class CurrentCatalog:
     arrives after it cannot bring deleted mappings back.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self._folder = BatchFolder(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = BUCKETS):
+        self._table = BucketedTable(BatchFolder(spark, output_dir), "mappings", _CURRENT, FILE, buckets)
 
     def merge(self, exports_a: DataFrame, exports_b: DataFrame) -> None:
         """Insert, replace and delete mappings as a batch of exports demands, in a new version.
 
-        Only the batch's own XML is read. Order and repeats of batches make no difference, and the
-        previous version stays the readable one until the new one is complete.
+        Only the batch's own XML is read, and only the buckets of its files are rewritten. Order and repeats of
+        batches make no difference, and the previous version stays the readable one until the new one is complete.
         """
-        rows = self._folder.read_latest("mappings", _CURRENT)
-        for dialect, exports in ((dialect_a, exports_a), (dialect_b, exports_b)):
-            sound = dialect.scan(exports, ["transformations"]).where(IS_SOUND)
-            size = "bigint(array_size(transformations)) AS transformations"
-            rows = rows.unionByName(sound.selectExpr(*FILE, *VERSION, "mapping_no", "mapping_name", size))
-        with self._folder.commit("merge") as batch:
-            newest(rows).distinct().write.parquet(f"{batch}/mappings")
+        size = "bigint(array_size(transformations)) AS transformations"
+        rows_a, rows_b = (
+            dialect.scan(exports, ["transformations"])
+            .where(IS_SOUND)
+            .selectExpr(*FILE, *VERSION, "mapping_no", "mapping_name", size)
+            for dialect, exports in ((dialect_a, exports_a), (dialect_b, exports_b))
+        )
+        with staged(rows_a.union(rows_b)) as arrived, self._table.folder.commit("merge") as batch:
+            touched = self._table.buckets_of(arrived)
+            self._table.replace(batch, touched, newest(self._table.read(touched).unionByName(arrived)).distinct())
 
     def backfill(self, exports_a: DataFrame, exports_b: DataFrame) -> None:
         """Merge a backlog in one batch per UTC month of arrival, oldest first."""
@@ -87,7 +91,7 @@ class CurrentCatalog:
     def mappings(self) -> DataFrame:
         """One row per current mapping, with its number of transformations."""
         return (
-            self._folder.read_latest("mappings", _CURRENT)
+            self._table.read()
             .where("mapping_no IS NOT NULL")
             .select(*FILE, "mapping_no", "mapping_name", "export_id", "transformations")
         )

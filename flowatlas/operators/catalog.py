@@ -10,7 +10,7 @@ from flowatlas.functions.arrays import index_by, lookup
 from flowatlas.functions.text import first_word
 from flowatlas.nested import KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b, reports_a, reports_b
-from flowatlas.sources.dialect_b import SETTINGS
+from flowatlas.sources.dialect_b import SETTINGS, with_all_transformations
 
 # Every table starts with these columns, which name the mapping that a row belongs to.
 _OWNER = "dialect string, export_id bigint, mapping_no int, mapping_name string"
@@ -53,9 +53,12 @@ MAPPING_SIZES_SQL = """
     GROUP BY dialect, export_id, mapping_no, mapping_name"""
 
 
-def catalog_tables(mappings_a: DataFrame, mappings_b: DataFrame, connections: DataFrame) -> dict[str, DataFrame]:
-    """The :data:`TABLES`, each with its full schema. What a dialect does not record is null."""
-    tables_a, tables_b = _tables_a(mappings_a, connections), _tables_b(mappings_b)
+def catalog_tables(mappings_a: DataFrame, compact_b: DataFrame, connections: DataFrame) -> dict[str, DataFrame]:
+    """The :data:`TABLES`, each with its full schema. What a dialect does not record is null.
+
+    The mappings of dialect B are those of its ``compact_scan``.
+    """
+    tables_a, tables_b = _tables_a(mappings_a, connections), _tables_b(compact_b)
     return {
         name: _conform(tables_a[name], "A", schema).union(_conform(tables_b[name], "B", schema))
         for name, schema in TABLES.items()
@@ -121,10 +124,11 @@ def _tables_a(mappings: DataFrame, connections: DataFrame) -> dict[str, DataFram
 
 
 def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
-    transformations = flatten_b.transformations(mappings)
+    complete = with_all_transformations(mappings)
+    transformations = flatten_b.transformations(complete)
     settings = ", ".join(f"'{place.attribute}', string(settings.{name})" for name, place in SETTINGS.items())
     written = "contains(transformation_type, 'TargetTx')"
-    flat_files = flatten_b.flat_file_objects(mappings).selectExpr(
+    flat_files = flatten_b.flat_file_objects(complete).selectExpr(
         "*",
         "flat_file_name AS table_name",
         f"coalesce(if({written}, target_file, NULL), source_file) AS file_name",
@@ -140,7 +144,7 @@ def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
                    CASE get(filter(transformations, t -> t.name = i.name), 0).kind
                        WHEN 'source' THEN 'SOURCE' WHEN 'target' THEN 'TARGET' ELSE 'TRANSFORMATION' END AS role)))""",
         ),
-        "port": flatten_b.catalog_entries(mappings, "t.group_by", "t.sort_keys").selectExpr(
+        "port": flatten_b.catalog_entries(complete, "t.group_by", "t.sort_keys").selectExpr(
             "*",
             f"{flatten_b.data_type('field.type')} AS data_type",
             "field.precision AS field_precision",
@@ -151,7 +155,7 @@ def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
             "array_contains(group_by.field_id, field_id) IS TRUE AS is_group_by",
             "array_contains(sort_keys.field_id, field_id) IS TRUE AS is_sort_key",
         ),
-        "group": flatten_b.interfaces(mappings, "Router", "Union").selectExpr(
+        "group": flatten_b.interfaces(complete, "Router", "Union").selectExpr(
             "*",
             "interface_name AS group_name",
             "CASE 'true' WHEN interface_output THEN 'OUTPUT' WHEN interface_input THEN 'INPUT' END AS group_type",
@@ -162,8 +166,8 @@ def _tables_b(mappings: DataFrame) -> dict[str, DataFrame]:
         ).where("attribute_value IS NOT NULL"),
         "field_link": _field_links_b(mappings),
         "instance_link": flatten_b.instance_links(mappings).where("to_instance_id IS NOT NULL"),
-        "data_object": flatten_b.relational_objects(mappings).unionByName(flat_files, allowMissingColumns=True),
-        "connection": _connections(reports_b.source_report(mappings), reports_b.target_report(mappings)),
+        "data_object": flatten_b.relational_objects(complete).unionByName(flat_files, allowMissingColumns=True),
+        "connection": _connections(reports_b.source_report(complete), reports_b.target_report(complete)),
     }
 
 

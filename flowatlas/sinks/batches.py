@@ -1,57 +1,76 @@
 """An output folder that grows by whole batches.
 
 A job writes several tables that belong together and may be stopped at any point. So each attempt
-writes to a folder of its own, and ends by creating one empty marker file in ``_committed``. Readers
+writes to a folder of its own, and ends by creating one empty marker file in ``_committed/<number>/``. Readers
 follow the markers and never see half a batch. Nothing is overwritten, renamed or deleted, so this
 also holds on object stores. Only one job may write to a folder at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowatlas.storage import SharedPath, empty_table, escape_glob
+from flowatlas.storage import SharedPath, read_parquet
 
 
 @dataclass(frozen=True)
 class BatchFolder:
-    """Batches lie in ``<root>/<number>.<label>.<attempt>/``, numbered in the order of their commits."""
+    """Batches lie in ``<root>/<number>.<label>.<attempt>/``, numbered from 1 in the order of their commits.
+
+    Adding a batch, or reading the latest, never lists the earlier ones.
+    """
 
     spark: SparkSession
     root: str
 
-    def labels(self) -> list[str]:
-        """The label of each committed batch, oldest first."""
-        return [name.split(".")[1] for name in self._committed()]
+    def latest_label(self) -> str | None:
+        """The label of the last committed batch, if there is one."""
+        name = self._name(self._count())
+        return name and name.split(".")[1]
 
     def paths(self, table: str) -> list[str]:
         """Where ``table`` lies in each committed batch, oldest first."""
-        return [f"{self.root}/{name}/{table}" for name in self._committed()]
+        return [f"{self.root}/{self._name(number + 1)}/{table}" for number in range(self._count())]
 
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
-        name = f"{len(self._committed()) + 1:08d}.{label}.{uuid.uuid4().hex[:12]}"
+        number = self._count() + 1
+        name = f"{number:08d}.{label}.{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        SharedPath(self.spark, f"{self.root}/_committed/{name}").touch()
+        SharedPath(self.spark, f"{self.root}/_committed/{number:08d}/{name}").touch()
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A Parquet table to which each batch adds rows."""
-        return self._read(self.paths(table), schema)
+        return read_parquet(self.spark, self.paths(table), schema)
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A Parquet table that each batch replaces."""
-        return self._read(self.paths(table)[-1:], schema)
+        name = self._name(self._count())
+        return read_parquet(self.spark, [f"{self.root}/{name}/{table}"] if name else [], schema)
+
+    def leave_note(self, batch: str, subject: str, note: dict) -> None:
+        """Store a few values for the next batch in the one that is being written."""
+        SharedPath(self.spark, f"{batch}/{subject}.json").write_text(json.dumps(note))
+
+    def latest_note(self, subject: str) -> dict:
+        """What the last committed batch noted; nothing if there is none."""
+        name = self._name(self._count())
+        return json.loads(SharedPath(self.spark, f"{self.root}/{name}/{subject}.json").read_text()) if name else {}
 
-    def _committed(self) -> list[str]:
-        return SharedPath(self.spark, f"{self.root}/_committed").names()
+    def _name(self, number: int) -> str | None:
+        return next(iter(SharedPath(self.spark, f"{self.root}/_committed/{number:08d}").names()), None)
 
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
+    def _count(self) -> int:
+        """Numbers have no gaps, so the last is found by doubling and halving."""
+        unused = 1
+        while self._name(unused):
+            unused *= 2
+        return bisect_left(range(unused), True, unused // 2 + 1, key=lambda number: not self._name(number)) - 1

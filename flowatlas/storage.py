@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,19 @@ class SharedPath:
         """Create an empty file, and fail if there is one already."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, and fail if there is one already."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
 
 def escape_glob(path: str) -> str:
     """Protect a path from Spark's readers, which take brackets, braces and stars for patterns."""
@@ -50,6 +63,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows in any number of Parquet folders."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths)) if paths else empty_table(spark, schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach.
 

@@ -16,7 +16,7 @@ def convert_arrivals_b(exports: DataFrame, bundle: Bundle, interval: str | None
     """
 
     def add(arrived: DataFrame, label: str) -> None:
-        with parsed_b(arrived) as parsed:
+        with parsed_b(arrived, bundle.options) as parsed:
             bundle.add(parsed, label)
 
     return runner.start_committing(exports.writeStream, bundle.folder, add, interval)

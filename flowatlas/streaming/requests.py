@@ -7,64 +7,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowatlas.functions.dates import MICROS_PER_SECOND, micros_between
-from flowatlas.storage import escape_glob
+from flowatlas.sinks.batches import BatchFolder
+from flowatlas.sinks.buckets import BUCKETS
+from flowatlas.storage import staged
 from flowatlas.streaming import runner
+from flowatlas.streaming.waiting import WaitingRoom
 
-# Joins of streams are not split at run time, so the requests for one export are spread over this many
-# state keys, each of which holds a copy of the export's id, path and time.
-SALTS = 8
-
+_EXPORT_KEY = ["dialect", "export_id"]
+_REQUESTS = "request_id bigint, dialect string, export_id bigint, requested_at timestamp"
+_EXPORTS = "dialect string, export_id bigint, file_path string, received_at timestamp"
 _RELEASED = "request_id bigint, dialect string, export_id bigint, file_path string, wait_seconds bigint"
 
-# What the stream must arrive at, as DuckDB SQL over the whole tables.
-MATCHED_REQUESTS_SQL = """
-    SELECT DISTINCT request_id, dialect, export_id, file_path,
-           greatest(epoch_us(received_at) - epoch_us(requested_at), 0) // 1000000 AS wait_seconds
-    FROM run_requests
-    JOIN (SELECT 'A' AS dialect, export_id, file_path, received_at FROM exports_a
-          UNION ALL
-          SELECT 'B', export_id, file_path, received_at FROM exports_b) USING (dialect, export_id)"""
 
-
-def match_requests(requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Each request whose export exists, once, with the whole seconds that it had to wait for it.
-
-    Works on streams and tables alike. Either side may come any time after the other, and a request may
-    be delivered again at any time, so there is no watermark. The files' text is never read.
-    """
-    arrived_a, arrived_b = (
-        exports.select(F.lit(dialect).alias("dialect"), "export_id", "file_path", "received_at")
-        for dialect, exports in (("A", exports_a), ("B", exports_b))
-    )
-    arrived = arrived_a.unionByName(arrived_b).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    waiting = (
-        requests.where("dialect IN ('A', 'B') AND export_id IS NOT NULL")
-        .select("request_id", "dialect", "export_id", "requested_at")
-        .dropDuplicates(["request_id"])
-        .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(salts)))
-    )
-    wait = f"greatest({micros_between('requested_at', 'received_at')}, 0) div {MICROS_PER_SECOND}"
-    return waiting.join(arrived, ["dialect", "export_id", "salt"]).selectExpr(
-        "request_id", "dialect", "export_id", "file_path", f"{wait} AS wait_seconds"
-    )
+def match_requests(requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame) -> DataFrame:
+    """Each request whose export exists, once, with the whole seconds that it had to wait. No XML is read."""
+    return _with_waits(_distinct_requests(requests), _arrivals(exports_a, exports_b))
 
 
 class RequestRelease:
-    """The rows of :func:`match_requests` for three streams, appended to a table in ``output_dir``."""
+    """The rows of :func:`match_requests` for three streams, added to a table in ``output_dir``.
+
+    Either side may come any time after the other, and a request may be delivered again at any time. So each
+    export's path and time are kept, once, and of a released request its id.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str, salts: int = SALTS):
-        """``salts`` is part of the stream's state and must stay the same for an ``output_dir``."""
-        self._spark = spark
-        self._output_dir = output_dir
-        self._salts = salts
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = BUCKETS):
+        self._folder = BatchFolder(spark, output_dir)
+        self._room = WaitingRoom(self._folder, _EXPORT_KEY, _REQUESTS, _EXPORTS, buckets)
 
     def start(
         self, requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start matching, or go on with the requests that an earlier stream left waiting."""
-        writer = match_requests(requests, exports_a, exports_b, self._salts).writeStream.format("parquet")
-        return runner.start(writer.option("path", f"{self._output_dir}/released"), self._output_dir, interval)
+        both = _distinct_requests(requests).unionByName(_arrivals(exports_a, exports_b), allowMissingColumns=True)
+        return runner.start_committing(both.writeStream, self._folder, self._add, interval)
 
     def released(self) -> DataFrame:
         """The requests released so far."""
-        return self._spark.read.schema(_RELEASED).parquet(escape_glob(f"{self._output_dir}/released"))
+        return self._folder.read_all("released", _RELEASED)
+
+    def waiting(self) -> DataFrame:
+        """The requests whose export has not come yet."""
+        return self._room.waiting()
+
+    def _add(self, arrivals: DataFrame, label: str) -> None:
+        with staged(arrivals) as rows, self._folder.commit(label) as batch:
+            requests = rows.where("request_id IS NOT NULL").drop("file_path", "received_at")
+            exports = rows.where("request_id IS NULL").drop("request_id", "requested_at")
+            _with_waits(*self._room.admit(batch, requests, exports)).write.parquet(f"{batch}/released")
+
+
+def _distinct_requests(requests: DataFrame) -> DataFrame:
+    possible = requests.where("dialect IN ('A', 'B') AND export_id IS NOT NULL AND request_id IS NOT NULL")
+    return possible.select("request_id", *_EXPORT_KEY, "requested_at").dropDuplicates(["request_id"])
+
+
+def _arrivals(exports_a: DataFrame, exports_b: DataFrame) -> DataFrame:
+    arrived_a, arrived_b = (
+        exports.select(F.lit(dialect).alias("dialect"), "export_id", "file_path", "received_at")
+        for dialect, exports in (("A", exports_a), ("B", exports_b))
+    )
+    return arrived_a.unionByName(arrived_b)
+
+
+def _with_waits(requests: DataFrame, exports: DataFrame) -> DataFrame:
+    wait = f"greatest({micros_between('requested_at', 'received_at')}, 0) div {MICROS_PER_SECOND}"
+    matched = requests.join(exports, _EXPORT_KEY)
+    return matched.selectExpr("request_id", *_EXPORT_KEY, "file_path", f"{wait} AS wait_seconds")

@@ -22,14 +22,14 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
 def start_committing(
     writer: DataStreamWriter, folder: BatchFolder, commit: Callable[[DataFrame, str], None], interval: str | None
 ) -> StreamingQuery:
-    """:func:`start` a stream that calls ``commit(rows, label)`` per batch, unless ``folder`` has that label.
+    """:func:`start` a stream that calls ``commit(rows, label)`` per batch, unless ``folder`` ends with that label.
 
     Spark repeats a batch if it stopped after the output was committed but before it noted so.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         label = f"arrival-{batch_id}"
-        if label in folder.labels():
+        if label == folder.latest_label():
             # Stateful operators upstream must still see every row to rebuild their state.
             rows.write.format("noop").mode("append").save()
         else:

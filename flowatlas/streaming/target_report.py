@@ -1,9 +1,8 @@
 """Keep the dialect A Target report up to date while exports and workflows arrive in either order.
 
-A join of two streams cannot take back a row that it has put out, so the state lies in stored tables. Each
-batch adds its parsed ``workflows`` and the ``settled`` rows of the report, and replaces the
-targets that are still ``waiting`` for their workflow. No XML is read twice, and settled rows are never
-written again.
+A join of two streams cannot take back a row that it has put out. So targets wait in stored state until their
+workflow comes, and each batch adds the rows of the report that it has ``settled``. No XML is read twice, and
+settled rows are never written again.
 """
 
 from __future__ import annotations
@@ -11,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowatlas.jobs.parallel import write_tables
 from flowatlas.operators import reports_a
 from flowatlas.sinks.batches import BatchFolder
+from flowatlas.sinks.buckets import BUCKETS
 from flowatlas.sources import dialect_a, workflows
 from flowatlas.storage import empty_table, staged
 from flowatlas.streaming import runner
+from flowatlas.streaming.waiting import WaitingRoom
 
 _MAPPING = "export_id bigint, mapping_no int, mapping_name string"
 _WAITING = f"{_MAPPING}, workflow_id bigint, object_name string, target_object string"
@@ -29,8 +29,9 @@ _REPORT = f"""{_MAPPING}, target_name string, connection_name string, source_typ
 class LiveTargetReport:
     """The Target report of all exports that have arrived, kept in ``output_dir``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = BUCKETS):
         self._folder = BatchFolder(spark, output_dir)
+        self._room = WaitingRoom(self._folder, ["workflow_id"], _WAITING, _WORKFLOWS, buckets)
 
     def start(self, exports_a: DataFrame, workflow_exports: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following both streams, or go on from where an earlier run stopped."""
@@ -42,25 +43,14 @@ class LiveTargetReport:
     def report(self) -> DataFrame:
         """The report as of the latest batch. A waiting target shows without a connection."""
         no_connections = workflows.connections_of(empty_table(self._folder.spark, _WORKFLOWS))
-        waiting = reports_a.connect_targets(self._folder.read_latest("waiting", _WAITING), no_connections)
+        waiting = reports_a.connect_targets(self._room.waiting(), no_connections)
         return self._folder.read_all("settled", _REPORT).unionByName(waiting)
 
     def _add(self, arrivals: DataFrame, label: str) -> None:
-        with staged(arrivals) as rows:
+        with staged(arrivals) as rows, self._folder.commit(label) as batch:
+            # A workflow is delivered once, so even an unsound one ends the wait.
             new_workflows = rows.where("export_id IS NULL").select("workflow_id", "extensions")
-            new_targets = rows.where("export_id IS NOT NULL").drop("extensions")
-            targets = self._folder.read_latest("waiting", _WAITING).unionByName(new_targets)
-            expecting, alone = targets.where("workflow_id IS NOT NULL"), targets.where("workflow_id IS NULL")
-
-            # The stored workflows far outnumber those awaited, so they are thinned out once, for all joins.
-            stored = self._folder.read_all("workflows", _WORKFLOWS).unionByName(new_workflows)
-            awaited = stored.join(expecting.select("workflow_id").distinct(), "workflow_id", "left_semi")
-            with staged(awaited) as arrived, self._folder.commit(label) as batch:
-                # A workflow is delivered once, so even an unsound one ends the wait.
-                ready = expecting.join(arrived, "workflow_id", "left_semi").unionByName(alone)
-                tables = {
-                    "workflows": new_workflows,
-                    "settled": reports_a.connect_targets(ready, workflows.connections_of(arrived)),
-                    "waiting": expecting.join(arrived, "workflow_id", "left_anti"),
-                }
-                write_tables(tables, batch)
+            targets = rows.where("export_id IS NOT NULL").drop("extensions")
+            served, arrived = self._room.admit(batch, targets.where("workflow_id IS NOT NULL"), new_workflows)
+            ready = served.unionByName(targets.where("workflow_id IS NULL"))
+            reports_a.connect_targets(ready, workflows.connections_of(arrived)).write.parquet(f"{batch}/settled")

@@ -1,15 +1,14 @@
 """The streaming jobs, stopped and restarted between arrivals."""
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from flowatlas.jobs.conversion import Bundle
 from flowatlas.session import SETTINGS
-from flowatlas.sources.tables import stream_table
+from flowatlas.sources.tables import read_table, stream_table
 from flowatlas.streaming.conversion import convert_arrivals_b
 from flowatlas.streaming.intake import DailyIntake
-from flowatlas.streaming.requests import MATCHED_REQUESTS_SQL, RequestRelease
+from flowatlas.streaming.requests import RequestRelease, match_requests
 from flowatlas.streaming.target_report import LiveTargetReport
 from tests.documents import arrow_table, export_a, mapping_a, workflow
 from tests.model import deliveries as model
@@ -68,10 +67,23 @@ def test_requests_wait_across_a_restart_and_are_released_once(spark, dirty, tmp_
     release = RequestRelease(spark, str(tmp_path / "out"))
     Landing(spark, tmp_path, release.start, *names).replay(dirty)
     assert_rows(release.released(), model.released_requests(dirty))
-    with duckdb.connect() as database:
-        for name in names:
-            database.read_parquet(f"{dirty.path}/{name}.parquet").create_view(name)
-        assert_rows(release.released(), database.sql(MATCHED_REQUESTS_SQL).fetchall())
+    assert_rows(release.released(), match_requests(*(read_table(spark, dirty.path, name) for name in names)).collect())
+
+
+def test_a_much_requested_export_is_held_once_and_frees_its_requests(spark, tmp_path):
+    def buckets_written(number):
+        return sorted(path.parent.name for path in tmp_path.glob(f"out/0000000{number}.*/*/bucket=*"))
+
+    release = RequestRelease(spark, str(tmp_path / "out"), buckets=8)
+    landing = Landing(spark, tmp_path, release.start, "run_requests", "exports_a", "exports_b")
+    wanted = [1] * 30_000 + list(range(2, 202))
+    landing.add("run_requests", arrow_table("run_requests", [{"dialect": "A", "export_id": key} for key in wanted]))
+    landing.run()
+    landing.add("exports_a", arrow_table("exports_a", [None]))
+    landing.run()
+    assert (release.released().count(), release.waiting().count()) == (30_000, 200)
+    assert buckets_written(1) == ["waiting"] * 8 and buckets_written(2) == ["partners", "waiting"]
+    assert spark.read.parquet(*map(str, tmp_path.glob("out/*/partners"))).count() == 1
 
 
 def test_target_report_ends_like_the_batch_report(spark, dirty, tmp_path):

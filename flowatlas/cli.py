@@ -15,9 +15,11 @@ from flowatlas.jobs.record_table import RecordTable
 from flowatlas.jobs.requests import RequestDesk
 from flowatlas.jobs.validation import Validation
 from flowatlas.operators.catalog import publish
+from flowatlas.operators.report_sets import ReportOptions
 from flowatlas.plans import collection, deliveries, queries_a, queries_b
 from flowatlas.plans.inputs import delivered_files
 from flowatlas.session import build_session
+from flowatlas.sinks.buckets import BUCKETS
 from flowatlas.sinks.csv_reports import write_csv
 from flowatlas.sources import folder
 from flowatlas.sources.tables import read_table, stream_table
@@ -54,7 +56,7 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _convert(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Convert a table of exports into a bundle of CSV reports, skipping those already there."""
-    target = arguments.output, arguments.name, arguments.commit_every
+    target = arguments.output, arguments.name, arguments.commit_every, _report_options(arguments)
     if arguments.dialect == "A":
         inputs = (read_table(spark, arguments.tables, name) for name in ("exports_a", "workflow_exports"))
         return _by_status(conversion.convert_a(*inputs, *target).ledger())
@@ -63,7 +65,7 @@ def _convert(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _convert_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Convert an XML file, or a folder of them: of dialect A if workflows are given, else of dialect B."""
-    target = arguments.output, arguments.name
+    target = arguments.output, arguments.name, None, _report_options(arguments)
     if arguments.workflows:
         inputs = folder.read_with_workflows(spark, arguments.exports, arguments.workflows)
         return _by_status(conversion.convert_a(*inputs, *target).ledger())
@@ -84,7 +86,7 @@ def _validate(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _serve(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Answer the conversion requests that have no outcome yet."""
-    desk = RequestDesk(spark, arguments.output)
+    desk = RequestDesk(spark, arguments.output, options=_report_options(arguments))
     desk.serve(read_table(spark, arguments.tables, "run_requests"), *delivered_files(spark, arguments.tables))
     return _by_status(desk.outcomes())
 
@@ -92,7 +94,7 @@ def _serve(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _records(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Store all reports of both dialects as one long table."""
     table = RecordTable(spark, arguments.output)
-    table.build(*delivered_files(spark, arguments.tables))
+    table.build(*delivered_files(spark, arguments.tables), ReportOptions(arguments.max_hops, arguments.edge_filter))
     return table.summary().orderBy("dialect", "report")
 
 
@@ -110,7 +112,7 @@ def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a batch of exports into the catalog of current mappings."""
     exports = (read_table(spark, arguments.tables, name) for name in ("exports_a", "exports_b"))
-    CurrentCatalog(spark, arguments.output).merge(*exports)
+    CurrentCatalog(spark, arguments.output, arguments.buckets).merge(*exports)
 
 
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
@@ -122,17 +124,25 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
     output, interval = arguments.output, arguments.interval
     match arguments.job:
         case "conversion":
-            bundle = conversion.Bundle(spark, output, "arrivals", "B")
+            bundle = conversion.Bundle(spark, output, "arrivals", "B", _report_options(arguments))
             stream = convert_arrivals_b(*streams("exports_b"), bundle, interval)
         case "intake":
             stream = DailyIntake(spark, output).start(*streams("exports_a", "exports_b"), interval)
         case "requests":
-            stream = RequestRelease(spark, output).start(*streams("run_requests", "exports_a", "exports_b"), interval)
+            release = RequestRelease(spark, output, arguments.buckets)
+            stream = release.start(*streams("run_requests", "exports_a", "exports_b"), interval)
         case _:
-            stream = LiveTargetReport(spark, output).start(*streams("exports_a", "workflow_exports"), interval)
+            live = LiveTargetReport(spark, output, arguments.buckets)
+            stream = live.start(*streams("exports_a", "workflow_exports"), interval)
     stream.awaitTermination()
 
 
+def _report_options(arguments: Namespace) -> ReportOptions | None:
+    """None if none are given, so that an existing output keeps its own."""
+    options = ReportOptions(arguments.max_hops, arguments.edge_filter, arguments.number_steps)
+    return None if options == ReportOptions() else options
+
+
 def _by_status(rows: DataFrame) -> DataFrame:
     return rows.groupBy("status").count().orderBy("status")
 
@@ -152,19 +162,24 @@ def _parser() -> argparse.ArgumentParser:
         "--commit-every": {"choices": conversion.PERIODS, "help": "commit after each such period of arrivals"},
         "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
         "--csv": {"help": "write the whole result to this new folder instead of showing its start"},
+        "--max-hops": {"type": int, "help": "leave paths of more links than this out of the Main report"},
+        "--edge-filter": {"help": "SQL condition on src and dst for the links that the Main report follows"},
+        "--number-steps": {"action": "store_true", "help": "add the column step_no to the Main report's files"},
+        "--buckets": {"type": int, "default": BUCKETS, "help": "parts of the stored state, fixed by the first batch"},
     }
+    limits = "--max-hops --edge-filter"
     commands = {
         "query": (_query, "query tables --csv"),
-        "convert": (_convert, "dialect tables output name --commit-every"),
-        "convert-files": (_convert_files, "exports output name workflows"),
+        "convert": (_convert, f"dialect tables output name --commit-every {limits} --number-steps"),
+        "convert-files": (_convert_files, f"exports output name workflows {limits} --number-steps"),
         "list-files": (_list_files, "exports --csv"),
         "validate": (_validate, "tables output"),
-        "answer-requests": (_serve, "tables output"),
-        "records": (_records, "tables output"),
+        "answer-requests": (_serve, f"tables output {limits} --number-steps"),
+        "records": (_records, f"tables output {limits}"),
         "catalog": (_catalog, "tables output"),
         "sql": (_sql, "catalog statement --csv"),
-        "merge": (_merge, "tables output"),
-        "follow": (_follow, "job tables output --interval"),
+        "merge": (_merge, "tables output --buckets"),
+        "follow": (_follow, f"job tables output --interval --buckets {limits} --number-steps"),
     }
     parser = argparse.ArgumentParser("flowatlas", description="Reports and lineage for ETL mapping exports.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -7,10 +7,12 @@ what is missing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,17 @@ from flowatlas.functions.dates import utc_date, within_utc_days
 from flowatlas.jobs.parallel import run_all
 from flowatlas.jobs.validation import QUARANTINE, quarantine_rows
 from flowatlas.operators import lineage_a, lineage_b
-from flowatlas.operators.report_sets import PARTS_A, ReportSet, reports_of_a, reports_of_b
+from flowatlas.operators.report_sets import PARTS_A, ReportOptions, ReportSet, reports_of_a, reports_of_b
 from flowatlas.sinks.batches import BatchFolder
-from flowatlas.sinks.csv_reports import HEADERS, read_csv, write_csv
+from flowatlas.sinks.csv_reports import headers_of, read_csv, under_headers, write_csv
 from flowatlas.sources import dialect_a, dialect_b, workflows
 from flowatlas.sources.documents import IS_SOUND, only_mappings
-from flowatlas.storage import SharedPath, staged
+from flowatlas.storage import staged
 
 PERIODS = ("week", "month", "quarter", "year")
 
 _LEDGER = "export_id bigint, file_path string, status string, run_no int"
+_IDS_PER_PART = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,25 @@ class ParsedExports:
 
 
 @contextmanager
-def parsed_a(exports: DataFrame, connections: DataFrame) -> Iterator[ParsedExports]:
+def parsed_a(exports: DataFrame, connections: DataFrame, options: ReportOptions) -> Iterator[ParsedExports]:
     """Stage dialect A exports, with their ports indexed, for the length of the block."""
     with staged(lineage_a.index_ports(dialect_a.scan(exports, PARTS_A))) as scanned:
-        yield ParsedExports(dialect_a.NAME, _files(scanned), reports_of_a(only_mappings(scanned), connections))
+        yield ParsedExports(dialect_a.NAME, _files(scanned), reports_of_a(only_mappings(scanned), connections, options))
 
 
 @contextmanager
-def parsed_b(exports: DataFrame) -> Iterator[ParsedExports]:
+def parsed_b(exports: DataFrame, options: ReportOptions) -> Iterator[ParsedExports]:
     """Stage dialect B exports, with their ports resolved, for the length of the block."""
-    with staged(lineage_b.resolve_ports(dialect_b.scan(exports))) as scanned:
-        yield ParsedExports(dialect_b.NAME, _files(scanned), reports_of_b(only_mappings(scanned)))
+    with staged(lineage_b.resolve_ports(dialect_b.compact_scan(exports))) as scanned:
+        yield ParsedExports(dialect_b.NAME, _files(scanned), reports_of_b(only_mappings(scanned), options))
+
+
+def options_for(folder: BatchFolder, wanted: ReportOptions | None) -> ReportOptions:
+    """The options for reports in ``folder``. Once it holds some, theirs apply, and no others may be ``wanted``."""
+    used = folder.latest_note("options")
+    if used and wanted and used != asdict(wanted):
+        raise ValueError(f"The reports in {folder.root} were made with other options: {used}.")
+    return wanted or ReportOptions(**used)
 
 
 class Bundle:
@@ -61,18 +72,24 @@ class Bundle:
     ``quarantine/``, and the list of all its exports in ``ledger/``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str, dialect: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, name: str, dialect: str, options: ReportOptions | None = None
+    ):
         if name.strip(" ") in ("", ".", "..") or "/" in name:
             raise ValueError(f"{name!r} cannot be the name of a folder.")
         self.folder = BatchFolder(spark, f"{output_dir}/{name}")
-        self.headers = HEADERS[dialect]
-        self._dialect_file = f"_dialect_{dialect}"
-        if not all(SharedPath(spark, path).exists() for path in self.folder.paths(self._dialect_file)[:1]):
+        if self.folder.latest_note("run").get("dialect", dialect) != dialect:
             raise ValueError(f"The bundle {name!r} holds reports of the other dialect.")
+        self.options = options_for(self.folder, options)
+        self.headers = headers_of(dialect, self.options.number_steps)
+
+    def runs(self) -> int:
+        """How many runs have added batches."""
+        return self.folder.latest_note("run").get("number", 0)
 
     def add(self, parsed: ParsedExports, run: str) -> None:
         """Write one batch for the run labelled ``run``. It shows all at once or, after a failure, not at all."""
-        run_no = len({*self.folder.labels(), run})
+        run_no = self.runs() + (run != self.folder.latest_label())
         outcome = f"if({IS_SOUND}, 'converted', 'rejected')"
         ledger = parsed.files.selectExpr("export_id", "file_path", f"{outcome} AS status", f"{run_no} AS run_no")
         rejected = quarantine_rows(parsed.files, f"exports_{parsed.dialect.lower()}")
@@ -80,13 +97,14 @@ class Bundle:
         with self.folder.commit(run) as batch:
 
             def write_report(name: str) -> None:
-                write_csv(parsed.reports[name]().toDF(*self.headers[name]), f"{batch}/reports/{name}")
+                write_csv(under_headers(parsed.reports[name](), self.headers[name]), f"{batch}/reports/{name}")
 
             writes = [partial(write_report, name) for name in parsed.reports]
             writes.append(partial(ledger.write.parquet, f"{batch}/ledger"))
             writes.append(partial(rejected.write.parquet, f"{batch}/quarantine"))
             run_all(self.folder.spark, writes)
-            SharedPath(self.folder.spark, f"{batch}/{self._dialect_file}").touch()
+            self.folder.leave_note(batch, "run", {"dialect": parsed.dialect, "number": run_no})
+            self.folder.leave_note(batch, "options", asdict(self.options))
 
     def report(self, name: str) -> DataFrame:
         """All records of one report, as text under its headers."""
@@ -118,29 +136,41 @@ class Bundle:
 
 
 def convert_a(
-    exports: DataFrame, workflow_exports: DataFrame, output_dir: str, bundle_name: str, commit_every: str | None = None
+    exports: DataFrame,
+    workflow_exports: DataFrame,
+    output_dir: str,
+    bundle_name: str,
+    commit_every: str | None = None,
+    options: ReportOptions | None = None,
 ) -> Bundle:
     """Add the thirteen reports of each dialect A export that the bundle does not hold yet.
 
     A missing or unsound workflow only leaves connections empty. ``commit_every`` is one of
     :data:`PERIODS`: the exports received in each are then committed together, oldest first, so that
-    a stopped run loses no more than one period's work.
+    a stopped run loses no more than one period's work. Without ``options``, a new bundle gets Main reports
+    with paths of any length, and an existing one keeps its own.
     """
-    bundle = Bundle(exports.sparkSession, output_dir, bundle_name, dialect_a.NAME)
+    bundle = Bundle(exports.sparkSession, output_dir, bundle_name, dialect_a.NAME, options)
     run = _next_run(bundle)
     with staged(workflows.connections(workflow_exports)) as connections:
         for pending in _pending(exports, bundle, commit_every):
-            with parsed_a(pending, connections) as parsed:
+            with parsed_a(pending, connections, bundle.options) as parsed:
                 bundle.add(parsed, run)
     return bundle
 
 
-def convert_b(exports: DataFrame, output_dir: str, bundle_name: str, commit_every: str | None = None) -> Bundle:
+def convert_b(
+    exports: DataFrame,
+    output_dir: str,
+    bundle_name: str,
+    commit_every: str | None = None,
+    options: ReportOptions | None = None,
+) -> Bundle:
     """Like :func:`convert_a`, for the up to seventeen reports of each dialect B export."""
-    bundle = Bundle(exports.sparkSession, output_dir, bundle_name, dialect_b.NAME)
+    bundle = Bundle(exports.sparkSession, output_dir, bundle_name, dialect_b.NAME, options)
     run = _next_run(bundle)
     for pending in _pending(exports, bundle, commit_every):
-        with parsed_b(pending) as parsed:
+        with parsed_b(pending, bundle.options) as parsed:
             bundle.add(parsed, run)
     return bundle
 
@@ -150,18 +180,17 @@ def _files(scanned: DataFrame) -> DataFrame:
 
 
 def _next_run(bundle: Bundle) -> str:
-    return f"run-{len(set(bundle.folder.labels())) + 1}"
+    return f"run-{bundle.runs() + 1}"
 
 
 def _pending(exports: DataFrame, bundle: Bundle, period: str | None) -> Iterator[DataFrame]:
     """The exports that the ledger lacks, a period at a time.
 
-    They are found from ids and times alone. The files' text only goes through a join with the ledger
-    where finished exports lie among the pending ones.
+    They are found from ids and times alone. The files' text is never shuffled.
     """
     if period not in (None, *PERIODS):
         raise ValueError(f"Choose a period from {PERIODS}, not {period!r}.")
-    if period is None and not bundle.folder.labels():
+    if period is None and not bundle.runs():
         yield exports
         return
     ledger = bundle.ledger()
@@ -173,5 +202,18 @@ def _pending(exports: DataFrame, bundle: Bundle, period: str | None) -> Iterator
     )
     for span in sorted(spans.where("first IS NOT NULL").collect(), key=lambda row: row.first):
         received = exports.where(within_utc_days("received_at", span.first, span.last))
-        mixed = span.last_finished is not None and span.last_finished >= span.first
-        yield received.join(ledger, "export_id", "left_anti") if mixed else received
+        if span.last_finished is None or span.last_finished < span.first:
+            yield received
+        else:
+            yield from unfinished_parts(received, ledger)
+
+
+def unfinished_parts(exports: DataFrame, ledger: DataFrame, part_size: int = _IDS_PER_PART) -> Iterator[DataFrame]:
+    """The exports that ``ledger`` lacks, in ranges of about ``part_size`` ids, which are few enough to broadcast."""
+    with staged(exports.select("export_id").join(ledger, "export_id", "left_anti")) as ids:
+        parts = max(1, math.ceil(ids.count() / part_size))
+        shares = [(part + 1) / parts for part in range(parts)]
+        ends = ids.agg(F.percentile_approx("export_id", shares, 100 * parts)).first()[0] or []
+        for start, end in pairwise([None, *sorted(set(ends))]):
+            in_range = f"export_id <= {end}" + ("" if start is None else f" AND export_id > {start}")
+            yield exports.where(in_range).join(F.broadcast(ids.where(in_range)), "export_id", "left_semi")

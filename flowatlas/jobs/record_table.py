@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowatlas.jobs.conversion import ParsedExports, parsed_a, parsed_b
 from flowatlas.jobs.parallel import run_all
-from flowatlas.operators.report_sets import as_records
+from flowatlas.operators.report_sets import DEFAULT_OPTIONS, ReportOptions, as_records
 from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sources import workflows
 from flowatlas.storage import staged
@@ -24,12 +24,18 @@ class RecordTable:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._folder = BatchFolder(spark, output_dir)
 
-    def build(self, exports_a: DataFrame, exports_b: DataFrame, workflow_exports: DataFrame) -> None:
+    def build(
+        self,
+        exports_a: DataFrame,
+        exports_b: DataFrame,
+        workflow_exports: DataFrame,
+        options: ReportOptions = DEFAULT_OPTIONS,
+    ) -> None:
         """Write a new version of the table from all sound exports."""
         with (
             staged(workflows.connections(workflow_exports)) as connections,
-            parsed_a(exports_a, connections) as dialect_a,
-            parsed_b(exports_b) as dialect_b,
+            parsed_a(exports_a, connections, options) as dialect_a,
+            parsed_b(exports_b, options) as dialect_b,
             self._folder.commit("build") as batch,
         ):
 

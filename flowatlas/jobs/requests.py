@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowatlas.jobs.conversion import ParsedExports, parsed_a, parsed_b
+from flowatlas.jobs.conversion import ParsedExports, options_for, parsed_a, parsed_b
 from flowatlas.jobs.parallel import run_all
+from flowatlas.operators.report_sets import ReportOptions
+from flowatlas.operators.sparse_joins import may_match
 from flowatlas.sinks.batches import BatchFolder
-from flowatlas.sinks.csv_reports import HEADERS, read_csv, write_csv
+from flowatlas.sinks.csv_reports import HEADERS, headers_of, read_csv, under_headers, write_csv
 from flowatlas.sources import workflows
 from flowatlas.sources.documents import IS_SOUND
 from flowatlas.storage import SharedPath, staged
@@ -39,10 +41,18 @@ _STATUS = f"""
 class RequestDesk:
     """The answers to all requests served so far, in ``output_dir``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, requests_per_shard: int = REQUESTS_PER_SHARD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        requests_per_shard: int = REQUESTS_PER_SHARD,
+        options: ReportOptions | None = None,
+    ):
         self._spark = spark
         self._folder = BatchFolder(spark, output_dir)
         self._requests_per_shard = requests_per_shard
+        self._options = options_for(self._folder, options)
+        self._headers = {dialect: headers_of(dialect, self._options.number_steps) for dialect in HEADERS}
 
     def serve(
         self, requests: DataFrame, exports_a: DataFrame, exports_b: DataFrame, workflow_exports: DataFrame
@@ -54,14 +64,17 @@ class RequestDesk:
         """
         with (
             staged(requests.distinct().join(self._outcomes(), "request_id", "left_anti")) as waiting,
-            staged(_connections_for(_requested(exports_a, waiting, "A"), workflow_exports)) as connections,
-            parsed_a(_requested(exports_a, waiting, "A"), connections) as dialect_a,
-            parsed_b(_requested(exports_b, waiting, "B")) as dialect_b,
+            staged(_connections_for(wanted_a := requested(exports_a, waiting, "A"), workflow_exports)) as connections,
+            parsed_a(wanted_a, connections, self._options) as dialect_a,
+            parsed_b(requested(exports_b, waiting, "B"), self._options) as dialect_b,
             staged(self._decide(waiting, dialect_a, dialect_b)) as decided,
             self._folder.commit("requests") as batch,
         ):
             done = decided.where("status = 'done'")
-            run_all(self._spark, [*_deliveries(dialect_b, done, batch), *_deliveries(dialect_a, done, batch)])
+            deliver = partial(self._deliver, done, batch)
+            both = dialect_b, dialect_a
+            run_all(self._spark, [partial(deliver, parsed, name) for parsed in both for name in parsed.reports])
+            self._folder.leave_note(batch, "options", asdict(self._options))
             decided.join(self._written_records(batch), "request_id", "left").selectExpr(
                 "request_id",
                 "dialect",
@@ -85,7 +98,7 @@ class RequestDesk:
         if outcome is None:
             raise KeyError(f"No bundle {bundle_name!r} was delivered for request {request_id}.")
         found = {}
-        for name, headers in HEADERS[outcome.dialect].items():
+        for name, headers in self._headers[outcome.dialect].items():
             shard = f"{self._folder.root}/{outcome.batch}/reports/{outcome.dialect}/{name}/shard={outcome.shard}"
             paths = [shard] if SharedPath(self._spark, shard).exists() else []
             found[name] = read_csv(self._spark, paths, [*_ADDRESS, *headers]).where(is_asked).drop(*_ADDRESS)
@@ -102,35 +115,34 @@ class RequestDesk:
             "*", f"{_STATUS} AS status", f"pmod(hash(request_id), {shards}) AS shard"
         )
 
+    def _deliver(self, done: DataFrame, batch: str, parsed: ParsedExports, name: str) -> None:
+        addresses = done.where(F.col("dialect") == parsed.dialect).select("shard", *_ADDRESS, "export_id")
+        records = parsed.reports[name]()
+        order = [column for column in ("mapping_no", "step_no") if column in records.columns]
+        addressed = addresses.join(records, "export_id").select("shard", *_ADDRESS, *records.columns)
+        writer = F.pmod(F.xxhash64("request_id"), F.lit(_WRITERS_PER_SHARD))
+        in_order = addressed.repartition("shard", writer).sortWithinPartitions("shard", "request_id", *order)
+        named = under_headers(in_order, ["shard", *_ADDRESS, *self._headers[parsed.dialect][name]])
+        write_csv(named, f"{batch}/reports/{parsed.dialect}/{name}", partition_by=["shard"])
+
     def _written_records(self, batch: str) -> DataFrame:
+        """Counted from the files, so that an outcome vouches for what can be read back."""
         ids = [
             read_csv(self._spark, [f"{batch}/reports/{dialect}/{name}"], [*_ADDRESS, *headers]).select("request_id")
-            for dialect, reports in HEADERS.items()
+            for dialect, reports in self._headers.items()
             for name, headers in reports.items()
         ]
         records = reduce(DataFrame.union, ids).selectExpr("bigint(request_id) AS request_id")
         return records.groupBy("request_id").agg(F.count("*").alias("records"))
 
 
-def _requested(exports: DataFrame, requests: DataFrame, dialect: str) -> DataFrame:
-    wanted = requests.where(f"{_IS_VALID} AND dialect = '{dialect}'").select("export_id").distinct()
-    return exports.join(wanted, "export_id", "left_semi")
-
-
-def _connections_for(exports_a: DataFrame, workflow_exports: DataFrame) -> DataFrame:
-    named = exports_a.select("workflow_id").distinct()
-    return workflows.connections(workflow_exports.join(named, "workflow_id", "left_semi"))
+def requested(exports: DataFrame, requests: DataFrame, dialect: str) -> DataFrame:
+    """The exports that valid requests name, and a few others, picked where they are read.
 
+    A join would be exact, but would shuffle the text of all exports. The others drop out once reports meet requests.
+    """
+    return exports.where(may_match(requests.where(f"{_IS_VALID} AND dialect = '{dialect}'"), ["export_id"]))
 
-def _deliveries(parsed: ParsedExports, done: DataFrame, batch: str) -> list[Callable[[], None]]:
-    addresses = done.where(F.col("dialect") == parsed.dialect).select("shard", *_ADDRESS, "export_id")
 
-    def deliver(name: str) -> None:
-        records = parsed.reports[name]().toDF(*HEADERS[parsed.dialect][name])
-        order = [column for column in ("mapping_no", "step_no") if column in records.columns]
-        addressed = addresses.join(records, "export_id").select("shard", *_ADDRESS, *records.columns)
-        writer = F.pmod(F.xxhash64("request_id"), F.lit(_WRITERS_PER_SHARD))
-        in_order = addressed.repartition("shard", writer).sortWithinPartitions("shard", "request_id", *order)
-        write_csv(in_order, f"{batch}/reports/{parsed.dialect}/{name}", partition_by=["shard"])
-
-    return [partial(deliver, name) for name in parsed.reports]
+def _connections_for(exports_a: DataFrame, workflow_exports: DataFrame) -> DataFrame:
+    return workflows.connections(workflow_exports.where(may_match(exports_a, ["workflow_id"])))

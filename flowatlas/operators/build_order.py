@@ -18,10 +18,6 @@ from flowatlas.nested import DIALECT_KEY, KEY, compute
 from flowatlas.operators import flatten_a, flatten_b, lineage_b
 from flowatlas.operators.lineage_a import DATAFLOW_CONNECTORS, connector_edges
 
-# The standard Main report follows paths of up to ten links, and none out of a step named ``joiner1``.
-MAX_HOPS = 10
-EDGE_FILTER = "src != 'joiner1'"
-
 # SQL for each column of the Main report: in its first row, in the row that adds the steps of one name,
 # and in its last row. Where there are no groups, dialect A leaves a null and dialect B a blank.
 _NO_GROUPS = "if(dialect = 'B', '', NULL)"
@@ -91,14 +87,12 @@ def step_edges(graphs: DataFrame) -> DataFrame:
     )
 
 
-def shortest_path_members(
-    graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter: str | None = EDGE_FILTER
-) -> DataFrame:
+def shortest_path_members(graphs: DataFrame, max_hops: int | None = None, edge_filter: str | None = None) -> DataFrame:
     """One row per start, target within ``max_hops`` of it, and step on any shortest path between them.
 
     ``hops`` is the length of those paths and ``path_position`` the step's distance from the start.
     ``edge_filter`` is a SQL condition on ``src`` and ``dst`` that the edges to follow must meet.
-    None lifts either restriction.
+    By default there is neither restriction.
     """
     before_target = leading_to("array(target_name)", "slice(layers, 1, hops + 1)", "previous_steps")
     path = f"concat(slice({before_target}, 1, hops), array(array(target_name)))"
@@ -113,7 +107,7 @@ def shortest_path_members(
     )
 
 
-def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter: str | None = EDGE_FILTER) -> DataFrame:
+def main_report(graphs: DataFrame, max_hops: int | None = None, edge_filter: str | None = None) -> DataFrame:
     """The numbered steps that rebuild each mapping: create it, add its transformations, link them.
 
     A mapping's rows come out together and in order, so a writer needs no sort. Only steps on the
@@ -132,7 +126,7 @@ def main_report(graphs: DataFrame, max_hops: int | None = MAX_HOPS, edge_filter:
 
 
 def steps_missing_from_main(
-    graphs: DataFrame, max_hops: int = MAX_HOPS, edge_filter: str | None = EDGE_FILTER
+    graphs: DataFrame, max_hops: int | None = None, edge_filter: str | None = None
 ) -> DataFrame:
     """The transformations that :func:`main_report` leaves out, each with the first ``reason`` that applies.
 
@@ -149,7 +143,7 @@ def steps_missing_from_main(
         CASE WHEN coalesce({lookup("next_steps", "name")}, {lookup("previous_steps", "name")}) IS NULL THEN 'unlinked'
              WHEN from_start[name] IS NULL THEN 'no_source'
              WHEN to_target[name] IS NULL THEN 'no_target'
-             WHEN from_start[name] + to_target[name] > {max_hops:d} THEN 'too_far'
+             WHEN from_start[name] + to_target[name] > {"NULL" if max_hops is None else int(max_hops)} THEN 'too_far'
              WHEN from_start[name] = 0 THEN 'sequence'
              ELSE 'detour' END"""
     return measured.selectExpr("*", "explode(missing) AS name").selectExpr(

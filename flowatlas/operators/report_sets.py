@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flowatlas.nested import KEY
 from flowatlas.operators import build_order, lineage_a, lineage_b, reports_a, reports_b
+from flowatlas.sources import dialect_b
 
 # Each report's name with a function that builds it, so that a job can plan and run them side by side.
 ReportSet = Mapping[str, Callable[[], DataFrame]]
@@ -17,10 +19,22 @@ ReportSet = Mapping[str, Callable[[], DataFrame]]
 PARTS_A = ("transformations", "groups", "settings", "ports", "instances", "connectors")
 
 
-def reports_of_a(mappings: DataFrame, connections: DataFrame) -> ReportSet:
+@dataclass(frozen=True)
+class ReportOptions:
+    """Limits on the paths of the Main report, if any, and whether its CSV files also hold each ``step_no``."""
+
+    max_hops: int | None = None
+    edge_filter: str | None = None
+    number_steps: bool = False
+
+
+DEFAULT_OPTIONS = ReportOptions()
+
+
+def reports_of_a(mappings: DataFrame, connections: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> ReportSet:
     """The thirteen reports of dialect A, from its mappings and the connections of its workflows."""
     return {
-        "Main": lambda: build_order.main_report(build_order.step_graphs_a(mappings)),
+        "Main": lambda: _main_report(build_order.step_graphs_a(mappings), options),
         "Source": partial(reports_a.source_report, mappings, connections),
         "Target": partial(reports_a.target_report, mappings, connections),
         "Expression": partial(reports_a.expression_report, mappings),
@@ -36,10 +50,11 @@ def reports_of_a(mappings: DataFrame, connections: DataFrame) -> ReportSet:
     }
 
 
-def reports_of_b(mappings: DataFrame) -> ReportSet:
-    """The seventeen reports of dialect B, from its mappings."""
+def reports_of_b(compact: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> ReportSet:
+    """The seventeen reports of dialect B, from the mappings of its ``compact_scan``."""
+    mappings = dialect_b.with_all_transformations(compact)
     return {
-        "Main": lambda: build_order.main_report(build_order.step_graphs_b(mappings)),
+        "Main": lambda: _main_report(build_order.step_graphs_b(compact), options),
         "Source": partial(reports_b.source_report, mappings),
         "Target": partial(reports_b.target_report, mappings),
         "Filter": partial(reports_b.filter_report, mappings),
@@ -53,9 +68,9 @@ def reports_of_b(mappings: DataFrame) -> ReportSet:
         "Expression": partial(reports_b.expression_report, mappings),
         "New Fields": partial(reports_b.new_fields, mappings),
         "Incoming Fields": partial(reports_b.incoming_fields, mappings),
-        "Target Field Mapping": partial(lineage_b.target_field_mapping, mappings),
-        "Transformation Lineage": partial(lineage_b.transformation_lineage, mappings),
-        "Ports Rename Details": partial(lineage_b.ports_rename, mappings),
+        "Target Field Mapping": partial(lineage_b.target_field_mapping, compact),
+        "Transformation Lineage": partial(lineage_b.transformation_lineage, compact),
+        "Ports Rename Details": partial(lineage_b.ports_rename, compact),
     }
 
 
@@ -69,3 +84,7 @@ def as_records(report: DataFrame) -> DataFrame:
     by_value = f"row_number() OVER (PARTITION BY export_id, mapping_no ORDER BY {', '.join(columns)})"
     row_no = "step_no + 1" if "step_no" in columns else by_value
     return report.selectExpr(*KEY, f"{row_no} AS row_no", f"map({cells}) AS cells")
+
+
+def _main_report(graphs: DataFrame, options: ReportOptions) -> DataFrame:
+    return build_order.main_report(graphs, options.max_hops, options.edge_filter)

@@ -13,12 +13,15 @@ from flowatlas.jobs.record_table import RecordTable
 from flowatlas.jobs.requests import RequestDesk
 from flowatlas.jobs.validation import Validation
 from flowatlas.operators.catalog import mapping_sizes, publish
+from flowatlas.operators.report_sets import ReportOptions
 from flowatlas.plans import queries_a
-from flowatlas.plans.inputs import delivered_files
+from flowatlas.plans.inputs import CUSTOMARY_LIMITS, delivered_files
 from flowatlas.sinks.csv_reports import read_csv, write_csv
 from flowatlas.sources.tables import read_table
 from flowatlas.storage import new_folder
 
+CUSTOMARY_OPTIONS = ReportOptions(**CUSTOMARY_LIMITS)
+
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file, quarantine the unusable ones and return all verdicts."""
@@ -30,19 +33,21 @@ def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_exports_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the thirteen CSV reports of dialect A and count their records per export."""
     exports, workflow_exports = (read_table(spark, data_dir, name) for name in ("exports_a", "workflow_exports"))
-    bundle = conversion.convert_a(exports, workflow_exports, new_folder(spark, "bundles"), "dialect_a")
+    folder = new_folder(spark, "bundles")
+    bundle = conversion.convert_a(exports, workflow_exports, folder, "dialect_a", options=CUSTOMARY_OPTIONS)
     return bundle.record_counts(with_zeros=True)
 
 
 def convert_exports_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seventeen CSV reports of dialect B and count their records per export."""
     exports = read_table(spark, data_dir, "exports_b")
-    return conversion.convert_b(exports, new_folder(spark, "bundles"), "dialect_b").record_counts()
+    bundle = conversion.convert_b(exports, new_folder(spark, "bundles"), "dialect_b", options=CUSTOMARY_OPTIONS)
+    return bundle.record_counts()
 
 
 def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the reports for each request in the queue and return all outcomes."""
-    desk = RequestDesk(spark, new_folder(spark, "requests"))
+    desk = RequestDesk(spark, new_folder(spark, "requests"), options=CUSTOMARY_OPTIONS)
     desk.serve(read_table(spark, data_dir, "run_requests"), *delivered_files(spark, data_dir))
     return desk.outcomes()
 
@@ -50,7 +55,7 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all reports of both dialects as one long table and sum it up per report."""
     table = RecordTable(spark, new_folder(spark, "records"))
-    table.build(*delivered_files(spark, data_dir))
+    table.build(*delivered_files(spark, data_dir), CUSTOMARY_OPTIONS)
     return table.summary()
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowatlas.sources import dialect_a, dialect_b, documents, workflows
 from flowatlas.sources.tables import read_table
 
+# The ready-made queries give the customary Main report, which follows paths of up to ten links and none out of a
+# step named ``joiner1``. Operators, jobs and the command line have no such limits unless they are given some.
+CUSTOMARY_LIMITS = {"max_hops": 10, "edge_filter": "src != 'joiner1'"}
+
 PORTS_A = ("transformations", "ports")
 SETTINGS = ("transformations", "settings")
 STEP_GRAPH_A = ("transformations", "groups", "instances", "connectors")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowatlas.operators import build_order, column_lineage, flatten_b, lineage_b, profiling, reports_b
 from flowatlas.plans.inputs import (
+    CUSTOMARY_LIMITS,
     DATA_OBJECTS_B,
     FIELDS_B,
     GROUPS_B,
@@ -16,7 +17,7 @@ from flowatlas.plans.inputs import (
     mappings_b,
 )
 from flowatlas.sinks.preview import preview
-from flowatlas.sources import dialect_b, documents
+from flowatlas.sources import dialect_b
 from flowatlas.sources.tables import read_table
 
 
@@ -49,12 +50,12 @@ def instance_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structural variants that each export uses."""
     exports = read_table(spark, data_dir, "exports_b")
-    return profiling.schema_variants(documents.sound_files(exports, dialect_b.EXPORT))
+    return profiling.schema_variants(exports.selectExpr("*", f"'{dialect_b.EXPORT.root}' AS expected_root"))
 
 
 def main_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered steps that rebuild each mapping."""
-    return build_order.main_report(_step_graphs(spark, data_dir))
+    return build_order.main_report(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def main_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,12 @@ def main_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_path_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps on the shortest paths from each source to each target."""
-    return build_order.shortest_path_members(_step_graphs(spark, data_dir))
+    return build_order.shortest_path_members(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def steps_missing_from_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformations that the Main report leaves out, and why."""
-    return build_order.steps_missing_from_main(_step_graphs(spark, data_dir))
+    return build_order.steps_missing_from_main(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def source_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from flowatlas.storage import empty_table, escape_glob
 # The headers that users of the reports expect, after export_id, mapping_no and Mapping Reference.
 _STEP_LINK = "From Transformation, From Type, From Group, To Transformation, To Type, To Group"
 _HEADERS_A = {
-    "Main": "step_no, GroupKey, Step Name, Object Name, Object Type, Object Description, Step For, GroupNames",
+    "Main": "GroupKey, Step Name, Object Name, Object Type, Object Description, Step For, GroupNames",
     "Source": "Source Name, Connection Name, Source Type, Source Object, SQL Query, Query Filter",
     "Target": "Target Name, Connection Name, Source Type, Target Object, CreateAtRuntime",
     "Expression": "Expression Name, Field Type, Field Name, Type, Precision, Scale, Expression Text",
@@ -62,6 +62,17 @@ _FORMAT = {
 }
 
 
+def headers_of(dialect: str, number_steps: bool = False) -> dict[str, list[str]]:
+    """The :data:`HEADERS` of one dialect. With ``number_steps``, Main has a ``step_no`` after the mapping's columns."""
+    main = HEADERS[dialect]["Main"]
+    return HEADERS[dialect] | {"Main": [*main[:3], *["step_no"] * number_steps, *main[3:]]}
+
+
+def under_headers(report: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """A report with its columns named as in its CSV files. It keeps its ``step_no`` only if that is a header."""
+    return (report if "step_no" in headers else report.drop("step_no")).toDF(*headers)
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder, one file with a header per partition, keeping the order within each."""
     rows.write.options(**_FORMAT).partitionBy(*partition_by).csv(path)

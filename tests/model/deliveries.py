@@ -35,6 +35,11 @@ def as_csv_text(row):
     return tuple(None if value in (None, "") else str(value) for value in row)
 
 
+def as_records(name, rows):
+    """The rows of a report as its CSV files hold them. Main's do not number their steps."""
+    return [as_csv_text(row[:3] + row[4:] if name == "Main" else row) for row in rows]
+
+
 def record_counts(file):
     return {name: sum(len(query.of(m)) for m in file.mappings) for name, query in REPORTS[file.dialect].items()}
 

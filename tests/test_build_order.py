@@ -3,6 +3,7 @@
 import pytest
 
 from flowatlas.operators import build_order
+from flowatlas.plans.inputs import CUSTOMARY_LIMITS
 from flowatlas.sinks.preview import preview
 from flowatlas.sources import dialect_a
 from tests.documents import export_a, mapping_a, table
@@ -44,21 +45,21 @@ def test_rows_of_a_straight_mapping(spark):
         pytest.param([], "", id="empty-mapping"),
     ],
 )
-def test_order_of_steps(spark, chains, order):
-    assert added(build_order.main_report(graphs(spark, *chains))) == order
+def test_order_of_steps_within_the_customary_limits(spark, chains, order):
+    assert added(build_order.main_report(graphs(spark, *chains), **CUSTOMARY_LIMITS)) == order
 
 
-def test_limit_and_edge_filter_are_parameters(spark):
-    assert added(build_order.main_report(graphs(spark, chain(1100)), max_hops=None)) == chain(1100)
+def test_there_is_no_limit_or_edge_filter_unless_one_is_given(spark):
+    assert added(build_order.main_report(graphs(spark, chain(1100)))) == chain(1100)
     assert added(build_order.main_report(graphs(spark, "sq a tgt"), max_hops=1)) == "sq tgt"
-    assert added(build_order.main_report(graphs(spark, "sq joiner1 tgt"), edge_filter=None)) == "sq joiner1 tgt"
+    assert added(build_order.main_report(graphs(spark, "sq joiner1 tgt"))) == "sq joiner1 tgt"
     around_a = build_order.main_report(graphs(spark, "sq a tgt", "sq b c tgt"), edge_filter="dst != 'a'")
     assert added(around_a) == "sq b c tgt"
 
 
 def test_members_of_a_billion_equally_short_paths(spark):
     diamonds = [f"{f'j{n}' if n else 'sq'} {side}{n} j{n + 1}" for n in range(30) for side in "lr"]
-    members = build_order.shortest_path_members(graphs(spark, *diamonds, "j30 tgt"), max_hops=None)
+    members = build_order.shortest_path_members(graphs(spark, *diamonds, "j30 tgt"))
     assert_rows(tuples(members, "hops", "path_position"), [(61, place) for place in [*range(62), *range(1, 60, 2)]])
 
 
@@ -71,7 +72,9 @@ def test_hundreds_of_sources_and_targets_around_one_step(spark):
 def test_reasons_for_missing_steps(spark):
     long_way = " ".join(["sq", *"abcdefghij", "tgt"])
     chains = ["sq exp tgt", "alone", "orphan exp", "sq stub", "seq exp", "sq side exp", long_way]
-    reasons = dict(tuples(build_order.steps_missing_from_main(graphs(spark, *chains)), "transformation_name", "reason"))
+    assert build_order.steps_missing_from_main(graphs(spark, long_way)).isEmpty()
+    missing = build_order.steps_missing_from_main(graphs(spark, *chains), max_hops=10)
+    reasons = dict(tuples(missing, "transformation_name", "reason"))
     assert reasons == dict.fromkeys("abcdefghij", "too_far") | {
         "alone": "unlinked",
         "orphan": "no_source",

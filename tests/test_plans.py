@@ -1,25 +1,34 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowatlas.cli import named_queries
-from flowatlas.operators import reports_a, versions
+from flowatlas.jobs.conversion import unfinished_parts
+from flowatlas.jobs.requests import requested
+from flowatlas.operators import lineage_a, reports_a, versions
 from flowatlas.plans import collection, queries_a, queries_b
+from flowatlas.sources import dialect_a
 from flowatlas.sources.tables import SCHEMAS, read_table
 from flowatlas.streaming.requests import match_requests
-from tests.rows import physical_plan, tuples
+from tests.documents import element, export_a, table
+from tests.rows import assert_rows, physical_plan, tuples
 
 # These run several jobs and keep intermediate tables, so they have no single plan.
-STAGED = {"mapping_clusters", "port_type_prediction", "mapping_version_diff", "table_impact", "migration_groups"}
-WALK_IN_PYTHON = {"schema_variants", "schema_paths", "unread_paths", "inferred_schema"}
+STAGED = {"mapping_clusters", "port_type_prediction", "mapping_version_diff"}
+STAGED |= {"table_impact", "migration_groups", "column_origins", "mapping_run_order"}
+WALK_IN_PYTHON = {"schema_variants", "schema_paths", "unread_paths", "inferred_schema", "elements_at_any_depth"}
 ONE_PLAN = {
     name: query
     for name, query in named_queries().items()
     if not name.startswith("deliveries") and query.__name__ not in STAGED
 }
+GROUPING = """incoming_fields aggregator_report sorter_report port_lineage transformation_lineage target_field_mapping
+    ports_rename link_type_mismatches broken_links sql_text_lineage""".split()
+WITHIN_MAPPINGS = [name for name, query in ONE_PLAN.items() if query.__name__ in GROUPING]
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +36,8 @@ def many_files(spark, sample, tmp_path_factory):
     """The sample in as many files as there are cores, so that it is read like a large collection."""
     folder = tmp_path_factory.mktemp("many_files")
     for name in SCHEMAS:
-        table = spark.read.parquet(f"{sample.path}/{name}.parquet")
-        table.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}.parquet")
+        rows = spark.read.parquet(f"{sample.path}/{name}.parquet")
+        rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -37,16 +46,15 @@ def shuffles(frame):
 
 
 @pytest.mark.parametrize("name", ONE_PLAN)
-def test_each_table_is_read_and_parsed_once_within_the_jvm(spark, many_files, settings, name):
+def test_each_table_is_read_and_parsed_once(spark, many_files, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"})
     plan = physical_plan(ONE_PLAN[name](spark, many_files))
     tables = re.findall(r"FileScan .*?/(\w+)\.parquet", plan)
-    # Beside the usual parse, each table has a branch for files with very long values, which ends in JSON.
-    whole_parses = len(re.findall(r"from_xml\(StructField\((?:POWERMART|IMX)", plan))
-    long_branches = plan.count("from_json(")
-    assert len(tables) == len(set(tables)) == long_branches == whole_parses - long_branches
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
-    assert ("MapInArrow" in plan) == (ONE_PLAN[name].__name__ in WALK_IN_PYTHON)
+    # Each parse in the JVM is followed by the strict one of the files that it has left over.
+    parses = [plan.count(step) for step in ("from_xml(", "read_strictly(", "MapInArrow")]
+    assert len(tables) == len(set(tables))
+    assert parses == ([0, 0, len(tables)] if ONE_PLAN[name].__name__ in WALK_IN_PYTHON else [len(tables)] * 2 + [0])
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize(
@@ -65,9 +73,35 @@ def test_searches_within_mappings_need_no_shuffle(spark, many_files, query):
     assert shuffles(query(spark, many_files)) == 0
 
 
-@pytest.mark.parametrize("query", [queries_a.port_lineage, queries_a.target_field_mapping, queries_b.ports_rename])
-def test_lineage_shuffles_once_whether_or_not_the_input_was_spread(spark, sample, many_files, query):
-    assert shuffles(query(spark, many_files)) == shuffles(query(spark, sample.path)) == 1
+@pytest.mark.parametrize("name", WITHIN_MAPPINGS)
+def test_grouping_and_removing_repeats_within_mappings_need_no_shuffle(spark, sample, many_files, name):
+    assert shuffles(ONE_PLAN[name](spark, many_files)) == shuffles(ONE_PLAN[name](spark, sample.path)) == 0
+
+
+def test_lineage_of_a_mapping_with_32000_ports_takes_seconds(spark):
+    ports = "".join(element("TRANSFORMFIELD", NAME=f"p{number}", GROUP="g") for number in range(16_000))
+    ends = {"FROMINSTANCE": "a", "TOINSTANCE": "b", "FROMINSTANCETYPE": "Sorter", "TOINSTANCETYPE": "Sorter"}
+    wires = (element("CONNECTOR", FROMFIELD=f"p{n}", TOFIELD=f"p{(n + 1) % 16_000}", **ends) for n in range(16_000))
+    steps = (element("TRANSFORMATION", ports, NAME=name, TYPE="Sorter") for name in "ab")
+    mappings = dialect_a.mappings(table(spark, "exports_a", export_a(element("MAPPING", *steps, *wires))))
+    started = time.monotonic()
+    reports = lineage_a.port_lineage, lineage_a.ports_rename, reports_a.sorter_report
+    assert [report(mappings).count() for report in reports] == [16_000, 1, 32_000]
+    assert time.monotonic() - started < 60
+
+
+def test_requested_and_unfinished_exports_are_picked_without_shuffling_their_text(spark, many_files, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exports, queue = (read_table(spark, many_files, name) for name in ("exports_a", "run_requests"))
+    picked = requested(exports, queue, "A")
+    assert shuffles(picked) == 0 and 0 < picked.count() < exports.count()
+
+    parts = []
+    for part in unfinished_parts(exports, exports.where("export_id % 3 = 0").select("export_id"), part_size=50):
+        assert shuffles(part) == 0
+        parts.append(tuples(part, "export_id"))
+    assert max(map(len, parts)) <= 50
+    assert_rows(sum(parts, []), tuples(exports.where("export_id % 3 != 0"), "export_id"))
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, many_files):

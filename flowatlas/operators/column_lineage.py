@@ -16,7 +16,9 @@ from flowatlas.functions.text import form_decoded, words
 from flowatlas.nested import KEY, compute
 from flowatlas.operators.dependencies import TABLES_A, TABLES_B, count_flows
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
+from flowatlas.operators.large_graphs import distances_from_origins
 from flowatlas.operators.versions import current_mappings
+from flowatlas.storage import materialize
 
 
 def column_lineage(port_graphs: DataFrame) -> DataFrame:
@@ -43,6 +45,24 @@ def table_column_lineage(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFram
     return count_flows(both, "source_table", "source_column", "target_table", "target_column")
 
 
+def column_origins(lineage: DataFrame) -> DataFrame:
+    """Trace each column that :func:`table_column_lineage` loads back to the columns that nothing loads.
+
+    There is a row for each such origin, with the fewest mappings between as ``hops``. A column that only a closed
+    cycle feeds has one row of nulls instead.
+    """
+    source, target = (compound_key(f"{end}_table", f"{end}_column") for end in ("source", "target"))
+    edges = materialize(lineage.selectExpr(f"{source} AS src", f"{target} AS dst").where("src != dst"))
+    loaded = edges.selectExpr("dst AS node").distinct()
+    return loaded.join(distances_from_origins(edges), "node", "left").selectExpr(
+        f"{key_part('node', 1)} AS table_name",
+        f"{key_part('node', 2)} AS column_name",
+        f"{key_part('origin', 1)} AS origin_table",
+        f"{key_part('origin', 2)} AS origin_column",
+        "hops",
+    )
+
+
 def port_graphs_a(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect A, where a node is a pair of instance and field names.
 

@@ -19,10 +19,10 @@ from flowatlas.functions.graphs import (
     successors,
 )
 from flowatlas.nested import DIALECT_KEY, compute
-from flowatlas.operators import lineage_a, lineage_b
-from flowatlas.operators.large_graphs import connected_components, reach_summary
+from flowatlas.operators import lineage_a, lineage_b, sql_text
+from flowatlas.operators.large_graphs import connected_components, reach_summary, waves
 from flowatlas.operators.versions import current_mappings
-from flowatlas.storage import materialize
+from flowatlas.storage import materialize, staged
 
 # The columns that the graphs of both dialects share.
 GRAPH = (*DIALECT_KEY, "nodes", "edges")
@@ -39,6 +39,9 @@ _ROLE_TABLES_B = """
 TABLES_A = _ROLE_TABLES_A.format(role="SOURCE"), _ROLE_TABLES_A.format(role="TARGET")
 TABLES_B = _ROLE_TABLES_B.format(role="source"), _ROLE_TABLES_B.format(role="target")
 
+_LOOKUP_TABLES_A = "filter(flatten(transformations.settings), s -> s.name = 'Lookup table name').value"
+_LOOKUP_TABLES_B = _ROLE_TABLES_B.format(role="lookup") + ".table_name"
+
 
 def instance_graphs_a(mappings: DataFrame) -> DataFrame:
     """The graphs of dialect A, from all connectors."""
@@ -105,6 +108,32 @@ def migration_groups(lineage: DataFrame) -> DataFrame:
     )
 
 
+def mapping_run_order(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
+    """Each current mapping's ``wave``, from 1, which comes after those of all mappings that write a table it reads.
+
+    It reads its sources, its lookups and the tables in its SQL. Mappings that wait for each other, directly or not,
+    form a group of ``group_size`` and share their wave. Tables are nodes of the graph themselves, so the many writers
+    of one are never paired with its many readers.
+    """
+    uses_a = _table_uses(sql_text.sql_texts_a(scanned_a), *TABLES_A, _LOOKUP_TABLES_A)
+    uses_b = _table_uses(sql_text.sql_texts_b(scanned_b), *TABLES_B, _LOOKUP_TABLES_B)
+    node = compound_key("dialect", "string(export_id)", "string(mapping_no)")
+    mappings = materialize(uses_a.unionByName(uses_b).selectExpr(*DIALECT_KEY, "reads", "writes", f"{node} AS node"))
+    reading, writing = mappings.selectExpr("explode(reads)", "node"), mappings.selectExpr("node", "explode(writes)")
+    with staged(reading.union(writing).toDF("src", "dst")) as edges:
+        return mappings.join(waves(edges, mappings), "node").select(*DIALECT_KEY, "wave", "group_size")
+
+
+def _table_uses(with_texts: DataFrame, sources: str, targets: str, lookups: str) -> DataFrame:
+    """Current mappings with the distinct tables that each ``reads`` and ``writes``."""
+    read = f"concat({sources}.table_name, transform({lookups}, name -> upper(name)), findings.table_name)"
+    return current_mappings(
+        with_texts.withColumn("findings", sql_text.findings()),
+        f"{distinct_names(read)} AS reads",
+        f"{distinct_names(f'{targets}.table_name')} AS writes",
+    )
+
+
 def _table_edges(lineage: DataFrame) -> DataFrame:
     return materialize(lineage.selectExpr("source_table AS src", "target_table AS dst"))
 

@@ -10,6 +10,7 @@ from flowatlas.operators import (
     build_order,
     column_lineage,
     dependencies,
+    dictionary,
     inventory,
     profiling,
     quality,
@@ -32,10 +33,26 @@ from flowatlas.plans.inputs import (
     scan_a,
     scan_b,
 )
-from flowatlas.sources import dialect_a, dialect_b, documents, workflows
+from flowatlas.sources import dialect_a, dialect_b, workflows
+from flowatlas.sources.documents import DocumentKind
+from flowatlas.sources.elements import find_elements
 from flowatlas.sources.tables import read_table
 
-_KINDS = {"exports_a": dialect_a.EXPORT, "exports_b": dialect_b.EXPORT, "workflow_exports": workflows.WORKFLOW}
+# Each table's root, with all that any query reads below it.
+_KINDS = {
+    name: DocumentKind(main.root, main.layout | other.layout)
+    for name, main, other in (
+        ("exports_a", dialect_a.EXPORT, dialect_a.DEFINITIONS),
+        ("exports_b", dialect_b.EXPORT, dialect_b.DEFINITIONS),
+        ("workflow_exports", workflows.WORKFLOW, workflows.SESSIONS),
+    )
+}
+# Each table's id column, and the elements that reports are made from.
+_REPORTED_ELEMENTS = {
+    "exports_a": ("export_id", ("TRANSFORMATION", "INSTANCE", "CONNECTOR")),
+    "exports_b": ("export_id", ("AbstractTransformation", "Instance")),
+    "workflow_exports": ("workflow_id", ("SESSIONEXTENSION",)),
+}
 
 
 def transformation_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +142,36 @@ def table_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the data of each loaded column first enters, through all chains of mappings."""
+    return column_lineage.column_origins(table_column_lineage(spark, data_dir))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of all defined tables and files, and where their definitions disagree."""
+    files_a = dialect_a.definitions(read_table(spark, data_dir, "exports_a"))
+    files_b = dialect_b.definitions(read_table(spark, data_dir, "exports_b"))
+    return dictionary.data_dictionary(files_a.unionByName(files_b, allowMissingColumns=True))
+
+
+def mapping_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves in which the current mappings can run, each after those that write what it reads."""
+    return dependencies.mapping_run_order(
+        scan_a(spark, data_dir, *SETTINGS), scan_b(spark, data_dir, *SETTINGS, *DATA_OBJECTS_B)
+    )
+
+
+def elements_at_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformations, instances, connectors and session extensions wherever they lie, each with its owner."""
+    tables = (
+        find_elements(read_table(spark, data_dir, name), id_column, _KINDS[name].root, elements).selectExpr(
+            f"'{name}' AS table_name", "*"
+        )
+        for name, (id_column, elements) in _REPORTED_ELEMENTS.items()
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a change to each table would spread."""
     return dependencies.table_impact(table_lineage(spark, data_dir))
@@ -139,12 +186,12 @@ def sql_text_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and columns that SQL overrides, source filters and SQL transformations read."""
     texts_a = sql_text.sql_texts_a(mappings_a(spark, data_dir, *SETTINGS))
     texts_b = sql_text.sql_texts_b(mappings_b(spark, data_dir, *SETTINGS, "table"))
-    return sql_text.sql_text_lineage(texts_a.unionByName(texts_b))
+    return sql_text.sql_text_lineage(texts_a).unionByName(sql_text.sql_text_lineage(texts_b))
 
 
 def schema_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements and attributes that the files of each table really hold."""
-    return profiling.schema_paths(_sound_files(spark, data_dir))
+    return profiling.schema_paths(_all_files(spark, data_dir))
 
 
 def unread_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +201,7 @@ def unread_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, nested schema of the files of each table."""
-    return profiling.infer_schema(_sound_files(spark, data_dir))
+    return profiling.infer_schema(_all_files(spark, data_dir))
 
 
 def _instance_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +210,9 @@ def _instance_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs_a.select(*dependencies.GRAPH).union(graphs_b.select(*dependencies.GRAPH))
 
 
-def _sound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (
-        documents.sound_files(read_table(spark, data_dir, name), kind).selectExpr(f"'{name}' AS table_name", "xml")
+        read_table(spark, data_dir, name).selectExpr(f"'{name}'", f"'{kind.root}'", "xml")
         for name, kind in _KINDS.items()
     )
-    return reduce(DataFrame.union, tables)
+    return reduce(DataFrame.union, tables).toDF("table_name", "expected_root", "xml")

@@ -14,11 +14,12 @@ from flowatlas.operators import (
     lineage_a,
     quality,
     reports_a,
+    sessions,
     usage,
     versions,
 )
-from flowatlas.plans.inputs import PORTS_A, SETTINGS, STEP_GRAPH_A, connections, mappings_a, scan_a
-from flowatlas.sources import dialect_a
+from flowatlas.plans.inputs import CUSTOMARY_LIMITS, PORTS_A, SETTINGS, STEP_GRAPH_A, connections, mappings_a, scan_a
+from flowatlas.sources import dialect_a, workflows
 from flowatlas.sources.tables import read_table
 
 
@@ -56,17 +57,17 @@ def export_wide_transformations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def main_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered steps that rebuild each mapping."""
-    return build_order.main_report(_step_graphs(spark, data_dir))
+    return build_order.main_report(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def shortest_path_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps on the shortest paths from each source or sequence to each target."""
-    return build_order.shortest_path_members(_step_graphs(spark, data_dir))
+    return build_order.shortest_path_members(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def steps_missing_from_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformations that the Main report leaves out, and why."""
-    return build_order.steps_missing_from_main(_step_graphs(spark, data_dir))
+    return build_order.steps_missing_from_main(_step_graphs(spark, data_dir), **CUSTOMARY_LIMITS)
 
 
 def source_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +163,12 @@ def unmapped_target_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmapped_target_fields(mappings)
 
 
+def session_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a session runs each current mapping and gives each of its sources and targets one connection."""
+    workflow_sessions = workflows.sessions(read_table(spark, data_dir, "workflow_exports"))
+    return sessions.session_check(scan_a(spark, data_dir, "instances"), workflow_sessions)
+
+
 def reusable_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each reusable transformation is used."""
     return usage.reusable_usage(dialect_a.folders(read_table(spark, data_dir, "exports_a"), ["transformations"]))

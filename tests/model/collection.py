@@ -8,7 +8,7 @@ import regex
 
 from tests.model import queries_a as a
 from tests.model import queries_b as b
-from tests.model.corpus import decoded, downstream, group, hops_from, per_mapping, unquoted_pieces, values
+from tests.model.corpus import decoded, downstream, group, hops_from, integer, per_mapping, unquoted_pieces, values
 
 FLAGS = {
     "A": ["Expression", "Filter", "Router", "Union", "Joiner", "Aggregator", "Sorter", "Lookup Procedure"],
@@ -180,6 +180,95 @@ def table_column_lineage(corpus):
     return [(*flow, count) for flow, count in flows.items()]
 
 
+def column_origins(corpus):
+    edges = {(row[:2], row[2:4]) for row in table_column_lineage(corpus) if row[:2] != row[2:4]}
+    loaded = {column for _, column in edges}
+    origins = {column for column, _ in edges} - loaded
+    traced = [(*column, *origin, hops) for origin in origins for column, hops in downstream(edges, origin).items()]
+    return traced + [(*column, None, None, None) for column in loaded - {row[:2] for row in traced}]
+
+
+def definitions(file):
+    if file.dialect == "A":
+        found = [(d, f"{role}FIELD") for role in ("SOURCE", "TARGET") for d in file.root.iter(role)]
+        names = "NAME DATATYPE PRECISION SCALE"
+    else:
+        found = [(d, "StructuralFeature") for d in file.root.iter() if d.tag in ("FlatByteDataSource", "anonymousDso")]
+        names = "name none precision scale"
+    for definition, tag in found:
+        columns = [row for column in definition.iter(tag) if (row := values(column, names))[0] is not None]
+        if columns and (table := values(definition, names)[0]) is not None:
+            yield table.upper(), group((name.upper(), (kind, *map(integer, sizes))) for name, kind, *sizes in columns)
+
+
+def data_dictionary(corpus):
+    for table, defined in group(pair for files in corpus.histories() for pair in definitions(files[-1])).items():
+        for column in set().union(*defined):
+            holding = [columns[column] for columns in defined if column in columns]
+            types, precisions, scales = seen = [set(facts) - {None} for facts in zip(*sum(holding, []))]
+            missing = len(defined) - len(holding)
+            sizes = min(precisions, default=None), max(precisions, default=None), max(scales, default=None)
+            conflict = missing > 0 or max(map(len, seen)) > 1
+            yield table, column, len(holding), missing, ",".join(sorted(types)), *sizes, conflict
+
+
+def tables_read(m):
+    """The samples' SQL is plain enough for one pattern."""
+    found, texts = {table for _, table in tables(m, "source")}, []
+    for _, t in m.transformations:
+        for setting, value in (values(s, "NAME VALUE") for s in t.findall("TABLEATTRIBUTE")):
+            found |= {value.upper()} if setting == "Lookup table name" and value is not None else set()
+            texts += [value] * (setting in ("Sql Query", "SQL Query", "Lookup Sql Override"))
+        texts += [holder.get("sqlQuery") for holder in (t, *t.findall("anonymousDso"))]
+        found |= {d.get("name").upper() for d in t.findall("anonymousDso[@name]") if d.get("filterCondition")}
+    found |= {name.upper() for text in texts for name in regex.findall(r'FROM (?|"([^"]+)"|(\w+))', text or "")}
+    return found if is_a(m) else found | {table for _, table in tables(m, "lookup")}
+
+
+def mapping_run_order(corpus):
+    mappings = corpus.current_mappings()
+    writers = group((table, m) for m in mappings for _, table in tables(m, "target"))
+    waits = {(m, writer) for m in mappings for table in tables_read(m) for writer in writers[table]}
+    awaited = {m: set(hops_from(waits, [m])) for m in mappings}
+    groups = {m: {other for other in awaited[m] if m in awaited[other]} for m in mappings}
+
+    @cache
+    def wave(m):
+        return 1 + max(map(wave, awaited[m] - groups[m]), default=0)
+
+    return [(m.file.dialect, *m.key, wave(m), len(groups[m])) for m in mappings]
+
+
+def elements_at_any_depth(corpus):
+    listed = {
+        "exports_a": {
+            "TRANSFORMATION": "NAME TYPE - - - -",
+            "INSTANCE": "NAME TYPE - - - -",
+            "CONNECTOR": "FROMINSTANCE FROMINSTANCETYPE FROMFIELD TOINSTANCE TOINSTANCETYPE TOFIELD",
+        },
+        "exports_b": dict.fromkeys(["AbstractTransformation", "Instance"], "name type - - - -"),
+        "workflow_exports": {"SESSIONEXTENSION": "SINSTANCENAME TYPE - - - -"},
+    }
+
+    def below(node, owner, wanted):
+        if node.tag in wanted:
+            reference = node.find("CONNECTIONREFERENCE") if node.tag == "SESSIONEXTENSION" else None
+            connection = values(reference, "CONNECTIONNAME CONNECTIONSUBTYPE")
+            yield node.tag, *owner, *values(node, wanted[node.tag]), *connection
+        if node.tag in ("MAPPING", "MAPPLET", "WORKFLOW", "WORKLET", "FOLDER", "Mapping", "Mapplet"):
+            owner = node.tag, node.get("NAME" if node.tag.isupper() else "name")
+        for child in node:
+            yield from below(child, owner, wanted)
+
+    return [
+        (table, file.export_id if file.dialect else file.workflow_id, *row)
+        for table, files in corpus.tables.items()
+        for file in files
+        if file.root is not None
+        for row in below(file.root, (None, None), listed[table])
+    ]
+
+
 def reach_summary(edges):
     for node in {node for pair in edges for node in pair}:
         reached = downstream(edges, node)

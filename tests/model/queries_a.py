@@ -356,3 +356,21 @@ def mapping_version_diff(corpus):
                 if before.get(key) != after.get(key):
                     change = "added" if key not in before else "removed" if key not in after else "changed"
                     yield later.file_path, later.export_id, earlier.export_id, *key, change
+
+
+def session_check(corpus):
+    def connections(sessions, instance):
+        found = [e for s in sessions for e in s.findall("SESSIONEXTENSION") if e.get("SINSTANCENAME") == instance]
+        return found, {c.get("CONNECTIONNAME") for e in found for c in e.findall("CONNECTIONREFERENCE")} - {None, ""}
+
+    for m in corpus.current_mappings("A"):
+        root = getattr(corpus.workflows.get(m.file.workflow_id), "root", None)
+        sessions = [] if root is None else list(root.iter("SESSION"))
+        running = [s for s in sessions if same(s.get("MAPPINGNAME"), m.name)]
+        qualifiers = [i for i in m.instances if "Source Qualifier" in i.get("TRANSFORMATION_TYPE", "")]
+        for instance in {i.get("NAME") for i in qualifiers + targets(m)} - {None}:
+            found, own = connections(running, instance)
+            needs = {"workflow": root is not None, "session": running, "extension": found, "connection": own}
+            status = next((f"no_{need}" for need, met in needs.items() if not met), "ok")
+            foreign = len(connections(sessions, instance)[1] - own)
+            yield *m.key, instance, "ambiguous" if len(own) > 1 else status, sorted_list(own), foreign

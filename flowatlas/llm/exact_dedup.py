@@ -38,7 +38,9 @@ def mark_duplicates(
     totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     groups = materialize(hashed.groupBy("digest").agg(*totals))
     is_first_repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id")) == 1
-    compared = hashed.join(groups, "digest").withColumn("kept", F.expr("doc_id <=> keep_id") & is_first_repeat)
+    # Left to itself, the window would reuse the join's partitions and so forbid that split.
+    compared = hashed.join(groups, "digest").repartition("digest", "doc_id")
+    compared = compared.withColumn("kept", F.expr("doc_id <=> keep_id") & is_first_repeat)
     alone = rows.where("digest IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
     marked = compared.unionByName(alone)
     return marked.selectExpr("doc_id", "keep_id", "group_size", "kept", "carried.* EXCEPT (doc_id)")

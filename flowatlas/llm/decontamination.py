@@ -32,6 +32,7 @@ BLOCK_WORDS = 200_000
 # Windows take an item's length, rounded down to this many binary digits so that items can share them.
 _SIZE_DIGITS = 4
 _FEATURE_WORDS = 2
+_PORTION_BYTES = 1 << 21
 
 _MATCH_COLUMNS = """doc_id long, doc_key long, text_key long,
     item_id long, similarity double, first_word long, n_words long"""
@@ -106,7 +107,8 @@ def _search(texts: DataFrame, matcher: _Matcher) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from filter(len, (shared.value.search(batch[rows]) for rows in portions(batch["text"])))
+            for rows in portions(batch["text"], _PORTION_BYTES):
+                yield shared.value.search(batch[rows])
 
     try:
         return materialize(texts.mapInArrow(search, _MATCH_COLUMNS))

@@ -12,25 +12,32 @@ from flowatlas.llm.batches import Ragged, ranges, slices_by_weight
 LONGEST_WINDOW = 255
 
 _BLOCKS = 4
-_WINDOWS_AT_ONCE = 1 << 13
+# Votes are summed in pieces that fit the processor's cache, and handed on in portions worth loading an index for.
+_WINDOWS_PER_SUM = 1 << 12
+_WINDOWS_PER_PORTION = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def window_fingerprints(features: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, int, np.ndarray]]:
     """In portions, for each of ``sizes``: that size, a start, and the fingerprints of the windows from there on.
 
-    A bit is set if it is in most of the window's 64-bit ``features``. One running sum serves all sizes. It holds
-    eight one-byte counters in each number, whose overflows into each other cancel out in a difference.
+    A bit is set if it is in most of the window's 64-bit ``features``.
     """
-    for start in range(0, len(features), _WINDOWS_AT_ONCE):
-        part = features[start : start + _WINDOWS_AT_ONCE + max(sizes) - 1]
-        votes = np.zeros((len(part) + 1, 8), np.uint64)
-        np.cumsum(np.unpackbits(part.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=votes[1:])
-        for size in sizes:
-            count = min(len(votes) - size, _WINDOWS_AT_ONCE)
-            if count > 0:
-                ayes = (votes[size : size + count] - votes[:count]).view(np.uint8)
-                yield size, start, np.packbits(ayes > size // 2).view(np.uint64)
+    for start in range(0, len(features), _WINDOWS_PER_PORTION):
+        parts = {size: [] for size in sizes}
+        for first in range(start, min(start + _WINDOWS_PER_PORTION, len(features)), _WINDOWS_PER_SUM):
+            votes = _running_votes(features[first : first + _WINDOWS_PER_SUM + max(sizes) - 1])
+            for size in sizes:
+                later = votes[size : size + _WINDOWS_PER_SUM]
+                parts[size].append(np.packbits((later - votes[: len(later)]).view(np.uint8) > size // 2))
+        yield from ((size, start, np.concatenate(parts[size]).view(np.uint64)) for size in sizes)
+
+
+def _running_votes(features: np.ndarray) -> np.ndarray:
+    """Eight one-byte counters share each number. Their overflows into each other cancel out in a difference."""
+    votes = np.zeros((len(features) + 1, 8), np.uint64)
+    np.cumsum(np.unpackbits(features.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=votes[1:])
+    return votes
 
 
 class HammingIndex:

@@ -21,9 +21,6 @@ WINDOW = 4096
 LENGTH_CLASSES = 512
 PATTERN_DEPTH = 3
 
-# The pieces of one length are numbered in shards of about this many.
-SHARD_PIECES = 1 << 18
-
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, window: int = WINDOW) -> DataFrame:
     """Per piece: ``doc_id``, the ``start`` among its ``doc_tokens``, its ``length``, and its ``ids``.
@@ -43,9 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, window:
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(
-    pieces: DataFrame, window: int = WINDOW, depth: int = PATTERN_DEPTH, shard_pieces: int = SHARD_PIECES
-) -> DataFrame:
+def pack(pieces: DataFrame, window: int = WINDOW, depth: int = PATTERN_DEPTH) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there; both leave no gaps.
 
     Only ``length`` is needed, from 1 to ``window``. All other columns are carried along and break ties, so the
@@ -64,7 +59,7 @@ def pack(
             raise ValueError(f"{count} pieces have no length between 1 and {window}.")
         histogram[steps] = count
 
-    ranked = _rank_within_length(sized, histogram, shard_pieces)
+    ranked = _rank_within_length(sized, histogram)
     slots = _slot_table(spark, plan_patterns(histogram, depth))
     placed = ranked.join(F.broadcast(slots), "steps").where("rank >= first_rank AND rank < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div slots"))
@@ -101,9 +96,12 @@ def _pieces(documents: pa.RecordBatch, tokenizer: Tokenizer, end_id: int, window
     return pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-def _rank_within_length(sized: DataFrame, histogram: np.ndarray, shard_pieces: int) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is split into as many shards as it needs."""
-    shard_counts = f"array({', '.join(map(str, histogram // shard_pieces + 1))})"
+def _rank_within_length(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    A length with ``n`` pieces is dealt to the root of ``n`` shards, so neither a shard nor the list of them is long.
+    """
+    shard_counts = f"array({', '.join(map(str, np.sqrt(histogram).astype(int) + 1))})"
     sharded = sized.selectExpr("*", "xxhash64(piece) AS lot", f"pmod(xxhash64(piece), {shard_counts}[steps]) AS shard")
     before = F.sum("count").over(Window.partitionBy("steps").orderBy("shard")) - F.col("count")
     shards = materialize(sharded.groupBy("steps", "shard").count().select("steps", "shard", before.alias("before")))

@@ -3,10 +3,3 @@
 Operators take a DataFrame with ``doc_id`` and ``text``. See :mod:`flowatlas.llm.documents` for what all
 of them do with nulls, repeated rows and other columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# These modules travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,7 +41,7 @@ def valid_text(column: str = "text") -> Column:
 def keyed(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, the whole ``text``, the columns ``more`` and the :data:`KEY` of each row."""
     rows = documents.select("doc_id", whole_text().alias("text"), *more)
-    return compute(rows, doc_key=f"coalesce(bigint(doc_id), {2**63 - 1})", text_key="xxhash64(text)")
+    return compute(rows, doc_key=f"coalesce(bigint(doc_id), {2**63 - 1})", text_key="xxhash64(text, doc_id IS NULL)")
 
 
 def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:

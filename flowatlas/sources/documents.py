@@ -83,9 +83,10 @@ def mentioning(files: DataFrame, *words: str) -> DataFrame:
 
     Searching text is many times faster than parsing it, which pays for a report on a rare kind
     of transformation (Palkar et al., "Filter Before You Parse", 2018). A file that spells any letter
-    as a character code is kept, so the report loses nothing.
+    as a character code, or declares entities, is kept, so the report loses nothing.
     """
-    return files.where(" OR ".join(f"xml RLIKE {literal(pattern)}" for pattern in (*words, _ENCODED_LETTER)))
+    patterns = (*words, _ENCODED_LETTER, "<!ENTITY")
+    return files.where(" OR ".join(f"xml RLIKE {literal(pattern)}" for pattern in patterns))
 
 
 def parse(files: DataFrame, kind: DocumentKind) -> DataFrame:

@@ -193,7 +193,9 @@ def test_a_session_with_default_settings_tells_elements_apart_by_case(spark, set
 
 def test_search_before_parsing_keeps_every_file_that_could_match(spark):
     texts = ['<a t="Sorter"/>', '<a t="&#83;orter"/>', '<a t="Sor&#x074;er"/>', '<a t="Filter&#10;&#233;"/>', None]
-    assert tuples(documents.mentioning(table(spark, "exports_a", *texts), "Sorter"), "export_id") == [(1,), (2,), (3,)]
+    texts.append('<!DOCTYPE a [<!ENTITY e "ter">]><a t="Sor&e;"/>')
+    kept = documents.mentioning(table(spark, "exports_a", *texts), "Sorter")
+    assert tuples(kept, "export_id") == [(1,), (2,), (3,), (6,)]
 
 
 @pytest.mark.parametrize("tables", ["dirty", "sample"])

@@ -19,7 +19,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3, ridge: float = 2
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 7, rate: float = 0.3, ridge: float = 2
     ) -> BoostedTrees:
         """Each tree sees a random half of the features, so that the model does not lean on any single one."""
         edges = np.array([_bin_edges(column) for column in rows.T])

@@ -15,6 +15,7 @@ from flowatlas.llm.dom import TEXT_TAG, Forest
 
 # Text below a tag or name that leans this far towards clutter does not count as prose.
 _CLUTTER = -0.6
+_LONGEST_HALF = 12
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,13 @@ class Leanings:
         tokens = ((token, labels[node]) for node, token in nodes.forest.tokens)
         return cls(_leanings(zip(nodes.forest.tags, labels, strict=True)), _leanings(tokens))
 
+    def of_token(self, token: str) -> float:
+        """An unknown word that joins two known ones, such as ``topnav``, leans like the worse of them."""
+        if token in self.tokens:
+            return self.tokens[token]
+        halves = ((token[:cut], token[cut:]) for cut in range(2, _LONGEST_HALF))
+        return min((self.tokens[half] for pair in halves if self.tokens.keys() >= {*pair} for half in pair), default=0)
+
 
 class Nodes:
     """The trees of some pages as arrays. Passes up and down them handle one depth of all pages at a time."""
@@ -52,7 +60,7 @@ class Nodes:
         parents, roots, is_leaf = self._parents, self._roots[self._pages], self._tags == TEXT_TAG
         tag = np.array([leanings.tags.get(name, 0) for name in self.forest.tags], float)
         named = np.array([node for node, _ in self.forest.tokens], int)
-        leaning = np.array([leanings.tokens.get(token, 0) for _, token in self.forest.tokens], float)
+        leaning = np.array([leanings.of_token(token) for _, token in self.forest.tokens], float)
         worst, best = np.zeros((2, len(tag)))
         np.minimum.at(worst, named, leaning)
         np.maximum.at(best, named, leaning)
@@ -88,8 +96,13 @@ class Nodes:
         looks = list(zip(parents.tolist(), self.forest.tags, worst.tolist(), strict=True))
         alike = np.array(list(map(Counter(looks).get, looks)))
         family = [siblings, alike, size / (size[parents] + 1), (size[parents] - size) / np.maximum(siblings - 1, 1)]
+        # Threads and lists of teasers repeat a unit of a few blocks, one of which is mostly a link.
+        link_blocks = self._totals(own_linked > 0.2 * own) / np.maximum(leaves, 1)
+        is_unit = (leaves > 1) & (leaves < 5) & (link_blocks > 0) & (headings == 0)
+        family += [link_blocks, self._totals(is_unit) / (leaves + 1), self._inherited(alike * is_unit, np.maximum)]
         for relative in (parents, parents[parents]):
             family += [link_share[relative], prose_share[relative], plain_share[relative], headings[relative]]
+            family += [link_blocks[relative]]
         return np.stack([*names, *density, *place, *family], axis=1, dtype=np.float32, casting="unsafe")
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:

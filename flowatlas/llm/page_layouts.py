@@ -13,27 +13,30 @@ from flowatlas.llm.dom import LABEL_ATTRIBUTE
 
 # For each part of a page: its semantic tags, and the classes, ids and roles that sites commonly give it.
 _PARTS = {
-    "frame": ("div", "container wrapper wrap page row col-md-8 inner layout site grid has-sidebar with-nav clearfix"),
+    "frame": ("div", "container wrapper wrap page row col-md-8 inner layout site grid clearfix"),
     "main": ("main", "main content main-content primary page-content site-content mainColumn center"),
     "article": ("article", "article post entry story blog-post hentry news-item single-post"),
     "title": ("header", "entry-header article-header post-header headline title"),
     "body": ("section", "article-body entry-content post-content story-body text articleBody prose body-text section"),
-    "menu": ("nav", "nav navbar menu main-menu navigation site-nav breadcrumb breadcrumbs pagination pager toc tabs"),
+    "block": ("p", "lead intro paragraph byline date caption quote list table note subtitle heading highlight"),
+    "menu": ("nav", "nav navbar menu main-menu navigation site-nav breadcrumb breadcrumbs pagination pager skip tabs"),
     "header": ("header", "header site-header masthead topbar top-bar banner branding logo head top"),
     "footer": ("footer", "footer site-footer page-footer foot copyright legal colophon contentinfo bottom imprint"),
-    "sidebar": ("aside", "sidebar side side-bar widget rail secondary complementary aside popular trending"),
-    "related": ("aside", "related related-posts related-articles recommended more-stories teaser read-more"),
-    "share": ("footer", "share social sharing share-buttons tags toolbar meta post-meta byline author-bio"),
-    "notice": ("dialog", "cookie cookies consent gdpr notice alert modal popup overlay disclaimer paywall"),
-    "advert": ("aside", "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo banner-ad promotion"),
+    "sidebar": ("aside", "sidebar side side-bar widget widgets rail secondary complementary aside popular trending"),
+    "related": ("aside", "related related-posts related-articles recommended recommendations teaser teasers"),
+    "share": ("footer", "share social sharing share-buttons tags toolbar"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice notification alert dialog modal popup overlay paywall"),
+    "advert": ("aside", "ad ads advert advertisement advertising adsbygoogle sponsor sponsored promo promotion"),
     "form": ("form", "newsletter subscribe signup search login form contact-form respond"),
-    "comments": ("section", "comments comment-list comments-area discussion disqus_thread responses replies feedback"),
-    "comment": ("article", "comment comment-body reply user-comment review comment-content"),
+    "comments": ("section", "comments comment-list discussion disqus_thread responses replies feedback reactions"),
+    "comment": ("article", "comment comment-body reply user-comment comment-text comment-content"),
 }
+# Words that sites add to the name of any part.
+_AFFIXES = "area bar block box column container content inner item left list main page panel right section site wrap"
 _MAIN, _CLUTTER = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
 
 
-def labelled_pages(count: int = 1200, seed: int = 0) -> list[str]:
+def labelled_pages(count: int = 2000, seed: int = 0) -> list[str]:
     """The same ``count`` pages for the same ``seed``."""
     chance = random.Random(seed)
     return [_Site(chance).page() for _ in range(count)]
@@ -44,7 +47,7 @@ class _Site:
 
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._semantic, self._named = chance.choice([(1, 0), (1, 0), (0.9, 0.5), (0.5, 0.9), (0, 1), (0, 1), (0, 0)])
+        self._semantic, self._named = chance.choice([*[(1, 0), (0, 1), (0, 0)] * 2, (0.9, 0.5), (0.5, 0.9)])
         self._paragraph = chance.choice(["p"] * 7 + ["div"])
 
     def page(self) -> str:
@@ -56,6 +59,8 @@ class _Site:
             top = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu)
             bottom = self._some(0.15, self._form, self._advert, self._notice) + self._some(0.9, self._footer)
             body = top + self._some(0.4, self._advert) + self._maybe_in("frame", self._columns()) + bottom
+        if self._one_in(25):
+            body = self._any_of("form", body, ' id="pageForm"' * self._one_in(2))
         return body if self._one_in(10) else f"<html><body>{self._maybe_in('frame', body)}</body></html>"
 
     def _columns(self) -> str:
@@ -77,20 +82,25 @@ class _Site:
         return self._many(1, self._chance.choice([1, 3, 8]), lambda: self._block() + self._some(0.025, *inserts))
 
     def _block(self) -> str:
-        paragraph = self._any_of(self._paragraph, self._prose(self._chance.choice([2, 12, 40, 60, 120, 400])))
+        name = self._name("block") if self._named and self._one_in(4) else ""
+        paragraph = self._any_of(self._paragraph, self._prose(self._chance.choice([2, 12, 40, 60, 120, 400])), name)
         others = (
-            lambda: self._any_of("h2 h2 h3 h4", self._words(1, 8)) + paragraph,
-            lambda: paragraph + self._any_of("ul ul ol", self._many(2, 5, self._list_item)),
+            lambda: self._any_of("h2 h2 h3 h3 h4 h5 h6", self._words(1, 8), name) + paragraph,
+            lambda: paragraph + self._any_of("ul ul ol", self._many(2, 5, self._list_item), name),
+            lambda: f"{paragraph}<dl><dt>{self._words(1, 3)}<dd>{self._prose(15)}</dl>",
+            lambda: f"{paragraph}<p>{self._words(0, 3)} {self._link(9)}</p>",
+            lambda: f"<div{name}>{paragraph}</div>",
             lambda: f"<blockquote>{paragraph if self._one_in(2) else self._prose(30)}</blockquote>",
             lambda: f"{paragraph}<pre><code>{self._words(3, 30)}</code></pre>",
             lambda: f"{paragraph}<table><tr><th>{self._words(1, 2)}</th></tr>{self._many(1, 3, self._row)}</table>",
             lambda: f"<figure><img><figcaption>{self._prose(12)}</figcaption></figure>{paragraph}",
             lambda: f"{self._prose(60)}<br><br>{self._prose(60)}",
         )
-        return self._chance.choices(others, [4, 2, 1, 1, 1, 1, 1])[0]() if self._one_in(3) else paragraph
+        return self._chance.choices(others, [6, 3, 1, 1, 1, 2, 1, 2, 1, 1])[0]() if self._one_in(3) else paragraph
 
     def _list_item(self) -> str:
-        return f"<li>{self._prose(self._chance.choice([3, 15]))}</li>"
+        nested = f"<ul>{self._many(1, 3, self._list_item)}</ul>" if self._one_in(12) else ""
+        return f"<li>{self._prose(self._chance.choice([3, 15]))}{nested}</li>"
 
     def _row(self) -> str:
         return f"<tr>{self._many(2, 3, lambda: self._any_of('td', self._words(1, 4)))}</tr>"
@@ -168,7 +178,8 @@ class _Site:
         return self._part(part, inner) if self._one_in(2) else inner
 
     def _name(self, part: str) -> str:
-        return f' class="{self._chance.choice(_PARTS[part][1].split())}"'
+        affix = "-" + self._chance.choice(_AFFIXES.split()) if self._one_in(4) else ""
+        return f' class="{self._chance.choice(_PARTS[part][1].split())}{affix}"'
 
     def _links(self, most_words: int) -> str:
         if self._one_in(3):

@@ -33,6 +33,15 @@ LAYOUTS = {
     "advert within": "<article>" + STORY.replace("</p><p>", f"</p>{ADVERT}<p>") + "</article>",
     "unnamed": f"<div><div>{MENU}</div><div>{STORY}</div><div><a href=/a>Terms</a> | <a href=/b>Help</a></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
+    "roles": f"<div role=banner>The Gazette</div><div role=navigation>{MENU}</div><div role=main>{STORY}</div>"
+    f"<div role=complementary><p>{REMARK}</p></div><div role=contentinfo>All rights reserved.</div>",
+    "joined names": f"<div id=topnav>{MENU}</div><div id=maincontent>{STORY}</div><div class=adbox>{REMARK}</div>",
+    "form around": f"<form id=aspnetForm><div class=menu>{MENU}</div><div class=content>{STORY}</div></form>",
+    "hidden": f"<main>{STORY}<p style='display: none'>{REMARK}</p><aside>{REMARK}</aside></main>",
+    "long comments": f"<div class=entry>{STORY}</div><div class=comments>{f'<div><p>{REMARK}</p></div>' * 30}</div>",
+    "coded names": f"<div class=x1>{MENU}</div><div class=k7><div class=q2>{STORY}</div><div class=z9><h3>Replies</h3>"
+    f"{f'<div class=w><div><a href=/u>Sam</a> on Monday</div><p>{REMARK}</p></div>' * 3}</div></div>",
+    "deep": "<div>" * 200 + f"<nav>{MENU}</nav><article>{STORY}</article><footer>{REMARK}</footer>",
     "bare": STORY,
 }
 

@@ -10,11 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels make several 64-bit arrays with an entry per byte. At this size they stay in the processor's cache.
 PORTION_BYTES = 1 << 17
+# Each Arrow batch exists in several copies outside the heap. At Spark's default of 64 MiB they can end an executor.
+BATCH_BYTES = 1 << 22
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -121,14 +125,26 @@ def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], returns: st
     def run(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(batch[rows]) for rows in portions(batch, size)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(texts)
 
 
+def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``rows.mapInArrow``, with batches of at most :data:`BATCH_BYTES`."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(kernel, schema)
+
+
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object together with its class. A Python worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_ByValue(cloudpickle.dumps(model)))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """The setting is read when a plan runs, so it has to stay for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 @dataclass(frozen=True)
 class _ByValue:
     pickled: bytes

@@ -8,7 +8,6 @@ copy has distance 0 and is always found; an edited one is found if any window ov
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.llm.batches import Ragged, broadcast, portions
+from flowatlas.llm.batches import Batches, Ragged, broadcast, map_batches, portions
 from flowatlas.llm.documents import KEY, apply_verdicts, keyed, valid_text
 from flowatlas.llm.hashing import chain_hashes, plain_words, shingle_sets
 from flowatlas.llm.simhash import LONGEST_WINDOW, HammingIndex, window_fingerprints
@@ -84,7 +83,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
 def _weighted_items(work: Workspace, benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct item with the hashes of its ``words`` and ``shingles``, and the ``weights`` of those."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             words = plain_words(batch["text"])
             hashed = batch.drop_columns("text").append_column("words", words.to_arrow())
@@ -92,7 +91,7 @@ def _weighted_items(work: Workspace, benchmark: DataFrame, shingle_words: int) -
 
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text().alias("text")).distinct()
     items = texts.withColumn("number", F.xxhash64("item_id", "text"))
-    items = items.mapInArrow(split, "item_id long, number long, words array<long>, shingles array<long>")
+    items = map_batches(items, split, "item_id long, number long, words array<long>, shingles array<long>")
     items = work.store(items.where(F.size("words") >= max(shingle_words, _FEATURE_WORDS)))
     uses = items.select("number", F.explode("shingles").alias("shingle"))
     weights = work.store(uses.groupBy("shingle").agg(F.expr("1 / sqrt(count(*)) AS weight")))
@@ -105,13 +104,13 @@ def _weighted_items(work: Workspace, benchmark: DataFrame, shingle_words: int) -
 def _search(texts: DataFrame, matcher: _Matcher) -> DataFrame:
     shared = broadcast(texts.sparkSession, matcher)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         for batch in batches:
             for rows in portions(batch["text"], _PORTION_BYTES):
                 yield shared.value.search(batch[rows])
 
     try:
-        return materialize(texts.mapInArrow(search, _MATCH_COLUMNS))
+        return materialize(map_batches(texts, search, _MATCH_COLUMNS))
     finally:
         shared.unpersist()
 

@@ -15,7 +15,6 @@ Shingles are compared by a 64-bit hash, so a collision would have to fall within
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.llm.batches import Ragged, portions, whole_groups
+from flowatlas.llm.batches import Batches, Ragged, map_batches, portions, whole_groups
 from flowatlas.llm.documents import KEY, apply_verdicts, keyed
 from flowatlas.llm.hashing import shingle_sets, spaced_words
 from flowatlas.llm.set_join import SetJoin
@@ -102,7 +101,7 @@ class _Join:
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
         schema = "doc_id long, doc_key long, text_key long, size long, digest binary, shingles array<long>"
-        return texts.mapInArrow(partial(_shingle, words=self.shingle_words, share=share), schema)
+        return map_batches(texts, partial(_shingle, words=self.shingle_words, share=share), schema)
 
     def _screen(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows with their set's size, and the ids of those that are not proven to be without links."""
@@ -213,7 +212,7 @@ class _Join:
         filled = seats.select("tile", "side", "set_id", "label", "owned").join(sets, "set_id")
         tiles = filled.repartition("tile").sortWithinPartitions("tile", "size", "set_id")
         join = partial(_join_each_tile, threshold=self.threshold, count_links=self.count_links)
-        return tiles.mapInArrow(join, "set_id long, root long, links long")
+        return map_batches(tiles, join, "set_id long, root long, links long")
 
 
 def _labels(work: Workspace, found: DataFrame) -> DataFrame:
@@ -222,7 +221,7 @@ def _labels(work: Workspace, found: DataFrame) -> DataFrame:
     return connected_components(edges).selectExpr("node AS set_id", "component AS label")
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], words: int, share: float) -> Iterator[pa.RecordBatch]:
+def _shingle(batches: Batches, words: int, share: float) -> Batches:
     """Each set's ``size``, its 128-bit ``digest``, and its ``shingles`` in the lowest ``share`` of the hash range."""
     highest = np.uint64(int(share * 2**64) - 1)
     for batch in batches:
@@ -236,9 +235,7 @@ def _shingle(batches: Iterator[pa.RecordBatch], words: int, share: float) -> Ite
             yield pa.record_batch(columns)
 
 
-def _join_each_tile(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, count_links: bool
-) -> Iterator[pa.RecordBatch]:
+def _join_each_tile(batches: Batches, threshold: Fraction, count_links: bool) -> Batches:
     for seats, borders in whole_groups(batches, "tile"):
         results = [_join_tile(seats[a:b], threshold, count_links) for a, b in zip(borders, borders[1:], strict=False)]
         roots, links = map(np.concatenate, zip(*results, strict=True))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowatlas.llm.batches import Ragged, broadcast, map_texts, portions
+from flowatlas.llm.batches import Batches, Ragged, broadcast, map_batches, map_texts, portions
 from flowatlas.llm.documents import valid_text
 from flowatlas.llm.hashing import GOLDEN_RATIO
 
@@ -70,7 +70,7 @@ def train(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     languages = sorted(sizes)
 
-    partial_counts = examples.mapInArrow(partial(_count_ngrams, languages=languages), "cell int, count long")
+    partial_counts = map_batches(examples, partial(_count_ngrams, languages=languages), "cell int, count long")
     totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), 1 << FEATURE_BITS))
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -96,7 +96,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches, languages: list[str]) -> Batches:
     counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.int64)
     for batch in batches:
         for language in batch["lang"].unique():

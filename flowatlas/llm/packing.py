@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowatlas.llm.batches import broadcast, portions, ranges
+from flowatlas.llm.batches import Batches, broadcast, map_batches, portions, ranges
 from flowatlas.llm.documents import valid_text
 from flowatlas.llm.packing_plan import Pattern, plan_patterns
 from flowatlas.llm.tokenizing import ENCODING_BYTES, Tokenizer
@@ -31,13 +30,13 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, window:
     """
     shared = broadcast(documents.sparkSession, tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             for rows in portions(batch["text"], ENCODING_BYTES):
                 yield _pieces(batch[rows], shared.value, end_id, window)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack(pieces: DataFrame, window: int = WINDOW, depth: int = PATTERN_DEPTH) -> DataFrame:

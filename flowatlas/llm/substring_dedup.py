@@ -14,7 +14,6 @@ go round again, now anchored by all their bytes, until they have met. Hashes onl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import let
-from flowatlas.llm.batches import PORTION_BYTES, Ragged, portions, ranges, run_starts, slices_by_weight, whole_groups
+from flowatlas.llm.batches import (
+    PORTION_BYTES,
+    Batches,
+    Ragged,
+    map_batches,
+    portions,
+    ranges,
+    run_starts,
+    slices_by_weight,
+    whole_groups,
+)
 from flowatlas.llm.burrows_wheeler import equal_windows
 from flowatlas.llm.documents import KEY, keyed
 from flowatlas.llm.hashing import GOLDEN_RATIO, mix, sorted_distinct
@@ -83,7 +92,7 @@ def _repeated_runs(work: Workspace, texts: DataFrame, min_length: int, shard_byt
         )
         shards = passages.repartition("shard").sortWithinPartitions("shard")
         schema = "doc_key long, text_key long, start int, end int, data binary"
-        judged = work.store(shards.mapInArrow(partial(_judge_shards, min_length=min_length), schema))
+        judged = work.store(map_batches(shards, partial(_judge_shards, min_length=min_length), schema))
         work.free(routes)
         repeats.append(judged.where("data IS NULL").drop("data"))
         spans, anchor_length = judged.where("data IS NOT NULL"), min_length
@@ -96,7 +105,7 @@ def _route_passages(
     """Per ``span``, its ``passages`` that may repeat, each with a ``shard``, odd if its owner has several."""
     find_anchors = partial(_anchored_runs, min_length=min_length, anchor_length=anchor_length)
     schema = "anchor long, places int, span long, start int, end int"
-    runs = work.store(spans.select("span", "data").mapInArrow(find_anchors, schema))
+    runs = work.store(map_batches(spans.select("span", "data"), find_anchors, schema))
     owner = F.expr(f"min(span ^ (start div {block})) AS owner")
     anchors = runs.groupBy("anchor").agg(owner, F.sum("places").alias("total"))
     owners = work.store(anchors.where("total > 1").drop("total"))
@@ -123,7 +132,7 @@ def _merged_runs(overlap: int) -> str:
     return let("sorted", "sort_array(collect_set(struct(start, end)))", joined)
 
 
-def _anchored_runs(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _anchored_runs(batches: Batches, min_length: int, anchor_length: int) -> Batches:
     """The maximal runs of windows with one ``anchor``, and at how many ``places`` it lies, counted up to two."""
     for batch in batches:
         for rows in portions(batch["data"]):
@@ -167,7 +176,7 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
-def _judge_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+def _judge_shards(batches: Batches, min_length: int) -> Batches:
     """Small shards share a transform: that can only bring together windows that are truly equal."""
     for passages, borders in whole_groups(batches, "shard"):
         sizes = np.add.reduceat(pc.binary_length(passages["data"]).to_numpy(), borders[:-1])

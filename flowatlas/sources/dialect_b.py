@@ -175,7 +175,8 @@ def compact_scan(exports: DataFrame) -> DataFrame:
 
 def with_all_transformations(compact: DataFrame) -> DataFrame:
     """The key and all ``transformations`` of each mapping in the rows of :func:`compact_scan`."""
-    return compact.selectExpr("export_id", "inline(users)", "transformations")
+    # Generated code would hold all copies of a list at once. A generator with a lambda yields them one at a time.
+    return compact.selectExpr("export_id", "inline(transform(users, one -> one))", "transformations")
 
 
 def mappings(exports: DataFrame, parts: Collection[str] | None = None) -> DataFrame:

@@ -221,7 +221,7 @@ def tables_read(m):
             texts += [value] * (setting in ("Sql Query", "SQL Query", "Lookup Sql Override"))
         texts += [holder.get("sqlQuery") for holder in (t, *t.findall("anonymousDso"))]
         found |= {d.get("name").upper() for d in t.findall("anonymousDso[@name]") if d.get("filterCondition")}
-    found |= {name.upper() for text in texts for name in regex.findall(r'FROM (?|"([^"]+)"|(\w+))', text or "")}
+    found.update(regex.findall(r'(?<=FROM ")[^"]+|(?<=FROM )\w+', ";".join(filter(None, texts)).upper()))
     return found if is_a(m) else found | {table for _, table in tables(m, "lookup")}
 
 

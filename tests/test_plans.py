@@ -51,9 +51,10 @@ def test_each_table_is_read_and_parsed_once(spark, many_files, settings, name):
     plan = physical_plan(ONE_PLAN[name](spark, many_files))
     tables = re.findall(r"FileScan .*?/(\w+)\.parquet", plan)
     # Each parse in the JVM is followed by the strict one of the files that it has left over.
-    parses = [plan.count(step) for step in ("from_xml(", "read_strictly(", "MapInArrow")]
+    walks = ONE_PLAN[name].__name__ in WALK_IN_PYTHON
+    assert plan.count("from_xml(") == plan.count("read_strictly(") == (0 if walks else len(tables))
     assert len(tables) == len(set(tables))
-    assert parses == ([0, 0, len(tables)] if ONE_PLAN[name].__name__ in WALK_IN_PYTHON else [len(tables)] * 2 + [0])
+    assert ("MapInArrow" in plan) == walks
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
 
 

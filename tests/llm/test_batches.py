@@ -26,7 +26,7 @@ def test_an_item_over_the_limit_gets_a_slice_of_its_own():
 
 
 @quick
-@given(st.lists(st.text("abABéÉ \t\n\x0b\x1c \x00", max_size=12), min_size=1, max_size=8))
+@given(st.lists(st.text("abABéÉ \t\n\x0b\x1c\u00a0\x00", max_size=12), min_size=1, max_size=8))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     hashes = spaced_words(pa.array(["skipped", *texts])[1:])
     expected = [re.findall(rb"[^ \t-\r]+", text.encode().lower()) for text in texts]

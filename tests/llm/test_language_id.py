@@ -52,7 +52,7 @@ def test_the_whole_text_counts_and_case_and_punctuation_do_not(model):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    rows = [*ODD_ROWS, (20, "12 + 3 😀 ́"), (21, "日本")]
+    rows = [*ODD_ROWS, (20, "12 + 3 😀 \u0301"), (21, "日本")]
     found = language_id.identify(table(spark, rows), model)
     found = found.selectExpr("doc_id", "lang_pred = 'und'", "score BETWEEN 0 AND 1")
     assert bag(found) == Counter((doc_id, not any(map(str.isalpha, text or "")), True) for doc_id, text in rows)

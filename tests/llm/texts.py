@@ -45,7 +45,7 @@ ODD_ROWS = [
     (None, prose(60, "repeated")),
     (None, prose(60, "nameless")),
     (None, None),
-    (-8, "Ünïcödé 日本語のテキスト 😀 a b \x00 <|endoftext|> it's  é,é. é " * 4),
+    (-8, "Ünïcödé 日本語のテキスト 😀 a\u00a0b \x00 <|endoftext|> it's  é,é. e\u0301 " * 4),
     (2**62, prose(60_000, "long")),
 ]
 

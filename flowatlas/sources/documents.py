@@ -39,13 +39,12 @@ _PROLOG = r"""(?sx) \A \x{FEFF}?
 
 # An ordinary file starts with no more than a usual declaration, comments and the name of a DTD, and ends with a tag.
 # Its characters lie below U+FFFE, and it does not mention the envelope.
-_ORDINARY_PROLOG = r"""(?x) \A \x{FEFF}?
-    (?: <\?xml \x20++ version=(?:"1\.0"|'1\.0') (?: \x20++ encoding=(?:"\p{Alpha}[\w.-]*+"|'\p{Alpha}[\w.-]*+') )?
-        (?: \x20++ standalone="(?:yes|no)" )? \x20*+ \?> )?
-    {misc} (?: <!DOCTYPE \x20++ \p{Alpha}++ (?: \x20++ SYSTEM \x20++ "[\w./:-]*+" )? > {misc} )?
-    (?= < (?: [\w.-]++ : )? ( [\w.-]++ ) [\s/>] )""".replace(
-    "{misc}", r"(?: [\x20\t\r\n]++ | <!-- (?: -?[^-\x00-\x08\x0B\x0C\x0E-\x1F]++ )*+ --> )*+"
-)
+_DECLARATION = r"""<\?xml \x20++ version=(?:"1\.0"|'1\.0')
+    (?: \x20++ encoding=(?:"[A-Za-z][\w.-]*+"|'[A-Za-z][\w.-]*+') )? (?: \x20++ standalone="(?:yes|no)" )? \x20*+ \?>"""
+_COMMENTS = r"(?: [\x20\t\r\n]++ | <!-- (?: -?[^-\x00-\x08\x0B\x0C\x0E-\x1F]++ )*+ --> )*+"
+_DOCTYPE = r'<!DOCTYPE \x20++ [A-Za-z]++ (?: \x20++ SYSTEM \x20++ "[\w./:-]*+" )? >'
+_ORDINARY_PROLOG = rf"(?x) \A \x{{FEFF}}? (?: {_DECLARATION} )? {_COMMENTS} (?: {_DOCTYPE} {_COMMENTS} )? (?= <\w )"
+# It is looked for in the last bytes only. If they do not show it, the strict parser reads the whole tail.
 _ORDINARY_END = r"[\w/]>[ \t\r\n]*+\z"
 _UNUSUAL_CHARACTER = r"[^\x00-\x{FFFD}]"
 

@@ -20,7 +20,7 @@ _STANDALONE = '<?xml version="1.0" standalone="yes"?>'
 
 # XML 1.1 adds line ends, and codes for control characters. The parser gets reserved characters for the latter.
 _VERSION_1_1 = re.compile(r"""version\s*=\s*["']1\.1["']""")
-_LINE_END_1_1 = re.compile("\r?\x85| ")
+_LINE_END_1_1 = re.compile("\r?\x85|\u2028")
 _CONTROL_CODE = re.compile(r"&#(?:x0*([1-9a-fA-F]|1[0-9a-fA-F])|0*([1-9]|[12][0-9]|3[01]));")
 _RESERVED = 0xFDD0
 _AS_CONTROLS = {_RESERVED + code: code for code in range(1, 32)}

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowatlas.operators import profiling
+from flowatlas.plans import collection
 from flowatlas.sources import dialect_a, dialect_b, documents, folder
 from flowatlas.sources.layout import Families, Integer, Many, One, Text, node_paths
 from flowatlas.sources.tables import read_table
-from tests.documents import element, export_a, mapping_a, table, workflow
+from tests.documents import element, export_a, mapping_a, table, workflow, write_tables
 from tests.model import deliveries as model
 from tests.model.corpus import parse_xml
 from tests.rows import assert_rows, tuples
@@ -191,6 +192,28 @@ def test_a_session_with_default_settings_tells_elements_apart_by_case(spark, set
     assert tuples(dialect_a.mappings(table(spark, "exports_a", text)), "mapping_name") == [(None,)]
 
 
+def test_a_large_reusable_transformation_is_not_multiplied_within_its_file(spark):
+    ports = (element("TRANSFORMFIELD", NAME=f"p{number}", EXPRESSION="x" * 1000) for number in range(2000))
+    user = element("MAPPING/INSTANCE", NAME="own", REUSABLE="YES", TRANSFORMATION_NAME="shared")
+    text = export_a(element("TRANSFORMATION", *ports, NAME="shared"), user * 1500)
+    mappings = dialect_a.mappings(table(spark, "exports_a", text), ["transformations", "ports"])
+    assert tuples(mappings.selectExpr("sum(size(transformations[0].ports))")) == [(1500 * 2000,)]
+
+
+def test_elements_are_found_in_mapplets_worklets_and_unknown_wrappers(spark, tmp_path):
+    inner = element("p:TRANSFORMATION", element("INSTANCE", NAME="i"), element("instance"), NAME="t", TYPE="Filter")
+    mapplet = element("MAPPLET", element("odd/deeper", inner), "<!-- <CONNECTOR/> -->", NAME="part")
+    links = element("CONNECTIONREFERENCE", CONNECTIONNAME="dwh") + element("CONNECTIONREFERENCE", CONNECTIONSUBTYPE="x")
+    worklet = element("POWERMART/WORKLET", element("SESSION/SESSIONEXTENSION", links, SINSTANCENAME="tgt"), NAME="w")
+    write_tables(tmp_path, exports_a=[export_a(mapplet), mapplet], workflow_exports=[worklet, worklet[:-1]])
+    found = collection.elements_at_any_depth(spark, str(tmp_path))
+    assert tuples(found, "owner_element", "owner_name", "object_name", "connection_name", "connection_subtype") == [
+        ("MAPPLET", "part", "t", None, None),
+        ("MAPPLET", "part", "i", None, None),
+        ("WORKLET", "w", "tgt", "dwh", None),
+    ]
+
+
 def test_search_before_parsing_keeps_every_file_that_could_match(spark):
     texts = ['<a t="Sorter"/>', '<a t="&#83;orter"/>', '<a t="Sor&#x074;er"/>', '<a t="Filter&#10;&#233;"/>', None]
     texts.append('<!DOCTYPE a [<!ENTITY e "ter">]><a t="Sor&e;"/>')

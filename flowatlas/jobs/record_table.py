@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowatlas.jobs.conversion import ParsedExports, parsed_a, parsed_b
 from flowatlas.jobs.parallel import run_all
-from flowatlas.operators.report_sets import DEFAULT_OPTIONS, ReportOptions, as_records
+from flowatlas.operators.report_sets import DEFAULT_OPTIONS, JOINED_REPORTS, ReportOptions, as_records
 from flowatlas.sinks.batches import BatchFolder
 from flowatlas.sources import workflows
 from flowatlas.storage import staged
@@ -41,7 +41,7 @@ class RecordTable:
 
             def write(parsed: ParsedExports, name: str) -> None:
                 part = f"{batch}/records/dialect={parsed.dialect}/report={name}"
-                as_records(parsed.reports[name]()).write.parquet(part)
+                as_records(parsed.reports[name](), (parsed.dialect, name) in JOINED_REPORTS).write.parquet(part)
 
             writes = [partial(write, parsed, name) for parsed in (dialect_a, dialect_b) for name in parsed.reports]
             run_all(self._folder.spark, writes)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flowatlas.nested import KEY
 from flowatlas.operators import build_order, lineage_a, lineage_b, reports_a, reports_b
@@ -17,6 +21,8 @@ ReportSet = Mapping[str, Callable[[], DataFrame]]
 
 # The parts of a dialect A export that its reports need. Those of dialect B need all.
 PARTS_A = ("transformations", "groups", "settings", "ports", "instances", "connectors")
+# The reports, by dialect and name, that join a workflow. No other is shuffled.
+JOINED_REPORTS = {("A", "Source"), ("A", "Target")}
 
 
 @dataclass(frozen=True)
@@ -74,16 +80,30 @@ def reports_of_b(compact: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -
     }
 
 
-def as_records(report: DataFrame) -> DataFrame:
+def as_records(report: DataFrame, is_scattered: bool) -> DataFrame:
     """One row per record of a report, with all but the mapping's columns in the text map ``cells``.
 
-    ``row_no`` counts from 1 within a mapping: by step in Main, elsewhere by the cells' values.
+    ``row_no`` counts from 1 within a mapping. Its records come out of its row together and in order, so they
+    are numbered as they pass. Only a report that a join has scattered must be gathered again, by its values.
     """
     columns = [column for column in report.columns if column not in KEY]
     cells = ", ".join(f"'{column}', string({column})" for column in columns)
-    by_value = f"row_number() OVER (PARTITION BY export_id, mapping_no ORDER BY {', '.join(columns)})"
-    row_no = "step_no + 1" if "step_no" in columns else by_value
-    return report.selectExpr(*KEY, f"{row_no} AS row_no", f"map({cells}) AS cells")
+    if is_scattered:
+        row_no = F.row_number().over(Window.partitionBy("export_id", "mapping_no").orderBy(*columns))
+    else:
+        row_no = F.arrow_udf(_count_within_runs, "int").asNondeterministic()(F.concat_ws(".", *KEY[:2]))
+    return report.select(*KEY, row_no.alias("row_no"), F.expr(f"map({cells}) AS cells"))
+
+
+def _count_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    last_key, last_number = None, 0
+    for keys in batches:
+        lengths = np.diff(pc.run_end_encode(keys).run_ends.to_numpy(), prepend=0)
+        before = np.cumsum(lengths) - lengths
+        before[0] -= last_number * (keys[0].as_py() == last_key)
+        numbers = np.arange(1, len(keys) + 1) - before.repeat(lengths)
+        last_key, last_number = keys[-1].as_py(), numbers[-1]
+        yield pa.array(numbers, pa.int32())
 
 
 def _main_report(graphs: DataFrame, options: ReportOptions) -> DataFrame:

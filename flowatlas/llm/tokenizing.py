@@ -24,7 +24,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Words repeat more in a large portion of text, so this is far above the size that other kernels take.
 ENCODING_BYTES = 1 << 20
 # A worker remembers the ids of the first words that it meets, which include all frequent ones, up to this size.
-_MEMORY_BYTES = 1 << 24
+_MEMORY_BYTES = 1 << 23
 _WORDS_PER_CALL = 2048
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from flowatlas.llm.tokenizing import Tokenizer
 
-FRAGMENTS = [*"aZ1'.,!  \n\n\t\ré\u0301Σςİ\u00a0\u0085\u2003日😀\x00", "'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"aZ1'.,!  \n\n\t\ré\u0301Σςİ\u00a0\u0085\u2003日😀\x00"]
+FRAGMENTS += ["'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
 
 

@@ -47,7 +47,7 @@ def sql_text_lineage(with_texts: DataFrame) -> DataFrame:
     Each table has a row with a null ``column_name``, and a column whose table is in doubt a null ``table_name``.
     Names are upper-cased, as in the lineage between tables, so that the two can be joined. Where the list may be
     incomplete, a row without names gives the ``problem``: ``not_a_query`` for a statement such as a procedure call,
-    ``unknown_table`` for a parameter or function in a table's place, or ``unclosed_quote`` or
+    ``unknown_table`` for a parameter, function or unknown syntax in a table's place, or ``unclosed_quote`` or
     ``unbalanced_brackets`` for a damaged text, of which nothing else is reported.
     """
     found = with_texts.select(*DIALECT_KEY, findings().alias("findings"))

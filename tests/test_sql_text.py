@@ -56,6 +56,11 @@ READS = {
     "SELECT o.a, p.b FROM o JOIN $$TABLE p ON 1 = 1": "O O:A !unknown_table",
     "SELECT a FROM sales_$$YEAR": "!unknown_table",
     "SELECT f.a FROM rows_of(1) f": "!unknown_table",
+    "SELECT * FROM {oj a LEFT OUTER JOIN ONLY b ON a.k = b.k} FOR UPDATE OF a.x, b.y": "A B A:K B:K A:X B:Y",
+    "UPDATE a, b SET a.x = b.y": "B B:Y",
+    "DELETE FROM t RETURNING a, b": "T T:A T:B",
+    "SELECT * FROM t CLUSTER BY a, b": "T !unknown_table",
+    "SELECT a FROM my-project.sales": "!unknown_table",
     "SELECT a FROM": ":A !unknown_table",
     "CALL refresh(?ID?); SELECT a FROM one": "ONE ONE:A !not_a_query",
     "take it from here": "!not_a_query",

@@ -123,6 +123,7 @@ def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], returns: st
     """A column of type ``returns`` that ``kernel`` computes from portions of texts without nulls."""
 
     def run(batch: pa.Array) -> pa.Array:
+        _share_allocator()
         return pa.concat_arrays([kernel(batch[rows]) for rows in portions(batch, size)])
 
     _bound_batches(SparkSession.active())
@@ -131,8 +132,13 @@ def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], returns: st
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``rows.mapInArrow``, with batches of at most :data:`BATCH_BYTES`."""
+
+    def run(batches: Batches) -> Batches:
+        _share_allocator()
+        return kernel(batches)
+
     _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
@@ -140,6 +146,11 @@ def broadcast(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(cloudpickle.dumps(model)))
 
 
+def _share_allocator() -> None:
+    """Arrow's own allocator keeps freed memory from numpy and the tokenizer, so a worker would hold both peaks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """The setting is read when a plan runs, so it has to stay for the session."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

@@ -10,7 +10,6 @@ for the few tokens that it adds or lacks, instead of meeting each candidate anew
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -21,14 +20,6 @@ from flowatlas.llm.batches import Ragged, ranges, run_starts
 _REMEMBERED_ANSWERS = 256
 
 
-@dataclass(frozen=True)
-class Answers:
-    """A set's overlaps with the sorted ``partners`` that it was compared with."""
-
-    partners: np.ndarray
-    overlaps: np.ndarray
-
-
 class SetJoin:
     """Sets in ascending order of ``sizes``, each given by its last ``tokens`` in an order common to all.
 
@@ -42,7 +33,7 @@ class SetJoin:
         holders = self._sets.owners()
         self._holders = Ragged.of_lengths(holders[np.argsort(numbers)], np.bincount(numbers))
         self._marks = np.zeros(len(vocabulary), bool)
-        self._answers: dict[int, Answers] = {}
+        self._answers: dict[int, np.ndarray] = {}
         self._is_remembered = np.zeros(len(sizes), bool)
         self.derived_overlaps = 0
 
@@ -64,13 +55,14 @@ class SetJoin:
         """
         for number in range(1, len(self._sizes)):
             found, places = self._probe(number)
-            candidates, firsts, hits = np.unique(found, return_index=True, return_counts=True)
-            partners = candidates[wanted(number, candidates, places[firsts])]
+            hits, firsts = np.bincount(found)[:number], np.full(len(self._sizes), len(self._sets.values))
+            np.minimum.at(firsts, found, places)
+            candidates = np.flatnonzero(hits)
+            partners = candidates[wanted(number, candidates, firsts[candidates])]
             if not len(partners):
                 continue
-            guide = candidates[np.argmax(hits * self._is_remembered[candidates])]
+            guide = candidates[np.argmax(hits[candidates] * self._is_remembered[candidates])]
             overlaps = self._overlaps(number, partners, guide)
-            self._remember(number, Answers(partners, overlaps))
             yield number, partners[overlaps >= self._needed(self._sizes[number], self._sizes[partners])]
 
     def _needed(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
@@ -78,7 +70,7 @@ class SetJoin:
         return -(-self._above * (size + other_size) // (self._above + self._below))
 
     def _probe(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The earlier sets that pass the length and position filters, once for each token at which they do."""
+        """The sets that pass the length and position filters, once for each token at which they do."""
         size, tokens = self._sizes[number], self._sets[number]
         smallest = -(-self._above * size // self._below)
         left = np.arange(len(tokens), smallest - 1, -1)
@@ -92,26 +84,23 @@ class SetJoin:
         last_positions = sizes - self._needed(size, sizes)
         lengths = np.searchsorted(self._entry_keys, blocks * self._stride + last_positions, side="right") - starts
 
-        found = self._entry_sets[ranges(starts, lengths)]
         places = (self._sets.offsets[number] + np.arange(len(left))).repeat(counts).repeat(lengths)
-        return found[found < number], places[found < number]
+        return self._entry_sets.take(ranges(starts, lengths)), places
 
     def _overlaps(self, number: int, partners: np.ndarray, guide: int) -> np.ndarray:
-        """Derive from ``guide`` what it knows, if that reads fewer tokens, and count the rest."""
-        overlaps = np.full(len(partners), -1)
-        if known := self._answers.get(guide):
-            places = np.searchsorted(known.partners[:-1], partners)
-            is_known = known.partners[places] == partners
+        """Derive the overlaps from those of ``guide``, or count them, whichever reads fewer tokens."""
+        counting = _lengths(self._sets, partners).sum()
+        if guide in self._answers:
             added, lacking = self._difference(number, guide), self._difference(guide, number)
-            cost = sum(_lengths(self._holders, tokens).sum() for tokens in (added, lacking))
-            if cost < _lengths(self._sets, partners[is_known]).sum():
+            if _lengths(self._holders, np.concatenate([added, lacking])).sum() < counting:
+                self.derived_overlaps += len(partners)
                 change = self._count_holders(added) - self._count_holders(lacking)
-                overlaps[is_known] = (known.overlaps[places] + change[partners])[is_known]
-                self.derived_overlaps += int(is_known.sum())
-        unknown = np.flatnonzero(overlaps < 0)
-        theirs = _gather(self._sets, partners[unknown])
-        overlaps[unknown] = np.add.reduceat(self._contains(number, theirs.values), theirs.offsets[:-1], dtype=np.int32)
-        return overlaps
+                return self._remember(number, self._answers[guide] + change)[partners]
+        # The overlaps with all sets are worth a few times the price, since later sets can start from them.
+        if _lengths(self._holders, self._sets[number]).sum() < 8 * counting:
+            return self._remember(number, self._count_holders(self._sets[number]))[partners]
+        theirs = _gather(self._sets, partners)
+        return np.add.reduceat(self._contains(number, theirs.values), theirs.offsets[:-1], dtype=np.int32)
 
     def _contains(self, number: int, tokens: np.ndarray) -> np.ndarray:
         self._marks[self._sets[number]] = True
@@ -126,12 +115,13 @@ class SetJoin:
         """How many of ``tokens`` each set holds."""
         return np.bincount(_gather(self._holders, tokens).values, minlength=len(self._sizes))
 
-    def _remember(self, number: int, answers: Answers) -> None:
-        self._answers[number], self._is_remembered[number] = answers, True
+    def _remember(self, number: int, overlaps: np.ndarray) -> np.ndarray:
+        self._answers[number], self._is_remembered[number] = overlaps, True
         if len(self._answers) > _REMEMBERED_ANSWERS:
             oldest = next(iter(self._answers))
             del self._answers[oldest]
             self._is_remembered[oldest] = False
+        return overlaps
 
 
 def _lengths(lists: Ragged, numbers: np.ndarray) -> np.ndarray:

@@ -64,7 +64,8 @@ def train(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
 
     Repeated rows count each time. Without any label, the model knows no language.
     """
-    examples = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text().alias("text")).dropna()
+    examples = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text().alias("text"))
+    examples = examples.where("lang IS NOT NULL")
     sizes = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")

@@ -59,6 +59,16 @@ READS = {
     "SELECT * FROM {oj a LEFT OUTER JOIN ONLY b ON a.k = b.k} FOR UPDATE OF a.x, b.y": "A B A:K B:K A:X B:Y",
     "UPDATE a, b SET a.x = b.y": "B B:Y",
     "DELETE FROM t RETURNING a, b": "T T:A T:B",
+    "SELECT sum(a) OVER w FROM t WINDOW w AS (PARTITION BY b), v AS (w ORDER BY c)": "T T:A T:B T:C",
+    "SELECT sum(a) OVER (w ORDER BY b), max(c) OVER (ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) FROM t": "T T:A T:B T:C",
+    "SELECT a FROM t START WITH b IS NULL CONNECT BY NOCYCLE PRIOR a = b ORDER SIBLINGS BY c": "T T:A T:B T:C",
+    "SELECT a FROM t OPTION (HASH JOIN, RECOMPILE)": "T T:A",
+    "SELECT a FROM t GROUP BY GROUPING SETS ((a), (b)) FETCH FIRST ROW ONLY": "T T:A T:B",
+    "SELECT a FROM t FOR UPDATE SKIP LOCKED; SELECT b FROM u FOR READ ONLY": "T U T:A U:B",
+    "SELECT (SELECT a FROM t FOR XML PATH(''), TYPE), b FROM u": "T U T:A U:B",
+    "SELECT NEXT VALUE FOR s.ids, f(p => a), b AT TIME ZONE c, d + INTERVAL e DAY FROM t": "T T:A T:B T:C T:D T:E",
+    "SELECT interval, siblings, first FROM t WHERE a NOT SIMILAR TO b": "T T:INTERVAL T:SIBLINGS T:FIRST T:A T:B",
+    "SELECT a FROM t FOR SYSTEM_TIME AS OF '2020' x, u": "T T:A !unknown_table",
     "SELECT * FROM t CLUSTER BY a, b": "T !unknown_table",
     "SELECT a FROM my-project.sales": "!unknown_table",
     "SELECT a FROM": ":A !unknown_table",

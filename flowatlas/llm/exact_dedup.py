@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowatlas.llm.documents import KEY, apply_verdicts, keyed, whole_text
@@ -31,16 +31,17 @@ def mark_duplicates(
     )
     survives = _may_have_twin(outlined.select(*_OUTLINE))
     digest = F.when(survives, F.unhex(F.sha2("text", 256)))
-    rows = materialize(outlined.select("doc_id", digest.alias("digest"), "carried"))
+    # Once stored, these numbers tell repeated rows apart for good, whichever tasks have to run again.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = materialize(outlined.select("doc_id", row_no, digest.alias("digest"), "carried"))
 
     hashed = rows.where("digest IS NOT NULL")
     # Groups are summed before the shuffle and stored, so that adaptive execution can split a huge one in the join.
-    totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    totals = F.max(F.struct("doc_id", "row_no")).alias("keeper"), F.count("*").alias("group_size")
     groups = materialize(hashed.groupBy("digest").agg(*totals))
-    is_first_repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id")) == 1
-    # Left to itself, the window would reuse the join's partitions and so forbid that split.
-    compared = hashed.join(groups, "digest").repartition("digest", "doc_id")
-    compared = compared.withColumn("kept", F.expr("doc_id <=> keep_id") & is_first_repeat)
+    compared = hashed.join(groups, "digest").selectExpr(
+        "* EXCEPT (keeper)", "keeper.doc_id AS keep_id", "row_no = keeper.row_no AS kept"
+    )
     alone = rows.where("digest IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
     marked = compared.unionByName(alone)
     return marked.selectExpr("doc_id", "keep_id", "group_size", "kept", "carried.* EXCEPT (doc_id)")
@@ -57,5 +58,6 @@ def _may_have_twin(outlines: DataFrame) -> Column:
     with Workspace(outlines.sparkSession) as work:
         outlines = work.store(outlines)
         lengths = work.store(outlines.groupBy("length").count().where("count > 1"))
-        same_length = outlines.join(lengths, "length", "left_semi")
+        # A filter, since a join would send all copies of a text to one task before they are counted.
+        same_length = outlines.where(may_match(lengths, ["length"]))
         return may_match(work.store(same_length.groupBy(*_OUTLINE).count().where("count > 1")), _OUTLINE)

@@ -48,16 +48,14 @@ def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Filter ``documents`` by a stored table with at most one row per :data:`KEY`.
 
     A document without a verdict keeps all its rows, one that ``stays`` keeps one, and any other none.
-    Only rows that are likely to have a verdict are shuffled.
+    Only rows that are likely to have a verdict are shuffled, and the repeats of one never have to meet in a task.
     """
     rows = keyed(documents, F.struct("*").alias("row")).select(*KEY, "row")
     is_judged = may_match(verdicts, KEY)
-    repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    judged = (
-        rows.where(is_judged)
-        .join(verdicts, KEY, "left")
-        .where("stays IS NOT FALSE")
-        .withColumn("nth", F.row_number().over(repeats))
-        .where("stays IS NULL OR nth = 1")
-    )
-    return judged.select("row").union(rows.where(~is_judged).select("row")).select("row.*")
+    unjudged = rows.where(is_judged).join(verdicts, KEY, "left_anti").union(rows.where(~is_judged))
+    staying = rows.where(is_judged).join(verdicts.where("stays"), KEY, "left_semi")
+    # On the plain key, the window would reuse the join's partitions and so forbid adaptive execution to split a huge
+    # one. This way it has a shuffle of its own, to which each task gives only its first row of a document.
+    repeats = Window.partitionBy(F.struct(*KEY)).orderBy(F.xxhash64(F.col("row").cast("string")))
+    firsts = staying.withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
+    return firsts.select("row").union(unjudged.select("row")).select("row.*")

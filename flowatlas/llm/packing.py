@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowatlas.llm.batches import Batches, broadcast, map_batches, portions, ranges
@@ -48,8 +48,9 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = PATTERN_DEPTH) ->
     """
     spark = pieces.sparkSession
     step = next(size for size in range(-(-window // LENGTH_CLASSES), window + 1) if window % size == 0)
-    columns = F.struct(pieces.drop("sequence_id", "offset")["*"])
-    sized = materialize(pieces.select(columns.alias("piece"), F.expr(f"(length + {step - 1}) div {step} AS steps")))
+    piece = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("piece")
+    part = F.spark_partition_id().alias("part")
+    sized = materialize(pieces.select(piece, part, F.expr(f"(length + {step - 1}) div {step} AS steps")))
 
     histogram = np.zeros(window // step + 1, np.int64)
     in_range = F.when(F.col("piece.length").between(1, window), F.col("steps"))
@@ -99,13 +100,20 @@ def _rank_within_length(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0.
 
     A length with ``n`` pieces is dealt to the root of ``n`` shards, so neither a shard nor the list of them is long.
+    Equal pieces share a shard, so only the count of their run in each stored ``part`` goes there.
     """
     shard_counts = f"array({', '.join(map(str, np.sqrt(histogram).astype(int) + 1))})"
     sharded = sized.selectExpr("*", "xxhash64(piece) AS lot", f"pmod(xxhash64(piece), {shard_counts}[steps]) AS shard")
-    before = F.sum("count").over(Window.partitionBy("steps").orderBy("shard")) - F.col("count")
-    shards = materialize(sharded.groupBy("steps", "shard").count().select("steps", "shard", before.alias("before")))
-    place = F.row_number().over(Window.partitionBy("steps", "shard").orderBy("lot")) - 1
-    return sharded.join(shards, ["steps", "shard"]).select("piece", "steps", (F.col("before") + place).alias("rank"))
+    shard, run = ["steps", "shard"], ["steps", "shard", "lot", "part"]
+
+    def before(group: list[str], *order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(group).orderBy(*order)) - F.col("count")
+
+    shards = materialize(sharded.groupBy(shard).count().select(*shard, before(["steps"], "shard").alias("first")))
+    runs = sharded.groupBy(run).count().join(shards, shard)
+    runs = materialize(runs.select(*run, (F.col("first") + before(shard, "lot", "part")).alias("first")))
+    place = F.row_number().over(Window.partitionBy(run).orderBy("lot")) - 1
+    return sharded.join(runs, run).select("piece", "steps", (F.col("first") + place).alias("rank"))
 
 
 def _slot_table(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:

@@ -92,10 +92,13 @@ class _Join:
             members, sets = self._distinct_sets(work, texts.where(may_match(suspects, ["doc_key"])))
             found = self._link(work, self._rarest_first(work, sets))
 
-            linked = work.store(found.groupBy("set_id").agg(F.sum("links").alias("links")))
-            labelled = members.join(_labels(work, found), "set_id", "left").join(linked, "set_id", "left")
-            n_links = "copies - 1 + coalesce(links, 0) AS n_links"
-            labelled = work.store(labelled.selectExpr("doc_id", *KEY, "coalesce(label, set_id) AS label", n_links))
+            linked = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+            outcomes = members.select("set_id", "copies").distinct().join(linked, "set_id", "left")
+            outcomes = outcomes.join(_labels(work, found), "set_id", "left").selectExpr(
+                "set_id", "coalesce(label, set_id) AS label", "copies - 1 + coalesce(links, 0) AS n_links"
+            )
+            # Members meet one stored table: in a chain of joins, adaptive execution could not split a set's copies.
+            labelled = work.store(members.drop("copies").join(work.store(outcomes), "set_id").drop("set_id"))
             firsts = work.store(labelled.groupBy("label").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
             return rows, materialize(labelled.join(firsts, "label").select(*KEY, "first", "n_links"))
 

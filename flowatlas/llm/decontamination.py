@@ -70,7 +70,8 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
     """Per row: ``doc_id``, if it is ``contaminated``, how many items it quotes, and the best ``similarity``, or 0."""
     quotes = find_quotes(documents, benchmark, **settings).groupBy(*KEY)
     quotes = quotes.agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.expr("max(similarity) AS similarity"))
-    rows = keyed(documents).drop("text").join(quotes, KEY, "left").fillna(0, ["n_items", "similarity"])
+    # Stored, so that adaptive execution can split the repeats of one row in the join.
+    rows = keyed(documents).drop("text").join(materialize(quotes), KEY, "left").fillna(0, ["n_items", "similarity"])
     return rows.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "similarity")
 
 

@@ -38,7 +38,7 @@ from flowatlas.llm.burrows_wheeler import equal_windows
 from flowatlas.llm.documents import KEY, keyed
 from flowatlas.llm.hashing import GOLDEN_RATIO, mix, sorted_distinct
 from flowatlas.nested import compute
-from flowatlas.operators.sparse_joins import sparse_join
+from flowatlas.operators.sparse_joins import may_match, sparse_join
 from flowatlas.storage import Workspace, materialize
 
 MIN_LENGTH = 100
@@ -62,7 +62,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
     """
     texts = keyed(documents).selectExpr("doc_id", *KEY, "binary(text) AS data")
     with Workspace(documents.sparkSession) as work:
-        repeats = _repeated_runs(work, texts, min_length, shard_bytes)
+        repeats = _repeated_runs(work, _distinct_rows(work, texts), min_length, shard_bytes)
         cuts = materialize(repeats.groupBy(*KEY).agg(F.expr(_merged_runs(overlap=0)).alias("removed")))
 
     rows = sparse_join(texts, cuts, KEY, "left").withColumn("removed", F.expr("coalesce(removed, array())"))
@@ -72,6 +72,15 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
     return compute(rows, kept=kept).selectExpr("doc_id", "bigint(length(data)) AS n_bytes", "removed", "kept")
 
 
+def _distinct_rows(work: Workspace, texts: DataFrame) -> DataFrame:
+    """Each row once, or all repeats of one would meet in a task. Only rows whose id may repeat are shuffled."""
+    repeated = work.store(texts.groupBy("doc_key").count().where("count > 1"))
+    if repeated.isEmpty():
+        return texts
+    may_repeat = may_match(repeated, ["doc_key"])
+    return texts.where(~may_repeat).union(texts.where(may_repeat).distinct())
+
+
 def _repeated_runs(work: Workspace, texts: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     """Byte ranges of the documents, from ``start`` to ``end``, that together cover all repeated windows."""
     # A shard passes on at most one window for each place of its owner, so it shrinks to a quarter or less.

@@ -21,7 +21,7 @@ from flowatlas.nested import compute
 
 @dataclass(frozen=True)
 class Rule:
-    """A known form of secret: the ``group`` that ends a match of ``pattern``, if it has ``min_length`` characters."""
+    """A known form of secret: a whole match of ``pattern``, if its ``group`` has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -124,8 +124,8 @@ def peak_entropy(candidate: str, alphabet: str, window: int) -> str:
 
 def _by_rule(rule: Rule) -> str:
     secret = f"regexp_extract(m.value, {literal(rule.pattern)}, {rule.group})" if rule.group else "m.value"
-    span = f"struct(m.end - length({secret}) AS start, m.end AS end, double(NULL) AS entropy)"
-    return f"filter(transform({_matches(rule.pattern)}, m -> {span}), s -> s.end - s.start >= {rule.min_length})"
+    span = "struct(m.end - length(m.value) AS start, m.end AS end, double(NULL) AS entropy)"
+    return f"transform(filter({_matches(rule.pattern)}, m -> length({secret}) >= {rule.min_length}), m -> {span})"
 
 
 def _by_entropy(chars: CharacterClass, window: int, harmless: Sequence[str]) -> str:

@@ -23,7 +23,7 @@ def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assign, 2, 6), ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,15 @@ def test_rules_match_a_plain_search(spark):
     assert {span[0] for own in spans for span in own} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_starts_at_its_keyword_and_is_judged_by_its_value(spark):
+    secrets = found(spark, ["é😀 Password = 'hunter2'", "password = 'short'", f"token={HEX_KEY}"], classes=())
+    assert [[span[:3] for span in own] for own in secrets] == [
+        [("assign", 3, 22)],
+        [],
+        [("assign", 0, 46), ("hex", 6, 46)],
+    ]
+
+
 def test_incremental_entropy_equals_recounting_each_window(spark):
     chance = random.Random(6)
     texts = ["".join(chance.choices("abcdXY01+/"[: 1 + case % 10], k=chance.randint(20, 300))) for case in range(60)]

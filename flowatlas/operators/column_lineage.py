@@ -16,7 +16,7 @@ from flowatlas.functions.text import form_decoded, words
 from flowatlas.nested import KEY, compute
 from flowatlas.operators.dependencies import TABLES_A, TABLES_B, count_flows
 from flowatlas.operators.flatten_b import CATALOG_ENTRIES, INSTANCE_PORTS
-from flowatlas.operators.large_graphs import distances_from_origins
+from flowatlas.operators.large_graphs import distances_from_origins, shuffled
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize
 
@@ -54,7 +54,7 @@ def column_origins(lineage: DataFrame) -> DataFrame:
     source, target = (compound_key(f"{end}_table", f"{end}_column") for end in ("source", "target"))
     edges = materialize(lineage.selectExpr(f"{source} AS src", f"{target} AS dst").where("src != dst"))
     loaded = edges.selectExpr("dst AS node").distinct()
-    return loaded.join(distances_from_origins(edges), "node", "left").selectExpr(
+    return loaded.join(shuffled(distances_from_origins(edges)), "node", "left").selectExpr(
         f"{key_part('node', 1)} AS table_name",
         f"{key_part('node', 2)} AS column_name",
         f"{key_part('origin', 1)} AS origin_table",

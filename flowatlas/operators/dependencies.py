@@ -20,7 +20,7 @@ from flowatlas.functions.graphs import (
 )
 from flowatlas.nested import DIALECT_KEY, compute
 from flowatlas.operators import lineage_a, lineage_b, sql_text
-from flowatlas.operators.large_graphs import connected_components, reach_summary, waves
+from flowatlas.operators.large_graphs import connected_components, reach_summary, shuffled, waves
 from flowatlas.operators.versions import current_mappings
 from flowatlas.storage import materialize, staged
 
@@ -121,7 +121,7 @@ def mapping_run_order(scanned_a: DataFrame, scanned_b: DataFrame) -> DataFrame:
     mappings = materialize(uses_a.unionByName(uses_b).selectExpr(*DIALECT_KEY, "reads", "writes", f"{node} AS node"))
     reading, writing = mappings.selectExpr("explode(reads)", "node"), mappings.selectExpr("node", "explode(writes)")
     with staged(reading.union(writing).toDF("src", "dst")) as edges:
-        return mappings.join(waves(edges, mappings), "node").select(*DIALECT_KEY, "wave", "group_size")
+        return mappings.join(shuffled(waves(edges, mappings)), "node").select(*DIALECT_KEY, "wave", "group_size")
 
 
 def _table_uses(with_texts: DataFrame, sources: str, targets: str, lookups: str) -> DataFrame:

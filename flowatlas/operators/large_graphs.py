@@ -63,7 +63,7 @@ def reach_summary(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(2, src, NULL, dst, src) AS (node, feeder)")
         in_order = work.store(ends.groupBy("node").agg(F.min("feeder").alias("feeder"))).orderBy("feeder", "node")
         nodes = work.store(in_order.select("node", F.monotonically_increasing_id().alias("id")))
-        edges = work.store(_relabel(edges, nodes, "id"))
+        edges = work.store(_relabel(edges, shuffled(nodes), "id"))
 
         own_bit = [f"{_bit_in('id', number)} AS {word}" for number, word in enumerate(_WORDS)]
         reach = nodes.selectExpr("id", f"id div {_BLOCK_NODES} AS block", *own_bit, "1 AS size", "0 AS hops")
@@ -71,14 +71,15 @@ def reach_summary(edges: DataFrame) -> DataFrame:
             grown = reach.where(f"hops = {hops}").withColumnRenamed("id", "dst")
             if grown.isEmpty():
                 break
-            offers = edges.join(grown, "dst").selectExpr("src AS id", "block", *_WORDS, "0 AS size", "0 AS hops")
+            passed_back = edges.join(shuffled(grown), "dst")
+            offers = passed_back.selectExpr("src AS id", "block", *_WORDS, "0 AS size", "0 AS hops")
             superseded, reach = reach, work.store(_merge_blocks(reach.unionByName(offers), hops + 1))
             work.free(superseded)
 
         # A node is on a cycle if it has an edge to a node that reaches it.
         onward = edges.selectExpr("src", "dst AS id", f"src div {_BLOCK_NODES} AS block")
         leads_back = " OR ".join(f"{word} & {_bit_in('src', number)} != 0" for number, word in enumerate(_WORDS))
-        by_edge = onward.join(reach, ["id", "block"], "left").selectExpr(
+        by_edge = onward.join(shuffled(reach), ["id", "block"], "left").selectExpr(
             "src AS id", "src != id AS is_direct", f"{leads_back} AS leads_back"
         )
         totals = reach.select("id", "size", "hops").unionByName(by_edge, allowMissingColumns=True).groupBy("id")
@@ -88,12 +89,12 @@ def reach_summary(edges: DataFrame) -> DataFrame:
             F.expr("max(hops) AS max_hops"),
             F.expr("count_if(leads_back) > 0 AS on_cycle"),
         )
-        return materialize(nodes.join(totals, "id").drop("id"))
+        return materialize(nodes.join(shuffled(totals), "id").drop("id"))
 
 
 def distances_from_origins(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each ``node`` from each ``origin`` that reaches it: a node that no edge enters."""
-    origins = edges.selectExpr("src AS node").subtract(edges.select("dst"))
+    origins = _ends(edges).where("NOT is_entered")
     with Workspace(edges.sparkSession) as work:
         starts = origins.selectExpr("node", "node AS origin", "0 AS value")
         found = _least_values(work, edges.withColumn("cost", F.lit(1)), starts, "origin")
@@ -110,19 +111,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
         found = []
         while not (found and edges.isEmpty()):
-            ends = edges.selectExpr("src AS node").intersect(edges.select("dst"))
-            shuffled = ends.sortWithinPartitions(F.xxhash64(F.lit(len(found)), "node"))
-            nodes = work.store(shuffled.withColumn("id", F.monotonically_increasing_id()))
-            numbered = work.store(_relabel(edges, nodes, "id"))
+            inner = _ends(edges).where("is_entered AND is_left").select("node")
+            in_order = inner.sortWithinPartitions(F.xxhash64(F.lit(len(found)), "node"))
+            nodes = work.store(in_order.withColumn("id", F.monotonically_increasing_id()))
+            numbered = work.store(_relabel(edges, shuffled(nodes), "id"))
 
             # Both directions are followed at once: backwards on a copy of the graph with negative ids.
             both_ways = numbered.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)", "0 AS cost")
             firsts = _least_values(work, both_ways, nodes.selectExpr("explode(array(id, ~id)) AS node", "id AS value"))
             pair = F.expr("array(max(if(node < 0, value, NULL)), max(if(node < 0, NULL, value))) AS pair")
-            pairs = work.store(nodes.join(firsts.groupBy(F.expr("greatest(node, ~node) AS id")).agg(pair), "id"))
+            by_id = firsts.groupBy(F.expr("greatest(node, ~node) AS id")).agg(pair)
+            pairs = work.store(nodes.join(shuffled(by_id), "id"))
             found.append(pairs.where("pair[0] = pair[1]").selectExpr("node", f"array({len(found)}, pair[0]) AS label"))
 
-            unsettled = pairs.where("pair[0] != pair[1]")
+            unsettled = shuffled(pairs.where("pair[0] != pair[1]"))
             leaving = edges.join(unsettled.selectExpr("node AS src", "pair"), "src")
             within = leaving.join(unsettled.selectExpr("node AS dst", "pair"), ["dst", "pair"])
             superseded, edges = edges, work.store(within.select("src", "dst"))
@@ -130,7 +132,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
         labels = reduce(DataFrame.union, found)
         names = work.store(labels.groupBy("label").agg(F.min("node").alias("component")))
-        return materialize(labels.join(names, "label").drop("label"))
+        return materialize(labels.join(shuffled(names), "label").drop("label"))
 
 
 def waves(edges: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -142,16 +144,31 @@ def waves(edges: DataFrame, tasks: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
         others = edges.selectExpr("explode(array(src, dst)) AS node", "false AS is_task")
         nodes = tasks.selectExpr("node", "true AS is_task").union(others).groupBy("node")
-        nodes = nodes.agg(F.bool_or("is_task").alias("is_task")).join(strong_components(edges), "node", "left")
+        nodes = nodes.agg(F.bool_or("is_task").alias("is_task")).join(shuffled(strong_components(edges)), "node", "left")
         nodes = work.store(nodes.withColumn("component", F.coalesce("component", "node")))
         sizes = work.store(nodes.groupBy("component").agg(F.count_if("is_task").alias("group_size")))
 
         # The longest path is the cheapest one if each group costs -1.
         costs = sizes.selectExpr("component AS dst", "-int(group_size > 0) AS cost")
-        between = work.store(_relabel(edges, nodes, "component").where("src != dst").distinct().join(costs, "dst"))
-        depths = _least_values(work, between, costs.toDF("node", "value"))
+        links = _relabel(edges, shuffled(nodes), "component").where("src != dst").distinct()
+        between = work.store(links.join(shuffled(costs), "dst"))
+        depths = shuffled(_least_values(work, between, costs.toDF("node", "value")))
         placed = nodes.where("is_task").join(depths.selectExpr("node AS component", "-value AS wave"), "component")
-        return materialize(placed.join(sizes, "component").select("node", "wave", "group_size"))
+        return materialize(placed.join(shuffled(sizes), "component").select("node", "wave", "group_size"))
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` as one side of a join in which neither side is broadcast.
+
+    Stored graphs compress so well that Spark takes them for small, and would collect them anew in every pass.
+    """
+    return rows.hint("merge")
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    """Each ``node``, and whether it ``is_entered`` and ``is_left`` by some edge."""
+    ends = edges.selectExpr("stack(2, src, false, dst, true) AS (node, enters)").groupBy("node")
+    return ends.agg(F.expr("bool_or(enters) AS is_entered"), F.expr("bool_or(NOT enters) AS is_left"))
 
 
 def _relabel(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
@@ -165,7 +182,7 @@ def _least_values(work: Workspace, edges: DataFrame, starts: DataFrame, *keys: s
     """The least ``value`` per ``node`` and ``keys`` that ``starts`` lead to, adding each edge's ``cost`` on the way."""
     values = work.store(starts.withColumn("is_new", F.lit(True)))
     while not (new := values.where("is_new")).isEmpty():
-        onward = edges.join(new.withColumnRenamed("node", "src"), "src")
+        onward = edges.join(shuffled(new.withColumnRenamed("node", "src")), "src")
         offers = onward.selectExpr("dst AS node", *keys, "value + cost AS value", "NULL AS former")
         least = values.selectExpr("node", *keys, "value", "value AS former").union(offers).groupBy("node", *keys)
         least = least.agg(F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(former) AS is_new"))

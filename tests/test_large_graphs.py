@@ -8,11 +8,12 @@ from functools import cache
 import numpy as np
 import pytest
 
+from flowatlas import storage
 from flowatlas.operators.large_graphs import connected_components, distances_from_origins, reach_summary, waves
 from flowatlas.storage import materialize
 from tests.model import collection as model
 from tests.model.corpus import hops_from
-from tests.rows import assert_rows, tuples
+from tests.rows import assert_rows, physical_plan, tuples
 
 
 def tangle(seed):
@@ -88,6 +89,24 @@ def test_origins_strong_components_and_waves(spark):
     assert_rows(waves(table, spark.createDataFrame([row[:1] for row in expected], "node string")), expected)
 
 
+def waves_of_feeders(edges):
+    return waves(edges, edges.selectExpr("src AS node"))
+
+
+@pytest.mark.parametrize(("search", "count"), [(waves_of_feeders, 3), (distances_from_origins, 3), (reach_summary, 4)])
+def test_searches_broadcast_nothing_in_any_pass(spark, monkeypatch, search, count):
+    edges, plans, store = stored(spark, [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d")]), [], storage._stored
+
+    def recording(rows, folder):
+        plans.append(physical_plan(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(storage, "_stored", recording)
+    assert search(edges).count() == count
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_components(spark):
     edges = tangle(0)
     assert_rows(connected_components(stored(spark, edges)), model.components(edges))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowatlas.functions.text import literal
 from flowatlas.nested import compute
+from flowatlas.session import set_default
 from flowatlas.sources import dialect_a, dialect_b
 from flowatlas.sources.documents import root_name
 
@@ -29,7 +30,11 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One file, or all ``.xml`` files below a folder, as rows like those of the export tables.
 
     ``export_id`` is a hash of the path and the time of the last change, so an edited file is a new delivery.
+
+    This lowers the session's ``spark.sql.files.openCostInBytes``, unless it has a value of its own. By default
+    Spark counts 4 MB for each file, which leaves a task so few that starting it costs more than parsing them.
     """
+    set_default(spark, "spark.sql.files.openCostInBytes")
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][mM][lL]")
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS export_id",

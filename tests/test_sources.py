@@ -230,6 +230,17 @@ def test_folder_of_both_dialects_lists_the_mappings_of_each_file(spark, request,
     assert_rows(folder.list_mappings(folder.read_files(spark, str(tmp_path))), model.mappings_in_folder(corpus))
 
 
+def test_many_small_files_share_a_task(spark, settings, tmp_path):
+    for number in range(2000):
+        (tmp_path / f"{number}.xml").write_text(GOOD)
+    settings({"spark.sql.files.openCostInBytes": "4m"})
+    assert folder.read_files(spark, str(tmp_path)).rdd.getNumPartitions() > 60
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    files = folder.read_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert folder.list_mappings(files).count() == 2000
+
+
 def test_files_are_decoded_as_they_declare(spark, tmp_path):
     text = export_a(mapping_a(name="größe"))
     (tmp_path / "deep").mkdir()

@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flowatlas.sources.portions import map_files, portions
 from flowatlas.sources.strict_xml import walk
 
 _COLUMNS = """element_name owner_element owner_name object_name object_type from_field to_name to_type to_field
@@ -34,14 +35,13 @@ def find_elements(files: DataFrame, id_column: str, root: str, names: Collection
 
     A session extension has the connection of its first reference. What does not apply to an element is null.
     """
-    texts = files.selectExpr(f"{id_column} AS file_id", "make_valid_utf8(coalesce(xml, '')) AS xml")
     schema = ", ".join(["file_id bigint", *(f"{column} string" for column in _COLUMNS)])
-    return texts.mapInArrow(partial(_search, root=root, names=names), schema)
+    return map_files(files, [f"{id_column} AS file_id"], partial(_search, root=root, names=names), schema)
 
 
 def _search(batches: Iterator[pa.RecordBatch], root: str, names: Collection[str]) -> Iterator[pa.RecordBatch]:
     row = pa.struct({"file_id": pa.int64(), **dict.fromkeys(_COLUMNS, pa.string())})
-    for batch in filter(len, batches):
+    for batch in portions(batches):
         files = zip(*batch.to_pydict().values(), strict=True)
         found = [pa.array(_elements(file_id, xml, root, names), row) for file_id, xml in files]
         yield pa.RecordBatch.from_struct_array(pa.concat_arrays(found))

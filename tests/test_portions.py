@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from flowatlas.plans import collection, queries_b
-from flowatlas.sources import nodes
+from flowatlas.sources import elements, nodes
 from tests.documents import element
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,7 +34,17 @@ def test_counting_nodes_per_file_takes_bounded_memory():
     assert high < 1.5 * low
 
 
-@pytest.mark.parametrize("query", [queries_b.schema_variants, collection.schema_paths])
+def test_finding_elements_takes_bounded_memory():
+    xml = element("IMX/Mapping", *(element("Instance", name="x" * 500) for _ in range(20)))
+    kernel = partial(elements._search, root="IMX", names=["Instance"])
+    (few, low), (many, high) = (rows_and_peak(kernel, file_id=range(count), xml=[xml] * count) for count in (300, 1500))
+    assert (few, many) == (300 * 20, 1500 * 20)
+    assert high < 1.5 * low
+
+
+@pytest.mark.parametrize(
+    "query", [queries_b.schema_variants, collection.schema_paths, collection.elements_at_any_depth]
+)
 def test_arrow_batches_are_bounded_unless_the_session_has_its_own_bound(spark, settings, empty, query):
     settings({BATCH_BYTES: "1m"})
     query(spark, empty.path)

@@ -144,7 +144,9 @@ def waves(edges: DataFrame, tasks: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
         others = edges.selectExpr("explode(array(src, dst)) AS node", "false AS is_task")
         nodes = tasks.selectExpr("node", "true AS is_task").union(others).groupBy("node")
-        nodes = nodes.agg(F.bool_or("is_task").alias("is_task")).join(shuffled(strong_components(edges)), "node", "left")
+        nodes = nodes.agg(F.bool_or("is_task").alias("is_task")).join(
+            shuffled(strong_components(edges)), "node", "left"
+        )
         nodes = work.store(nodes.withColumn("component", F.coalesce("component", "node")))
         sizes = work.store(nodes.groupBy("component").agg(F.count_if("is_task").alias("group_size")))
 

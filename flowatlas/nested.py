Read only the nested fields that each report uses

Symptom: report_bundle_table decoded all parts of every staged transformation again for each report, even for one that needs a single setting.
Evidence: Spark prunes no field of an array that goes into a lambda or unnest; 13 dialect B scans each read the same 58 Parquet columns. On 32,000 exports, the 24 reports other than lineage took 71 to 84 s of JVM CPU (event log, four passes).
Fix: The report sets hand each operator only the fields it uses, so the scans skip the rest. The CSV conversions share these sets and give the same results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2033 -> 2151 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.40 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9988 -> 8531 s, shuffle 1.09 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 22.68 -> 14.53 GB, longest task 123 -> 120 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 2404 -> 1361 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.40 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowatlas.functions.arrays import distinct_structs, group_entries
 
@@ -42,6 +43,14 @@ def compute(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", f"inline(array(struct({values})))")
 
 
+def keep_fields(rows: DataFrame, array: str, *fields: str) -> DataFrame:
+    """Cut the structs of the column ``array`` down to these ``fields``, so that a scan of Parquet reads no others.
+
+    On its own, Spark reads every field of an array that goes into a lambda or through :func:`unnest`.
+    """
+    return rows.withColumn(array, F.arrays_zip(*(f"{array}.{field}" for field in fields)))
+
+
 def distinct_rows(mappings: DataFrame, structs: str, key: tuple[str, ...] = KEY) -> DataFrame:
     """One row per distinct struct of each mapping's SQL array ``structs``, without a shuffle."""
     return mappings.selectExpr(*key, f"inline({distinct_structs(structs)})")

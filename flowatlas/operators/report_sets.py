@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowatlas.nested import KEY
+from flowatlas.nested import KEY, keep_fields
 from flowatlas.operators import build_order, lineage_a, lineage_b, reports_a, reports_b
 from flowatlas.sources import dialect_b
 
@@ -39,17 +39,20 @@ DEFAULT_OPTIONS = ReportOptions()
 
 def reports_of_a(mappings: DataFrame, connections: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> ReportSet:
     """The thirteen reports of dialect A, from its mappings and the connections of its workflows."""
+    groups, settings, ports = (_with_parts(mappings, part) for part in ("groups", "settings", "ports"))
+    instances = keep_fields(groups, "instances", "name", "type", "transformation_name")
+    wiring = keep_fields(instances, "connectors", "from_transformation", "to_transformation", "to_type")
     return {
-        "Main": lambda: _main_report(build_order.step_graphs_a(mappings), options),
-        "Source": partial(reports_a.source_report, mappings, connections),
-        "Target": partial(reports_a.target_report, mappings, connections),
-        "Expression": partial(reports_a.expression_report, mappings),
-        "Incoming Fields": partial(reports_a.incoming_fields, mappings),
-        "Filter": partial(reports_a.filter_report, mappings),
-        "Router": partial(reports_a.router_report, mappings),
-        "Aggregator": partial(reports_a.aggregator_report, mappings),
-        "Sorter": partial(reports_a.sorter_report, mappings),
-        "Joiner": partial(reports_a.joiner_report, mappings),
+        "Main": lambda: _main_report(build_order.step_graphs_a(wiring), options),
+        "Source": partial(reports_a.source_report, settings, connections),
+        "Target": partial(reports_a.target_report, instances, connections),
+        "Expression": partial(reports_a.expression_report, ports),
+        "Incoming Fields": partial(reports_a.incoming_fields, ports),
+        "Filter": partial(reports_a.filter_report, settings),
+        "Router": partial(reports_a.router_report, groups),
+        "Aggregator": partial(reports_a.aggregator_report, ports),
+        "Sorter": partial(reports_a.sorter_report, ports),
+        "Joiner": partial(reports_a.joiner_report, settings),
         "Transformation Lineage": partial(lineage_a.transformation_lineage, mappings),
         "Target Field Mapping": partial(lineage_a.target_field_mapping, mappings),
         "Ports Rename Details": partial(lineage_a.ports_rename, mappings),
@@ -58,22 +61,27 @@ def reports_of_a(mappings: DataFrame, connections: DataFrame, options: ReportOpt
 
 def reports_of_b(compact: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> ReportSet:
     """The seventeen reports of dialect B, from the mappings of its ``compact_scan``."""
-    mappings = dialect_b.with_all_transformations(compact)
+
+    def mappings(*parts: str) -> DataFrame:
+        return dialect_b.with_all_transformations(_with_parts(compact, *parts))
+
+    settings, interfaces, data_objects = mappings("settings"), mappings("interfaces"), mappings("table", "flat_files")
+    outline = keep_fields(_with_parts(compact, "kind", "interfaces"), "instances", "id", "name", "links")
     return {
-        "Main": lambda: _main_report(build_order.step_graphs_b(compact), options),
-        "Source": partial(reports_b.source_report, mappings),
-        "Target": partial(reports_b.target_report, mappings),
-        "Filter": partial(reports_b.filter_report, mappings),
-        "SQL": partial(reports_b.sql_report, mappings),
-        "Java": partial(reports_b.java_report, mappings),
-        "Lookup": partial(reports_b.lookup_report, mappings),
-        "Router": partial(reports_b.router_report, mappings),
-        "Joiner": partial(reports_b.joiner_report, mappings),
-        "Aggregator": partial(reports_b.aggregator_report, mappings),
-        "Sorter": partial(reports_b.sorter_report, mappings),
-        "Expression": partial(reports_b.expression_report, mappings),
-        "New Fields": partial(reports_b.new_fields, mappings),
-        "Incoming Fields": partial(reports_b.incoming_fields, mappings),
+        "Main": lambda: _main_report(build_order.step_graphs_b(outline), options),
+        "Source": partial(reports_b.source_report, data_objects),
+        "Target": partial(reports_b.target_report, data_objects),
+        "Filter": partial(reports_b.filter_report, settings),
+        "SQL": partial(reports_b.sql_report, settings),
+        "Java": partial(reports_b.java_report, settings),
+        "Lookup": partial(reports_b.lookup_report, mappings("settings", "table")),
+        "Router": partial(reports_b.router_report, interfaces),
+        "Joiner": partial(reports_b.joiner_report, settings),
+        "Aggregator": partial(reports_b.aggregator_report, mappings("interfaces", "group_by")),
+        "Sorter": partial(reports_b.sorter_report, mappings("interfaces", "sort_keys")),
+        "Expression": partial(reports_b.expression_report, interfaces),
+        "New Fields": partial(reports_b.new_fields, interfaces),
+        "Incoming Fields": partial(reports_b.incoming_fields, interfaces),
         "Target Field Mapping": partial(lineage_b.target_field_mapping, compact),
         "Transformation Lineage": partial(lineage_b.transformation_lineage, compact),
         "Ports Rename Details": partial(lineage_b.ports_rename, compact),
@@ -106,5 +114,10 @@ def _count_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(numbers, pa.int32())
 
 
+def _with_parts(mappings: DataFrame, *parts: str) -> DataFrame:
+    """Keep only the name, type and ``parts`` of each transformation, since every report scans the mappings anew."""
+    return keep_fields(mappings, "transformations", "name", "type", *parts)
+
+
 def _main_report(graphs: DataFrame, options: ReportOptions) -> DataFrame:
     return build_order.main_report(graphs, options.max_hops, options.edge_filter)

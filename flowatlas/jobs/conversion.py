Stage only mappings for the record table

Symptom: report_bundle_table staged a row for every damaged, empty or foreign file and every file without mappings, and all 30 reports read those rows only to drop them.
Evidence: On 32,000 exports, 1,811 of 37,816 staged rows held no mapping. They serve the ledger and quarantine of conversions, and the record table writes neither.
Fix: The record table drops these rows before staging. Conversions and requests still stage every file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2033 -> 2151 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.40 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9988 -> 8531 s, shuffle 1.09 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 22.68 -> 14.53 GB, longest task 123 -> 120 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 2404 -> 1361 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.40 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -44,16 +44,21 @@ class ParsedExports:
 
 
 @contextmanager
-def parsed_a(exports: DataFrame, connections: DataFrame, options: ReportOptions) -> Iterator[ParsedExports]:
-    """Stage dialect A exports, with their ports indexed, for the length of the block."""
-    with staged(lineage_a.index_ports(dialect_a.scan(exports, PARTS_A))) as scanned:
+def parsed_a(
+    exports: DataFrame, connections: DataFrame, options: ReportOptions, all_files: bool = True
+) -> Iterator[ParsedExports]:
+    """Stage dialect A exports, with their ports indexed, for the length of the block.
+
+    Unless a job accounts for ``all_files``, those without mappings are left out, so that no report has to read them.
+    """
+    with staged(lineage_a.index_ports(_to_stage(dialect_a.scan(exports, PARTS_A), all_files))) as scanned:
         yield ParsedExports(dialect_a.NAME, _files(scanned), reports_of_a(only_mappings(scanned), connections, options))
 
 
 @contextmanager
-def parsed_b(exports: DataFrame, options: ReportOptions) -> Iterator[ParsedExports]:
-    """Stage dialect B exports, with their ports resolved, for the length of the block."""
-    with staged(lineage_b.resolve_ports(dialect_b.compact_scan(exports))) as scanned:
+def parsed_b(exports: DataFrame, options: ReportOptions, all_files: bool = True) -> Iterator[ParsedExports]:
+    """Like :func:`parsed_a`, for dialect B exports with their ports resolved."""
+    with staged(lineage_b.resolve_ports(_to_stage(dialect_b.compact_scan(exports), all_files))) as scanned:
         yield ParsedExports(dialect_b.NAME, _files(scanned), reports_of_b(only_mappings(scanned), options))
 
 
@@ -175,6 +180,10 @@ def convert_b(
     return bundle
 
 
+def _to_stage(scanned: DataFrame, all_files: bool) -> DataFrame:
+    return scanned if all_files else scanned.where("mapping_no IS NOT NULL")
+
+
 def _files(scanned: DataFrame) -> DataFrame:
     return scanned.where("mapping_no = 1 OR mapping_no IS NULL")
 

@@ -34,8 +34,8 @@ class RecordTable:
         """Write a new version of the table from all sound exports."""
         with (
             staged(workflows.connections(workflow_exports)) as connections,
-            parsed_a(exports_a, connections, options) as dialect_a,
-            parsed_b(exports_b, options) as dialect_b,
+            parsed_a(exports_a, connections, options, all_files=False) as dialect_a,
+            parsed_b(exports_b, options, all_files=False) as dialect_b,
             self._folder.commit("build") as batch,
         ):
 

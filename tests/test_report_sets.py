@@ -4,14 +4,15 @@ import re
 
 import pytest
 
-from flowatlas.jobs.conversion import parsed_a, parsed_b
+from flowatlas.jobs import conversion
 from flowatlas.jobs.record_table import RecordTable
 from flowatlas.plans.deliveries import CUSTOMARY_OPTIONS
 from flowatlas.plans.inputs import delivered_files
 from flowatlas.sources import workflows
-from tests.documents import table, workflow
+from flowatlas.storage import staged
+from tests.documents import element, export_a, table, workflow
 from tests.model import deliveries as model
-from tests.rows import assert_rows, physical_plan
+from tests.rows import assert_rows, physical_plan, tuples
 from tests.samples import DIALECT_A, DIALECT_B
 
 
@@ -26,7 +27,7 @@ def readers(schemas, field):
 def test_reports_of_a_scan_only_the_parts_that_they_use(spark, settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     connections = workflows.connections(table(spark, "workflow_exports", workflow(write="dwh")))
-    with parsed_a(table(spark, "exports_a", DIALECT_A), connections, CUSTOMARY_OPTIONS) as parsed:
+    with conversion.parsed_a(table(spark, "exports_a", DIALECT_A), connections, CUSTOMARY_OPTIONS) as parsed:
         schemas = scanned_schemas(parsed)
     assert readers(schemas, "ports") == {"Expression", "Incoming Fields", "Aggregator", "Sorter"}
     assert readers(schemas, "settings") == {"Source", "Filter", "Joiner"}
@@ -37,7 +38,7 @@ def test_reports_of_a_scan_only_the_parts_that_they_use(spark, settings):
 
 def test_reports_of_b_scan_only_the_parts_that_they_use(spark, settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
-    with parsed_b(table(spark, "exports_b", DIALECT_B), CUSTOMARY_OPTIONS) as parsed:
+    with conversion.parsed_b(table(spark, "exports_b", DIALECT_B), CUSTOMARY_OPTIONS) as parsed:
         schemas = scanned_schemas(parsed)
     on_fields = {"Aggregator", "Sorter", "Expression", "New Fields", "Incoming Fields"}
     assert readers(schemas, "interfaces") == {"Main", "Router", *on_fields}
@@ -46,6 +47,23 @@ def test_reports_of_b_scan_only_the_parts_that_they_use(spark, settings):
     assert not readers(schemas, "nested_ports")
 
 
+def test_record_table_stages_no_files_without_mappings(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.debug.maxToStringFields": "1000"})
+    stages = []
+
+    def recording(rows):
+        stages.append((tuples(rows, "dialect", "export_id", "mapping_no"), physical_plan(rows).count("from_xml(")))
+        return staged(rows)
+
+    monkeypatch.setattr(conversion, "staged", recording)
+    # The damaged text is made up for the test.
+    texts = DIALECT_A, DIALECT_B, None, "", "<cut", export_a(), element("IMX")
+    records = RecordTable(spark, str(tmp_path))
+    records.build(*(table(spark, name, *texts) for name in ("exports_a", "exports_b", "workflow_exports")))
+    assert stages == [([("A", 1, 1)], 1), ([("B", 2, 1)], 1)]
+    assert set(tuples(records.summary(), "dialect", "exports", "mappings")) == {("A", 1, 1), ("B", 1, 1)}
+
+
 @pytest.mark.parametrize("tables", ["dirty", "empty"])
 def test_record_table_keeps_every_cell_of_odd_and_repeated_exports(spark, request, tmp_path, tables):
     corpus = request.getfixturevalue(tables)
